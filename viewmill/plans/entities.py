@@ -1,0 +1,146 @@
+"""Features per user, asset and category, straight from totals and without a join back to views."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewmill.functions.categories import distinct_items, smallest_known
+from viewmill.functions.smoothing import mean_label
+from viewmill.functions.times import in_window, moment, time_parts
+from viewmill.operators.joins import LookupTable, lookup
+from viewmill.operators.totals import (
+    ENTITY_KEY,
+    entity_totals,
+    group_totals,
+    pool_by_hash,
+    sums,
+    watch_probability,
+    with_prior,
+)
+from viewmill.operators.views import ALL_ENTITIES, CATEGORY, PUBLISHED_ENTITIES, select_views
+from viewmill.scratch import materialize
+from viewmill.settings import WINDOW_MONTHS
+
+
+def user_table(views: DataFrame, pooled: bool = False, scope: Sequence[str] = ()) -> DataFrame:
+    """Each user's view count, finished views and watch probability.
+
+    With ``pooled``, ids that share a hash share their statistics, as in the training table.
+    """
+    users = with_prior(group_totals(views, *scope, "user_id"), scope)
+    if pooled:
+        users = pool_by_hash(users, "user_id", scope)
+    return users.select(
+        *scope,
+        "user_id",
+        F.col("views").alias("user_vv"),
+        "positives",
+        watch_probability().alias("prob_user_watch"),
+    )
+
+
+def asset_totals(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Totals per asset and category, with their prior, summed up to assets.
+
+    A retagged asset stands under its smallest known category.
+    """
+    category = smallest_known(CATEGORY).alias(CATEGORY)
+    return pairs.groupBy(*scope, "asset_id", "prior").agg(*sums("views", "positives"), category)
+
+
+def category_totals(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Totals per asset and category, with their prior, summed up to categories."""
+    return pairs.groupBy(*scope, CATEGORY, "prior").agg(*sums("views", "positives"))
+
+
+def asset_table(views: DataFrame, pooled: bool = False, scope: Sequence[str] = ()) -> DataFrame:
+    """Each asset's view count and watch probability, with its category and that one's probability.
+
+    ``pooled`` is as for `user_table`.
+    """
+    pairs = with_prior(group_totals(views, *scope, "asset_id", CATEGORY), scope)
+    categories, assets = category_totals(pairs, scope), asset_totals(pairs, scope)
+    if pooled:
+        categories = pool_by_hash(categories, CATEGORY, scope)
+        assets = pool_by_hash(assets, "asset_id", scope)
+    categories = categories.select(*scope, CATEGORY, watch_probability().alias("prob_pc_1_watch"))
+    return lookup(assets, LookupTable.store(categories, *scope, CATEGORY)).select(
+        *scope,
+        "asset_id",
+        CATEGORY,
+        "prob_pc_1_watch",
+        F.col("views").alias("asset_vv"),
+        watch_probability().alias("prob_asset_watch"),
+    )
+
+
+def published_values(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``vv`` and ``prob`` that a refresh would publish for every user and asset."""
+    views = select_views(events, *scope, "user_id", "asset_id", "target")
+    totals = with_prior(entity_totals(views, PUBLISHED_ENTITIES, scope), scope)
+    return pool_by_hash(totals, "entity_id", [*scope, "entity"]).select(
+        *scope, *ENTITY_KEY, F.col("views").alias("vv"), watch_probability().alias("prob")
+    )
+
+
+def category_table(events: DataFrame) -> DataFrame:
+    """What lies behind each category's encoding: views, reach, raw mean and prior."""
+    views = select_views(events, "user_id", "asset_id", CATEGORY, "target")
+    totals = views.groupBy(CATEGORY).agg(
+        F.count("*").alias("views"),
+        F.sum("target").alias("positives"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("asset_id").alias("assets"),
+    )
+    return with_prior(totals).select(
+        CATEGORY,
+        "views",
+        "users",
+        "assets",
+        (F.col("positives") / F.col("views")).alias("mean_target"),
+        "prior",
+        watch_probability().alias("prob_pc_1_watch"),
+    )
+
+
+def trailing_events(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
+    """The events of the calendar months that end at ``as_of``."""
+    return events.where(in_window(F.col("event_time"), moment(as_of), months))
+
+
+def window_features(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Totals and probability of every user, asset and category within the rolling window."""
+    recent = trailing_events(events, as_of, months)
+    views = select_views(recent, "user_id", "asset_id", CATEGORY, "target")
+    totals = with_prior(entity_totals(views, ALL_ENTITIES))
+    return totals.withColumn("prob", watch_probability()).drop("prior")
+
+
+def time_of_week_table(events: DataFrame) -> DataFrame:
+    """Each category's probability by weekday and hour. Untimed views count only for the prior."""
+    parts = time_parts("event_time")
+    slot = ["ts_weekday", "ts_hour"]
+    views = select_views(events, CATEGORY, "target", *(parts[name].alias(name) for name in slot))
+    totals = with_prior(group_totals(views, CATEGORY, *slot)).dropna(subset=slot)
+    return totals.withColumn("prob", watch_probability()).drop("prior")
+
+
+def tag_table(events: DataFrame) -> DataFrame:
+    """Views, assets and probability of every item of the primary and secondary lists.
+
+    Views of one asset mostly carry the same lists, so they are totalled before the lists are split.
+    """
+    lists = {"primary": "primary_categories", "secondary": "secondary_categories"}
+    texts = [F.col(column).alias(name) for name, column in lists.items()]
+    views = select_views(events, F.col("asset_id"), *texts, "target")
+    taggings = materialize(group_totals(views, "asset_id", *lists))
+    return (
+        taggings.unpivot(["asset_id", "views", "positives"], list(lists), "list_name", "items")
+        .withColumn("tag", F.explode(distinct_items("items")))
+        .groupBy("list_name", "tag")
+        .agg(*sums("views", "positives"), F.count_distinct("asset_id").alias("assets"))
+        .withColumn("prior", taggings.agg(mean_label()).scalar())
+        .select("list_name", "tag", "views", "assets", watch_probability().alias("prob"))
+    )

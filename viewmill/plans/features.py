@@ -1,0 +1,50 @@
+"""The five served features from unhashed ids, with fitting and applying as separate steps."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewmill.operators.encoding import KeyStatistics
+from viewmill.operators.views import CATEGORY, select_views, split_views
+from viewmill.scratch import materialize
+from viewmill.settings import SMOOTHING
+
+# Each feature with the key that it encodes.
+PROBABILITIES = {
+    "prob_user_watch": "user_id",
+    "prob_pc_1_watch": CATEGORY,
+    "prob_asset_watch": "asset_id",
+}
+COUNTS = {"asset_vv": "asset_id", "user_vv": "user_id"}
+FEATURES = (*PROBABILITIES, *COUNTS)
+FEATURE_KEYS = tuple(PROBABILITIES.values())
+
+
+def fit_statistics(views: DataFrame, scope: Sequence[str] = ()) -> KeyStatistics:
+    """The user, category and asset statistics of labelled views."""
+    return KeyStatistics.fit(views, FEATURE_KEYS, scope=scope)
+
+
+def add_features(
+    rows: DataFrame, statistics: KeyStatistics, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """Add the five features. Ids that the statistics have not seen get the prior and count 0."""
+    return statistics.encode(rows, PROBABILITIES, COUNTS, smoothing)
+
+
+def self_encoded_views(events: DataFrame) -> tuple[DataFrame, KeyStatistics]:
+    """The features and label of all views, encoded by their own statistics, and those statistics."""
+    views = materialize(select_views(events, *FEATURE_KEYS, "target"))
+    statistics = fit_statistics(views)
+    return add_features(views, statistics).select(*FEATURES, "target"), statistics
+
+
+def encode_after(events: DataFrame, cutoff: datetime, statistics_path: str) -> DataFrame:
+    """Save the statistics of the views before the cutoff, and encode the later views from them."""
+    views = materialize(split_views(events, cutoff, "event_id", *FEATURE_KEYS, "target"))
+    fit_statistics(views.where("is_history")).save(statistics_path)
+    saved = KeyStatistics.load(events.sparkSession, statistics_path)
+    later = add_features(views.where(~F.col("is_history")), saved)
+    return later.select("event_id", "user_id", "asset_id", *FEATURES, "target")

@@ -1,0 +1,143 @@
+"""Features as they stood at earlier moments.
+
+A view is never joined to the many windows that hold it. It becomes a change of +1 where it enters
+and of -1 where it leaves, and a running sum per id gives the totals at every moment. The changes
+are summed per moment first, so the hottest id has no more rows than the calendar has moments.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewmill.functions.smoothing import smoothed_mean
+from viewmill.functions.times import (
+    REFRESHES_PER_DAY,
+    expiry_date,
+    first_refresh_of,
+    next_refresh_number,
+    refresh_number,
+    refresh_time,
+)
+from viewmill.operators.joins import LookupTable, lookup
+from viewmill.operators.ordering import running_totals
+from viewmill.operators.totals import group_totals, sums, watch_probability
+from viewmill.operators.views import select_views
+from viewmill.scratch import materialize
+
+
+def asset_history(events: DataFrame) -> DataFrame:
+    """Each asset's rolling view count and watch probability on every day that it was watched."""
+    day = F.col("event_time").cast("date").alias("day")
+    views = select_views(events.dropna(subset="event_time"), "asset_id", day, "target")
+    daily = materialize(group_totals(views, "asset_id", "day"))
+    count, positives = F.col("views"), F.col("positives")
+    entering = _change(F.col("day"), count, positives, asked=count)
+    leaving = _change(expiry_date(F.col("day")), -count, -positives)
+    changes = daily.select("asset_id", F.inline(F.array(entering, leaving)))
+    return lookup(_totals_where_asked(changes, "asset_id"), _priors(changes)).select(
+        "asset_id",
+        F.col("moment").alias("view_date"),
+        F.col("asked").alias("day_views"),
+        F.col("views").alias("asset_vv"),
+        watch_probability().alias("prob_asset_watch"),
+    )
+
+
+def features_as_served(events: DataFrame) -> DataFrame:
+    """Each timed view with the user and asset features of the last refresh before it.
+
+    That refresh knew only the views that had both happened and arrived, so these rows train a
+    model without any look ahead.
+    """
+    ids = ["event_id", "user_id", "asset_id"]
+    timed = events.dropna(subset="event_time")
+    views = materialize(
+        select_views(timed, *ids, "target", "event_time", "received_at")
+        .withColumns(_refresh_marks(F.col("event_time"), F.col("received_at")))
+        .drop("event_time", "received_at")
+    )
+    changes = _refresh_changes(views)
+    tables = [_priors(changes), _served_totals(changes, "user"), _served_totals(changes, "asset")]
+
+    def probability(entity: str) -> Column:
+        positives, count = F.col(f"{entity}_positives"), F.col(f"{entity}_vv")
+        return smoothed_mean(positives, count, F.col("prior")).alias(f"prob_{entity}_watch")
+
+    return lookup(views.select(*ids, "moment", "target"), *tables).select(
+        *ids,
+        refresh_time(F.col("moment")).alias("refresh_time"),
+        "user_vv",
+        "asset_vv",
+        probability("user"),
+        probability("asset"),
+        "target",
+    )
+
+
+def _served_totals(changes: DataFrame, entity: str) -> LookupTable:
+    """The totals of each user or asset at the refreshes in which it has views."""
+    key = [f"{entity}_id", "moment"]
+    names = {"views": f"{entity}_vv", "positives": f"{entity}_positives", "asked": "count"}
+    totals = materialize(_totals_where_asked(changes, f"{entity}_id")).withColumnsRenamed(names)
+    return LookupTable.measure(totals.drop("count"), *key, demand=totals.select(*key, "count"))
+
+
+def _refresh_marks(event_time: Column, received_at: Column) -> dict[str, Column]:
+    """The refresh numbers that decide when a view counts.
+
+    From ``edge_start`` to ``edge_end``, the window starts on the view's own date. On each of those
+    days only the first ``edge_refreshes`` still hold it. There may be no such day, or several: the
+    windows of 29, 30 and 31 May all start on the last day of February.
+    """
+    day = event_time.cast("date")
+    return {
+        "moment": refresh_number(event_time),
+        "known_from": refresh_number(F.greatest(event_time, received_at)) + 1,
+        "edge_start": first_refresh_of(expiry_date(day)),
+        "edge_end": first_refresh_of(expiry_date(F.date_add(day, 1))),
+        "edge_refreshes": next_refresh_number(event_time) - first_refresh_of(day),
+    }
+
+
+def _refresh_changes(views: DataFrame) -> DataFrame:
+    """Per view, its question at its own refresh and both ends of each span in which it counts."""
+    edge_days = (F.col("edge_end") - F.col("edge_start")) / REFRESHES_PER_DAY
+    last_span = F.greatest(edge_days.cast("int") - 1, F.lit(0))
+    spans = views.withColumn("span", F.explode(F.sequence(F.lit(0), last_span)))
+
+    is_first = F.col("span") == 0
+    midnight = F.col("edge_start") + F.col("span") * REFRESHES_PER_DAY
+    start = F.greatest("known_from", F.when(~is_first, midnight))
+    end = F.greatest(start, F.least(midnight + F.col("edge_refreshes"), "edge_end"))
+    zero, one, target = F.lit(0), F.lit(1), F.col("target")
+    changes = F.array(
+        _change(F.col("moment"), zero, zero, asked=is_first),
+        _change(start, one, target),
+        _change(end, -one, -target),
+    )
+    return spans.select("user_id", "asset_id", F.inline(changes))
+
+
+def _change(moment: Column, views: Column, positives: Column, asked: Column | int = 0) -> Column:
+    """A change of the totals at a moment, and how many rows ask for the totals of that moment."""
+    amounts = {"views": views, "positives": positives, "asked": F.lit(asked)}
+    return F.struct(
+        moment.alias("moment"), *(value.cast("long").alias(name) for name, value in amounts.items())
+    )
+
+
+def _totals_where_asked(changes: DataFrame, id_column: str) -> DataFrame:
+    so_far = Window.partitionBy(id_column).orderBy("moment")
+    return (
+        changes.groupBy(id_column, "moment")
+        .agg(*sums("views", "positives", "asked"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("views", "positives")})
+        .where(F.col("asked") > 0)
+    )
+
+
+def _priors(changes: DataFrame) -> LookupTable:
+    """The mean label of the whole window at each moment; null while the window is empty."""
+    overall = changes.groupBy("moment").agg(*sums("views", "positives"))
+    totals = running_totals(overall, [], "moment", "views", "positives")
+    prior = F.try_divide("running_positives", "running_views").alias("prior")
+    return LookupTable.store(totals.select("moment", prior), "moment")
