@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, stated_queries
 
-PACKAGES = ["plans", "reports", "serving", "evaluation"]
+PACKAGES = ["plans", "reports", "serving", "evaluation", "streaming", "steps"]
 STATED = {
     name: pair
     for package in PACKAGES

@@ -35,7 +35,10 @@ encoded AS MATERIALIZED (
            count(*) OVER (PARTITION BY user_id) AS user_vv,
            count(*) OVER (PARTITION BY asset_id) AS asset_vv
     FROM views),
-cells AS (UNPIVOT encoded ON {_FEATURES}, target)
+-- A view of nulls keeps every pair present when there is no other view.
+cells AS (
+    FROM (FROM encoded UNION ALL BY NAME SELECT 0 AS view_number)
+    UNPIVOT INCLUDE NULLS (value FOR name IN ({_FEATURES}, target)))
 SELECT a.name AS feature_a, b.name AS feature_b,
        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
             THEN corr(a.value, b.value) END AS correlation

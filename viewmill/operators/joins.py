@@ -42,7 +42,7 @@ class LookupTable:
 
 
 def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
-    """Left-join each table to ``rows``, keeping their number. A null key matches nothing.
+    """Add the columns of each table to ``rows``; they are null for a null or unknown key.
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined through
     a shuffle in which the hot keys are salted.
@@ -54,7 +54,8 @@ def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
         else:
             demand = rows.groupBy(*table.keys).count() if table.demand is None else table.demand
             joined = salted_join(joined, table.rows, table.keys, hot_keys(demand, table.keys))
-    return joined
+    added = [name for table in tables for name in table.rows.columns if name not in table.keys]
+    return joined.select(*rows.columns, *added)
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:

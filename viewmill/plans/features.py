@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.encoding import KeyStatistics
@@ -20,6 +20,7 @@ PROBABILITIES = {
 COUNTS = {"asset_vv": "asset_id", "user_vv": "user_id"}
 FEATURES = (*PROBABILITIES, *COUNTS)
 FEATURE_KEYS = tuple(PROBABILITIES.values())
+FOLDS = 5
 
 
 def fit_statistics(views: DataFrame, scope: Sequence[str] = ()) -> KeyStatistics:
@@ -41,6 +42,23 @@ def self_encoded_views(events: DataFrame) -> tuple[DataFrame, KeyStatistics]:
     return add_features(views, statistics).select(*FEATURES, "target"), statistics
 
 
+def fold_number() -> Column:
+    """A view's fold. Versions of one event share it, since they mostly share their label."""
+    return F.pmod(F.xxhash64("event_id"), F.lit(FOLDS))
+
+
+def add_out_of_fold_features(views: DataFrame) -> DataFrame:
+    """Encode each stored view by the views of the other folds, for training.
+
+    A model that saw a view's own label in its features would trust them too much on later views.
+    Counts are scaled up to what all folds together would give.
+    """
+    folded = views.withColumn("fold", fold_number())
+    encoded = add_features(folded, fit_statistics(folded, ["fold"]).out_of_fold("fold"))
+    whole_counts = {name: F.col(name) * FOLDS / (FOLDS - 1) for name in COUNTS}
+    return encoded.withColumns(whole_counts).drop("fold")
+
+
 def encode_after(events: DataFrame, cutoff: datetime, statistics_path: str) -> DataFrame:
     """Save the statistics of the views before the cutoff, and encode the later views from them."""
     views = materialize(split_views(events, cutoff, "event_id", *FEATURE_KEYS, "target"))

@@ -13,6 +13,7 @@ from viewmill.plans.entities import trailing_events
 from viewmill.plans.publishing import publish_training_table
 from viewmill.plans.training import encode_views, prepare_views
 from viewmill.scratch import materialize, scratch_scope
+from viewmill.session import local_frame
 from viewmill.settings import (
     DEFAULT_SETTINGS,
     SNAPSHOT_PREFIX,
@@ -69,7 +70,7 @@ def export_training_table(
         table = encode_views(views, settings)
         if views.isEmpty():
             log.warning("snapshot %r has no rows; nothing is written", tag)
-            return TrainingExport(tag, spark.createDataFrame([], table.schema), was_written=False)
+            return TrainingExport(tag, local_frame(spark, [], table.schema), was_written=False)
         nulls = profile_patterns(views, events.columns).select("column_name", "null_count")
         null_counts = dict(sorted(nulls.collect()))
         log.info("snapshot %r has nulls in %s", tag, null_counts or "no column")
@@ -77,6 +78,18 @@ def export_training_table(
     return TrainingExport(tag, written, was_written=True, null_counts=null_counts)
 
 
+def export_newest_snapshot(
+    spark: SparkSession,
+    snapshot_folder: str,
+    output_folder: str,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> TrainingExport:
+    """Save the newest snapshot's training table under its tag, without publishing anything."""
+    snapshot = newest_snapshot(spark, snapshot_folder)
+    events = read_snapshot(spark, snapshot)
+    return export_training_table(events, output_folder, snapshot.tag, settings)
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One full run from the newest snapshot to the online store.

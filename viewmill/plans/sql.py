@@ -1,10 +1,9 @@
 """The results of `viewmill.plans.queries` in DuckDB SQL."""
 
 from viewmill import sql
-from viewmill.sql import GROUP_PROBABILITY, PRIOR, SNAPSHOTS, VIEWS, probability
+from viewmill.sql import GROUP_PROBABILITY, IN_WINDOW, PRIOR, SNAPSHOTS, VIEWS, probability
 
 _TRAINING = f"{VIEWS}, training AS ({sql.training('views')})"
-_IN_WINDOW = "event_time > '2024-02-29 12:00:00' AND event_time <= '2024-05-31 12:00:00'"
 
 TRAINING_TABLE = f"WITH {_TRAINING} SELECT {sql.TRAINING_COLUMNS} FROM training"
 
@@ -44,7 +43,7 @@ SELECT category AS primary_category_1, count(*) AS views, count(DISTINCT user_id
 FROM views GROUP BY category"""
 
 TRAILING_WINDOW_FEATURES = f"""
-WITH views AS ({sql.labelled(f"watch_events WHERE {_IN_WINDOW}")})
+WITH views AS ({sql.labelled(f"watch_events WHERE {IN_WINDOW}")})
 SELECT entity, entity_id, count(*) AS views, sum(target)::BIGINT AS positives,
        {GROUP_PROBABILITY} AS prob
 FROM ({sql.by_entity("views")}) GROUP BY entity, entity_id"""
@@ -105,7 +104,7 @@ WHERE starts_with(store_key, {sql.USER_KEY})"""
 EXPORT_RAW_SNAPSHOT = f"""
 SELECT '31_05_2024_12_00_00' AS snapshot_tag, event_id, user_id, asset_id, watch_time,
        video_duration, primary_categories, secondary_categories, event_time
-FROM watch_events WHERE {_IN_WINDOW} AND received_at <= '2024-05-31 12:00:00'"""
+FROM watch_events WHERE {IN_WINDOW} AND received_at <= '2024-05-31 12:00:00'"""
 
 SNAPSHOT_BACKFILL = f"""
 WITH {SNAPSHOTS}
@@ -124,7 +123,7 @@ marked AS (
     SELECT entity, entity_id, target,
            event_time > '2024-02-24 12:00:00' AND event_time <= '2024-05-24 12:00:00'
                AND received_at <= '2024-05-24 12:00:00' AS was_in,
-           {_IN_WINDOW} AND received_at <= '2024-05-31 12:00:00' AS is_in
+           {IN_WINDOW} AND received_at <= '2024-05-31 12:00:00' AS is_in
     FROM entity_views WHERE entity <> 'category'),
 totals AS (
     SELECT entity, entity_id, count(*) FILTER (NOT was_in) AS added,

@@ -10,16 +10,10 @@ SELECT upper(name) AS column_name, value AS null_count,
        value / (SELECT count(*) FROM views) AS null_share
 FROM (UNPIVOT counts ON COLUMNS(*)) WHERE value > 0"""
 
-EVENT_TIME_PARTS = r"""
-WITH texts AS (SELECT *, trim(event_time, ' ') AS text FROM (SELECT DISTINCT * FROM snapshot_rows)),
-parsed AS (
-    SELECT snapshot_path, event_id, event_time,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
-                                             || '(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
-                     AND NOT starts_with(text, '0000')
-                THEN TRY_CAST(regexp_replace(text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-           END AS parsed_time
-    FROM texts)
+EVENT_TIME_PARTS = f"""
+WITH parsed AS (
+    SELECT snapshot_path, event_id, event_time, {sql.PARSED_TIME} AS parsed_time
+    FROM (SELECT DISTINCT * FROM snapshot_rows))
 SELECT *, hour(parsed_time) AS ts_hour, minute(parsed_time) AS ts_minute,
        isodow(parsed_time) - 1 AS ts_weekday, day(parsed_time) AS ts_day,
        month(parsed_time) AS ts_month

@@ -35,13 +35,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/viewmill/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table and return a scan of it.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table and return a scan of it, in ``spark`` if given.
 
     Unlike a cache, the table survives lost executors and lets each reader prune columns. It is
     removed when the enclosing `scratch_scope` ends, or else when the application does.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = work_folder(spark, "scratch")
     frame.write.parquet(path)
     tables = _scope_tables.get()

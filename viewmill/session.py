@@ -1,8 +1,11 @@
-"""The Spark session that the command line and the tests run on."""
+"""Starting a Spark session, and handing small results to one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -16,3 +19,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """A session for the library's jobs; sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("viewmill").config(map={**DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares the start of Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -10,6 +10,15 @@ TARGET = (
 )
 USER_KEY = "'recommendations_preprocessing_user:'"
 ASSET_KEY = "'recommendations_preprocessing_asset:'"
+IN_WINDOW = "event_time > '2024-02-29 12:00:00' AND event_time <= '2024-05-31 12:00:00'"
+SNAPSHOT_TAG = """string_split(
+    string_split(string_split(snapshot_path, '/')[-1], 'raw_ranking_data_')[-1], '.')[1]"""
+PARSED_TIME = r"""
+    CASE WHEN regexp_full_match(event_time, ' *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
+                                            || '(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)? *')
+              AND NOT starts_with(trim(event_time), '0000')
+         THEN TRY_CAST(regexp_replace(trim(event_time), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+    END"""
 
 
 def first_item(items: str) -> str:
@@ -171,8 +180,7 @@ holdout AS (
 SNAPSHOTS = f"""
 ranked AS (
     SELECT *, row_number() OVER (ORDER BY modified_at DESC, snapshot_path) AS recency,
-           string_split(string_split(string_split(snapshot_path, '/')[-1],
-                                     'raw_ranking_data_')[-1], '.')[1] AS snapshot_tag
+           {SNAPSHOT_TAG} AS snapshot_tag
     FROM snapshot_files),
 snapshot_views AS (SELECT * FROM ({labelled("snapshot_rows")}) JOIN ranked USING (snapshot_path)),
 snapshot_training AS ({training("snapshot_views", "recency")}),
