@@ -1,13 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import unfriendly_session, write_tables
 from viewmill.session import build_session
 
 
@@ -41,21 +40,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def unfriendly_session(set_conf: Callable[[str, str], None]) -> None:
-    """No table counts as small, and the session's clocks change for summer time."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.session.timeZone", "America/Los_Angeles")
+def no_broadcast(spark: SparkSession) -> SparkSession:
+    return unfriendly_session(spark)

@@ -1,21 +1,56 @@
 """Helpers that build small tables and compare results."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
-from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewmill.sources.tables import TABLES, schema_of
 
-Query = Callable[[SparkSession, str], DataFrame]
+
+def unfriendly_session(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small, and whose clocks change for summer time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
+
+
+def run_side_by_side(
+    request: pytest.FixtureRequest, check: Callable[..., Any]
+) -> Iterator[Callable[..., Any]]:
+    """For a module's fixture: start ``check`` on the parameters of every test that uses it.
+
+    Tiny Spark jobs leave most cores idle, so this shortens the suite severalfold. Yields a function
+    that takes a test's parameters and returns, or raises, what ``check`` did with them.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        runs = {
+            frozenset(item.callspec.params.items()): pool.submit(check, **item.callspec.params)
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        }
+        yield lambda **params: runs[frozenset(params.items())].result()
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
 
 
 def event(event_id: int, **values: Any) -> dict[str, Any]:
@@ -57,6 +92,19 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+def land_snapshot(path: Path, events: Iterable[Mapping[str, Any]], hour: int) -> None:
+    """Write events as a single Parquet file that was modified at an hour of a fixed day."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table("watch_events", events), path)
+    modified = datetime(2024, 6, 1, hour).timestamp()
+    os.utime(path, (modified, modified))
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(statement: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """The result of DuckDB SQL over a data folder's tables and any further ones."""
     with duckdb.connect() as connection:
@@ -95,16 +143,6 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def stated_queries(queries: ModuleType, statements: ModuleType) -> dict[str, tuple[Query, str]]:
-    """Each query of a module that has a statement under the same name in upper case."""
-    return {
-        name: (query, getattr(statements, name.upper()))
-        for name, query in vars(queries).items()
-        if getattr(query, "__module__", None) == queries.__name__
-        and hasattr(statements, name.upper())
-    }
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]

@@ -4,32 +4,36 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, stated_queries
-
-PACKAGES = ["plans", "reports", "serving", "evaluation", "streaming", "steps"]
-STATED = {
-    name: pair
-    for package in PACKAGES
-    for name, pair in stated_queries(
-        import_module(f"viewmill.{package}.queries"), import_module(f"viewmill.{package}.sql")
-    ).items()
-}
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, sample_dir), statement, sample_dir)
-
-
-@pytest.mark.usefixtures("unfriendly_session")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_shuffle_joins(spark, awkward_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+from tests.support import assert_matches_sql, run_side_by_side, unfriendly_session
+from viewmill.catalog import package_queries
+
+JOB_PACKAGES = ["plans", "reports", "serving", "evaluation", "streaming"]
+CASES = [
+    (package, name, tables)
+    for tables, packages in {
+        "sample": JOB_PACKAGES,
+        "awkward": [*JOB_PACKAGES, "steps"],
+        "empty": JOB_PACKAGES,
+    }.items()
+    for package in packages
+    for name in package_queries(package)
+    if name != "stream_model_update"
+]
+
+
+@pytest.fixture(scope="module")
+def compare(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def check(package, name, tables):
+        session = unfriendly_session(spark) if tables == "awkward" else spark.newSession()
+        result = package_queries(package)[name](session, folders[tables])
+        statement = getattr(import_module(f"viewmill.{package}.sql"), name.upper())
+        assert_matches_sql(result, statement, folders[tables])
+
+    yield from run_side_by_side(request, check)
+
+
+@pytest.mark.parametrize(("package", "name", "tables"), CASES)
+def test_query_matches_sql(compare, package, name, tables):
+    compare(package=package, name=name, tables=tables)

@@ -1,0 +1,191 @@
+"""Build ranking features from watch events."""
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from viewmill.catalog import PACKAGES, all_queries, package_queries
+from viewmill.operators.columns import SchemaError
+from viewmill.plans.refresh import TAG_FORMAT, Refresh, export_snapshot, export_training_table
+from viewmill.session import build_session
+from viewmill.settings import DEFAULT_SETTINGS, WINDOW_MONTHS, SettingsError, load_settings
+from viewmill.sinks.online import open_store
+from viewmill.sources.snapshots import NoSnapshotError
+from viewmill.sources.tables import bind_table, read_table, stream_table
+from viewmill.sources.warehouse import WarehouseView, read_view
+from viewmill.streaming.aggregates import CategoryWindows, NullMonitor, UserTotals
+from viewmill.streaming.assets import TrailingAssetFeatures, TrendingAssets
+from viewmill.streaming.learning import OnlineRanker
+from viewmill.streaming.outcomes import RequestOutcomes
+from viewmill.streaming.refresh import REFRESH_INTERVAL, SnapshotWatcher
+from viewmill.streaming.views import ViewEnrichment, ViewIngest
+
+STREAM_JOBS = {
+    "ingest-views": ViewIngest,
+    "enrich-views": ViewEnrichment,
+    "user-features": UserTotals,
+    "asset-features": TrailingAssetFeatures,
+    "category-windows": CategoryWindows,
+    "trending-assets": TrendingAssets,
+    "null-monitor": NullMonitor,
+    "request-outcomes": RequestOutcomes,
+    "model-update": OnlineRanker,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Unusable input or settings end it with a message and no traceback."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("viewmill").setLevel(logging.INFO)
+    args = _parser().parse_args(argv)
+    try:
+        if "settings" in args:
+            args.settings = load_settings(args.settings) if args.settings else DEFAULT_SETTINGS
+        args.run(args)
+    except (NoSnapshotError, SchemaError, SettingsError) as error:
+        raise SystemExit(f"viewmill: {error}") from error
+
+
+def _refresh(args: Namespace) -> None:
+    """Save the newest snapshot's training table and publish its features."""
+    _refresh_job(args).from_folder(_session(), args.snapshots)
+
+
+def _refresh_from_warehouse(args: Namespace) -> None:
+    """Refresh from a SQL view in place of a snapshot."""
+    source = WarehouseView(
+        args.url, args.view, split_column=args.split_column, readers=args.readers
+    )
+    _refresh_job(args).from_events(read_view(_session(), source), args.tag)
+
+
+def _watch(args: Namespace) -> None:
+    """Refresh whenever a newer snapshot has landed."""
+    watcher = SnapshotWatcher(_session(), args.state, args.snapshots, _refresh_job(args))
+    watcher.start(every=args.every).awaitTermination()
+
+
+def _training_table(args: Namespace) -> None:
+    """Save the training table of any Parquet table of events, without publishing."""
+    events = _session().read.parquet(args.events)
+    export_training_table(events, args.output, args.tag, args.settings)
+
+
+def _export_snapshot(args: Namespace) -> None:
+    """Cut the rolling window from the event log and land it as a snapshot."""
+    events = bind_table(_session().read.parquet(args.events), "watch_events")
+    export_snapshot(events, args.snapshots, args.as_of, args.months)
+
+
+def _stream(args: Namespace) -> None:
+    """Keep a table current from the event stream."""
+    spark, kind = _session(), STREAM_JOBS[args.job]
+    if kind is ViewEnrichment:
+        job = kind(spark, args.state, partial(read_table, spark, args.data, "online_store"))
+    else:
+        job = kind(spark, args.state)
+    streams = [stream_table(spark, args.data, name) for name in kind.INPUTS]
+    job.start(*streams, every=args.every).awaitTermination()
+
+
+def _query(args: Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    query = all_queries()[args.name]
+    options = {name: value for name in ("as_of", "cutoff") if (value := getattr(args, name))}
+    if unused := options.keys() - inspect.signature(query).parameters.keys():
+        raise SettingsError(f"{args.name} does not take {sorted(unused)}")
+    result = query(_session(), args.data, **options)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _list(args: Namespace) -> None:
+    """List the ready-made queries."""
+    for package in PACKAGES:
+        print(package)
+        for name, query in package_queries(package).items():
+            print(f"  {name:32}{query.__doc__}")
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _refresh_job(args: Namespace) -> Refresh:
+    stores = open_store(args.asset_store), open_store(args.user_store or args.asset_store)
+    return Refresh(args.output, *stores, args.settings)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="viewmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable[[Namespace], None], *flags: str) -> ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for flag in flags:
+            subparser.add_argument(flag, **shared[flag])
+        return subparser
+
+    shared = _shared_options()
+    publishing = ("--output", "--asset-store", "--user-store", "--settings")
+    streaming = ("--state", "--every", "--once")
+    command(_refresh, "--snapshots", *publishing)
+    command(_watch, "--snapshots", *publishing, *streaming)
+    command(_training_table, "--events", "--output", "--tag", "--settings")
+
+    warehouse = command(_refresh_from_warehouse, "--url", "--tag", *publishing)
+    warehouse.add_argument("--view", required=True, help="name of the view")
+    warehouse.add_argument("--split-column", default="event_id", help="integer column to split on")
+    warehouse.add_argument("--readers", type=int, default=8, help="parallel connections")
+
+    export = command(_export_snapshot, "--events", "--snapshots")
+    export.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="window's end")
+    export.add_argument("--months", type=int, default=WINDOW_MONTHS, help="window's length")
+
+    command(_stream, "--data", *streaming).add_argument("job", choices=STREAM_JOBS)
+
+    query = command(_query, "--data")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--output", help="new folder for the result; else its first rows are shown")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="end of the rolling window")
+    query.add_argument("--cutoff", type=datetime.fromisoformat, help="start of the held-out views")
+    command(_list)
+    return parser
+
+
+def _shared_options() -> dict[str, dict]:
+    def address(variable: str, text: str, required: bool = True) -> dict:
+        """An address may hold a password, so it can come from the environment."""
+        value = os.environ.get(variable)
+        return {"default": value, "required": required and not value, "help": f"{text} (${variable})"}
+
+    now = datetime.now(UTC).strftime(TAG_FORMAT)
+    return {
+        "--snapshots": {"required": True, "help": "folder where raw snapshots land"},
+        "--events": {"required": True, "help": "Parquet table of watch events"},
+        "--data": {"required": True, "help": "folder of input tables"},
+        "--output": {"required": True, "help": "folder of the training tables"},
+        "--tag": {"default": now, "help": "names the training table; by default the present time"},
+        "--settings": {"help": "YAML or JSON file of feature settings"},
+        "--asset-store": address("VIEWMILL_ASSET_STORE", "Redis address or folder"),
+        "--user-store": address("VIEWMILL_USER_STORE", "if not the asset store", required=False),
+        "--url": address("VIEWMILL_WAREHOUSE_URL", "JDBC address"),
+        "--state": {"required": True, "help": "shared folder for the checkpoint and the tables"},
+        "--every": {"default": REFRESH_INTERVAL, "help": "interval between batches"},
+        "--once": {
+            "dest": "every",
+            "action": "store_const",
+            "const": None,
+            "help": "process what has arrived, then stop",
+        },
+    }

@@ -16,9 +16,14 @@ class SchemaError(ValueError):
     """An input table lacks a column or holds it with the wrong type."""
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def rename_columns(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:

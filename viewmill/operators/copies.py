@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewmill.operators.columns import named
+from viewmill.operators.columns import quoted
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 
 def with_fingerprint(frame: DataFrame) -> DataFrame:
     """Add the fingerprint of the whole row. Nulls equal nulls and NaN equals NaN."""
-    values = [value for field in frame.schema for value in _hashable(field)]
+    values = ", ".join(map(_hashable, frame.schema))
     # Spark's hashes skip nulls, so their positions are hashed separately.
-    gaps = [F.isnull(named(name)) for name in frame.columns]
-    halves = F.xxhash64(*values, *gaps), F.xxhash64(F.lit(len(gaps)), *gaps, *values)
+    gaps = ", ".join(f"isnull({quoted(name)})" for name in frame.columns)
+    halves = F.expr(f"xxhash64({values}, {gaps})"), F.expr(f"xxhash64(1, {gaps}, {values})")
     return frame.withColumns(dict(zip(FINGERPRINT, halves)))
 
 
@@ -40,11 +40,11 @@ def per_distinct_row(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return drop_copies(with_fingerprint(frame), *columns)
 
 
-def _hashable(field: T.StructField) -> list[Column]:
-    value = named(field.name)
+def _hashable(field: T.StructField) -> str:
+    value = quoted(field.name)
     if isinstance(field.dataType, T.MapType):
-        value = F.sort_array(F.map_entries(value))
+        value = f"sort_array(map_entries({value}))"
     if isinstance(field.dataType, T.MapType | T.ArrayType | T.StructType):
         # The text form shows where nested nulls stand.
-        return [value, value.cast("string")]
-    return [value]
+        return f"{value}, string({value})"
+    return value

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.smoothing import mean_label, smoothed_mean
@@ -67,6 +67,11 @@ class KeyStatistics:
         """Write the statistics to a new folder. Each key's totals add up to the prior."""
         self.totals.write.parquet(path)
 
+    @property
+    def prior(self) -> float | None:
+        """The mean label of all fitted rows, if any had a label."""
+        return next((row.prior for row in self._summary.values()), None)
+
     def out_of_fold(self, fold: str) -> KeyStatistics:
         """For each value of the scope column ``fold``, the statistics of all the other folds.
 
@@ -85,10 +90,10 @@ class KeyStatistics:
         The amounts are null for a value that is null or was not seen in fitting.
         """
         tables = [self._table(rows, name, key) for name, key in keys.items()]
+        if not self.scope:
+            return lookup(rows, *tables).withColumn(PRIOR, F.lit(self.prior).cast("double"))
         priors = self.totals.groupBy(*self.scope).agg(mean_label(views="labelled").alias(PRIOR))
-        if self.scope:
-            return lookup(rows, *tables, LookupTable.measure(priors, *self.scope))
-        return lookup(rows, *tables).withColumn(PRIOR, priors.scalar())
+        return lookup(rows, *tables, LookupTable.measure(priors, *self.scope))
 
     def encode(
         self,
@@ -117,19 +122,19 @@ class KeyStatistics:
         return attached.withColumns(encodings).select(*rows.columns, *encodings)
 
     @cached_property
-    def _sizes(self) -> dict[str, int]:
-        size = F.sum(row_bytes(self.totals.drop("key_name").schema))
-        return dict(self.totals.groupBy("key_name").agg(size).collect())
+    def _summary(self) -> dict[str, Row]:
+        """One row per key, with the size of its table and the prior."""
+        size = F.sum(row_bytes(self.totals.drop("key_name").schema)).alias("size")
+        prior = mean_label(views="labelled").alias("prior")
+        summary = self.totals.groupBy("key_name").agg(size, prior)
+        return {row.key_name: row for row in summary.collect()}
 
     def _table(self, rows: DataFrame, name: str, key: Key) -> LookupTable:
         columns = (*self.scope, *key_columns(key))
-        if self._sizes and _key_name(key) not in self._sizes:
-            raise KeyError(f"no statistics were fitted for {key}")
+        size = self._summary[_key_name(key)].size if self._summary else 0
         totals = self.totals.where(F.col("key_name") == _key_name(key))
         amounts = [F.col(amount).alias(f"{name}_{amount}") for amount in _AMOUNTS]
-        table = LookupTable(
-            totals.select(*columns, *amounts), columns, self._sizes.get(_key_name(key), 0)
-        )
+        table = LookupTable(totals.select(*columns, *amounts), columns, size)
         if rows is self.fitted_on:
             return replace(table, demand=totals.select(*columns, F.col("views").alias("count")))
         return table

@@ -14,6 +14,7 @@ from viewmill.scratch import materialize
 
 SLICES_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 16
+_HASHED_PARTITION_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
             joined = joined.join(F.broadcast(table.rows), list(table.keys), "left")
         else:
             demand = rows.groupBy(*table.keys).count() if table.demand is None else table.demand
-            joined = salted_join(joined, table.rows, table.keys, hot_keys(demand, table.keys))
+            joined = salted_join(joined, table, hot_keys(demand, table.keys))
     added = [name for table in tables for name in table.rows.columns if name not in table.keys]
     return joined.select(*rows.columns, *added)
 
@@ -81,8 +82,8 @@ def hot_keys(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
     whatever the data. They are listed by hash, which bounds their width too; a cold key that
     happens to share a hash is merely salted as well.
     """
-    partitions = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_slice = demand.agg(F.sum("count") / (SLICES_PER_PARTITION * partitions)).scalar()
+    slices = SLICES_PER_PARTITION * _shuffle_partitions(demand)
+    rows_per_slice = demand.agg(F.sum("count") / slices).scalar()
     return (
         demand.select(
             F.xxhash64(*keys).alias("_hot_key"),
@@ -94,26 +95,27 @@ def hot_keys(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame
-) -> DataFrame:
-    """Left join in which a hot key's rows are dealt over its slices, each with a copy of its match.
+def salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame) -> DataFrame:
+    """Left join that deals a hot key's rows over its slices, each with a copy of their match.
 
     The salt depends on a row's values and input partition but not on row order, so a task that is
     run again sends every row to the same place.
     """
 
     def with_slices(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return frame.join(F.broadcast(hot), F.xxhash64(*table.keys) == F.col("_hot_key"), "left")
 
     slices = F.coalesce("_slices", F.lit(1))
     plain = [named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), slices)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     dealt = with_slices(rows).withColumn("_salt", F.when(slices > 1, salt).otherwise(0))
-    copied = with_slices(table).withColumn("_salt", every_salt)
-    return (
-        dealt.drop(*hot.columns)
-        .join(copied.drop(*hot.columns), [*keys, "_salt"], "left")
-        .drop("_salt")
-    )
+    copied = with_slices(table.rows).withColumn("_salt", every_salt).drop(*hot.columns)
+    if table.size <= _HASHED_PARTITION_BYTES * _shuffle_partitions(rows):
+        # A task can hold its share of the table, so the much larger side need not be sorted.
+        copied = copied.hint("shuffle_hash")
+    return dealt.drop(*hot.columns).join(copied, [*table.keys, "_salt"], "left").drop("_salt")
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -92,44 +92,34 @@ def export_newest_snapshot(
 
 @dataclass(frozen=True)
 class Refresh:
-    """One full run from the newest snapshot to the online store.
+    """One full run: save the training table, then publish assets and users from the saved table.
 
     Every step is repeatable, so running again, also after a stop midway, ends in the same table
     and the same store.
     """
 
-    snapshot_folder: str
     output_folder: str
     asset_store: OnlineStore
     user_store: OnlineStore
     settings: FeatureSettings = DEFAULT_SETTINGS
 
-    def run(self, spark: SparkSession, snapshot: Snapshot | None = None) -> TrainingExport:
-        """Refresh from the given snapshot, or else from the newest one in the folder."""
-        snapshot = snapshot or newest_snapshot(spark, self.snapshot_folder)
+    def __post_init__(self) -> None:
+        for layout in self.settings.asset_record, self.settings.user_record:
+            require_known(f"{layout.entity}_record", layout.columns, self.settings.final_columns)
+
+    def from_folder(self, spark: SparkSession, snapshot_folder: str) -> TrainingExport:
+        """Refresh from the newest snapshot in a folder."""
+        return self.from_snapshot(spark, newest_snapshot(spark, snapshot_folder))
+
+    def from_snapshot(self, spark: SparkSession, snapshot: Snapshot) -> TrainingExport:
+        """Refresh from one snapshot."""
         log.info("refreshing from %s", snapshot.path)
-        return refresh_from_events(
-            read_snapshot(spark, snapshot),
-            snapshot.tag,
-            self.output_folder,
-            self.asset_store,
-            self.user_store,
-            self.settings,
-        )
-
-
-def refresh_from_events(
-    events: DataFrame,
-    tag: str,
-    output_folder: str,
-    asset_store: OnlineStore,
-    user_store: OnlineStore,
-    settings: FeatureSettings = DEFAULT_SETTINGS,
-) -> TrainingExport:
-    """Save the training table of events from any source, then publish from the saved table."""
-    for layout in settings.asset_record, settings.user_record:
-        require_known(f"{layout.entity}_record", layout.columns, settings.final_columns)
-    export = export_training_table(events, output_folder, tag, settings)
-    if export.was_written:
-        publish_training_table(export.table, asset_store, user_store, settings)
-    return export
+        return self.from_events(read_snapshot(spark, snapshot), snapshot.tag)
+
+    def from_events(self, events: DataFrame, tag: str) -> TrainingExport:
+        """Refresh from events of any source, such as a warehouse view."""
+        export = export_training_table(events, self.output_folder, tag, self.settings)
+        if export.was_written:
+            publish_training_table(export.table, self.asset_store, self.user_store, self.settings)
+            log.info("published the features of %r", tag)
+        return export

@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill import files
+from viewmill.session import is_single_machine
 
 _scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="viewmill-")
     if context.getCheckpointDir() is None:

@@ -1,5 +1,6 @@
 """Starting a Spark session, and handing small results to one."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs run the same few dozen stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Snapshots exported by dataframe libraries often hold nanosecond timestamps.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
@@ -21,7 +24,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares the start of Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

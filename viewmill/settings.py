@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 from datetime import datetime
 from os import PathLike
 from typing import Any
@@ -157,14 +157,19 @@ class FeatureSettings:
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> FeatureSettings:
         """Settings from parsed YAML or JSON; what is left out keeps its default."""
-        if unknown := sorted(set(values) - {setting.name for setting in fields(cls)}):
-            raise SettingsError(f"unknown settings {unknown}")
-        layouts = {
-            name: RecordLayout(**values[name])
-            for name in ("asset_record", "user_record")
-            if name in values
-        }
-        return cls(**{**values, **layouts})
+        given = _with_tuples(values)
+        try:
+            for name in given.keys() & {"asset_record", "user_record"}:
+                given[name] = RecordLayout(**given[name])
+            return cls(**given)
+        except TypeError as error:
+            raise SettingsError(f"unknown, missing or malformed setting: {error}") from error
+
+
+def _with_tuples(value: Any) -> Any:
+    if isinstance(value, Mapping):
+        return {key: _with_tuples(item) for key, item in value.items()}
+    return tuple(map(_with_tuples, value)) if isinstance(value, list) else value
 
 
 DEFAULT_SETTINGS = FeatureSettings()

@@ -24,11 +24,16 @@ def heavy_keys(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     columns = [ENTITY_COLUMNS[entity] for entity in PUBLISHED_ENTITIES]
     ids = events.select(*map(view_column, columns))
-    suspects = ids.freqItems(columns, support=share / 2).first()
-    masked = ids.withColumns(
-        {name: F.when(F.col(name).isin(found), F.col(name)) for name, found in zip(columns, suspects)}
+    summary = ids.freqItems(columns, support=share / 2).toDF(*columns)
+    suspects = per_entity(summary, PUBLISHED_ENTITIES).select(
+        "entity", F.explode("entity_id").alias("entity_id"), F.lit(True).alias("is_suspect")
+    )
+    counts = materialize(
+        per_entity(ids, PUBLISHED_ENTITIES)
+        .join(F.broadcast(suspects), ENTITY_KEY, "left")
+        .groupBy("entity", F.when(F.col("is_suspect"), F.col("entity_id")).alias("entity_id"))
+        .count()
     )
-    counts = materialize(per_entity(masked, PUBLISHED_ENTITIES).groupBy(*ENTITY_KEY).count())
     all_rows = counts.agg(F.sum("count") / len(PUBLISHED_ENTITIES)).scalar()
     heavy = counts.dropna(subset="entity_id").where(F.col("count") / all_rows >= share)
     return heavy.withColumnRenamed("count", "estimated_rows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmill.scratch import materialize, scratch_scope
+from viewmill.session import is_single_machine
 from viewmill.sinks.versioned import Merge, VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -25,9 +26,12 @@ _STATE_DEFAULTS = {
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live in one shared folder.
 
-    A job that is started again on the same folder goes on where it stopped.
+    A job that is started again on the same folder goes on where it stopped. ``INPUTS`` names the
+    tables whose streams it takes, in order.
     """
 
+    INPUTS: tuple[str, ...] = ("watch_events",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -94,10 +98,14 @@ def near_days(day: Column, days: set[int], before: int = 0, after: int = 0) -> C
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state off the heap unless the session says otherwise. A query copies this at its start."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    """Fill in the state settings that the session leaves unset; a query copies them as it starts."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and each is a store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -32,7 +32,7 @@ from viewmill.streaming.job import StreamJob
 
 # The share of its memory that the model keeps from one refresh to the next; it halves in a month.
 RETENTION = 0.996
-MAX_SWEEPS = 4
+WEIGHT_TOLERANCE = 1e-6
 
 _TERMS = 1 + len(FEATURES)
 
@@ -161,26 +161,29 @@ class OnlineRanker(StreamJob):
 
 
 def learn_in_turn(
-    start: Belief, rows: DataFrame, groups: Sequence[int], max_sweeps: int = MAX_SWEEPS
+    start: Belief, rows: DataFrame, groups: Sequence[int]
 ) -> tuple[Belief, list[float]]:
     """Score and learn from one group after another; returns the last belief and each group's loss.
 
     A scan per group would make a backlog slow. All groups are measured in one scan instead, at the
-    weights that the previous sweep would have held before each, until those weights settle. No
-    group's weights ever depend on itself or a later group, and a single group needs one scan.
+    weights that the previous sweep held before each, and again wherever those weights then moved.
+    Weights depend on earlier groups only, so every sweep settles at least one more group; in
+    practice a handful settle them all, and a single group needs one.
     """
-    problems = [Problem(FEATURES, group) for group in groups]
-    assumed = [start.weights] * len(groups)
-    for _ in range(max_sweeps):
-        losses = loss_sums(rows, list(zip(problems, assumed)))
-        belief, held = start, []
-        for loss, weights in zip(losses, assumed):
-            held.append(belief.weights)
+    measured: dict[int, tuple[LossSums, np.ndarray]] = {}
+    unsettled = dict.fromkeys(groups, start.weights)
+    belief = start
+    while unsettled:
+        trials = [(Problem(FEATURES, group), weights) for group, weights in unsettled.items()]
+        needed = rows.where(F.col("group").between(min(unsettled), max(unsettled)))
+        measured.update(zip(unsettled, zip(loss_sums(needed, trials), unsettled.values())))
+        belief, unsettled = start, {}
+        for group in groups:
+            loss, weights = measured[group]
+            if np.abs(belief.weights - weights).max() > WEIGHT_TOLERANCE:
+                unsettled[group] = belief.weights
             belief = belief.learn(loss, weights)
-        if np.allclose(held, assumed, rtol=0, atol=1e-6):
-            break
-        assumed = held
-    return belief, [loss.loss for loss in losses]
+    return belief, [measured[group][0].loss for group in groups]
 
 
 class _Refresh(NamedTuple):

@@ -30,6 +30,8 @@ class RequestOutcomes(StreamJob):
     Firsts and lasts do not change with copies, so neither stream needs deduplication state.
     """
 
+    INPUTS = ("ranking_requests", "watch_events")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         when = "day date, slot timestamp_ntz, user_id string"

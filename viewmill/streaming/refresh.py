@@ -32,8 +32,11 @@ class SnapshotWatcher(StreamJob):
     unless that one is published already.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, refresh: Refresh) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, snapshot_folder: str, refresh: Refresh
+    ) -> None:
         super().__init__(spark, folder)
+        self._snapshot_folder = snapshot_folder
         self._refresh = refresh
         self._published = self._table("published", "snapshot_path string, modified_at timestamp_ntz")
 
@@ -46,17 +49,17 @@ class SnapshotWatcher(StreamJob):
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
             .option("recursiveFileLookup", "true")
-            .load(literal_path(self._refresh.snapshot_folder))
+            .load(literal_path(self._snapshot_folder))
         )
         return arrivals.select("path", "length").writeStream.foreachBatch(self._on_arrival)
 
     def _on_arrival(self, arrivals: DataFrame, batch_id: int) -> None:
         log.info("%s files of %s bytes arrived", *arrivals.agg(F.count("*"), F.sum("length")).first())
-        candidate = newest_snapshot(self.spark, self._refresh.snapshot_folder, COMMIT_PATIENCE)
+        candidate = newest_snapshot(self.spark, self._snapshot_folder, COMMIT_PATIENCE)
         published = [Snapshot(*row) for row in self.read().collect()]
         if newest([*published, candidate]) in published:
             return
-        self._refresh.run(self.spark, candidate)
+        self._refresh.from_snapshot(self.spark, candidate)
         record = [(candidate.path, candidate.modified_at)]
         version = (self._published.last_version() or 0) + 1
         self._published.replace(local_frame(self.spark, record, self._published.schema), version)
