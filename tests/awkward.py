@@ -96,7 +96,9 @@ def _snapshot_rows(draw: random.Random) -> list[dict[str, Any]]:
     pool = [_event(draw) | {"event_time": draw.choice(TIME_TEXTS)} for _ in range(90)]
     sizes = dict(zip([*SNAPSHOTS, "raw/unlisted.parquet"], (25, 20, 80, 5, 10)))
     rows = [
-        row | {"snapshot_path": path} for path, size in sizes.items() for row in draw.sample(pool, size)
+        row | {"snapshot_path": path}
+        for path, size in sizes.items()
+        for row in draw.sample(pool, size)
     ]
     return _with_copies(draw, rows)
 

@@ -89,8 +89,10 @@ def assert_effects(result, views):
 
 
 def strengths_maximise_the_likelihood(spark, data_dir):
-    statement = f"WITH {VIEWS} SELECT entity, count(*) AS n, sum(target)::INT AS s FROM entity_views"
-    groups = table(f"{statement} GROUP BY entity, entity_id", data_dir)
+    statement = f"""WITH {VIEWS}
+    SELECT entity, count(*) AS n, sum(target)::INT AS s
+    FROM entity_views GROUP BY entity, entity_id"""
+    groups = table(statement, data_dir)
     prior = groups.s.sum() / groups.n.sum()
 
     def log_beta(a, b):
@@ -104,7 +106,8 @@ def strengths_maximise_the_likelihood(spark, data_dir):
     assert len(fitted) == 3
     for entity, group_count, strength in fitted:
         own = groups[groups.entity == entity]
-        rivals = np.clip([strength * 0.99, strength * 1.01, *np.geomspace(0.1, 1000, 20)], 0.1, 1000)
+        neighbours = np.clip([strength * 0.99, strength * 1.01], 0.1, 1000)
+        rivals = [*neighbours, *np.geomspace(0.1, 1000, 20)]
         assert group_count == len(own)
         assert likelihood(own, strength) >= max(likelihood(own, m) for m in rivals) - 1e-7
 
@@ -163,7 +166,8 @@ def feeds_start_with_better_assets(spark, data_dir):
     ranked = queries.score_ranking_requests(spark, data_dir).toPandas().merge(offers)
     in_order = ranked.sort_values(["score", "asset_id"], ascending=[False, True])
     assert (in_order.groupby("request_id").cumcount() + 1 == in_order.place).all()
-    assert ranked.groupby("request_id").size().equals(offers.groupby("request_id").size().clip(0, 10))
+    lengths = offers.groupby("request_id").size().clip(upper=10)
+    assert ranked.groupby("request_id").size().equals(lengths)
     assert ranked.score.between(0, 1).all()
     assert ranked.groupby(["user_id", "asset_id"]).score.nunique().max() == 1
     if offers.request_id.nunique() >= 500:
@@ -173,7 +177,8 @@ def feeds_start_with_better_assets(spark, data_dir):
 def users_lie_nearest_their_own_audience(spark, data_dir):
     views = table(f"WITH {VIEWS} FROM views", data_dir)
     main = views.groupby("category").size().nlargest(12).index
-    totals = views.groupby(["user_id", "category"]).target.agg(["sum", "size"]).unstack(fill_value=0)
+    pairs = views.groupby(["user_id", "category"]).target.agg(["sum", "size"])
+    totals = pairs.unstack(fill_value=0)
     tastes = ((totals["sum"] + 20 * views.target.mean()) / (totals["size"] + 20))[main]
     result = queries.user_taste_clusters(spark, data_dir).toPandas().set_index("user_id")
     assert len(result) == len(tastes)
@@ -221,8 +226,9 @@ def run_on_few_views(request, spark, tmp_path_factory):
     requests = awkward_tables()["ranking_requests"][:9]
     later = event(2, event_time="2024-05-02")
     logs = {"no_views": [], "no_history": [later], "one_label": [event(1), later]}
+    root = tmp_path_factory.mktemp("few_views")
     folders = {
-        name: write_tables(tmp_path_factory.mktemp(name), watch_events=log, ranking_requests=requests)
+        name: write_tables(root / name, watch_events=log, ranking_requests=requests)
         for name, log in logs.items()
     }
 
@@ -286,7 +292,8 @@ def test_the_search_saves_a_winner_that_scores_views(spark, sample_dir, tmp_path
     assert board.log_loss.is_monotonic_increasing
     assert list(board.loc[0, ["smoothing", "feature_set", "l2", "months"]]) == [5, "sighted", 0, 3]
     winner = RankingModel.load(spark, str(tmp_path))
-    scored = winner.score(select_views(events.where(~is_earlier), *FEATURE_KEYS, "target")).toPandas()
+    later = select_views(events.where(~is_earlier), *FEATURE_KEYS, "target")
+    scored = winner.score(later).toPandas()
     assert winner.smoothing == 5
     assert auc(scored.score, scored.target) > 0.65
 

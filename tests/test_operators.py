@@ -64,7 +64,7 @@ def test_copies_are_the_rows_that_spark_finds_equal(spark):
     draw = random.Random(1)
     texts, numbers = [None, "", "a", "ab", "b"], [None, 0.0, -0.0, math.nan, -math.nan, 1.0]
     lists = [None, [], [None], [None, "a"], ["a", None], ["a"]]
-    rows = [(*draw.choices(texts, k=2), draw.choice(numbers), draw.choice(lists)) for _ in range(3000)]
+    rows = [tuple(map(draw.choice, (texts, texts, numbers, lists))) for _ in range(3000)]
     frame = local_frame(spark, rows, "a string, `b.c` string, x double, items array<string>")
     assert_same_rows(per_distinct_row(frame, "a"), frame.distinct().select("a"))
 
@@ -135,6 +135,14 @@ def test_rows_are_numbered_and_delivered_in_order(no_broadcast):
     assert rows_of(numbered) == expected
 
 
+def test_equal_rows_are_not_numbered_by_one_task(no_broadcast):
+    no_broadcast.conf.set("spark.sql.adaptive.enabled", "false")
+    value = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("value")
+    numbered = number_rows(no_broadcast.range(8000, numPartitions=40).select(value), ["value"], "n")
+    sizes = dict(numbered.groupBy(F.spark_partition_id()).count().collect())
+    assert max(sizes.values()) < 0.25 * 8000
+
+
 def test_running_totals_carry_across_ranges(no_broadcast):
     no_broadcast.conf.set("spark.sql.adaptive.enabled", "false")
     amounts = {"hot": [n % 7 for n in range(3000)], "cold": [5, -1, 2]}

@@ -18,8 +18,9 @@ def test_a_backfill_resumes_without_redoing_finished_snapshots(spark, awkward_di
     listing, rows = read_archive(spark, awkward_dir)
     is_last = F.col("snapshot_path") == max(SNAPSHOTS)
     unreadable = F.when(is_last, F.raise_error("stopped")).otherwise(F.col("user_id"))
+    failing_rows = rows.withColumn("user_id", unreadable)
     with pytest.raises(Exception, match="stopped"):
-        recovery.backfill(listing, rows.withColumn("user_id", unreadable), str(tmp_path), wave_size=3)
+        recovery.backfill(listing, failing_rows, str(tmp_path), wave_size=3)
     finished = file_times(tmp_path)
     assert finished
 

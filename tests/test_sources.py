@@ -76,7 +76,8 @@ def warehouse_url(spark):
         """INSERT INTO log VALUES (-5, 'é', '2024-03-10 02:30:00.123456'), (NULL, '', NULL),
            (900, 'a', NULL), (900, 'a', NULL), (900, 'a ', NULL)""",
         """CREATE VIEW feed AS SELECT log.*, 'a1' AS asset_id, 1e0 AS watch_time,
-           2e0 AS video_duration, 'x' AS primary_categories, 'y' AS secondary_categories FROM log""",
+           2e0 AS video_duration, 'x' AS primary_categories, 'y' AS secondary_categories
+           FROM log""",
     ):
         connection.createStatement().execute(statement)
     connection.close()

@@ -167,7 +167,8 @@ def _shared_options() -> dict[str, dict]:
     def address(variable: str, text: str, required: bool = True) -> dict:
         """An address may hold a password, so it can come from the environment."""
         value = os.environ.get(variable)
-        return {"default": value, "required": required and not value, "help": f"{text} (${variable})"}
+        needed = required and not value
+        return {"default": value, "required": needed, "help": f"{text} (${variable})"}
 
     now = datetime.now(UTC).strftime(TAG_FORMAT)
     return {

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from viewmill.operators.totals import group_totals, sums, watch_probability, with_prior
 from viewmill.operators.views import CATEGORY, select_views
 from viewmill.scratch import materialize
-from viewmill.session import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +38,7 @@ def cluster_users(tastes: DataFrame, audiences: int = AUDIENCES) -> DataFrame:
     """Each user's ``cluster_id`` by k-means, and the ``distance`` to the mean of that cluster."""
     axes = tastes.drop("user_id").columns
     if not axes:
-        return local_frame(tastes.sparkSession, [], "user_id string, cluster_id long, distance double")
+        return tastes.withColumns({"cluster_id": F.lit(0).cast("long"), "distance": F.lit(0.0)})
     assigned = _assign(materialize(tastes), axes, audiences)
     one_per_cluster = assigned.groupBy("cluster_id").agg(
         *(F.avg(axis).alias(f"mean_{axis}") for axis in axes)

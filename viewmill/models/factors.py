@@ -49,8 +49,8 @@ class FactorModel:
     @classmethod
     def fit(cls, views: DataFrame, settings: FactorSettings) -> FactorModel:
         """Learn from at least one labelled view."""
-        surplus = F.col("positives") - F.col("views") * F.col("prior")
-        pairs = with_prior(group_totals(views, "user_id", "asset_id")).withColumn("surplus", surplus)
+        totals = with_prior(group_totals(views, "user_id", "asset_id"))
+        pairs = totals.withColumn("surplus", F.col("positives") - F.col("views") * F.col("prior"))
         assets, pairs = _take_out_offsets(pairs, "asset", settings)
         users, pairs = _take_out_offsets(pairs, "user", settings)
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from viewmill.scratch import materialize, shared_folder
 
+Order = Sequence[Column | str]
+
 # monotonically_increasing_id() numbers the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first whole row of each key, by ascending ``order`` with nulls last.
 
     This is an aggregate, so each task sends on one row per key however hot the key is.
@@ -21,9 +23,7 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.groupBy(*keys).agg(F.min_by(rest, rank).alias("_first")).select(*keys, "_first.*")
 
 
-def top_per_group(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
-) -> DataFrame:
+def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, places: int) -> DataFrame:
     """The first ``places`` rows of each group, with their ``place`` from 1.
 
     Spark turns the filter into a limit that each task applies before the shuffle.
@@ -33,14 +33,16 @@ def top_per_group(
     return top.withColumn("place", F.col("place").cast("long"))
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """The rows sorted by ``order`` and numbered from 0 without gaps.
 
     Each range of the sort numbers its own rows, and adds the sizes of the ranges before it. The
     checkpoint pins the ranges, whose bounds would differ if the sort ran again.
     """
     shared_folder(frame.sparkSession)
-    ranged = frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    # The input partition breaks ties, so that a mass of equal rows can span several ranges.
+    in_order = frame.withColumn(name, F.spark_partition_id()).orderBy(*order, name)
+    ranged = in_order.withColumn(name, F.monotonically_increasing_id()).checkpoint()
     range_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_number).count().collect())
     starts = [0]
@@ -61,7 +63,9 @@ def running_totals(frame: DataFrame, group: Sequence[str], order: str, *amounts:
     )
     ranges_so_far = Window.partitionBy(*group).orderBy("_range")
     rows_so_far = Window.partitionBy(*group, "_range").orderBy(order)
-    earlier = [(F.sum(F.sum(name)).over(ranges_so_far) - F.sum(name)).alias(name) for name in amounts]
+    earlier = [
+        (F.sum(F.sum(name)).over(ranges_so_far) - F.sum(name)).alias(name) for name in amounts
+    ]
     starts = ranged.groupBy(*group, "_range").agg(F.struct(*earlier).alias("_start"))
     totals = {
         f"running_{name}": F.col(f"_start.{name}") + F.sum(name).over(rows_so_far)

@@ -36,7 +36,7 @@ def add_features(
 
 
 def self_encoded_views(events: DataFrame) -> tuple[DataFrame, KeyStatistics]:
-    """The features and label of all views, encoded by their own statistics, and those statistics."""
+    """The features and label of all views, and the statistics of those same views behind them."""
     views = materialize(select_views(events, *FEATURE_KEYS, "target"))
     statistics = fit_statistics(views)
     return add_features(views, statistics).select(*FEATURES, "target"), statistics

@@ -16,7 +16,7 @@ from viewmill.operators.ordering import first_per_key
 from viewmill.operators.views import CATEGORY, select_views
 from viewmill.plans.entities import asset_table, user_table
 from viewmill.plans.publishing import online_records
-from viewmill.plans.training import encode_views, prepare_views
+from viewmill.plans.training import build_training_table, encode_views, prepare_views
 from viewmill.scratch import materialize, scratch_scope
 from viewmill.settings import (
     ASSET_RECORD,
@@ -27,13 +27,7 @@ from viewmill.settings import (
 )
 from viewmill.sinks.online import OnlineStore
 from viewmill.sinks.parquet import install_table, staging_path, table_path, write_table
-from viewmill.sources.snapshots import (
-    NoSnapshotError,
-    rows_of_listed,
-    tag_of,
-    with_paths,
-    with_recency,
-)
+from viewmill.sources.snapshots import rows_of_listed, tag_of, with_paths, with_recency
 
 SNAPSHOTS_PER_WAVE = 16
 _DIGEST_LENGTH = 16
@@ -60,7 +54,8 @@ def backfill(
     spark = rows.sparkSession
     paths = sorted(row.snapshot_path for row in listing.select("snapshot_path").collect())
     if not paths:
-        raise NoSnapshotError("no snapshot is listed")
+        no_rows = build_training_table(rows.limit(0), settings)
+        return no_rows.select(F.lit("").alias("snapshot_path"), "*")
     tables = {path: table_path(output_folder, backfill_name(path)) for path in paths}
     pending = [path for path in paths if not files.is_complete(spark, tables[path])]
     for wave in batched(pending, wave_size):
@@ -73,8 +68,8 @@ def backfill(
 def _with_source(written: DataFrame, listing: DataFrame) -> DataFrame:
     """Put ``snapshot_path`` before the columns, going by the digest that ends each folder name."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    digest = F.substring(F.sha2("snapshot_path", 256), 1, _DIGEST_LENGTH)
-    sources = LookupTable.measure(listing.select(digest.alias("_digest"), "snapshot_path"), "_digest")
+    digest = F.substring(F.sha2("snapshot_path", 256), 1, _DIGEST_LENGTH).alias("_digest")
+    sources = LookupTable.measure(listing.select(digest, "snapshot_path"), "_digest")
     located = written.withColumn("_digest", F.right(folder, F.lit(_DIGEST_LENGTH)))
     return lookup(located, sources).select("snapshot_path", *written.columns)
 

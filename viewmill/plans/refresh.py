@@ -1,6 +1,7 @@
 """The refresh cycle: export a raw snapshot, build its training table and publish its features."""
 
 import logging
+import time
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -118,8 +119,9 @@ class Refresh:
 
     def from_events(self, events: DataFrame, tag: str) -> TrainingExport:
         """Refresh from events of any source, such as a warehouse view."""
+        started = time.monotonic()
         export = export_training_table(events, self.output_folder, tag, self.settings)
         if export.was_written:
             publish_training_table(export.table, self.asset_store, self.user_store, self.settings)
-            log.info("published the features of %r", tag)
+            log.info("saved and published %r in %.0f seconds", tag, time.monotonic() - started)
         return export

@@ -13,7 +13,7 @@ from viewmill.operators.nulls import null_pattern, profile_patterns
 from viewmill.operators.ordering import running_totals
 from viewmill.operators.totals import sums
 from viewmill.operators.views import select_views, view_column
-from viewmill.scratch import materialize, scratch_scope
+from viewmill.scratch import materialize
 from viewmill.sinks.parquet import write_table
 from viewmill.sources.tables import bind_table
 
@@ -54,16 +54,16 @@ def broken_rules() -> Column:
 def validate_events(events: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
     """Write each distinct event to ``valid_views`` or, with its reasons, to ``quarantine``.
 
+    Copies break the same rules, so the events are divided first and each is shuffled only once.
     Returns both tables.
     """
-    views = bind_table(events, "watch_events").distinct()
-    with scratch_scope(events.sparkSession):
-        checked = materialize(views.withColumn("reasons", broken_rules()))
-        is_valid = F.col("reasons") == ""
-        return (
-            write_table(checked.where(is_valid).drop("reasons"), output_folder, "valid_views"),
-            write_table(checked.where(~is_valid), output_folder, "quarantine"),
-        )
+    checked = bind_table(events, "watch_events").withColumn("reasons", broken_rules())
+    is_valid = F.col("reasons") == ""
+    valid, invalid = checked.where(is_valid).drop("reasons"), checked.where(~is_valid)
+    return (
+        write_table(valid.distinct(), output_folder, "valid_views"),
+        write_table(invalid.distinct(), output_folder, "quarantine"),
+    )
 
 
 def repeated_events(events: DataFrame) -> DataFrame:

@@ -136,7 +136,8 @@ WITH requests AS (SELECT DISTINCT *, requested_at::DATE AS request_date FROM ran
 held AS (SELECT store_key FROM online_store),
 users AS (
     SELECT request_date, count(*) AS requests,
-           count(*) FILTER ({USER_KEY} || coalesce(user_id, 'Unknown') IN (FROM held)) AS users_found
+           count(*) FILTER ({USER_KEY} || coalesce(user_id, 'Unknown') IN (FROM held))
+               AS users_found
     FROM requests GROUP BY request_date),
 entries AS (
     SELECT request_date, {ASSET_KEY} || coalesce(id, 'Unknown') AS asked

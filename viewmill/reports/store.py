@@ -63,7 +63,7 @@ def serving_skew(
 def request_coverage(requests: DataFrame, dump: DataFrame) -> DataFrame:
     """Per day, how many requests found their user and how many candidates found their asset.
 
-    Lookups are counted per day and id before they meet the store, so a viral asset joins once a day.
+    Lookups are counted per day and id before the join, so a viral asset joins once a day.
     """
     day = F.col("requested_at").cast("date").alias("request_date")
     user_then_assets = F.array_prepend(F.coalesce("candidates", F.array()), F.col("user_id"))

@@ -35,7 +35,7 @@ def entity_fields(dump: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
 def served_features(
     dump: DataFrame, entity: str, fields: Sequence[str], prefix: str = KEY_PREFIX
 ) -> LookupTable:
-    """Some fields of every user or asset record as numbers, keyed by ``user_id`` or ``asset_id``."""
+    """Some fields of an entity's records as numbers, keyed by ``user_id`` or ``asset_id``."""
     key, head = F.col("store_key"), key_head(entity, prefix)
     records = (
         dump.where(key.startswith(head) & F.col("field_name").isin(list(fields)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmill import files
 from viewmill.operators.totals import sums
+from viewmill.session import local_frame
 
 VERSION = "_version"
 Merge = Callable[[DataFrame], DataFrame]
@@ -91,8 +92,11 @@ class VersionedTable:
             stamped.write.options(**options).parquet(f"{self.path}/{version}-{kind}-{uuid4().hex}")
 
     def _scan(self, steps: list[_Step]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint")
-        return reader.parquet(*(files.literal_path(step.path) for step in steps))
+        schema = f"{self.schema}, {VERSION} bigint"
+        if not steps:
+            return local_frame(self.spark, [], schema)
+        paths = [files.literal_path(step.path) for step in steps]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _steps(self, before: int | None = None) -> list[_Step]:
         """The complete steps, from the newest back to the last full one."""
@@ -103,7 +107,8 @@ class VersionedTable:
         ]
         steps = []
         for step in sorted(found, reverse=True):
-            if (before is None or step.version < before) and files.is_complete(self.spark, step.path):
+            is_wanted = before is None or step.version < before
+            if is_wanted and files.is_complete(self.spark, step.path):
                 steps.append(step)
                 if step.is_full:
                     break

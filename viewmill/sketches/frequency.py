@@ -58,7 +58,8 @@ class CountMin:
 
     def save(self, counts: DataFrame, path: str) -> None:
         """Summarise rows of ``entity``, ``entity_id`` and ``count``, in one folder per entity."""
-        counters = self._cells(counts).groupBy("entity", "cell").agg(F.sum("count").alias("counter"))
+        total = F.sum("count").alias("counter")
+        counters = self._cells(counts).groupBy("entity", "cell").agg(total)
         counters.write.partitionBy("entity").parquet(self._folder(path))
 
     def load(self, spark: SparkSession, path: str) -> DataFrame:

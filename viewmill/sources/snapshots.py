@@ -118,7 +118,7 @@ def with_recency(listing: DataFrame) -> DataFrame:
 
 
 def rows_of_newest(listing: DataFrame, rows: DataFrame, count: int = 1) -> DataFrame:
-    """The rows of the newest ``count`` snapshots with their ``recency``; the scan skips the rest."""
+    """The rows of the newest snapshots with their ``recency``; the scan skips the others."""
     paths = [row.snapshot_path for row in newest_listed(listing, count).collect()]
     recency = F.array_position(F.lit(paths).cast("array<string>"), F.col("snapshot_path"))
     return rows.where(F.col("snapshot_path").isin(paths)).withColumn("recency", recency)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewmill.files import literal_path
+from viewmill.functions.times import wall_clock
 from viewmill.operators.columns import Types, bind_columns
 
 _LONG, _DOUBLE, _TEXT, _TIME = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
@@ -55,12 +56,18 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def bind_table(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` with lower-case column names, checked against the table's declared columns."""
-    required = {
-        column: (T.NumericType if isinstance(data_type, T.NumericType) else type(data_type),)
-        for column, data_type in TABLES[name].items()
+    """``frame`` with lower-case column names, checked against the table's declared columns.
+
+    Any kind of number will do for a number. Times that carry a zone are read in UTC.
+    """
+    declared = TABLES[name]
+    bound = bind_columns(frame, {column: _accepted(kind) for column, kind in declared.items()})
+    zoned = {
+        field.name: wall_clock(F.col(field.name), field.dataType)
+        for field in bound.schema
+        if field.name in declared and isinstance(field.dataType, T.TimestampType)
     }
-    return bind_columns(frame, required)
+    return bound.withColumns(zoned) if zoned else bound
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,5 +107,12 @@ def bind_events(frame: DataFrame) -> DataFrame:
     Further columns stay, because they decide which rows are copies.
     """
     events = bind_columns(frame, _NEEDED_FOR_TRAINING)
-    ids = ("user_id", "asset_id")
-    return events.withColumns({name: F.col(name).cast("string") for name in ids})
+    numeric = [name for name in ("user_id", "asset_id") if events.schema[name].dataType != _TEXT]
+    as_text = {name: F.col(name).cast("string") for name in numeric}
+    return events.withColumns(as_text) if as_text else events
+
+
+def _accepted(declared: T.DataType) -> Types:
+    if isinstance(declared, T.NumericType):
+        return (T.NumericType,)
+    return (T.TimestampNTZType, T.TimestampType) if declared == _TIME else (type(declared),)

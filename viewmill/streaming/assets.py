@@ -91,7 +91,9 @@ class TrendingAssets(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, places: int = FEED_LENGTH) -> None:
         super().__init__(spark, folder)
         self._places = places
-        self._counts = self._table("counts", "day date, period bigint, asset_id string, count bigint")
+        self._counts = self._table(
+            "counts", "day date, period bigint, asset_id string, count bigint"
+        )
         self._top = self._table(
             "trending",
             "window_end timestamp_ntz, place bigint, asset_id string, views bigint",
@@ -141,4 +143,5 @@ def _day_between(earlier: Column, later: Column) -> Column:
 
 
 def _signed(views: DataFrame, sign: Column) -> DataFrame:
-    return views.select("asset_id", sign.alias("views"), (sign * F.col("target")).alias("positives"))
+    positives = sign * F.col("target")
+    return views.select("asset_id", sign.alias("views"), positives.alias("positives"))

@@ -98,7 +98,7 @@ def near_days(day: Column, days: set[int], before: int = 0, after: int = 0) -> C
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves unset; a query copies them as it starts."""
+    """Fill in the state settings that the session leaves unset, for a starting query to copy."""
     defaults = dict(_STATE_DEFAULTS)
     if is_single_machine(spark):
         # State partitions are never coalesced, and each is a store of its own.

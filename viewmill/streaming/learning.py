@@ -66,9 +66,13 @@ class OnlineRanker(StreamJob):
             "totals", f"entity string, entity_id string, {amounts}", summed_per(*ENTITY_KEY)
         )
         self._scores = self._table(
-            "scores", f"refresh bigint, {amounts}, loss double, prior_loss double", summed_per("refresh")
+            "scores",
+            f"refresh bigint, {amounts}, loss double, prior_loss double",
+            summed_per("refresh"),
+        )
+        self._beliefs = self._table(
+            "model", "weights array<double>, curvature array<array<double>>"
         )
-        self._beliefs = self._table("model", "weights array<double>, curvature array<array<double>>")
 
     def read(self) -> DataFrame:
         """Per refresh, the log loss on its unseen views, and that of predicting the prior alone."""
@@ -82,12 +86,14 @@ class OnlineRanker(StreamJob):
 
     def model(self) -> LogisticModel:
         """The present weights, with the mean loss of all views at the time they were scored."""
-        (loss,) = self._scores.read().agg(F.try_divide(F.sum("loss"), F.sum("views"))).first()
-        return LogisticModel.of(FEATURES, self._belief().weights, math.nan if loss is None else loss)
+        mean_loss = F.coalesce(F.try_divide(F.sum("loss"), F.sum("views")), F.lit(math.nan))
+        (loss,) = self._scores.read().agg(mean_loss).first()
+        return LogisticModel.of(FEATURES, self._belief().weights, loss)
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         refresh = (refresh_number(F.col("received_at")) + 1).alias("refresh")
-        return self._each_batch(select_views(events, refresh, *FEATURE_KEYS, "target"), self._update)
+        views = select_views(events, refresh, *FEATURE_KEYS, "target")
+        return self._each_batch(views, self._update)
 
     def _update(self, views: DataFrame, batch_id: int) -> None:
         totals = materialize(entity_totals(views, ALL_ENTITIES, ["refresh"]))
@@ -143,13 +149,15 @@ class OnlineRanker(StreamJob):
             )
             .dropna(subset="refresh")
         )
-        priors = [(refresh.number, refresh.prior) for refresh in refreshes]
+        prior_rows = [(refresh.number, refresh.prior) for refresh in refreshes]
+        priors = local_frame(self.spark, prior_rows, "refresh long, prior double")
         tables = [
-            LookupTable.measure(local_frame(self.spark, priors, "refresh long, prior double"), "refresh"),
+            LookupTable.measure(priors, "refresh"),
             *(_entity_table(known, entity) for entity in ALL_ENTITIES),
         ]
+        prior = F.col("prior")
         probabilities = [
-            smoothed_mean(F.col(f"{key}_positives"), F.col(f"{key}_views"), F.col("prior")).alias(name)
+            smoothed_mean(F.col(f"{key}_positives"), F.col(f"{key}_views"), prior).alias(name)
             for name, key in PROBABILITIES.items()
         ]
         counts = [F.log1p(f"{key}_views").alias(name) for name, key in COUNTS.items()]
@@ -175,8 +183,7 @@ def learn_in_turn(
     belief = start
     while unsettled:
         trials = [(Problem(FEATURES, group), weights) for group, weights in unsettled.items()]
-        needed = rows.where(F.col("group").between(min(unsettled), max(unsettled)))
-        measured.update(zip(unsettled, zip(loss_sums(needed, trials), unsettled.values())))
+        measured.update(zip(unsettled, zip(loss_sums(rows, trials), unsettled.values())))
         belief, unsettled = start, {}
         for group in groups:
             loss, weights = measured[group]

@@ -72,7 +72,8 @@ class RequestOutcomes(StreamJob):
         if batch_id > 0:
             requests = requests.unionByName(_reopened(earlier, views))
         pending = materialize(requests.distinct())
-        activity = self._activity.read().where(near_days(F.col("day"), batch_days(pending), after=1))
+        within_reach = near_days(F.col("day"), batch_days(pending), after=1)
+        activity = self._activity.read().where(within_reach)
         self._outcomes.add(_outcomes(pending, activity), batch_id)
 
 

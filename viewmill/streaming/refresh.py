@@ -32,13 +32,17 @@ class SnapshotWatcher(StreamJob):
     unless that one is published already.
     """
 
+    INPUTS = ()
+
     def __init__(
         self, spark: SparkSession, folder: str, snapshot_folder: str, refresh: Refresh
     ) -> None:
         super().__init__(spark, folder)
         self._snapshot_folder = snapshot_folder
         self._refresh = refresh
-        self._published = self._table("published", "snapshot_path string, modified_at timestamp_ntz")
+        self._published = self._table(
+            "published", "snapshot_path string, modified_at timestamp_ntz"
+        )
 
     def read(self) -> DataFrame:
         """The snapshot that was last published in full, if any."""
@@ -54,7 +58,8 @@ class SnapshotWatcher(StreamJob):
         return arrivals.select("path", "length").writeStream.foreachBatch(self._on_arrival)
 
     def _on_arrival(self, arrivals: DataFrame, batch_id: int) -> None:
-        log.info("%s files of %s bytes arrived", *arrivals.agg(F.count("*"), F.sum("length")).first())
+        count, size = arrivals.agg(F.count("*"), F.sum("length")).first()
+        log.info("%s files of %s bytes arrived", count, size)
         candidate = newest_snapshot(self.spark, self._snapshot_folder, COMMIT_PATIENCE)
         published = [Snapshot(*row) for row in self.read().collect()]
         if newest([*published, candidate]) in published:

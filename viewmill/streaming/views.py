@@ -9,6 +9,7 @@ from viewmill import files
 from viewmill.operators.joins import lookup
 from viewmill.operators.views import CATEGORY, select_views
 from viewmill.serving.store import served_features
+from viewmill.session import local_frame
 from viewmill.streaming.job import StreamJob
 
 
@@ -29,8 +30,9 @@ class ViewIngest(StreamJob):
         """Every view so far. The sink's own log hides the files of unfinished batches."""
         schema = ", ".join(f"{name} {kind}" for name, kind in self._COLUMNS.items())
         path = f"{self.folder}/views"
-        written = [path] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(schema).parquet(*written)
+        if not files.exists(self.spark, path):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         views = select_views(events, *self._COLUMNS)
@@ -43,7 +45,9 @@ class ViewEnrichment(StreamJob):
     ``read_dump`` gives the store's rows. It is called for every batch, so refreshes show.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, read_dump: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, read_dump: Callable[[], DataFrame]
+    ) -> None:
         super().__init__(spark, folder)
         self._read_dump = read_dump
         self._log = self._table(
