@@ -12,12 +12,13 @@ from viewmill.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session that, like a cluster, runs a failed task again."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

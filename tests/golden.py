@@ -4,7 +4,7 @@ Eight are distinct and three of those are finished, so every probability is
 (positives + 7.5) / (views + 20).
 """
 
-from tests.support import event
+from tests.support import assert_same_rows, event
 
 _COLUMNS = ("user_id", "asset_id", "watch_time", "video_duration", "primary_categories")
 _ROWS = [
@@ -55,3 +55,9 @@ USER_FIELDS = [
     for user, values in _USERS.items()
     for name, value in zip(("prob_user_watch", "user_vv"), values)
 ]
+ALL_FIELDS = ASSET_FIELDS + USER_FIELDS
+
+
+def assert_saved_table(spark, path):
+    """The Parquet table at ``path`` is the training table of `EVENTS`."""
+    assert_same_rows(spark.read.parquet(str(path)).drop(*HASH_COLUMNS), TRAINING_ROWS)

@@ -20,6 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from viewmill.sources.tables import TABLES, schema_of
 
 
+class UnreachableStore:
+    """An online store that is down."""
+
+    def upsert(self, records: DataFrame) -> None:
+        raise ConnectionError("the store is down")
+
+
 def unfriendly_session(spark: SparkSession) -> SparkSession:
     """A session in which no table counts as small, and whose clocks change for summer time."""
     session = spark.newSession()

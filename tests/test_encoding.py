@@ -50,3 +50,12 @@ def test_out_of_fold_statistics_leave_out_own_and_held_out_rows(spark):
     encoded = statistics.encode(frame, {"prob": "key"}, {"views": "key"}, smoothing=0)
     expected = [(0.0, 1), (1.0, 1), (1.0, 0), (0.5, 2)]
     assert_same_rows(encoded, [row + codes for row, codes in zip(rows, expected)])
+
+
+def test_the_out_of_fold_prior_counts_values_that_the_own_fold_lacks(spark):
+    rows = [("a", 0, 0), ("b", 1, 1), ("c", 1, 0), ("c", 2, 0), ("d", 2, 0)]
+    frame = local_frame(spark, rows, "key string, fold int, target int")
+    per_fold = KeyStatistics.fit(frame, ["key"], scope=["fold"])
+    encoded = per_fold.out_of_fold("fold").encode(frame.where("fold = 0"), {"prob": "key"}, {})
+    assert encoded.first().prob == 0.25
+    assert per_fold.without_scope().prior == 0.2

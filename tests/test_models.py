@@ -20,6 +20,7 @@ from tests.support import (
     write_tables,
 )
 from viewmill.catalog import package_queries
+from viewmill.features.model_inputs import FEATURE_KEYS
 from viewmill.models import queries
 from viewmill.models.effects import joint_effects
 from viewmill.models.factors import FactorModel, FactorSettings
@@ -27,7 +28,6 @@ from viewmill.models.logistic import Problem, fit_many
 from viewmill.models.ranking import RankingModel
 from viewmill.models.search import SearchSpace, search_models
 from viewmill.operators.views import select_views
-from viewmill.plans.features import FEATURE_KEYS
 from viewmill.session import local_frame
 from viewmill.sources.tables import read_events
 from viewmill.sql import HOLDOUT, VIEWS, probability
@@ -252,6 +252,20 @@ def test_nothing_to_learn_from(run_on_few_views, name, tables):
         assert not result.isna().any(axis=None)
 
 
+@pytest.mark.parametrize("name", ["predict_completion_trees", "completion_factor_model"])
+def test_later_labels_change_no_score(spark, awkward_dir, tmp_path, name):
+    def relabelled(row):
+        is_later = row["event_time"] and row["event_time"] >= datetime(2024, 5, 1)
+        return row | {"watch_time": 0.0} if is_later else row
+
+    events = map(relabelled, awkward_tables()["watch_events"])
+    scores = [
+        package_queries("models")[name](spark, data_dir).drop("target").distinct()
+        for data_dir in (awkward_dir, write_tables(tmp_path, watch_events=events))
+    ]
+    assert_same_rows(*scores)
+
+
 def test_effects_converge_when_a_robot_watches_one_asset(spark):
     draw = random.Random(1)
     rows = [(f"u{draw.randrange(30)}", f"a{draw.randrange(20)}", n % 2) for n in range(600)]

@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -14,9 +15,15 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 from viewmill.operators.columns import SchemaError, rename_columns
 from viewmill.operators.copies import per_distinct_row
 from viewmill.operators.hashing import with_hashes
-from viewmill.operators.joins import SLICES_PER_PARTITION, LookupTable, hot_keys, lookup
+from viewmill.operators.joins import (
+    SLICES_PER_PARTITION,
+    LookupTable,
+    hot_keys,
+    lookup,
+    popular_rows,
+)
 from viewmill.operators.ordering import first_per_key, number_rows, running_totals, top_per_group
-from viewmill.session import local_frame
+from viewmill.session import DEFAULT_BROADCAST_BYTES, broadcast_limit, local_frame
 
 
 def murmur3(data: bytes) -> int:
@@ -95,6 +102,32 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert is_salted(text_length=1000)
 
 
+def test_the_broadcast_limit_follows_the_session(spark):
+    session = spark.newSession()
+    assert broadcast_limit(session) == DEFAULT_BROADCAST_BYTES
+    for text, limit in {"-1": -1, "500": 500, "10485760b": 10 * 2**20, "2GB": 2**31}.items():
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+        assert broadcast_limit(session) == limit
+
+
+def test_only_the_long_tail_of_a_large_table_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    key = F.when(F.col("id") > 5, F.floor(30_000 / F.col("id")))
+    rows = session.range(30_000).select(key.alias("key"), "id")
+    counts = LookupTable.store(rows.groupBy("key").count(), "key")
+    table = replace(counts, demand=counts.rows, popularity="count")
+
+    assert LookupTable.measure(popular_rows(table, 4096)).size <= 4096 < table.size
+    assert "LeftAnti" in physical_plan(lookup(rows, table))
+    assert_same_rows(lookup(rows, table), rows.join(counts.rows, "key", "left"))
+
+
+def test_a_table_without_favourites_is_not_split(spark):
+    evenly_asked = LookupTable.measure(spark.range(1000).withColumn("count", F.lit(3)), "id")
+    assert popular_rows(replace(evenly_asked, popularity="count"), 4096) is None
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_third_of_the_rows_on_one_key_are_spread_out(no_broadcast, hot_key):
     no_broadcast.conf.set("spark.sql.adaptive.enabled", "false")
@@ -150,4 +183,4 @@ def test_running_totals_carry_across_ranges(no_broadcast):
     frame = local_frame(no_broadcast, rows, "g string, n int, amount long")
     totals = [total for group in amounts for total in accumulate(amounts[group])]
     expected = [(*row, total) for row, total in zip(rows, totals)]
-    assert_same_rows(running_totals(frame, ["g"], "n", "amount"), expected)
+    assert_same_rows(running_totals(frame, ["g"], ["n"], "amount"), expected)

@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_matches_sql, run_side_by_side, unfriendly_session
 from viewmill.catalog import package_queries
 
-JOB_PACKAGES = ["plans", "reports", "serving", "evaluation", "streaming"]
+JOB_PACKAGES = ["plans", "features", "reports", "serving", "evaluation", "streaming"]
 CASES = [
     (package, name, tables)
     for tables, packages in {

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.awkward import SNAPSHOTS
 from tests.support import assert_matches_sql, assert_same_rows, file_times
+from viewmill.features.incremental import WindowTotals
 from viewmill.plans import recovery, sql
-from viewmill.plans.incremental import WindowTotals
 from viewmill.plans.refresh import Refresh
 from viewmill.sinks.online import ParquetStore
-from viewmill.sources.tables import read_archive, read_events
+from viewmill.sources.archive import read_archive
+from viewmill.sources.tables import read_events
 
 
 def test_a_backfill_resumes_without_redoing_finished_snapshots(spark, awkward_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""The refresh from snapshot to store: in one run, as a stream, and from the command line."""
+"""The refresh from snapshot to store: in one run and as a stream."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -8,28 +8,22 @@ import pytest
 
 from tests import golden
 from tests.support import (
+    UnreachableStore,
     assert_same_rows,
     event,
     file_times,
     frame_of,
     land_snapshot,
     rows_of,
-    write_tables,
 )
-from viewmill.cli import main
 from viewmill.operators.columns import SchemaError
+from viewmill.plans.health import HealthLimits, RunSummary, UnhealthySnapshotError
+from viewmill.plans.publishing import republish
 from viewmill.plans.refresh import Refresh, export_snapshot
-from viewmill.settings import DEFAULT_SETTINGS, SettingsError
+from viewmill.settings import DEFAULT_SETTINGS, FeatureSettings, SettingsError
 from viewmill.sinks.online import ParquetStore
 from viewmill.streaming.refresh import SnapshotWatcher
 
-ALL_FIELDS = golden.ASSET_FIELDS + golden.USER_FIELDS
-
-
-class UnreachableStore:
-    def upsert(self, records):
-        raise ConnectionError("the store is down")
-
 
 @pytest.fixture
 def site(tmp_path):
@@ -42,15 +36,11 @@ def site(tmp_path):
     return SimpleNamespace(raw=raw, written=written, store=store, refresh=refresh)
 
 
-def assert_golden_table(spark, path):
-    assert_same_rows(spark.read.parquet(str(path)).drop(*golden.HASH_COLUMNS), golden.TRAINING_ROWS)
-
-
 def test_a_refresh_saves_the_table_reports_nulls_and_fills_both_stores(spark, site):
     users = ParquetStore(f"{site.written}/users")
     export = replace(site.refresh, user_store=users).from_folder(spark, str(site.raw))
-    assert export.null_counts == {"PRIMARY_CATEGORIES": 2, "USER_ID": 1, "WATCH_TIME": 1}
-    assert_golden_table(spark, site.written / "training/preprocessed_data_may")
+    assert export.summary.null_counts == {"PRIMARY_CATEGORIES": 2, "USER_ID": 1, "WATCH_TIME": 1}
+    golden.assert_saved_table(spark, site.written / "training/preprocessed_data_may")
     assert_same_rows(site.store.dump(spark), golden.ASSET_FIELDS)
     assert_same_rows(users.dump(spark), golden.USER_FIELDS)
 
@@ -58,12 +48,12 @@ def test_a_refresh_saves_the_table_reports_nulls_and_fills_both_stores(spark, si
 def test_a_rerun_after_a_stop_ends_in_the_same_table_and_store(spark, site):
     with pytest.raises(ConnectionError):
         replace(site.refresh, user_store=UnreachableStore()).from_folder(spark, str(site.raw))
-    assert_golden_table(spark, site.written / "training/preprocessed_data_may")
+    golden.assert_saved_table(spark, site.written / "training/preprocessed_data_may")
     assert_same_rows(site.store.dump(spark), golden.ASSET_FIELDS)
 
     site.refresh.from_folder(spark, str(site.raw))
-    assert_golden_table(spark, site.written / "training/preprocessed_data_may")
-    assert_same_rows(site.store.dump(spark), ALL_FIELDS)
+    golden.assert_saved_table(spark, site.written / "training/preprocessed_data_may")
+    assert_same_rows(site.store.dump(spark), golden.ALL_FIELDS)
 
 
 @pytest.mark.parametrize("has_footer", [True, False])
@@ -90,7 +80,7 @@ def test_an_exported_snapshot_feeds_the_next_refresh(spark, site):
     export_snapshot(events.limit(2), str(site.raw), datetime(2024, 5, 31, 12))
     assert export_snapshot(events, str(site.raw), datetime(2024, 5, 31, 12)).count() == 9
     assert site.refresh.from_folder(spark, str(site.raw)).tag == "31_05_2024_12_00_00"
-    assert_same_rows(site.store.dump(spark), ALL_FIELDS)
+    assert_same_rows(site.store.dump(spark), golden.ALL_FIELDS)
 
 
 def test_the_watcher_follows_the_newest_snapshot_across_restarts(spark, site, tmp_path):
@@ -100,7 +90,7 @@ def test_the_watcher_follows_the_newest_snapshot_across_restarts(spark, site, tm
     with pytest.raises(Exception, match="the store is down"):
         catch_up(replace(site.refresh, user_store=UnreachableStore()))
     catch_up()
-    assert_same_rows(site.store.dump(spark), ALL_FIELDS)
+    assert_same_rows(site.store.dump(spark), golden.ALL_FIELDS)
 
     published = file_times(site.written)
     catch_up()
@@ -114,19 +104,38 @@ def test_the_watcher_follows_the_newest_snapshot_across_restarts(spark, site, tm
     assert [value for *_, value in rows_of(counts)] == ["1", "1", "2", "2"]
 
 
-@pytest.mark.parametrize("command", ["refresh", "watch"])
-def test_the_command_line_refreshes(spark, site, tmp_path, monkeypatch, command):
-    monkeypatch.setenv("VIEWMILL_ASSET_STORE", site.store.path)
-    streaming = [f"--state={tmp_path}/state", "--once"] if command == "watch" else []
-    main([command, f"--snapshots={site.raw}", f"--output={site.written}", *streaming])
-    assert_golden_table(spark, site.written / "preprocessed_data_may")
-    assert_same_rows(site.store.dump(spark), ALL_FIELDS)
+def test_a_table_is_saved_with_what_it_was_built_from(spark, site):
+    settings = replace(DEFAULT_SETTINGS, smoothing=5)
+    replace(site.refresh, settings=settings).from_folder(spark, str(site.raw))
+    summary = RunSummary.last_in(spark, site.refresh.output_folder)
+    assert (summary.tag, summary.views, summary.prior) == ("may", 8, 3 / 8)
+    assert FeatureSettings.from_mapping(summary.settings) == settings
+
 
+def test_a_guarded_refresh_refuses_truncated_and_shifted_snapshots(spark, site):
+    guarded = replace(site.refresh, limits=HealthLimits())
+    guarded.from_folder(spark, str(site.raw))
+    published = file_times(site.written)
 
-def test_the_command_line_runs_a_query_at_a_chosen_moment(spark, tmp_path):
-    data = write_tables(tmp_path, watch_events=[event(1), event(2, event_time="2024-04-20")])
-    options = [f"--data={data}", "--as-of=2024-04-10"]
-    main(["query", "trailing_window", *options, f"--output={tmp_path}/result"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/result").select("event_id")) == [(1,)]
-    with pytest.raises(SystemExit, match="does not take"):
-        main(["query", "null_profile", *options])
+    in_milliseconds = [row | {"watch_time": 9000.0} for row in golden.EVENTS]
+    for rows, complaint in (golden.EVENTS[:3], "after 8 last time"), (in_milliseconds, "prior"):
+        with pytest.raises(UnhealthySnapshotError, match=complaint):
+            guarded.from_events(frame_of(spark, "watch_events", rows), "broken")
+    assert file_times(site.written) == published
+
+
+def test_the_watcher_outlives_an_unhealthy_snapshot(spark, site, tmp_path):
+    guarded = replace(site.refresh, limits=HealthLimits())
+    watcher = SnapshotWatcher(spark, f"{tmp_path}/state", str(site.raw), guarded)
+    watcher.catch_up()
+    land_snapshot(site.raw / "raw_ranking_data_broken.parquet", golden.EVENTS[:1], hour=6)
+    assert watcher.catch_up().first().snapshot_path.endswith("may.parquet")
+    land_snapshot(site.raw / "raw_ranking_data_june.parquet", golden.EVENTS, hour=7)
+    assert watcher.catch_up().first().snapshot_path.endswith("june.parquet")
+
+
+def test_republishing_an_earlier_table_undoes_a_refresh(spark, site):
+    site.refresh.from_folder(spark, str(site.raw))
+    site.refresh.from_events(frame_of(spark, "watch_events", golden.EVENTS[:3]), "bad")
+    republish(spark, f"{site.written}/training/preprocessed_data_may", site.store, site.store)
+    assert_same_rows(site.store.dump(spark), golden.ALL_FIELDS)

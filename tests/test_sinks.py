@@ -1,6 +1,7 @@
-"""Parquet outputs, versioned tables, both online stores and scratch tables."""
+"""Parquet outputs, versioned tables, the online stores and scratch tables."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,14 +9,17 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, file_times, rows_of
 from viewmill.scratch import materialize, scratch_scope, shared_folder
 from viewmill.session import local_frame
+from viewmill.sinks.mirrored import MirroredStore
 from viewmill.sinks.online import ParquetStore, open_store
 from viewmill.sinks.parquet import write_table
 from viewmill.sinks.redis_store import RedisStore
+from viewmill.sinks.retention import obsolete_paths
 from viewmill.sinks.versioned import VersionedTable, latest_per, summed_per
 
 BATCHES = {0: [], 999: [999], 1000: [1000], 1001: [1, 1000], 2500: [500, 1000, 1000]}
@@ -109,6 +113,73 @@ def test_redis_gets_pipelines_of_a_thousand(spark, tmp_path, count, sizes):
     assert sent == {str(n): {"a": str(n), "b": str(n)} for n in range(count)}
 
 
+def test_a_task_that_loses_redis_midway_sends_everything_again(spark, tmp_path):
+    def pipeline(transaction):
+        """Stands in for a Redis pipeline whose connection breaks once, after the first batch."""
+        keys = []
+
+        def execute():
+            if TaskContext.get().attemptNumber() == 0 and any(tmp_path.iterdir()):
+                raise ConnectionError("connection lost")
+            (tmp_path / uuid4().hex).write_text(json.dumps(keys))
+
+        return SimpleNamespace(hset=lambda key, mapping: keys.append(key), execute=execute)
+
+    store = RedisStore(lambda: SimpleNamespace(pipeline=pipeline, close=lambda: None))
+    store.upsert(numbered_records(spark, 2500))
+
+    sent = [key for file in tmp_path.iterdir() for key in json.loads(file.read_text())]
+    assert (len(sent), len(set(sent))) == (3500, 2500)
+
+
+def one_record(spark, **fields):
+    return local_frame(spark, [("k", fields)], "store_key string, fields map<string, string>")
+
+
+def test_a_mirrored_store_is_sent_small_moves_only_once_they_add_up(spark, tmp_path):
+    sent = []
+    recorder = SimpleNamespace(upsert=lambda records: sent.append(dict(records.collect()).get("k")))
+    store = MirroredStore(recorder, ParquetStore(str(tmp_path)), tolerance=0.01)
+    for probability, count in ("0.500", "7"), ("0.506", "7"), ("0.509", "8"), ("0.512", "8"):
+        store.upsert(one_record(spark, prob_x=probability, vv=count))
+    assert sent == [{"prob_x": "0.500", "vv": "7"}, None, {"vv": "8"}, {"prob_x": "0.512"}]
+
+
+def test_a_mirror_does_not_trust_a_field_whose_write_was_cut_off(spark, tmp_path):
+    live, mirror = ParquetStore(f"{tmp_path}/live"), ParquetStore(f"{tmp_path}/mirror")
+
+    def write_and_stop(records):
+        live.upsert(records)
+        raise ConnectionError("no answer")
+
+    MirroredStore(live, mirror).upsert(one_record(spark, vv="1"))
+    unreliable = MirroredStore(SimpleNamespace(upsert=write_and_stop), mirror)
+    with pytest.raises(ConnectionError):
+        unreliable.upsert(one_record(spark, vv="2"))
+    MirroredStore(live, mirror).upsert(one_record(spark, vv="1"))
+    assert rows_of(live.dump(spark)) == [("k", "vv", "1")]
+
+
+def test_only_what_no_job_reads_again_is_obsolete(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/job/totals", "id long")
+    for version, write in enumerate([table.add, table.replace, table.add, table.replace]):
+        write(spark.range(1), version)
+    for _ in range(2):
+        write_table(spark.range(1), str(tmp_path), "table")
+
+    assert obsolete_paths(spark, str(tmp_path)) == []
+    replaced, superseded = obsolete_paths(spark, str(tmp_path), min_age=timedelta(0))
+    assert "/_previous/table-" in replaced
+    assert superseded.endswith("/job/totals/step=0")
+
+
+def test_tables_are_marked_complete_where_spark_does_not_do_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    write_table(session.range(1), str(tmp_path), "table")
+    assert (tmp_path / "table/_SUCCESS").exists()
+
+
 def test_the_address_picks_the_store():
     assert isinstance(open_store("redis://localhost:6379/8"), RedisStore)
     assert isinstance(open_store("hdfs:///features/store"), ParquetStore)

@@ -1,10 +1,12 @@
 """Estimates stay within their error bounds of the exact answers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import run_sql
 from viewmill.catalog import package_queries
 from viewmill.sketches import queries
+from viewmill.sketches.distinct import distinct_estimate, id_sketch
 from viewmill.sketches.frequency import CountMin, sketched_view_counts
 from viewmill.sources.tables import read_events
 from viewmill.sql import VIEWS
@@ -86,3 +88,10 @@ def test_a_crowded_sketch_keeps_its_size_and_its_bound(spark, sample_dir, tmp_pa
 def test_no_events_give_no_estimates(spark, empty_dir):
     for query in package_queries("sketches").values():
         assert query(spark, empty_dir).isEmpty()
+
+
+def test_a_distinct_count_does_not_depend_on_order_copies_or_partitions(spark):
+    ids = spark.range(50_000, numPartitions=1)
+    variants = ids, ids.orderBy(F.desc("id")).coalesce(1), ids.union(ids).repartition(5)
+    estimates = {rows.agg(distinct_estimate(id_sketch("id"))).first()[0] for rows in variants}
+    assert len(estimates) == 1

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, event, land_snapshot, rows_of
+from tests.support import assert_same_rows, event, frame_of, land_snapshot, physical_plan, rows_of
 from viewmill.session import local_frame
 from viewmill.sources import snapshots
+from viewmill.sources.archive import read_archive
 from viewmill.sources.warehouse import WarehouseView, import_events, read_view
 
 
@@ -53,6 +54,21 @@ def test_nanosecond_times_are_read(spark, tmp_path):
     assert rows_of(snapshots.read_snapshot(spark, snapshot)) == [(time,)]
 
 
+def test_snapshots_of_different_shapes_form_one_archive(spark, tmp_path):
+    folder = tmp_path / "snapshots"
+    land_snapshot(folder / "timed.parquet", [event(1)], hour=1)
+    textual = frame_of(spark, "snapshot_rows", [event(2) | {"event_time": "soon"}])
+    textual.drop("snapshot_path").write.parquet(str(folder / "textual"))
+    (folder / "failed.parquet").touch()
+
+    listing, rows = read_archive(spark, str(tmp_path))
+
+    assert listing.count() == 3
+    tagged = rows.select(snapshots.snapshot_tag("snapshot_path"), "event_id", "event_time")
+    assert_same_rows(tagged, [("timed", 1, "2024-04-01 10:00:00"), ("textual", 2, "soon")])
+    assert physical_plan(rows.where("snapshot_path LIKE '%textual'")).count("FileScan") == 1
+
+
 def test_tags_are_the_same_for_paths_and_columns(spark):
     tags = {
         "a.b/raw_ranking_data_01_02.v2.parquet": "01_02",

@@ -3,19 +3,26 @@
 import random
 from datetime import datetime
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    assert_same_rows,
+    event,
+    frame_of,
     run_side_by_side,
     run_sql,
     unfriendly_session,
 )
+from viewmill.features.entities import user_table
+from viewmill.features.sql import USER_FEATURES
 from viewmill.sinks.versioned import VersionedTable
 from viewmill.sources.tables import read_table, stream_table
 from viewmill.sql import VIEWS
@@ -23,6 +30,7 @@ from viewmill.streaming import queries, sql
 from viewmill.streaming.aggregates import CategoryWindows, NullMonitor, UserTotals
 from viewmill.streaming.assets import TrailingAssetFeatures, TrendingAssets
 from viewmill.streaming.learning import RETENTION, OnlineRanker
+from viewmill.streaming.ledger import ViewLedger, ledger_entries
 from viewmill.streaming.outcomes import RequestOutcomes
 from viewmill.streaming.views import ViewEnrichment, ViewIngest
 
@@ -55,19 +63,28 @@ def deliver(folder, name, number, rows):
     pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet/{number}.parquet")
 
 
-def stopping_after_a_write(kind):
-    """The job, but failing once its batch has changed a table and before the batch is committed."""
+def catch_up_despite_stops(kind, arguments, streams):
+    """Run a job that fails after each table it changes, restarting it until it gets through."""
 
     class StoppingTable(VersionedTable):
-        def add(self, rows, version):
-            super().add(rows, version)
-            raise RuntimeError("stopped midway")
+        def _write(self, rows, version, name, options):
+            if not self.has(version):
+                super()._write(rows, version, name, options)
+                raise RuntimeError("stopped midway")
 
     class Stopping(kind):
         def _table(self, name, schema, merge=None):
             return StoppingTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
-    return Stopping
+    for stops in count():
+        try:
+            Stopping(*arguments).catch_up(*streams)
+        except StreamingQueryException as error:
+            if "RuntimeError: stopped midway" not in str(error):
+                raise
+        else:
+            assert stops > 0
+            return
 
 
 @pytest.fixture(scope="module")
@@ -84,10 +101,10 @@ def replay(request, spark, awkward_dir, tmp_path_factory):
             for name in kind.INPUTS:
                 deliver(folder, name, number, deliveries(tables[name], order)[number])
             streams = [stream_table(session, str(folder), name) for name in kind.INPUTS]
-            if number == 1 and kind is not ViewIngest:
-                with pytest.raises(Exception, match="stopped midway"):
-                    stopping_after_a_write(kind)(*arguments).catch_up(*streams)
-            kind(*arguments).catch_up(*streams)
+            if number == 1:
+                catch_up_despite_stops(kind, arguments, streams)
+            else:
+                kind(*arguments).catch_up(*streams)
         with_nothing_new = kind(*arguments).catch_up(*streams)
         assert_matches_sql(with_nothing_new, STATEMENTS[kind], awkward_dir)
 
@@ -100,11 +117,44 @@ def test_batches_order_and_restarts_do_not_matter(replay, kind, order):
     replay(kind=kind, order=order)
 
 
-def test_state_is_kept_off_the_heap_without_changing_the_session(spark, awkward_dir, tmp_path):
-    query = ViewIngest(spark, str(tmp_path)).start(stream_table(spark, awkward_dir, "watch_events"))
+def test_views_are_kept_in_plain_parquet_and_not_in_executor_state(spark, awkward_dir, tmp_path):
+    job = ViewIngest(spark, str(tmp_path))
+    query = job.start(stream_table(spark, awkward_dir, "watch_events"))
     query.awaitTermination()
-    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not query.lastProgress.stateOperators
+    views = spark.read.parquet(f"{tmp_path}/views")
+    assert_matches_sql(user_table(views), USER_FEATURES, awkward_dir)
+
+
+def test_the_null_monitor_keeps_little_state_without_changing_the_session(
+    spark, awkward_dir, tmp_path
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    job = NullMonitor(session, str(tmp_path))
+    query = job.start(stream_table(session, awkward_dir, "watch_events"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numStateStoreInstances < 10
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "100", "1m"])
+def test_the_ledger_knows_copies_from_crowded_and_from_quiet_periods(
+    spark, tmp_path, broadcast_bytes
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    january = [event(number, event_time="2024-01-05") for number in range(3)]
+    may = [event(number, event_time="2024-05-05") for number in range(10, 30)]
+    first, second = (
+        ledger_entries(frame_of(session, "watch_events", rows), ["event_id"])
+        for rows in ([*january[:2], *may[:18]], [*january[1:], *may, *may])
+    )
+    ledger = ViewLedger(VersionedTable(session, str(tmp_path), first.schema.toDDL()))
+
+    assert ledger.admit(first, 0).count() == 20
+    for _ in range(2):
+        assert_same_rows(ledger.admit(second, 1), [(2,), (28,), (29,)])
 
 
 def learn_one_by_one(data_dir):
@@ -133,11 +183,11 @@ def test_the_online_model_scores_before_learning_and_resumes(spark, tmp_path):
     session, events = unfriendly_session(spark), awkward_tables()["watch_events"]
     for number, day in enumerate([30, 31]):
         rows = [row for row in events if row["received_at"].date() == datetime(2024, 5, day).date()]
-        deliver(tmp_path, "watch_events", number, [row for row in rows if row["received_at"].hour < 16])
+        early = [row for row in rows if row["received_at"].hour < 16]
+        deliver(tmp_path, "watch_events", number, early)
         stream = stream_table(session, str(tmp_path), "watch_events")
         if number == 1:
-            with pytest.raises(Exception, match="stopped midway"):
-                stopping_after_a_write(OnlineRanker)(session, f"{tmp_path}/job").catch_up(stream)
+            catch_up_despite_stops(OnlineRanker, [session, f"{tmp_path}/job"], [stream])
         job = OnlineRanker(session, f"{tmp_path}/job")
         scores = job.catch_up(stream)
 

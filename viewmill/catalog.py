@@ -6,7 +6,17 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "reports", "serving", "evaluation", "sketches", "models", "streaming", "steps")
+PACKAGES = (
+    "plans",
+    "features",
+    "reports",
+    "serving",
+    "evaluation",
+    "sketches",
+    "models",
+    "streaming",
+    "steps",
+)
 
 Query = Callable[..., DataFrame]
 

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.features.model_inputs import COUNTS, FEATURE_KEYS, FEATURES, PROBABILITIES
 from viewmill.functions.smoothing import mean_label, probability_bin, squared_error
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.ordering import running_totals, top_per_group
@@ -24,7 +25,6 @@ from viewmill.operators.totals import (
     with_prior,
 )
 from viewmill.operators.views import ALL_ENTITIES, ENTITY_COLUMNS, split_views
-from viewmill.plans.features import COUNTS, FEATURE_KEYS, FEATURES, PROBABILITIES
 from viewmill.scratch import materialize
 from viewmill.settings import FEED_LENGTH
 
@@ -115,7 +115,7 @@ def single_feature_auc(totals: DataFrame) -> DataFrame:
             F.try_divide(total(wins), positives.cast("double") * negatives).alias("auc"),
         )
 
-    ranked = running_totals(histogram, ["feature"], "value", "negatives")
+    ranked = running_totals(histogram, ["feature"], ["value"], "negatives")
     return ranked.agg(F.array(*map(summary, FEATURES)).alias("rows")).select(F.inline("rows"))
 
 

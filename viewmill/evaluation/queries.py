@@ -4,24 +4,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.evaluation import holdout, in_sample
-from viewmill.plans.features import self_encoded_views
+from viewmill.evaluation import freshness, holdout, in_sample
+from viewmill.features.model_inputs import self_encoded_views
 from viewmill.settings import HOLDOUT_START
 from viewmill.sources.tables import read_events
 
 
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each category's share of finished views changes with the completion threshold."""
+    """How each category's share of finished views changes with the completion threshold.
+
+    One row per category and threshold from 50% to 100%. A steep drop near 80% means that the
+    category's labels hinge on where exactly the line is drawn.
+    """
     return in_sample.threshold_shares(read_events(spark, data_dir))
 
 
 def label_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the encodings gain from including each row's own label, by group size."""
+    """How much the encodings gain from including each row's own label, by group size.
+
+    Per entity and number of digits in a group's size, the squared error with and without that
+    label. The gap is accuracy that a model sees in training and never in serving.
+    """
     return in_sample.own_label_gain(read_events(spark, data_dir))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations among the five features and the label."""
+    """The correlations among the five features and the label.
+
+    One row per pair, over all views. Two features that move together add little to each other.
+    """
     encoded, _ = self_encoded_views(read_events(spark, data_dir))
     return in_sample.correlations(encoded)
 
@@ -29,24 +40,59 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothing_sweep(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Which smoothing strength makes each encoding predict later views best."""
+    """Which smoothing strength makes each encoding predict later views best.
+
+    One row per entity and strength from 0 to 200, with the later views' mean squared error.
+    """
     return holdout.smoothing_errors(holdout.split_totals(read_events(spark, data_dir), cutoff))
 
 
+def window_length_sweep(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+) -> DataFrame:
+    """How many months of history each encoding needs to predict later views.
+
+    One row per entity and length from one to four months, with the squared error and the share of
+    later views whose id the window lacks. A shorter window makes every refresh cheaper.
+    """
+    return freshness.window_length_errors(read_events(spark, data_dir), cutoff)
+
+
+def refresh_interval_sweep(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+) -> DataFrame:
+    """What the features would lose if they were refreshed twice a day, daily or weekly.
+
+    Each later view is replayed against the last refresh under each pace. One row per entity and
+    interval, with the squared error and the share of views whose id that refresh lacked.
+    """
+    return freshness.refresh_interval_errors(read_events(spark, data_dir), cutoff)
+
+
 def feature_calibration(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Whether the watch probabilities come true on later views."""
+    """Whether the watch probabilities come true on later views.
+
+    Per entity and tenth of probability, the mean prediction beside the share that was finished.
+    Where the two agree, a probability can be served as it is.
+    """
     return holdout.calibration(holdout.split_totals(read_events(spark, data_dir), cutoff))
 
 
 def feature_auc(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
-    """How well each feature alone separates finished from unfinished later views."""
+    """How well each feature alone separates finished from unfinished later views.
+
+    One row per feature with its exact area under the ROC curve; 0.5 is no better than chance.
+    """
     return holdout.single_feature_auc(holdout.split_totals(read_events(spark, data_dir), cutoff))
 
 
 def ranking_quality(
     spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Per user, how well asset probabilities put the videos they later finish on top."""
+    """Per user, how well asset probabilities put the videos they later finish on top.
+
+    The measure is the NDCG of the first ten places. Users who finished nothing have no row.
+    """
     return holdout.user_ndcg(read_events(spark, data_dir), cutoff)

@@ -1,6 +1,6 @@
 """The results of `viewmill.evaluation.queries` in DuckDB SQL."""
 
-from viewmill.sql import HOLDOUT, PRIOR, VIEWS, by_entity, probability
+from viewmill.sql import HOLDOUT, PRIOR, VIEWS, as_served, by_entity, probability
 
 _FEATURES = "prob_user_watch, prob_pc_1_watch, prob_asset_watch, user_vv, asset_vv"
 
@@ -55,6 +55,34 @@ SELECT entity, strength, count(*) AS holdout_views,
            AS squared_error
 FROM trials WHERE prior IS NOT NULL GROUP BY entity, strength"""
 
+WINDOW_LENGTH_SWEEP = f"""
+WITH {HOLDOUT},
+windows AS (
+    SELECT * FROM (SELECT *, unnest(range(1, 5)) AS span FROM history)
+    WHERE event_time > TIMESTAMP '2024-05-01' - to_months(span)),
+priors AS (SELECT span, avg(target) AS prior FROM windows GROUP BY span),
+totals AS (
+    SELECT span, entity, entity_id, count(*) AS n, sum(target) AS s FROM windows GROUP BY ALL)
+SELECT entity, span AS "months", count(*) AS holdout_views, avg((n IS NULL)::INT) AS unseen_share,
+       avg(pow(coalesce((s + 20 * prior) / (n + 20), prior) - target, 2)) AS squared_error
+FROM (SELECT *, unnest(range(1, 5)) AS span FROM ({by_entity("holdout")}))
+JOIN priors USING (span) LEFT JOIN totals USING (span, entity, entity_id)
+GROUP BY entity, span"""
+
+REFRESH_INTERVAL_SWEEP = f"""
+WITH {VIEWS},
+paced AS (
+    SELECT *, time_bucket(to_hours(pace), event_time, TIMESTAMP '1970-01-01') AS refresh_time
+    FROM (SELECT *, unnest([4, 12, 24, 168])::BIGINT AS pace FROM views)
+    WHERE event_time >= '2024-05-01'),
+predicted AS (
+    SELECT pace, target, unnest(['user', 'asset']) AS entity, unnest([user_vv, asset_vv]) AS n,
+           unnest([prob_user_watch, prob_asset_watch]) AS p
+    FROM ({as_served("paced")}))
+SELECT entity, pace AS "hours", count(*) AS holdout_views, avg((n = 0)::INT) AS unseen_share,
+       avg(pow(p - target, 2)) AS squared_error
+FROM predicted WHERE p IS NOT NULL GROUP BY entity, pace"""
+
 FEATURE_CALIBRATION = f"""
 WITH {HOLDOUT},
 predicted AS (

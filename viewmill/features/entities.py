@@ -1,14 +1,13 @@
 """Features per user, asset and category, straight from totals and without a join back to views."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.categories import distinct_items, smallest_known
 from viewmill.functions.smoothing import mean_label
-from viewmill.functions.times import in_window, moment, time_parts
+from viewmill.functions.times import time_parts
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import (
     ENTITY_KEY,
@@ -19,9 +18,8 @@ from viewmill.operators.totals import (
     watch_probability,
     with_prior,
 )
-from viewmill.operators.views import ALL_ENTITIES, CATEGORY, PUBLISHED_ENTITIES, select_views
+from viewmill.operators.views import CATEGORY, PUBLISHED_ENTITIES, select_views
 from viewmill.scratch import materialize
-from viewmill.settings import WINDOW_MONTHS
 
 
 def user_table(views: DataFrame, pooled: bool = False, scope: Sequence[str] = ()) -> DataFrame:
@@ -105,19 +103,6 @@ def category_table(events: DataFrame) -> DataFrame:
     )
 
 
-def trailing_events(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
-    """The events of the calendar months that end at ``as_of``."""
-    return events.where(in_window(F.col("event_time"), moment(as_of), months))
-
-
-def window_features(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
-    """Totals and probability of every user, asset and category within the rolling window."""
-    recent = trailing_events(events, as_of, months)
-    views = select_views(recent, "user_id", "asset_id", CATEGORY, "target")
-    totals = with_prior(entity_totals(views, ALL_ENTITIES))
-    return totals.withColumn("prob", watch_probability()).drop("prior")
-
-
 def time_of_week_table(events: DataFrame) -> DataFrame:
     """Each category's probability by weekday and hour. Untimed views count only for the prior."""
     parts = time_parts("event_time")

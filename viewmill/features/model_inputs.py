@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.encoding import KeyStatistics
-from viewmill.operators.views import CATEGORY, select_views, split_views
+from viewmill.operators.hashing import with_hashes
+from viewmill.operators.views import CATEGORY, select_views, views_before, views_from
 from viewmill.scratch import materialize
 from viewmill.settings import SMOOTHING
 
@@ -42,27 +43,33 @@ def self_encoded_views(events: DataFrame) -> tuple[DataFrame, KeyStatistics]:
     return add_features(views, statistics).select(*FEATURES, "target"), statistics
 
 
-def fold_number() -> Column:
-    """A view's fold. Versions of one event share it, since they mostly share their label."""
-    return F.pmod(F.xxhash64("event_id"), F.lit(FOLDS))
+def with_fold(views: DataFrame) -> DataFrame:
+    """Add each view's ``fold``, by the hash of its event id.
+
+    Versions of one event thus share a fold, as they mostly share their label.
+    """
+    hashed = with_hashes(views, {"fold": "event_id"})
+    return hashed.withColumn("fold", F.col("fold") % FOLDS)
 
 
-def add_out_of_fold_features(views: DataFrame) -> DataFrame:
-    """Encode each stored view by the views of the other folds, for training.
+def out_of_fold_features(
+    views: DataFrame, smoothing: float = SMOOTHING
+) -> tuple[DataFrame, KeyStatistics]:
+    """Encode stored views `with_fold` by the views of the other folds, for training.
 
     A model that saw a view's own label in its features would trust them too much on later views.
-    Counts are scaled up to what all folds together would give.
+    Counts are scaled up to what all folds together would give. Also returns the statistics of all
+    folds together, which are the ones to serve.
     """
-    folded = views.withColumn("fold", fold_number())
-    encoded = add_features(folded, fit_statistics(folded, ["fold"]).out_of_fold("fold"))
+    per_fold = fit_statistics(views, ["fold"])
+    encoded = add_features(views, per_fold.out_of_fold("fold"), smoothing)
     whole_counts = {name: F.col(name) * FOLDS / (FOLDS - 1) for name in COUNTS}
-    return encoded.withColumns(whole_counts).drop("fold")
+    return encoded.withColumns(whole_counts), per_fold.without_scope()
 
 
 def encode_after(events: DataFrame, cutoff: datetime, statistics_path: str) -> DataFrame:
     """Save the statistics of the views before the cutoff, and encode the later views from them."""
-    views = materialize(split_views(events, cutoff, "event_id", *FEATURE_KEYS, "target"))
-    fit_statistics(views.where("is_history")).save(statistics_path)
+    fit_statistics(views_before(events, cutoff, *FEATURE_KEYS, "target")).save(statistics_path)
     saved = KeyStatistics.load(events.sparkSession, statistics_path)
-    later = add_features(views.where(~F.col("is_history")), saved)
-    return later.select("event_id", "user_id", "asset_id", *FEATURES, "target")
+    later = views_from(events, cutoff, "event_id", *FEATURE_KEYS, "target")
+    return add_features(later, saved).select("event_id", "user_id", "asset_id", *FEATURES, "target")

@@ -1,6 +1,7 @@
-"""Folder listings and renames on any file system that Spark can reach."""
+"""Listings, renames and small text files on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -73,8 +74,21 @@ def is_complete(spark: SparkSession, table: str) -> bool:
 
 def mark_complete(spark: SparkSession, table: str) -> None:
     """Tell readers that the folder ``table`` is whole."""
-    system, marker = locate(spark, f"{table}/{SUCCESS_MARKER}")
-    system.create(marker).close()
+    write_text(spark, f"{table}/{SUCCESS_MARKER}", "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _entry(status: JavaObject) -> Entry:

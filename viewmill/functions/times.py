@@ -30,6 +30,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, moment(EPOCH))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The time from one to the other. ``F.timestamp_diff`` would apply the session's zone."""
+    return (end - start).cast("decimal(18, 6)").cast("double")
+
+
 def parse_time(text: Column | str) -> Column:
     """An ISO date or date and time as a timestamp; null for anything else.
 

@@ -50,12 +50,12 @@ def cluster_users(tastes: DataFrame, audiences: int = AUDIENCES) -> DataFrame:
 
 
 def _assign(tastes: DataFrame, axes: Sequence[str], audiences: int) -> DataFrame:
-    """K-means can leave a cluster empty, in which case it starts again from other centres."""
+    """K-means can end with too few clusters, and then starts again from more candidate centres."""
     vectors = tastes.withColumn("features", array_to_vector(F.array(*axes)))
-    for seed in range(_ATTEMPTS):
-        kmeans = KMeans(k=audiences, seed=seed, maxIter=25, tol=1e-5, predictionCol="cluster_id")
-        model = kmeans.fit(vectors)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+    kmeans = KMeans(k=audiences, maxIter=25, tol=1e-5, predictionCol="cluster_id")
+    for attempt in range(_ATTEMPTS):
+        model = kmeans.setParams(seed=attempt, initSteps=2 + attempt * audiences).fit(vectors)
+        if all(model.summary.clusterSizes):
             break
     else:
         log.warning("some of the %d audiences stay empty", audiences)

@@ -18,8 +18,8 @@ from viewmill.functions.smoothing import mean_label
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.ordering import running_totals
 from viewmill.operators.totals import group_totals, sums, with_prior
-from viewmill.operators.views import split_views
-from viewmill.scratch import materialize
+from viewmill.operators.views import views_before, views_from
+from viewmill.scratch import materialize, scratch_scope
 from viewmill.settings import SMOOTHING
 
 _PAIRS_PER_BLOCK = 5_000_000
@@ -47,15 +47,18 @@ class FactorModel:
     assets: DataFrame
 
     @classmethod
-    def fit(cls, views: DataFrame, settings: FactorSettings) -> FactorModel:
-        """Learn from at least one labelled view."""
+    def fit(cls, views: DataFrame, settings: FactorSettings) -> FactorModel | None:
+        """Learn from labelled views; without any there is no model."""
         totals = with_prior(group_totals(views, "user_id", "asset_id"))
+        pair_count = totals.count()
+        if not pair_count:
+            return None
         pairs = totals.withColumn("surplus", F.col("positives") - F.col("views") * F.col("prior"))
         assets, pairs = _take_out_offsets(pairs, "asset", settings)
         users, pairs = _take_out_offsets(pairs, "user", settings)
 
         parallelism = views.sparkSession.sparkContext.defaultParallelism
-        blocks = max(parallelism, math.ceil(pairs.count() / _PAIRS_PER_BLOCK))
+        blocks = max(parallelism, math.ceil(pair_count / _PAIRS_PER_BLOCK))
         fitted = ALS(
             userCol="user_part",
             itemCol="asset_part",
@@ -104,12 +107,13 @@ def predict_later_views(
 
     Without earlier views there is no model, and every score is one half.
     """
-    columns = ["event_id", "user_id", "asset_id", "target"]
-    views = materialize(split_views(events, cutoff, *columns))
-    history, later = views.where("is_history"), views.where(~F.col("is_history")).select(*columns)
-    if history.isEmpty():
-        return later.withColumn("score", F.lit(0.5))
-    FactorModel.fit(history, settings).save(model_folder)
+    columns = ["user_id", "asset_id", "target"]
+    later = views_from(events, cutoff, "event_id", *columns)
+    with scratch_scope(events.sparkSession):
+        model = FactorModel.fit(views_before(events, cutoff, *columns), settings)
+        if model is None:
+            return later.withColumn("score", F.lit(0.5))
+        model.save(model_folder)
     return FactorModel.load(events.sparkSession, model_folder).score(later)
 
 
@@ -128,7 +132,7 @@ def _take_out_offsets(
         F.ceil(F.count("*") / settings.pairs_per_part).alias("parts"),
     )
     ids = materialize(
-        running_totals(totals, [], key, "parts").withColumn(
+        running_totals(totals, [], [key], "parts").withColumn(
             "first_part", F.col("running_parts") - F.col("parts")
         )
     )

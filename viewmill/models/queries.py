@@ -1,7 +1,7 @@
 """The modelling jobs, run on a folder of input tables.
 
-Models are saved to a new folder under ``spark.checkpoint.dir``. Views from ``cutoff`` on are never
-learned from.
+A job that saves a model takes a new ``folder``; without one it uses a new folder under
+``spark.checkpoint.dir``. Views from ``cutoff`` on are never learned from.
 """
 
 from datetime import datetime
@@ -18,62 +18,98 @@ from viewmill.sources.tables import read_events, read_table
 
 
 def fit_smoothing_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smoothing strength that suits users, assets and categories best."""
+    """The smoothing strength that suits users, assets and categories best.
+
+    The default of 20 is a guess. This gives, per entity, the strength between 0.1 and 1000 under
+    which the observed totals are most likely, or null where the data cannot tell.
+    """
     return strength.fit_strengths(read_events(spark, data_dir))
 
 
 def user_asset_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch probabilities in which an asset gets no credit for an easily pleased audience."""
+    """Watch probabilities in which an asset gets no credit for an easily pleased audience.
+
+    A view's label is modelled as the prior plus an effect of its user and one of its asset, all
+    fitted together by ridge regression. One row per user and asset, with the prior plus its effect.
+    """
     views = select_views(read_events(spark, data_dir), "user_id", "asset_id", "target")
     return effects.joint_effects(views)
 
 
-def fit_watch_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of a saved logistic model of the five features."""
+def fit_watch_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fit and save a logistic model of the five features, and report its weights.
+
+    View counts enter as ``ln(1 + count)``. One row per term, each with the mean training loss;
+    there are none unless both labels occur.
+    """
     model = ranking.fit_on_training_features(read_events(spark, data_dir))
     if model is None:
         return terms_frame(spark, None)
-    model.save(work_folder(spark, "watch-model"))
+    model.save(folder or work_folder(spark, "watch-model"))
     return terms_frame(spark, model.logistic)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the logistic model loses without each feature."""
+    """What the logistic model loses without each feature.
+
+    One row per feature left out, and ``none`` for the full model. A feature whose absence costs
+    nothing need not be computed or served.
+    """
     return ranking.ablation_losses(read_events(spark, data_dir))
 
 
-def watch_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leaderboard of a search over smoothing, features and penalty; the winner is saved."""
-    folder = work_folder(spark, "best-model")
+def watch_model_search(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Search smoothing, features and penalty together, and save the best ranking model.
+
+    Every combination is trained on the views before each of the last three months and scored on
+    that month. Returns the leaderboard; its winner is refitted on all views.
+    """
+    folder = folder or work_folder(spark, "best-model")
     return search.search_models(read_events(spark, data_dir), folder, search.SearchSpace())
 
 
 def predict_completion_trees(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START, folder: str | None = None
 ) -> DataFrame:
-    """The later views, scored by a forest that learned from the earlier ones."""
-    folder = work_folder(spark, "forest")
+    """The later views, scored by a saved forest that learned from the earlier ones.
+
+    Beside the five features it sees duration, hour and weekday, and it can find interactions that
+    the logistic model cannot. One row per later view, with a score from 0 to 1.
+    """
+    folder = folder or work_folder(spark, "forest")
     return trees.predict_later_views(read_events(spark, data_dir), cutoff, folder)
 
 
 def completion_factor_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START, folder: str | None = None
 ) -> DataFrame:
-    """The later views, scored by user and asset vectors that were learned from the earlier ones."""
-    events, folder = read_events(spark, data_dir), work_folder(spark, "factors")
+    """The later views, scored by user and asset vectors that were learned from the earlier ones.
+
+    Averages rank assets alike for everyone; the vectors add personal taste, and are saved as
+    tables. One row per later view.
+    """
+    events, folder = read_events(spark, data_dir), folder or work_folder(spark, "factors")
     return factors.predict_later_views(events, cutoff, folder, factors.FactorSettings())
 
 
 def score_ranking_requests(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START, folder: str | None = None
 ) -> DataFrame:
-    """From raw events to ranked feeds: each request's ten best candidates by a trained model."""
-    folder = work_folder(spark, "ranker")
-    ranking.train_request_ranker(read_events(spark, data_dir), cutoff, folder)
+    """From raw events to ranked feeds: each request's ten best candidates by a trained model.
+
+    A logistic model is trained on out-of-fold features, saved and loaded again. The ranked lists
+    are written beside it and returned.
+    """
+    folder = folder or work_folder(spark, "ranker")
+    ranking.train_ranker_before(read_events(spark, data_dir), cutoff, folder)
     ranked = ranking.rank_requests(read_table(spark, data_dir, "ranking_requests"), folder)
     return write_table(ranked, folder, "ranked_lists")
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's audience, one of eight, by taste across the main categories."""
+    """Each user's audience, one of eight, by taste across the main categories.
+
+    Users are clustered by their watch probabilities in the twelve most viewed categories.
+    ``distance`` tells how untypical of the audience a user is.
+    """
     return audiences.cluster_users(audiences.taste_vectors(read_events(spark, data_dir)))

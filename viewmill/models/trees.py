@@ -14,17 +14,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.labels import is_finite
-from viewmill.operators.encoding import KeyStatistics
-from viewmill.operators.views import split_views
-from viewmill.plans.features import (
+from viewmill.features.model_inputs import (
     FEATURE_KEYS,
     FEATURES,
     add_features,
-    add_out_of_fold_features,
-    fit_statistics,
+    out_of_fold_features,
+    with_fold,
 )
-from viewmill.scratch import materialize
+from viewmill.functions.labels import is_finite
+from viewmill.operators.encoding import KeyStatistics
+from viewmill.operators.views import views_before, views_from
+from viewmill.scratch import materialize, scratch_scope
 
 FOREST = {
     "numTrees": 16,
@@ -47,11 +47,11 @@ class ForestModel:
 
     @classmethod
     def fit(cls, views: DataFrame) -> ForestModel:
-        """Learn from stored views. Leaves hold mean labels, so predictions are probabilities."""
-        rows = materialize(add_out_of_fold_features(views).select(_inputs(), "target"))
-        vectors = rows.withColumn("features", array_to_vector("inputs"))
+        """Learn from stored views `with_fold`. Leaves hold mean labels, which are probabilities."""
+        encoded, statistics = out_of_fold_features(views)
+        vectors = encoded.select(array_to_vector(_inputs()).alias("features"), "target")
         forest = RandomForestRegressor(labelCol="target", predictionCol="score", **FOREST)
-        return cls(forest.fit(vectors), fit_statistics(views))
+        return cls(forest.fit(vectors), statistics)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ForestModel:
@@ -77,18 +77,18 @@ def predict_later_views(events: DataFrame, cutoff: datetime, model_folder: str)
     Without earlier views there is no model, and every score is one half.
     """
     columns = ["event_id", *FEATURE_KEYS, "video_duration", "event_time", "target"]
-    views = materialize(split_views(events, cutoff, *columns))
-    history, later = views.where("is_history"), views.where(~F.col("is_history"))
-    if history.isEmpty():
-        scored = later.withColumn("score", F.lit(0.5))
-    else:
+    result = ["event_id", "user_id", "asset_id", "target"]
+    later = views_from(events, cutoff, *columns)
+    with scratch_scope(events.sparkSession):
+        history = materialize(with_fold(views_before(events, cutoff, *columns)).drop("event_id"))
+        if history.isEmpty():
+            return later.select(*result, F.lit(0.5).alias("score"))
         ForestModel.fit(history).save(model_folder)
-        scored = ForestModel.load(events.sparkSession, model_folder).score(later)
-    return scored.select("event_id", "user_id", "asset_id", "target", "score")
+    return ForestModel.load(events.sparkSession, model_folder).score(later).select(*result, "score")
 
 
 def _inputs() -> Column:
     context = [F.col("video_duration"), F.hour("event_time"), F.weekday("event_time")]
     values = [*map(F.col, FEATURES), *context]
     known = [F.when(is_finite(value), value).otherwise(_MISSING) for value in values]
-    return F.array(*known).alias("inputs")
+    return F.array(*known)

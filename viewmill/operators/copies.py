@@ -6,9 +6,6 @@ fingerprint and the needed columns cross the network. Among a trillion different
 that any two share a fingerprint is about 1e-15.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +28,8 @@ def drop_copies(fingerprinted: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` once for each fingerprint; they must follow from the fingerprinted row.
 
     Copies are merged within each task before the shuffle, so a much repeated row is not a hot key.
-    A stream keeps only the fingerprints as state.
     """
-    narrow = fingerprinted.select(*columns, *FINGERPRINT)
-    if narrow.isStreaming:
-        return _merge_nearby_copies(narrow).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
-    return narrow.distinct().drop(*FINGERPRINT)
+    return fingerprinted.select(*columns, *FINGERPRINT).distinct().drop(*FINGERPRINT)
 
 
 def per_distinct_row(frame: DataFrame, *columns: Column | str) -> DataFrame:
@@ -44,17 +37,6 @@ def per_distinct_row(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return drop_copies(with_fingerprint(frame), *columns)
 
 
-def _merge_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Keep one row per fingerprint and Arrow batch, as a stream has no partial ``distinct``."""
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_copy = batch.select(FINGERPRINT).to_pandas().duplicated()
-            yield batch.filter(pa.array(~is_copy))
-
-    return stream.mapInArrow(firsts, stream.schema)
-
-
 def _hashable(field: T.StructField) -> str:
     value = quoted(field.name)
     if isinstance(field.dataType, T.MapType):

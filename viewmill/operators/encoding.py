@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.smoothing import mean_label, smoothed_mean
 from viewmill.operators.joins import LookupTable, lookup, row_bytes
+from viewmill.operators.totals import sums
 from viewmill.scratch import materialize
 from viewmill.settings import SMOOTHING, Key, encoding_name, key_columns
 
@@ -18,6 +19,9 @@ HELD_OUT = -1
 PRIOR = "_prior"
 _AMOUNTS = ("views", "labelled", "positives")
 
+# The key name of the totals over a whole scope.
+_WHOLE_SCOPE = ""
+
 
 @dataclass(frozen=True)
 class KeyStatistics:
@@ -42,6 +46,8 @@ class KeyStatistics:
     ) -> KeyStatistics:
         """Aggregate all keys in one scan and one shuffle, combining hot keys within each task."""
         sets = {_key_name(key): [*scope, *key_columns(key)] for key in keys}
+        if scope:
+            sets[_WHOLE_SCOPE] = list(scope)
         columns = list(dict.fromkeys(name for names in sets.values() for name in names))
         key_name = F.coalesce(
             *(
@@ -72,6 +78,11 @@ class KeyStatistics:
         """The mean label of all fitted rows, if any had a label."""
         return next((row.prior for row in self._summary.values()), None)
 
+    def without_scope(self) -> KeyStatistics:
+        """The statistics of all scopes together, without another pass over the fitted rows."""
+        value = self.totals.drop(*self.scope, *_AMOUNTS).columns
+        return KeyStatistics(self.totals.groupBy(*value).agg(*sums(*_AMOUNTS)))
+
     def out_of_fold(self, fold: str) -> KeyStatistics:
         """For each value of the scope column ``fold``, the statistics of all the other folds.
 
@@ -92,7 +103,8 @@ class KeyStatistics:
         tables = [self._table(rows, name, key) for name, key in keys.items()]
         if not self.scope:
             return lookup(rows, *tables).withColumn(PRIOR, F.lit(self.prior).cast("double"))
-        priors = self.totals.groupBy(*self.scope).agg(mean_label(views="labelled").alias(PRIOR))
+        scopes = self.totals.where(F.col("key_name") == _WHOLE_SCOPE)
+        priors = scopes.select(*self.scope, F.try_divide("positives", "labelled").alias(PRIOR))
         return lookup(rows, *tables, LookupTable.measure(priors, *self.scope))
 
     def encode(
@@ -136,7 +148,8 @@ class KeyStatistics:
         amounts = [F.col(amount).alias(f"{name}_{amount}") for amount in _AMOUNTS]
         table = LookupTable(totals.select(*columns, *amounts), columns, size)
         if rows is self.fitted_on:
-            return replace(table, demand=totals.select(*columns, F.col("views").alias("count")))
+            demand = totals.select(*columns, F.col("views").alias("count"))
+            return replace(table, demand=demand, popularity=f"{name}_views")
         return table
 
 

@@ -1,34 +1,55 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+`lookup` chooses by the measured size of each table:
+
+1. A table within the broadcast limit is broadcast, and no row is shuffled.
+2. Of a larger table, the most popular keys may still fit and answer most rows, as is usual for
+   assets. Those are broadcast, and only the rows of the long tail are shuffled.
+3. Whatever is shuffled has its hot keys salted, so no task gets more than its share.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewmill.operators.columns import named
 from viewmill.scratch import materialize
+from viewmill.session import broadcast_limit, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
+
+# Splitting off the popular keys takes a second scan, which pays once they spare this share of
+# the rows their shuffle.
+_MIN_POPULAR_SHARE = 0.5
+
 _ROW_OVERHEAD_BYTES = 16
 _HASHED_PARTITION_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A table with one row per key, and its measured size in bytes.
-
-    ``demand`` holds the keys with a ``count`` of the rows that will ask for each. Where it is
-    known already, finding the hot keys takes no pass over those rows.
+    """A table with one row per key.
+
+    Attributes:
+        rows: The key columns and the values to look up.
+        keys: The names of the key columns.
+        size: The measured size of ``rows`` in bytes.
+        demand: The keys with a ``count`` of the rows that will ask for each. Where it is known
+            already, finding the hot keys takes no pass over those rows.
+        popularity: The column of ``rows`` that holds the same count, if there is one.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     size: int
     demand: DataFrame | None = None
+    popularity: str | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str, demand: DataFrame | None = None) -> LookupTable:
@@ -45,25 +66,31 @@ class LookupTable:
 def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
     """Add the columns of each table to ``rows``; they are null for a null or unknown key.
 
-    A table within the session's broadcast threshold is broadcast. A larger one is joined through
-    a shuffle in which the hot keys are salted.
+    Shuffled tables are joined first, so that their shuffles do not carry the broadcast columns.
     """
+    limit = broadcast_limit(rows.sparkSession)
+    small = [table for table in tables if table.size <= limit]
+    large = [table for table in tables if table.size > limit]
+
     joined = rows
-    for table in tables:
-        if fits_broadcast(rows.sparkSession, table.size):
-            joined = joined.join(F.broadcast(table.rows), list(table.keys), "left")
+    for table in sorted(large, key=lambda table: table.size):
+        demand = rows.groupBy(*table.keys).count() if table.demand is None else table.demand
+        hot = hot_keys(demand, table.keys)
+        # A split reads its input twice, so it must not come after another join.
+        popular = popular_rows(table, limit) if joined is rows else None
+        if popular is None:
+            joined = salted_join(joined, table, hot)
         else:
-            demand = rows.groupBy(*table.keys).count() if table.demand is None else table.demand
-            joined = salted_join(joined, table, hot_keys(demand, table.keys))
+            answered = rows.join(F.broadcast(popular), list(table.keys))
+            long_tail = rows.join(F.broadcast(popular), list(table.keys), "left_anti")
+            joined = answered.unionByName(salted_join(long_tail, table, hot))
+    for table in small:
+        joined = joined.join(F.broadcast(table.rows), list(table.keys), "left")
+
     added = [name for table in tables for name in table.rows.columns if name not in table.keys]
     return joined.select(*rows.columns, *added)
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def row_bytes(schema: T.StructType) -> Column:
     """About how much memory a row of plain values takes in a join's hash table."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("long")
@@ -75,6 +102,26 @@ def row_bytes(schema: T.StructType) -> Column:
     return size
 
 
+def popular_rows(table: LookupTable, limit: int) -> DataFrame | None:
+    """The table's most popular rows that fit in ``limit`` bytes, if they answer most lookups.
+
+    Keys are graded by the number of bits in their popularity, so at most 64 sums are collected.
+    """
+    if table.popularity is None or limit <= 0:
+        return None
+    grade = F.length(F.bin(table.popularity))
+    per_grade = table.rows.groupBy(grade.alias("grade")).agg(
+        F.sum(row_bytes(table.rows.schema)).alias("size"), F.sum(table.popularity).alias("lookups")
+    )
+    grades = sorted(per_grade.collect(), reverse=True)
+    sizes_so_far = accumulate(row.size for row in grades)
+    fitting = [row for row, size in zip(grades, sizes_so_far) if size <= limit]
+    answered, asked = (sum(row.lookups for row in rows) for rows in (fitting, grades))
+    if not fitting or answered < _MIN_POPULAR_SHARE * asked:
+        return None
+    return table.rows.where(grade >= fitting[-1].grade)
+
+
 def hot_keys(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one slice of the rows, with the number of slices they fill.
 
@@ -82,7 +129,7 @@ def hot_keys(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
     whatever the data. They are listed by hash, which bounds their width too; a cold key that
     happens to share a hash is merely salted as well.
     """
-    slices = SLICES_PER_PARTITION * _shuffle_partitions(demand)
+    slices = SLICES_PER_PARTITION * shuffle_partitions(demand.sparkSession)
     rows_per_slice = demand.agg(F.sum("count") / slices).scalar()
     return (
         demand.select(
@@ -111,11 +158,7 @@ def salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame) -> DataFram
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     dealt = with_slices(rows).withColumn("_salt", F.when(slices > 1, salt).otherwise(0))
     copied = with_slices(table.rows).withColumn("_salt", every_salt).drop(*hot.columns)
-    if table.size <= _HASHED_PARTITION_BYTES * _shuffle_partitions(rows):
+    if table.size <= _HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession):
         # A task can hold its share of the table, so the much larger side need not be sorted.
         copied = copied.hint("shuffle_hash")
     return dealt.drop(*hot.columns).join(copied, [*table.keys, "_salt"], "left").drop("_salt")
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

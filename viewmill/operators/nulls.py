@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewmill.operators.columns import named
@@ -16,16 +16,11 @@ def null_pattern(columns: Sequence[str]) -> Column:
     return F.concat(*flags).alias(NULL_PATTERN)
 
 
-def profile_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From rows with a `null_pattern`: the count and share of nulls of each column that has any."""
-    flags = F.posexplode(F.split(NULL_PATTERN, "")).alias("position", "flag")
-    column_name = F.get(F.lit([name.upper() for name in columns]), F.col("position"))
-    nulls = F.sum(F.when(F.col("flag") == "1", F.col("count")))
-    return (
-        rows.groupBy(NULL_PATTERN)
-        .count()
-        .select("count", flags)
-        .groupBy(column_name.alias("column_name"))
-        .agg(nulls.alias("null_count"), (nulls / F.sum("count")).alias("null_share"))
-        .where(F.col("null_count") > 0)
-    )
+def null_counts(columns: Sequence[str]) -> Column:
+    """Aggregate over a `null_pattern`: a map from each upper-case name to its nulls, if any."""
+    names = F.lit([name.upper() for name in columns])
+    counts = [
+        F.count_if(F.substring(NULL_PATTERN, position, 1) == "1")
+        for position in range(1, len(columns) + 1)
+    ]
+    return F.map_filter(F.map_from_arrays(names, F.array(*counts)), lambda _, nulls: nulls > 0)

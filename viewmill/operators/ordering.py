@@ -9,6 +9,9 @@ from viewmill.scratch import materialize, shared_folder
 
 Order = Sequence[Column | str]
 
+# The frame of a running total.
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 # monotonically_increasing_id() numbers the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -52,17 +55,20 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return ranged.withColumn(name, F.get(F.lit(starts), range_number) + within_range)
 
 
-def running_totals(frame: DataFrame, group: Sequence[str], order: str, *amounts: str) -> DataFrame:
+def running_totals(
+    frame: DataFrame, group: Sequence[str], order: Order, *amounts: str
+) -> DataFrame:
     """Add ``running_<amount>``, the sum over the group's rows up to and including each row.
 
     ``order`` must be unique within a group, and the group columns not null. Groups are cut into
     ranges of even size; a task sums within one range and adds the totals of the earlier ones.
     """
     ranged = materialize(
-        frame.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
+        frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
+    # The first window sees one row per range, and the second the rows of a single range.
     ranges_so_far = Window.partitionBy(*group).orderBy("_range")
-    rows_so_far = Window.partitionBy(*group, "_range").orderBy(order)
+    rows_so_far = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(*SO_FAR)
     earlier = [
         (F.sum(F.sum(name)).over(ranges_so_far) - F.sum(name)).alias(name) for name in amounts
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.categories import first_item, or_unknown
 from viewmill.functions.labels import completion_label, completion_rate
-from viewmill.functions.times import moment
+from viewmill.functions.times import moment, refresh_number
 from viewmill.operators.copies import per_distinct_row
 
 CATEGORY = "primary_category_1"
@@ -16,28 +16,46 @@ ENTITY_COLUMNS = {"user": "user_id", "asset": "asset_id", "category": CATEGORY}
 ALL_ENTITIES = tuple(ENTITY_COLUMNS)
 PUBLISHED_ENTITIES = ("user", "asset")
 
+# A period is the time from one refresh to the next, and has the number of the earlier one.
 _DERIVED: dict[str, Callable[[], Column]] = {
     "user_id": lambda: or_unknown("user_id"),
     "asset_id": lambda: or_unknown("asset_id"),
     CATEGORY: lambda: or_unknown(first_item("primary_categories")),
     "completion_rate": completion_rate,
     "target": lambda: completion_label(completion_rate()),
+    "view_date": lambda: F.col("event_time").cast("date"),
+    "view_period": lambda: refresh_number(F.col("event_time")),
+    "arrival_period": lambda: refresh_number(F.col("received_at")),
 }
 
 
-def view_column(name: str) -> Column:
-    """A view's column, computed from a raw event: filled id, category, rate, label or raw value."""
-    return _DERIVED[name]().alias(name) if name in _DERIVED else F.col(name)
+def view_column(column: Column | str) -> Column:
+    """A view's column, computed from a raw event.
+
+    A name gives the derived column of that name if there is one, and else the raw column. An
+    expression is taken as it is, so ``F.col("user_id")`` is the id without the placeholder.
+    """
+    if isinstance(column, Column):
+        return column
+    return _DERIVED[column]().alias(column) if column in _DERIVED else F.col(column)
 
 
 def select_views(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per distinct event of a table or stream; names are resolved by `view_column`."""
-    return per_distinct_row(
-        events, *(view_column(column) if isinstance(column, str) else column for column in columns)
-    )
+    """One row per distinct event, with columns as `view_column` resolves them."""
+    return per_distinct_row(events, *map(view_column, columns))
+
+
+def views_before(events: DataFrame, cutoff: datetime, *columns: Column | str) -> DataFrame:
+    """The history: the views that started before the cutoff."""
+    return select_views(events.where(F.col("event_time") < moment(cutoff)), *columns)
+
+
+def views_from(events: DataFrame, cutoff: datetime, *columns: Column | str) -> DataFrame:
+    """The holdout: the views that started at the cutoff or later."""
+    return select_views(events.where(F.col("event_time") >= moment(cutoff)), *columns)
 
 
 def split_views(events: DataFrame, cutoff: datetime, *columns: Column | str) -> DataFrame:
-    """The views that have an event time; ``is_history`` marks those before the cutoff."""
+    """History and holdout from a single scan, told apart by ``is_history``."""
     is_history = (F.col("event_time") < moment(cutoff)).alias("is_history")
     return select_views(events.where(F.col("event_time").isNotNull()), *columns, is_history)

@@ -1 +1 @@
-"""The batch jobs that build, save and publish features."""
+"""The end-to-end jobs: training tables, the refresh, publishing and recovery."""

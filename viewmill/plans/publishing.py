@@ -1,11 +1,23 @@
 """Feature tables to online records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import asset_table, user_table
+from viewmill.files import literal_path
 from viewmill.functions.records import store_key, stored_text
 from viewmill.operators.ordering import first_per_key
-from viewmill.settings import KEY_PREFIX, UNKNOWN, FeatureSettings, RecordLayout
+from viewmill.operators.views import CATEGORY, select_views
+from viewmill.plans.health import RunSummary
+from viewmill.scratch import scratch_scope
+from viewmill.settings import (
+    ASSET_RECORD,
+    KEY_PREFIX,
+    UNKNOWN,
+    USER_RECORD,
+    FeatureSettings,
+    RecordLayout,
+)
 from viewmill.sinks.online import OnlineStore
 
 
@@ -43,3 +55,26 @@ def publish_training_table(
     """Upsert the asset records and then the user records. The two stores may be the same."""
     for layout, store in (settings.asset_record, asset_store), (settings.user_record, user_store):
         store.upsert(online_records(entity_rows(table, layout), layout, settings.key_prefix))
+
+
+def republish(
+    spark: SparkSession, table_path: str, asset_store: OnlineStore, user_store: OnlineStore
+) -> None:
+    """Publish a saved training table under the settings it was built with, to undo a bad run."""
+    settings = FeatureSettings.from_mapping(RunSummary.load(spark, table_path).settings)
+    table = spark.read.parquet(literal_path(table_path))
+    publish_training_table(table, asset_store, user_store, settings)
+
+
+def publish_assets(events: DataFrame, store: OnlineStore) -> None:
+    """Upsert the records that a refresh would give the events' assets, without a training table."""
+    with scratch_scope(events.sparkSession):
+        views = select_views(events, "asset_id", CATEGORY, "target")
+        store.upsert(online_records(asset_table(views, pooled=True), ASSET_RECORD))
+
+
+def publish_users(events: DataFrame, store: OnlineStore) -> None:
+    """Upsert the records that a refresh would give the events' users, without a training table."""
+    with scratch_scope(events.sparkSession):
+        views = select_views(events, "user_id", "target")
+        store.upsert(online_records(user_table(views, pooled=True), USER_RECORD))

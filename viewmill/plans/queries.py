@@ -1,39 +1,27 @@
-"""The feature jobs, run on a folder of input tables.
+"""The training and publishing jobs, run on a folder of input tables.
 
-What a job writes goes to a new folder under ``spark.checkpoint.dir``. To choose the locations,
-call the functions that these are built on.
+A job that keeps something takes a ``folder``; without one it uses a new folder under
+``spark.checkpoint.dir``. The refresh itself reads a folder of snapshot files, and is in
+`viewmill.plans.refresh`.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.categories import first_item
 from viewmill.functions.records import key_head
-from viewmill.operators.encoding import count_encode, target_encode
-from viewmill.operators.ordering import first_per_key, number_rows
-from viewmill.operators.views import CATEGORY, select_views, view_column
-from viewmill.plans import entities, history
-from viewmill.plans.features import encode_after
-from viewmill.plans.incremental import WindowTotals
-from viewmill.plans.publishing import online_records
+from viewmill.plans import leak_free
+from viewmill.plans.publishing import publish_assets, publish_users
 from viewmill.plans.recovery import backfill, rebuild_store
 from viewmill.plans.refresh import TAG_FORMAT, export_snapshot
 from viewmill.plans.training import build_training_table
-from viewmill.scratch import materialize, work_folder
-from viewmill.settings import (
-    AS_OF,
-    ASSET_RECORD,
-    HOLDOUT_START,
-    USER_RECORD,
-    WINDOW_MONTHS,
-    FeatureSettings,
-    RecordLayout,
-    encoding_name,
-)
-from viewmill.sinks.online import ParquetStore, restore_dump
-from viewmill.sources.tables import read_archive, read_events, read_raw, read_table
+from viewmill.scratch import work_folder
+from viewmill.settings import AS_OF, CHANGE_TOLERANCE, WINDOW_MONTHS, FeatureSettings
+from viewmill.sinks.mirrored import MirroredStore
+from viewmill.sinks.online import ParquetStore, open_store, restore_dump
+from viewmill.sources.archive import read_archive, rows_of_newest
+from viewmill.sources.tables import read_events, read_raw, read_table
 
 # A recipe that encodes the context of a view in place of its user and asset.
 _CONTEXT_COLUMNS = {
@@ -59,137 +47,138 @@ CONTEXT_SETTINGS = FeatureSettings(
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking model's training table: label, hashed keys, probabilities and view counts."""
+    """The ranking model's training table: label, hashed keys, probabilities and view counts.
+
+    One row per distinct event. Statistics are grouped by the hash of the user, asset and category,
+    and include the row's own label, so they are exactly the values that get published.
+    """
     return build_training_table(read_raw(spark, data_dir, "watch_events"))
 
 
 def configured_training_table(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = CONTEXT_SETTINGS
 ) -> DataFrame:
-    """The training job under other settings, here encoding tags, hour and platform."""
+    """The training job under other settings, for trying out features without changing code.
+
+    By default it encodes the context of a view: later categories, first tag, hour and platform.
+    """
     return build_training_table(read_raw(spark, data_dir, "watch_events"), settings)
 
 
-def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's view count and watch probability, free of hash collisions."""
-    return entities.user_table(select_views(read_events(spark, data_dir), "user_id", "target"))
+def out_of_fold_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training table in which no view's features contain its own label.
 
+    Views are dealt into five folds by event id, and each is encoded from the other four. A model
+    trained on it does not overrate the probabilities of rarely seen users and assets.
+    """
+    return leak_free.out_of_fold_rows(read_events(spark, data_dir))
 
-def asset_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's view count, watch probability and category, free of hash collisions."""
-    views = select_views(read_events(spark, data_dir), "asset_id", CATEGORY, "target")
-    return entities.asset_table(views)
 
+def request_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training table of everything the feed offered, including what nobody started.
 
-def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views, reach, raw mean and prior behind each category's probability."""
-    return entities.category_table(read_events(spark, data_dir))
+    One row per request and candidate: its position, the features of the last refresh before the
+    request, and whether the user started and finished the video within half an hour.
+    """
+    requests = read_table(spark, data_dir, "ranking_requests")
+    return leak_free.offer_rows(requests, read_events(spark, data_dir))
 
 
-def trailing_window_features(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = WINDOW_MONTHS
+def publish_asset_features(
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """User, asset and category features over the rolling months that end at a moment."""
-    return entities.window_features(read_events(spark, data_dir), as_of, months)
-
-
-def time_of_week_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week each category's videos get watched through."""
-    return entities.time_of_week_table(read_events(spark, data_dir))
-
-
-def category_tag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """View counts and probabilities of every item in both category lists."""
-    return entities.tag_table(read_events(spark, data_dir))
-
-
-def target_encode_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each view with the probability of its user and category together; null if one is missing."""
-    key = ("user_id", CATEGORY)
-    unfilled = [F.col("user_id"), first_item("primary_categories").alias(CATEGORY)]
-    views = materialize(select_views(read_events(spark, data_dir), "event_id", *unfilled, "target"))
-    probability = F.col(encoding_name("TE", key)).alias("prob_user_pc_1_watch")
-    return target_encode(views, key).select("event_id", *key, probability, "target")
-
-
-def count_encode_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row in order of arrival, numbered, with the number of rows of its asset."""
-    columns = ["event_id", "received_at", "asset_id"]
-    counted = count_encode(read_events(spark, data_dir).select(*columns), "asset_id")
-    arrival = ["received_at", "event_id", F.asc_nulls_last("asset_id")]
-    return number_rows(counted, arrival, "row_position").select(
-        "row_position", *columns, F.col("CE_asset_id").alias("asset_count")
-    )
-
-
-def first_view_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row with which each asset first arrived."""
-    order = ["received_at", "event_id", "user_id", "primary_categories", "event_time"]
-    rows = read_events(spark, data_dir).select(view_column("asset_id"), *order)
-    return first_per_key(rows, ["asset_id"], order)
-
+    """Publish each asset's id, view count, watch probability and category probability.
 
-def publish_asset_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The asset records of a copy of the online store, after publishing the log's assets to it."""
-    views = select_views(read_events(spark, data_dir), "asset_id", CATEGORY, "target")
-    return _publish_to_copy(data_dir, entities.asset_table(views, pooled=True), ASSET_RECORD)
+    The records are upserted into a Parquet store that starts as a copy of the online store's asset
+    keys. Returns every field under those keys afterwards, including the ones left untouched.
+    """
+    store = _copy_of_store(spark, data_dir, folder, key_head("asset"))
+    publish_assets(read_events(spark, data_dir), store)
+    return store.dump(spark, key_head("asset"))
 
 
-def publish_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user records of a copy of the online store, after publishing the log's users to it."""
-    views = select_views(read_events(spark, data_dir), "user_id", "target")
-    return _publish_to_copy(data_dir, entities.user_table(views, pooled=True), USER_RECORD)
-
-
-def export_raw_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The raw snapshot that is cut from the event log at a moment, with its tag."""
-    written = export_snapshot(read_events(spark, data_dir), work_folder(spark, "snapshots"), as_of)
-    return written.select(F.lit(as_of.strftime(TAG_FORMAT)).alias("snapshot_tag"), "*")
-
-
-def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training tables of all kept snapshots, each from its own statistics."""
-    tables = backfill(*read_archive(spark, data_dir), work_folder(spark, "backfill"))
-    return tables.drop("primary_category_1_hash", "asset_id_hash", "user_id_hash")
-
+def publish_user_features(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Publish each user's watch probability and view count.
 
-def store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty online store from the kept snapshots, and list what each record came from."""
-    store = ParquetStore(work_folder(spark, "store"))
-    return rebuild_store(*read_archive(spark, data_dir), asset_store=store, user_store=store)
+    The records are upserted into a Parquet store that starts as a copy of the online store's user
+    keys; it may be the assets' store. Returns every field under those keys afterwards.
+    """
+    store = _copy_of_store(spark, data_dir, folder, key_head("user"))
+    publish_users(read_events(spark, data_dir), store)
+    return store.dump(spark, key_head("user"))
 
 
-def incremental_feature_merge(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7
+def publish_changed_fields(
+    spark: SparkSession,
+    data_dir: str,
+    tolerance: float = CHANGE_TOLERANCE,
+    folder: str | None = None,
+) -> DataFrame:
+    """The least that must be written to bring the online store up to the newest snapshot.
+
+    A field is sent if it is missing or different, a probability only if it is off by more than the
+    tolerance. The fields go to the Parquet store ``outbox``, for a bulk loader, and are returned.
+    """
+    folder = folder or work_folder(spark, "changed-fields")
+    outbox = ParquetStore(f"{folder}/outbox")
+    store = MirroredStore(outbox, _copy_of_store(spark, data_dir, f"{folder}/mirror"), tolerance)
+    newest = rows_of_newest(*read_archive(spark, data_dir))
+    publish_assets(newest, store)
+    publish_users(newest, store)
+    return outbox.dump(spark)
+
+
+def export_raw_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    months: int = WINDOW_MONTHS,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Store the window totals of some days ago, then advance them by arrivals and expiries."""
-    events = read_events(spark, data_dir)
-    totals = WindowTotals(spark, work_folder(spark, "window-totals"))
-    totals.advance(events, as_of - timedelta(days=days))
-    return totals.advance(events, as_of)
+    """Cut the rolling window from the event log and land it as a snapshot for the next refresh.
 
+    It holds the raw rows that had arrived by the moment, copies included, and is named after that
+    moment. Returns what was written, with its tag.
+    """
+    folder = folder or work_folder(spark, "snapshots")
+    written = export_snapshot(read_events(spark, data_dir), folder, as_of, months)
+    return written.select(F.lit(as_of.strftime(TAG_FORMAT)).alias("snapshot_tag"), "*")
 
-def served_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each past view with the features that the refresh before it would have served."""
-    return history.features_as_served(read_events(spark, data_dir))
 
+def snapshot_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rebuild the training tables of all kept snapshots, each from its own statistics.
 
-def rolling_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's rolling view count and watch probability from day to day."""
-    return history.asset_history(read_events(spark, data_dir))
+    Snapshots whose table is already in the folder are skipped, so a stopped run can be resumed.
+    Returns the rows of all tables with their snapshot, without the hash columns.
+    """
+    tables = backfill(*read_archive(spark, data_dir), folder or work_folder(spark, "backfill"))
+    return tables.drop("primary_category_1_hash", "asset_id_hash", "user_id_hash")
 
 
-def encode_later_views(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+def store_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    asset_store: str | None = None,
+    user_store: str | None = None,
 ) -> DataFrame:
-    """The views from a cutoff on, encoded with the statistics saved at that cutoff."""
-    return encode_after(read_events(spark, data_dir), cutoff, work_folder(spark, "statistics"))
-
-
-def _publish_to_copy(data_dir: str, features: DataFrame, layout: RecordLayout) -> DataFrame:
-    spark = features.sparkSession
-    store = ParquetStore(work_folder(spark, f"{layout.entity}-store"))
-    dump = read_table(spark, data_dir, "online_store")
-    restore_dump(dump.where(F.col("store_key").startswith(key_head(layout.entity))), store)
-    store.upsert(online_records(features, layout))
-    return store.dump(spark)
+    """Recover a lost online store from the kept snapshots.
+
+    The newest snapshot alone would miss users and assets that have since gone quiet, so each is
+    published from the newest snapshot that holds it. Returns each record's values and source.
+    """
+    asset_store = asset_store or work_folder(spark, "store")
+    stores = open_store(asset_store), open_store(user_store or asset_store)
+    return rebuild_store(*read_archive(spark, data_dir), *stores)
+
+
+def _copy_of_store(
+    spark: SparkSession, data_dir: str, folder: str | None, key_prefix: str = ""
+) -> ParquetStore:
+    """The store in ``folder``, filled with the online store's keys of a prefix if it has none."""
+    store = ParquetStore(folder or work_folder(spark, "store"))
+    if store.dump(spark, key_prefix).isEmpty():
+        dump = read_table(spark, data_dir, "online_store")
+        restore_dump(dump.where(F.col("store_key").startswith(key_prefix)), store)
+    return store

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill import files
+from viewmill.features.entities import asset_table, user_table
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.ordering import first_per_key
 from viewmill.operators.views import CATEGORY, select_views
-from viewmill.plans.entities import asset_table, user_table
 from viewmill.plans.publishing import online_records
 from viewmill.plans.training import build_training_table, encode_views, prepare_views
 from viewmill.scratch import materialize, scratch_scope
+from viewmill.session import local_frame
 from viewmill.settings import (
     ASSET_RECORD,
     DEFAULT_SETTINGS,
@@ -27,7 +28,8 @@ from viewmill.settings import (
 )
 from viewmill.sinks.online import OnlineStore
 from viewmill.sinks.parquet import install_table, staging_path, table_path, write_table
-from viewmill.sources.snapshots import rows_of_listed, tag_of, with_paths, with_recency
+from viewmill.sources.archive import rows_of_listed, with_paths, with_recency
+from viewmill.sources.snapshots import tag_of
 
 SNAPSHOTS_PER_WAVE = 16
 _DIGEST_LENGTH = 16
@@ -92,7 +94,8 @@ def _backfill_wave(
         if files.exists(spark, staged):
             install_table(spark, staged, output_folder, backfill_name(path))
         else:
-            write_table(encoded.drop("SNAPSHOT").limit(0), output_folder, backfill_name(path))
+            no_rows = local_frame(spark, [], encoded.drop("SNAPSHOT").schema)
+            write_table(no_rows, output_folder, backfill_name(path))
 
 
 def rebuild_store(

@@ -2,15 +2,17 @@
 
 import logging
 import time
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.features.recency import trailing_events
 from viewmill.functions.times import moment
-from viewmill.operators.nulls import NULL_PATTERN, null_pattern, profile_patterns
-from viewmill.plans.entities import trailing_events
+from viewmill.operators.nulls import NULL_PATTERN, null_counts, null_pattern
+from viewmill.plans.health import HealthLimits, RunSummary
 from viewmill.plans.publishing import publish_training_table
 from viewmill.plans.training import encode_views, prepare_views
 from viewmill.scratch import materialize, scratch_scope
@@ -24,7 +26,7 @@ from viewmill.settings import (
     require_known,
 )
 from viewmill.sinks.online import OnlineStore
-from viewmill.sinks.parquet import write_table
+from viewmill.sinks.parquet import table_path, write_table
 from viewmill.sources.snapshots import Snapshot, newest_snapshot, read_snapshot
 from viewmill.sources.tables import EVENT_COLUMNS, bind_events
 
@@ -36,12 +38,20 @@ TAG_FORMAT = "%d_%m_%Y_%H_%M_%S"
 
 @dataclass(frozen=True)
 class TrainingExport:
-    """The outcome of an export: its table, and the views with a null in each raw column."""
+    """The outcome of an export: a scan of the saved table, and what it was built from."""
 
-    tag: str
     table: DataFrame
-    was_written: bool
-    null_counts: dict[str, int] = field(default_factory=dict)
+    summary: RunSummary
+
+    @property
+    def tag(self) -> str:
+        """The tag under which the table is saved."""
+        return self.summary.tag
+
+    @property
+    def was_written(self) -> bool:
+        """False for a snapshot without rows."""
+        return self.summary.views > 0
 
 
 def export_snapshot(
@@ -57,26 +67,38 @@ def export_snapshot(
 
 
 def export_training_table(
-    events: DataFrame, output_folder: str, tag: str, settings: FeatureSettings = DEFAULT_SETTINGS
+    events: DataFrame,
+    output_folder: str,
+    tag: str,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    limits: HealthLimits | None = None,
 ) -> TrainingExport:
     """Save the events' training table under a tag, and report the raw columns that hold nulls.
 
     Without events nothing is written, so a failed export cannot replace a good table.
+
+    Raises:
+        SchemaError: A column is missing or has the wrong type.
+        UnhealthySnapshotError: The events exceed the ``limits`` against the folder's last table.
     """
     spark = events.sparkSession
     events = bind_events(events)
     with scratch_scope(spark):
         marked = events.select("*", null_pattern(events.columns))
         views = materialize(prepare_views(marked, settings, carried=[NULL_PATTERN]))
-        table = encode_views(views, settings)
-        if views.isEmpty():
+        summary = _summarize(views, events.columns, tag, settings)
+        if not summary.views:
             log.warning("snapshot %r has no rows; nothing is written", tag)
-            return TrainingExport(tag, local_frame(spark, [], table.schema), was_written=False)
-        nulls = profile_patterns(views, events.columns).select("column_name", "null_count")
-        null_counts = dict(sorted(nulls.collect()))
-        log.info("snapshot %r has nulls in %s", tag, null_counts or "no column")
-        written = write_table(table, output_folder, TRAINING_PREFIX + tag, settings.compression)
-    return TrainingExport(tag, written, was_written=True, null_counts=null_counts)
+            no_rows = local_frame(spark, [], encode_views(views, settings).schema)
+            return TrainingExport(no_rows, summary)
+        log.info("snapshot %r has %d views; nulls: %s", tag, summary.views, summary.null_counts)
+        if limits:
+            limits.check(summary, RunSummary.last_in(spark, output_folder))
+
+        name, table = TRAINING_PREFIX + tag, encode_views(views.drop(NULL_PATTERN), settings)
+        written = write_table(table, output_folder, name, compression=settings.compression)
+    summary.save(spark, table_path(output_folder, name))
+    return TrainingExport(written, summary)
 
 
 def export_newest_snapshot(
@@ -97,12 +119,20 @@ class Refresh:
 
     Every step is repeatable, so running again, also after a stop midway, ends in the same table
     and the same store.
+
+    Attributes:
+        output_folder: Where the training tables go, one per tag.
+        asset_store: Where asset records are published.
+        user_store: Where user records are published; it may be the asset store.
+        settings: What to compute and publish.
+        limits: If given, a snapshot that strays further from the last one is refused.
     """
 
     output_folder: str
     asset_store: OnlineStore
     user_store: OnlineStore
     settings: FeatureSettings = DEFAULT_SETTINGS
+    limits: HealthLimits | None = None
 
     def __post_init__(self) -> None:
         for layout in self.settings.asset_record, self.settings.user_record:
@@ -120,8 +150,16 @@ class Refresh:
     def from_events(self, events: DataFrame, tag: str) -> TrainingExport:
         """Refresh from events of any source, such as a warehouse view."""
         started = time.monotonic()
-        export = export_training_table(events, self.output_folder, tag, self.settings)
+        export = export_training_table(events, self.output_folder, tag, self.settings, self.limits)
         if export.was_written:
             publish_training_table(export.table, self.asset_store, self.user_store, self.settings)
             log.info("saved and published %r in %.0f seconds", tag, time.monotonic() - started)
         return export
+
+
+def _summarize(
+    views: DataFrame, raw_columns: Sequence[str], tag: str, settings: FeatureSettings
+) -> RunSummary:
+    prior = F.avg("target") if "target" in settings.kept else F.lit(None)
+    totals = views.agg(F.count("*"), prior, null_counts(raw_columns)).first()
+    return RunSummary(tag, *totals, asdict(settings))

@@ -1,7 +1,7 @@
 """The results of `viewmill.plans.queries` in DuckDB SQL."""
 
 from viewmill import sql
-from viewmill.sql import GROUP_PROBABILITY, IN_WINDOW, PRIOR, SNAPSHOTS, VIEWS, probability
+from viewmill.sql import IN_WINDOW, SNAPSHOTS, VIEWS, probability
 
 _TRAINING = f"{VIEWS}, training AS ({sql.training('views')})"
 
@@ -22,76 +22,33 @@ SELECT event_id, pc_2, sc_1, platform, ts_hour,
        count(*) OVER (PARTITION BY platform) AS platform_vv, target
 FROM context"""
 
-USER_FEATURES = f"""
-WITH {VIEWS}
-SELECT user_id, count(*) AS user_vv, sum(target)::BIGINT AS positives,
-       {GROUP_PROBABILITY} AS prob_user_watch
-FROM views GROUP BY user_id"""
-
-ASSET_FEATURES = f"""
-WITH {VIEWS}
-SELECT asset_id, category AS primary_category_1, {probability("category")} AS prob_pc_1_watch,
-       count(*) OVER (PARTITION BY asset_id) AS asset_vv,
-       {probability("asset_id")} AS prob_asset_watch
-FROM views QUALIFY {sql.FIRST_OF_ASSET}"""
-
-CATEGORY_FEATURES = f"""
-WITH {VIEWS}
-SELECT category AS primary_category_1, count(*) AS views, count(DISTINCT user_id) AS users,
-       count(DISTINCT asset_id) AS assets, avg(target) AS mean_target, {PRIOR} AS prior,
-       {GROUP_PROBABILITY} AS prob_pc_1_watch
-FROM views GROUP BY category"""
-
-TRAILING_WINDOW_FEATURES = f"""
-WITH views AS ({sql.labelled(f"watch_events WHERE {IN_WINDOW}")})
-SELECT entity, entity_id, count(*) AS views, sum(target)::BIGINT AS positives,
-       {GROUP_PROBABILITY} AS prob
-FROM ({sql.by_entity("views")}) GROUP BY entity, entity_id"""
-
-TIME_OF_WEEK_COMPLETION = f"""
-WITH {VIEWS}
-SELECT category AS primary_category_1, isodow(event_time) - 1 AS ts_weekday,
-       hour(event_time) AS ts_hour, count(*) AS views, sum(target)::BIGINT AS positives,
-       {GROUP_PROBABILITY} AS prob
-FROM views WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
-
-CATEGORY_TAG_FEATURES = f"""
+OUT_OF_FOLD_TRAINING_TABLE = f"""
 WITH {VIEWS},
-lists AS (
-    SELECT 'primary' AS list_name, primary_categories AS items, raw_asset_id, target FROM views
-    UNION ALL SELECT 'secondary', secondary_categories, raw_asset_id, target FROM views),
-tags AS (
-    SELECT *, unnest(list_distinct([trim(item, ' ') FOR item IN string_split(items, ',')])) AS tag
-    FROM lists)
-SELECT list_name, tag, count(*) AS views, count(DISTINCT raw_asset_id) AS assets,
-       {GROUP_PROBABILITY} AS prob
-FROM tags WHERE tag <> '' GROUP BY list_name, tag"""
-
-TARGET_ENCODE_COMPOSITE = f"""
-WITH {VIEWS},
-pairs AS (
-    SELECT event_id, raw_user_id AS user_id, target,
-           {sql.first_item("primary_categories")} AS primary_category_1
-    FROM views)
-SELECT event_id, user_id, primary_category_1,
-       CASE WHEN user_id IS NOT NULL AND primary_category_1 IS NOT NULL
-            THEN {probability("user_id, primary_category_1")} END AS prob_user_pc_1_watch,
-       target
-FROM pairs"""
-
-COUNT_ENCODE_ORDERED = """
-SELECT row_number() OVER (ORDER BY received_at, event_id, asset_id NULLS LAST) - 1 AS row_position,
-       event_id, received_at, asset_id, count(asset_id) OVER (PARTITION BY asset_id) AS asset_count
-FROM watch_events ORDER BY row_position"""
-
-FIRST_VIEW_PER_ASSET = """
-SELECT coalesce(e.asset_id, 'Unknown') AS asset_id, received_at, event_id, user_id,
-       primary_categories, event_time
-FROM watch_events e
-QUALIFY row_number() OVER (
-    PARTITION BY coalesce(e.asset_id, 'Unknown')
-    ORDER BY received_at, event_id, user_id NULLS LAST, primary_categories NULLS LAST,
-             event_time NULLS LAST) = 1"""
+folded AS MATERIALIZED (SELECT *, {sql.murmur3("event_id::VARCHAR")} % 5 AS fold FROM views),
+others AS (
+    SELECT *, ({sql.in_other_folds("sum(target)", "0")})
+              / nullif({sql.in_other_folds("count(*)", "0")}, 0) AS prior
+    FROM folded)
+SELECT event_id, user_id, category AS primary_category_1, asset_id, fold,
+       ({sql.in_other_folds("sum(target)", "user_id")} + 20 * prior)
+           / ({sql.in_other_folds("count(*)", "user_id")} + 20) AS prob_user_watch,
+       ({sql.in_other_folds("sum(target)", "category")} + 20 * prior)
+           / ({sql.in_other_folds("count(*)", "category")} + 20) AS prob_pc_1_watch,
+       ({sql.in_other_folds("sum(target)", "asset_id")} + 20 * prior)
+           / ({sql.in_other_folds("count(*)", "asset_id")} + 20) AS prob_asset_watch,
+       ({sql.in_other_folds("count(*)", "asset_id")}) * 5 / 4 AS asset_vv,
+       ({sql.in_other_folds("count(*)", "user_id")}) * 5 / 4 AS user_vv, target
+FROM others"""
+
+REQUEST_TRAINING_TABLE = f"""
+WITH {VIEWS}, {sql.OFFERS},
+timed AS (
+    SELECT * REPLACE (coalesce(user_id, 'Unknown') AS user_id),
+           time_bucket(INTERVAL 4 HOUR, requested_at) AS refresh_time
+    FROM offers)
+SELECT request_id, position, user_id, asset_id, user_vv, asset_vv, prob_user_watch,
+       prob_asset_watch, started, finished
+FROM ({sql.as_served("timed")})"""
 
 PUBLISH_ASSET_FEATURES = f"""
 WITH {_TRAINING} {sql.upserted(sql.asset_records("training"))}
@@ -101,6 +58,17 @@ PUBLISH_USER_FEATURES = f"""
 WITH {_TRAINING} {sql.upserted(sql.user_records("training"))}
 WHERE starts_with(store_key, {sql.USER_KEY})"""
 
+PUBLISH_CHANGED_FIELDS = f"""
+WITH {SNAPSHOTS},
+fresh AS ({sql.asset_records("newest_training")} UNION ALL {sql.user_records("newest_training")}),
+held AS (
+    SELECT store_key, field_name, field_value AS text,
+           if(starts_with(field_name, 'prob_') AND {sql.USABLE_PROBABILITY},
+              TRY_CAST(field_value AS DOUBLE), NULL) AS number
+    FROM online_store)
+SELECT fresh.* FROM fresh LEFT JOIN held USING (store_key, field_name)
+WHERE (text = field_value OR abs(number - TRY_CAST(field_value AS DOUBLE)) <= 0.001) IS NOT TRUE"""
+
 EXPORT_RAW_SNAPSHOT = f"""
 SELECT '31_05_2024_12_00_00' AS snapshot_tag, event_id, user_id, asset_id, watch_time,
        video_duration, primary_categories, secondary_categories, event_time
@@ -116,62 +84,3 @@ STORE_REBUILD = f"""
 WITH {SNAPSHOTS}
 SELECT entity, entity_id, snapshot_path, vv, prob FROM published
 QUALIFY recency = min(recency) OVER (PARTITION BY entity, entity_id)"""
-
-INCREMENTAL_FEATURE_MERGE = f"""
-WITH {VIEWS},
-marked AS (
-    SELECT entity, entity_id, target,
-           event_time > '2024-02-24 12:00:00' AND event_time <= '2024-05-24 12:00:00'
-               AND received_at <= '2024-05-24 12:00:00' AS was_in,
-           {IN_WINDOW} AND received_at <= '2024-05-31 12:00:00' AS is_in
-    FROM entity_views WHERE entity <> 'category'),
-totals AS (
-    SELECT entity, entity_id, count(*) FILTER (NOT was_in) AS added,
-           count(*) FILTER (NOT is_in) AS expired, count(*) FILTER (is_in) AS views,
-           count(*) FILTER (is_in AND target = 1) AS positives
-    FROM marked WHERE was_in OR is_in GROUP BY entity, entity_id)
-SELECT *, CASE WHEN views > 0
-               THEN (positives + 20 * (SELECT avg(target) FROM marked WHERE is_in)) / (views + 20)
-          END AS prob
-FROM totals"""
-
-SERVED_FEATURES_AS_OF = f"""
-WITH {VIEWS},
-timed AS (
-    SELECT *, time_bucket(INTERVAL 4 HOUR, event_time) AS refresh_time
-    FROM views WHERE event_time IS NOT NULL),
-known AS (
-    SELECT r.refresh_time, h.user_id, h.asset_id, h.target
-    FROM (SELECT DISTINCT refresh_time FROM timed) r
-    JOIN views h ON h.received_at < r.refresh_time AND h.event_time < r.refresh_time
-                AND h.event_time > r.refresh_time - INTERVAL 3 MONTH),
-priors AS (SELECT refresh_time, avg(target) AS prior FROM known GROUP BY ALL),
-users AS (SELECT refresh_time, user_id, count(*) AS n, sum(target) AS s FROM known GROUP BY ALL),
-assets AS (SELECT refresh_time, asset_id, count(*) AS n, sum(target) AS s FROM known GROUP BY ALL)
-SELECT event_id, user_id, asset_id, refresh_time,
-       coalesce(u.n, 0) AS user_vv, coalesce(a.n, 0) AS asset_vv,
-       (coalesce(u.s, 0) + 20 * prior) / (user_vv + 20) AS prob_user_watch,
-       (coalesce(a.s, 0) + 20 * prior) / (asset_vv + 20) AS prob_asset_watch, target
-FROM timed
-LEFT JOIN priors USING (refresh_time)
-LEFT JOIN users u USING (refresh_time, user_id)
-LEFT JOIN assets a USING (refresh_time, asset_id)"""
-
-ROLLING_ASSET_HISTORY = f"""
-WITH {VIEWS},
-dated AS (SELECT *, event_time::DATE AS view_date FROM views WHERE event_time IS NOT NULL),
-windows AS (
-    SELECT d.view_date, v.asset_id, count(*) FILTER (v.view_date = d.view_date) AS day_views,
-           count(*) AS n, sum(target) AS s
-    FROM (SELECT DISTINCT view_date FROM dated) d
-    JOIN dated v ON v.view_date <= d.view_date AND v.view_date > d.view_date - INTERVAL 3 MONTH
-    GROUP BY d.view_date, v.asset_id)
-SELECT asset_id, view_date, day_views, n AS asset_vv,
-       (s + 20 * sum(s) OVER same_day / sum(n) OVER same_day) / (n + 20) AS prob_asset_watch
-FROM windows WINDOW same_day AS (PARTITION BY view_date) QUALIFY day_views > 0"""
-
-ENCODE_LATER_VIEWS = f"""
-WITH {sql.HOLDOUT}
-SELECT event_id, user_id, asset_id, prob_user_watch, prob_pc_1_watch, prob_asset_watch, asset_vv,
-       user_vv, target
-FROM holdout"""

@@ -9,7 +9,7 @@ from viewmill.functions.labels import is_finite
 from viewmill.functions.times import next_refresh_number, parse_time, refresh_time, time_parts
 from viewmill.operators.copies import FINGERPRINT, per_distinct_row, with_fingerprint
 from viewmill.operators.joins import LookupTable, lookup
-from viewmill.operators.nulls import null_pattern, profile_patterns
+from viewmill.operators.nulls import null_counts, null_pattern
 from viewmill.operators.ordering import running_totals
 from viewmill.operators.totals import sums
 from viewmill.operators.views import select_views, view_column
@@ -24,7 +24,13 @@ DELAY_PERCENTILES = (50, 99)
 
 def profile_nulls(events: DataFrame) -> DataFrame:
     """For each raw column with nulls, in how many distinct events it is null."""
-    return profile_patterns(per_distinct_row(events, null_pattern(events.columns)), events.columns)
+    return (
+        per_distinct_row(events, null_pattern(events.columns))
+        .agg(F.count("*").alias("views"), null_counts(events.columns).alias("nulls"))
+        .select("views", F.explode("nulls").alias("column_name", "null_count"))
+        .withColumn("null_share", F.col("null_count") / F.col("views"))
+        .drop("views")
+    )
 
 
 def parse_snapshot_times(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -115,7 +121,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 def _delay_percentiles(delays: DataFrame) -> DataFrame:
     sizes = delays.groupBy("received_date").agg(F.sum("views").alias("day_views"))
     ranked = lookup(
-        running_totals(delays, ["received_date"], "delay", "views"),
+        running_totals(delays, ["received_date"], ["delay"], "views"),
         LookupTable.measure(sizes, "received_date"),
     )
 

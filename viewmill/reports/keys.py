@@ -1,20 +1,21 @@
-"""Where the training job's keys blur: shared hashes, and assets under several categories."""
+"""Where the training job's keys blur: shared hashes, variant spellings and retagged assets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import category_totals
 from viewmill.functions.categories import smallest_known
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import (
     ENTITY_KEY,
     entity_totals,
     group_totals,
+    per_entity,
     pool_by_hash,
     watch_probability,
     with_prior,
 )
 from viewmill.operators.views import ALL_ENTITIES, CATEGORY, select_views
-from viewmill.plans.entities import category_totals
 
 
 def shared_hashes(events: DataFrame) -> DataFrame:
@@ -38,6 +39,28 @@ def shared_hashes(events: DataFrame) -> DataFrame:
     )
 
 
+def variant_spellings(events: DataFrame) -> DataFrame:
+    """Ids and categories that differ only in letter case or outer spaces, one row per family.
+
+    ``stray_views`` are those that the commonest spelling's statistics miss.
+    """
+    views = select_views(events, "user_id", "asset_id", CATEGORY)
+    commonest = F.min_by("entity_id", F.struct(-F.col("count"), "entity_id"))
+    return (
+        per_entity(views, ALL_ENTITIES)
+        .groupBy(*ENTITY_KEY)
+        .count()
+        .groupBy("entity", F.lower(F.trim("entity_id")).alias("normalized_id"))
+        .agg(
+            F.count("*").alias("spellings"),
+            commonest.alias("commonest_spelling"),
+            F.sum("count").alias("views"),
+            (F.sum("count") - F.max("count")).alias("stray_views"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def category_conflicts(events: DataFrame) -> DataFrame:
     """Assets seen under several categories, and the range of probabilities they could be given."""
     views = select_views(events, "asset_id", CATEGORY, "target")

@@ -2,82 +2,161 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.plans.health import HealthLimits
 from viewmill.reports import events, keys, snapshots, store
 from viewmill.scratch import work_folder
-from viewmill.sources.tables import read_archive, read_events, read_raw, read_table
+from viewmill.settings import CHANGE_TOLERANCE
+from viewmill.sources.archive import read_archive
+from viewmill.sources.tables import read_events, read_raw, read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw columns hold missing values, and in how many views."""
+    """Which raw columns hold missing values, and in how many views.
+
+    The training job fills missing text without a word, so this is where a broken field shows. NaN
+    and empty text count as values, and a column without nulls has no row.
+    """
     return events.profile_nulls(read_raw(spark, data_dir, "watch_events"))
 
 
 def event_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots' textual times, parsed and split; the number of unreadable ones is logged."""
+    """The snapshots' textual times, parsed and split; the number of unreadable ones is logged.
+
+    One row per distinct snapshot row, with hour, minute, weekday, day and month by the viewer's own
+    clock. Text that is no real ISO date or time gives nulls and keeps its row.
+    """
     parsed, _ = events.parse_snapshot_times(read_table(spark, data_dir, "snapshot_rows"))
     return parsed
 
 
-def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views that were set aside for their ids, numbers or times, with the reasons."""
-    folder = work_folder(spark, "validation")
+def event_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The views that were set aside for their ids, numbers or times, with the reasons.
+
+    Every view is written whole to one of two tables in the folder: ``valid_views``, which a refresh
+    can read in place of the raw events, or ``quarantine``.
+    """
+    folder = folder or work_folder(spark, "validation")
     _, quarantine = events.validate_events(read_events(spark, data_dir), folder)
     return quarantine.select("event_id", "received_at", "reasons")
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated events, telling exact copies from re-sent versions that inflate view counts."""
+    """Repeated events, telling exact copies from re-sent versions that inflate view counts.
+
+    One row per event id that comes more than once. Each of its ``distinct_rows`` counts as a view,
+    and ``labels_differ`` marks the events that are trained on as both finished and not.
+    """
     return events.repeated_events(read_events(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how late views arrive and how many miss a refresh."""
+    """Per day, how late views arrive and how many miss a refresh.
+
+    It also counts views without a time or dated ahead, and gives the exact median and 99th
+    percentile of the others' delay in seconds.
+    """
     return events.late_arrivals(read_events(spark, data_dir))
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that share a hash, and how that distorts their features."""
+    """The ids that share a hash, and how that distorts their features.
+
+    The training table groups by a 32-bit hash, so collisions grow with the square of the number of
+    ids. One row per colliding id, with its own and its pooled count and probability.
+    """
     return keys.shared_hashes(read_events(spark, data_dir))
 
 
+def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and categories whose statistics are split over several spellings.
+
+    Keys are compared byte by byte, so ``Music`` and ``music`` are two categories. One row per
+    family of spellings, with the views that normalizing it upstream would bring together.
+    """
+    return keys.variant_spellings(read_events(spark, data_dir))
+
+
 def asset_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets whose published category probability depends on which row is kept."""
+    """The assets whose published category probability depends on which row is kept.
+
+    One row per asset seen under several categories: the one that is published, the commonest one,
+    and the range of their probabilities.
+    """
     return keys.category_conflicts(read_events(spark, data_dir))
 
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw snapshot with its tag, recency and size."""
+    """Every raw snapshot with its tag, recency and size.
+
+    A refresh reads the one with recency 1, which goes by upload time and not by name. Exports that
+    broke off stand out by their row counts.
+    """
     return snapshots.catalog(*read_archive(spark, data_dir))
 
 
+def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshots are fit to publish, by their size and mean label against earlier ones.
+
+    One row per snapshot, whose verdict is ``healthy``, ``empty``, ``truncated`` to less than half
+    the usual views, or ``shifted`` by more than 0.1. A guarded refresh applies the same limits.
+    """
+    return snapshots.health(*read_archive(spark, data_dir), HealthLimits())
+
+
 def snapshot_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that entered or left between the two newest snapshots."""
+    """The events that entered or left between the two newest snapshots.
+
+    This explains why features moved from one refresh to the next. An altered event shows twice, as
+    ``removed`` and as ``added``.
+    """
     return snapshots.changed_rows(*read_archive(spark, data_dir))
 
 
-def feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and assets whose features moved between the two newest snapshots."""
-    return snapshots.changed_features(*read_archive(spark, data_dir))
+def feature_changes(
+    spark: SparkSession, data_dir: str, tolerance: float = CHANGE_TOLERANCE
+) -> DataFrame:
+    """The users and assets whose features moved between the two newest snapshots.
+
+    One row per id that is new, gone, or changed in its count or by more than the tolerance in its
+    probability. These are the records that a refresh really needs to publish.
+    """
+    return snapshots.changed_features(*read_archive(spark, data_dir), tolerance)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each snapshot's probabilities are distributed from the newest snapshot's."""
+    """How far each snapshot's probabilities are distributed from the newest snapshot's.
+
+    One row per snapshot and entity with the population stability index over ten bins. A model that
+    was trained on a snapshot with a high index is due for retraining.
+    """
     return snapshots.probability_drift(*read_archive(spark, data_dir))
 
 
 def stale_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online records that the next refresh will not touch and nothing expires."""
+    """The online records that the next refresh will not touch and nothing expires.
+
+    One row per user or asset key whose id the newest snapshot lacks, with the last snapshot that
+    held it. These are the candidates for eviction when the store fills up.
+    """
     dump = read_table(spark, data_dir, "online_store")
     return store.stale_records(*read_archive(spark, data_dir), dump)
 
 
 def store_offline_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probabilities being served against those that the model trains on."""
+    """The probabilities being served against those that the model trains on.
+
+    One row per user and asset of the newest snapshot. Its ``status`` is ``close``, ``skewed`` by
+    more than 0.05, ``unusable`` or ``missing``; after a good refresh all are close.
+    """
     dump = read_table(spark, data_dir, "online_store")
     return store.serving_skew(*read_archive(spark, data_dir), dump)
 
 
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how often ranking requests find their user and candidates in the store."""
+    """Per day, how often ranking requests find their user and candidates in the store.
+
+    Whatever is not found is ranked without features, so a drop here shows a failed refresh or a
+    wave of new content.
+    """
     requests = read_table(spark, data_dir, "ranking_requests")
     return store.request_coverage(requests, read_table(spark, data_dir, "online_store"))

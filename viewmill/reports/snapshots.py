@@ -3,23 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import published_values
 from viewmill.functions.smoothing import PROBABILITY_BINS, probability_bin
 from viewmill.operators.copies import FINGERPRINT, with_fingerprint
 from viewmill.operators.ordering import first_per_key
-from viewmill.operators.totals import ENTITY_KEY, entity_totals, watch_probability, with_prior
+from viewmill.operators.totals import (
+    ENTITY_KEY,
+    entity_totals,
+    group_totals,
+    watch_probability,
+    with_prior,
+)
 from viewmill.operators.views import ALL_ENTITIES, CATEGORY, select_views
-from viewmill.plans.entities import published_values
+from viewmill.plans.health import HealthLimits
 from viewmill.scratch import materialize
-from viewmill.sources.snapshots import (
-    rows_of_listed,
-    rows_of_newest,
-    snapshot_tag,
-    with_paths,
-    with_recency,
-)
+from viewmill.settings import CHANGE_TOLERANCE
+from viewmill.sources.archive import rows_of_listed, rows_of_newest, with_paths, with_recency
+from viewmill.sources.snapshots import snapshot_tag
 from viewmill.sources.tables import EVENT_COLUMNS
 
-CHANGE_TOLERANCE = 0.001
+# A snapshot is judged against the largest of this many before it, some of which may be broken too.
+BASELINE_SNAPSHOTS = 3
+
 _NEW, _OLD = 1, 2
 
 # Added to every bin, so that an empty one has a logarithm.
@@ -38,6 +43,36 @@ def catalog(listing: DataFrame, rows: DataFrame) -> DataFrame:
     return tagged.join(sizes, "snapshot_path", "left").fillna(0, ["row_count", "distinct_rows"])
 
 
+def health(listing: DataFrame, rows: DataFrame, limits: HealthLimits) -> DataFrame:
+    """Every listed snapshot's views and prior, the usual ones before it, and a ``verdict``."""
+    ranked = with_recency(listing)
+    views = select_views(rows_of_listed(ranked, rows), "recency", "target")
+    prior = (F.col("positives") / F.col("views")).alias("prior")
+    sizes = materialize(group_totals(views, "recency").select("recency", "views", prior))
+
+    newer = F.explode(F.sequence(F.col("recency") - BASELINE_SNAPSHOTS, F.col("recency") - 1))
+    usual = F.struct(F.col("views").alias("usual_views"), F.col("prior").alias("usual_prior"))
+    baselines = (
+        sizes.withColumn("recency", newer)
+        .groupBy("recency")
+        .agg(F.max(usual).alias("usual"))
+        .select("recency", "usual.*")
+    )
+    verdict = (
+        F.when(F.col("views") == 0, "empty")
+        .when(limits.is_truncated(F.col("views"), F.col("usual_views")), "truncated")
+        .when(limits.is_shifted(F.col("prior"), F.col("usual_prior")), "shifted")
+        .otherwise("healthy")
+    )
+    return (
+        ranked.select("recency", "snapshot_path")
+        .join(sizes, "recency", "left")
+        .join(baselines, "recency", "left")
+        .fillna(0, ["views"])
+        .withColumn("verdict", verdict)
+    )
+
+
 def changed_rows(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """The events that only one of the two newest snapshots holds, found in a single shuffle."""
     kind = F.when(F.max("recency") == _NEW, "added").when(F.min("recency") == _OLD, "removed")

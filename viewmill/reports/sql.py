@@ -61,6 +61,13 @@ SELECT entity, entity_id, hash_value, count(*) OVER pool AS sharing_values, n AS
        (sum(s) OVER pool + 20 * {PRIOR}) / (sum(n) OVER pool + 20) AS pooled_prob
 FROM hashed WINDOW pool AS (PARTITION BY entity, hash_value) QUALIFY sharing_values > 1"""
 
+ID_VARIANTS = f"""
+WITH {VIEWS}, spelled AS (SELECT entity, entity_id, count(*) AS n FROM entity_views GROUP BY ALL)
+SELECT entity, lower(trim(entity_id, ' ')) AS normalized_id, count(*) AS spellings,
+       first(entity_id ORDER BY n DESC, entity_id) AS commonest_spelling, sum(n)::BIGINT AS views,
+       (sum(n) - max(n))::BIGINT AS stray_views
+FROM spelled GROUP BY 1, 2 HAVING count(*) > 1"""
+
 ASSET_CATEGORY_CONFLICTS = f"""
 WITH {VIEWS},
 categories AS (SELECT category, {GROUP_PROBABILITY} AS prob FROM views GROUP BY category),
@@ -78,6 +85,20 @@ SELECT snapshot_path, modified_at, snapshot_tag, recency,
        (SELECT count(*) FROM snapshot_views v WHERE v.recency = f.recency) AS distinct_rows
 FROM ranked f"""
 
+SNAPSHOT_HEALTH = f"""
+WITH {SNAPSHOTS},
+sizes AS (
+    SELECT ranked.recency, snapshot_path, count(target) AS views, avg(target) AS prior
+    FROM ranked LEFT JOIN snapshot_views USING (snapshot_path) GROUP BY ALL),
+compared AS (
+    SELECT *, max({{'views': views, 'prior': prior}}) FILTER (views > 0)
+                  OVER (ORDER BY recency ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS usual
+    FROM sizes)
+SELECT * EXCLUDE (usual), usual.views AS usual_views, usual.prior AS usual_prior,
+       CASE WHEN views = 0 THEN 'empty' WHEN 2 * views < usual.views THEN 'truncated'
+            WHEN abs(prior - usual.prior) > 0.1 THEN 'shifted' ELSE 'healthy' END AS verdict
+FROM compared"""
+
 SNAPSHOT_ROW_CHANGES = f"""
 WITH {SNAPSHOTS},
 listed AS (

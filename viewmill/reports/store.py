@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import published_values
 from viewmill.functions.categories import or_unknown
 from viewmill.functions.records import usable_probability
 from viewmill.operators.totals import ENTITY_KEY, per_entity
 from viewmill.operators.views import PUBLISHED_ENTITIES, view_column
-from viewmill.plans.entities import published_values
 from viewmill.serving.candidates import distinct_requests
 from viewmill.serving.store import entity_fields
-from viewmill.sources.snapshots import rows_of_listed, rows_of_newest, with_paths, with_recency
+from viewmill.sources.archive import rows_of_listed, rows_of_newest, with_paths, with_recency
 
 SKEW_TOLERANCE = 0.05
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import asset_totals
 from viewmill.operators.ordering import top_per_group
 from viewmill.operators.totals import group_totals, watch_probability, with_prior
 from viewmill.operators.views import CATEGORY, select_views
-from viewmill.plans.entities import asset_totals
 from viewmill.settings import FEED_LENGTH, UNKNOWN
 
 FAVOURITE_CATEGORIES = 3

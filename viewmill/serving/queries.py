@@ -3,35 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.scratch import work_folder
-from viewmill.serving import candidates, feeds, store
+from viewmill.serving import candidates, feeds, outcomes, store
 from viewmill.sources.tables import read_events, read_table
 
 
-def store_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online store as a typed table, with unusable values set aside."""
+def store_typed_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The online store as a typed table, with unusable values set aside.
+
+    The store holds only text and is shared with other services. This writes ``typed_records``, one
+    row per user and asset key, and a ``quarantine`` of the values that are no plain numbers.
+    """
     dump = read_table(spark, data_dir, "online_store")
-    typed, _ = store.export_typed(dump, work_folder(spark, "store-export"))
+    typed, _ = store.export_typed(dump, folder or work_folder(spark, "store-export"))
     return typed
 
 
 def candidate_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five served features of every candidate of every ranking request."""
+    """The five served features of every candidate of every ranking request.
+
+    This replays what the feed reads from the store, one row per entry of a request's list. A
+    missing or unusable value is null and never drops its row.
+    """
     requests = read_table(spark, data_dir, "ranking_requests")
     return candidates.candidate_features(requests, read_table(spark, data_dir, "online_store"))
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's ten best candidates by served watch probability."""
+    """Each request's ten best candidates by served watch probability.
+
+    It needs no model, so it is the fallback ranking and the baseline for any other. Assets without
+    a usable probability come last.
+    """
     requests = read_table(spark, data_dir, "ranking_requests")
     dump = read_table(spark, data_dir, "online_store")
     return candidates.rank_by_served_probability(requests, dump)
 
 
+def position_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the candidates at each position of a request get started and finished.
+
+    If early positions are started far more often, view counts reflect the old ranking as much as
+    the videos. One row per position among a request's different candidates, from 0.
+    """
+    requests = read_table(spark, data_dir, "ranking_requests")
+    offers = outcomes.offer_outcomes(requests, read_events(spark, data_dir))
+    return outcomes.outcomes_by_position(offers)
+
+
 def top_assets_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten assets of each category that are most likely to be watched through."""
+    """The ten assets of each category that are most likely to be watched through.
+
+    These lists are the feed of a user about whom nothing is known yet.
+    """
     return feeds.best_assets(read_events(spark, data_dir))
 
 
 def user_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three categories that each user is most likely to watch through."""
+    """The three categories that each user is most likely to watch through.
+
+    They tell which categories to draw a user's candidates from.
+    """
     return feeds.favourite_categories(read_events(spark, data_dir))

@@ -1,7 +1,15 @@
 """The results of `viewmill.serving.queries` in DuckDB SQL."""
 
-from viewmill.plans.sql import ASSET_FEATURES
-from viewmill.sql import ASSET_KEY, GROUP_PROBABILITY, STORE_RECORDS, USER_KEY, VIEWS, served
+from viewmill.features.sql import ASSET_FEATURES
+from viewmill.sql import (
+    ASSET_KEY,
+    GROUP_PROBABILITY,
+    OFFERS,
+    STORE_RECORDS,
+    USER_KEY,
+    VIEWS,
+    served,
+)
 
 _USER, _ASSET = f"{USER_KEY} || user_id", f"{ASSET_KEY} || asset_id"
 
@@ -42,6 +50,13 @@ SELECT request_id,
        asset_id, prob AS prob_asset_watch
 FROM scored QUALIFY place <= 10"""
 
+POSITION_BIAS_REPORT = f"""
+WITH {VIEWS}, {OFFERS}
+SELECT position, count(*) AS offered, count(*) FILTER (started) AS started,
+       count(*) FILTER (finished) AS finished, avg(started::INT) AS start_rate,
+       avg(finished::INT) FILTER (started) AS finish_rate
+FROM offers GROUP BY position"""
+
 TOP_ASSETS_PER_CATEGORY = f"""
 SELECT primary_category_1,
        row_number() OVER (PARTITION BY primary_category_1

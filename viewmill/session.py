@@ -1,7 +1,8 @@
-"""Starting a Spark session, and handing small results to one."""
+"""Starting a Spark session, reading its sizing, and handing small results to it."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ DEFAULTS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
+# Spark's default threshold of 10 MB is meant for compressed files. Tables are measured as they lie
+# in memory here, which is several times larger.
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs; sizing is left to ``spark-submit``."""
@@ -24,11 +31,44 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def current_session() -> SparkSession:
+    """The session that is already running, or else a new one."""
+    return SparkSession.getActiveSession() or build_session()
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a join may broadcast; negative if the session forbids broadcasts."""
+    configured = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if configured is None:
+        return DEFAULT_BROADCAST_BYTES
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", configured.strip().lower()).groups()
+    return int(amount) * _BYTES_PER_UNIT[unit]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting inside the block. A streaming query that starts there keeps the change."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -28,6 +28,9 @@ AS_OF = datetime(2024, 5, 31, 12)
 HOLDOUT_START = datetime(2024, 5, 1)
 FEED_LENGTH = 10
 
+# A probability that moves by no more than this counts as unchanged.
+CHANGE_TOLERANCE = 0.001
+
 # The training table's columns in order: working name, then the name that the model reads.
 TRAINING_COLUMNS = {
     "USER_ID": "user_id",
@@ -178,4 +181,10 @@ DEFAULT_SETTINGS = FeatureSettings()
 def load_settings(path: str | PathLike[str]) -> FeatureSettings:
     """Settings from a YAML or JSON file."""
     with open(path, encoding="utf-8") as file:
-        return FeatureSettings.from_mapping(yaml.safe_load(file) or {})
+        try:
+            values = yaml.safe_load(file) or {}
+        except yaml.YAMLError as error:
+            raise SettingsError(f"{path} is not valid YAML: {error}") from error
+    if not isinstance(values, Mapping):
+        raise SettingsError(f"{path} must map the names of settings to their values")
+    return FeatureSettings.from_mapping(values)

@@ -35,21 +35,27 @@ class ParquetStore:
         """Write the records in batches of at most ``batch_size``."""
         table = self._table(records.sparkSession)
         batches = {"parquet.block.row.count.limit": str(self.batch_size)}
-        table.add(records.select("store_key", "fields"), (table.last_version() or 0) + 1, **batches)
+        table.add(records.select("store_key", "fields"), table.next_version(), **batches)
 
-    def dump(self, spark: SparkSession) -> DataFrame:
-        """What the store holds: ``store_key``, ``field_name`` and ``field_value``."""
-        return record_fields(self._table(spark).read())
+    def dump(self, spark: SparkSession, key_prefix: str = "") -> DataFrame:
+        """What the store holds under a prefix: ``store_key``, ``field_name``, ``field_value``."""
+        records = self._table(spark).read()
+        return record_fields(records.where(F.col("store_key").startswith(key_prefix)))
 
     def _table(self, spark: SparkSession) -> VersionedTable:
         schema = "store_key string, fields map<string, string>"
         return VersionedTable(spark, self.path, schema, _newest_fields)
 
 
-def open_store(location: str, batch_size: int = BATCH_SIZE) -> OnlineStore:
-    """The store at a Redis address such as ``redis://host:6379/0``, or else in a folder."""
+def open_store(
+    location: str, batch_size: int = BATCH_SIZE, writers: int | None = None
+) -> OnlineStore:
+    """The store at a Redis address such as ``redis://host:6379/0``, or else in a folder.
+
+    ``writers`` limits the connections to Redis.
+    """
     if location.startswith(("redis://", "rediss://")):
-        return RedisStore.at(location, batch_size)
+        return RedisStore.at(location, batch_size, writers)
     return ParquetStore(location, batch_size)
 
 

@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmill import files
 
-DEFAULT_CODEC = "snappy"
+# Both start with an underscore, so Spark's readers skip them.
+PREVIOUS_FOLDER = "_previous"
+STAGING_PREFIX = "_staging-"
 
 
-def write_table(frame: DataFrame, folder: str, name: str, codec: str = DEFAULT_CODEC) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Write ``frame`` as ``folder/name`` and return a scan of what was written.
 
     An earlier table of that name stays readable until its successor is whole, so a failed rerun
-    loses nothing. Other names in the folder are not touched.
+    loses nothing. Other names in the folder are not touched. ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     destination = table_path(folder, name)
+    writer = frame.write.options(**options)
     if files.exists(spark, destination):
         staged = staging_path(folder)
-        unmarked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.parquet(staged, compression=codec)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(staged)
         install_table(spark, staged, folder, name)
     else:
-        frame.write.parquet(destination, compression=codec)
+        writer.parquet(destination)
+        if not files.is_complete(spark, destination):
+            # Some clusters turn Spark's own marker off.
+            files.mark_complete(spark, destination)
     return spark.read.schema(frame.schema).parquet(files.literal_path(destination))
 
 
@@ -34,14 +39,14 @@ def install_table(spark: SparkSession, staged: str, folder: str, name: str) -> N
     """
     destination = table_path(folder, name)
     if files.exists(spark, destination):
-        files.move(spark, destination, f"{folder}/_previous/{name}-{uuid4().hex}")
+        files.move(spark, destination, f"{folder}/{PREVIOUS_FOLDER}/{name}-{uuid4().hex}")
     files.move(spark, staged, destination)
     files.mark_complete(spark, destination)
 
 
 def staging_path(folder: str) -> str:
     """An unused path in ``folder`` that Spark's readers skip."""
-    return f"{folder}/_staging-{uuid4().hex}"
+    return f"{folder}/{STAGING_PREFIX}{uuid4().hex}"
 
 
 def table_path(folder: str, name: str) -> str:

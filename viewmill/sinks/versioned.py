@@ -1,17 +1,16 @@
 """Parquet tables that change in numbered steps, each of which takes effect once or not at all."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill import files
-from viewmill.operators.totals import sums
 from viewmill.session import local_frame
+from viewmill.sinks.parquet import write_table
 
 VERSION = "_version"
 Merge = Callable[[DataFrame], DataFrame]
@@ -28,27 +27,48 @@ def latest_per(*keys: str) -> Merge:
     return merge
 
 
-def summed_per(*keys: str) -> Merge:
-    """The merge rule of increments: a key's rows add up."""
-    return lambda rows: rows.groupBy(*keys).agg(*sums(*rows.drop(*keys, VERSION).columns))
+def summed_per(*keys: str, greatest: Sequence[str] = ()) -> Merge:
+    """The merge rule of increments: a key's rows add up, except in the ``greatest`` columns."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        combined = [
+            (F.max(name) if name in greatest else F.sum(name)).alias(name)
+            for name in rows.drop(*keys, VERSION).columns
+        ]
+        return rows.groupBy(*keys).agg(*combined)
+
+    return merge
+
+
+class Step(NamedTuple):
+    """One folder of a versioned table. A full step supersedes all the steps before it."""
 
-class _Step(NamedTuple):
     version: int
     is_full: bool
     path: str
 
 
+def complete_steps(spark: SparkSession, table: str) -> Iterator[Step]:
+    """The finished steps in a table's folder, newest first."""
+    found = [
+        Step(int(name[1]), bool(name[2]), entry.path)
+        for entry in files.children(spark, table)
+        if (name := re.fullmatch(r"step=(\d+)(-full)?", entry.name))
+    ]
+    return (step for step in sorted(found, reverse=True) if files.is_complete(spark, step.path))
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer, stored as one folder per step.
+    """A table with one writer, stored as one ``step=<version>`` folder per step.
 
-    A step counts once Spark has marked its folder complete, and writing a version that is already
-    there does nothing. A stream that uses its batch ids as versions therefore writes exactly once,
-    and a stop never shows half a step. No folder is ever changed or removed.
+    A step counts once its folder is marked complete, and writing a version that is already there
+    does nothing. A stream that uses its batch ids as versions therefore writes exactly once, and a
+    stop never shows half a step. No complete folder is ever changed or removed.
 
-    Without a ``merge`` rule the table is the union of its steps. With one, rows are combined on
-    reading, and every ``compact_after`` steps the combined table is written out in full.
+    Without a ``merge`` rule the table is the union of its steps, which any Parquet reader takes for
+    a partitioned table. With one, rows are combined on reading, and every ``compact_after`` steps
+    the combined table is written out in full.
     """
 
     spark: SparkSession
@@ -59,8 +79,11 @@ class VersionedTable:
 
     def last_version(self) -> int | None:
         """The version of the newest complete step."""
-        steps = self._steps()
-        return steps[0].version if steps else None
+        return next((step.version for step in complete_steps(self.spark, self.path)), None)
+
+    def next_version(self) -> int:
+        """A version that the table has not reached, for writers that bring no numbering."""
+        return (self.last_version() or 0) + 1
 
     def has(self, version: int) -> bool:
         """Whether the table has reached this version."""
@@ -69,46 +92,47 @@ class VersionedTable:
 
     def add(self, rows: DataFrame, version: int, **options: str) -> None:
         """Add rows as one step; ``options`` go to the Parquet writer."""
-        steps = self._steps()
-        if self.merge and len(steps) >= self.compact_after:
+        steps = self._live_steps() if self.merge else []
+        if len(steps) >= self.compact_after:
             stamped = rows.withColumn(VERSION, F.lit(version))
             self.replace(self.merge(self._scan(steps).unionByName(stamped)), version, **options)
         else:
-            self._write(rows, version, "added", options)
+            self._write(rows, version, f"step={version}", options)
 
     def replace(self, rows: DataFrame, version: int, **options: str) -> None:
         """Make ``rows`` the whole table as one step."""
-        self._write(rows, version, "full", options)
+        self._write(rows, version, f"step={version}-full", options)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version."""
-        steps = self._steps(before)
+        steps = self._live_steps(before)
         rows = self._scan(steps)
         return self.merge(rows) if self.merge and len(steps) > 1 else rows.drop(VERSION)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, options: dict[str, str]) -> None:
+    def read_step(self, version: int) -> DataFrame:
+        """The rows that one step wrote."""
+        for step in complete_steps(self.spark, self.path):
+            if step.version == version:
+                return self._scan([step]).drop(VERSION)
+        raise FileNotFoundError(f"{self.path} has no step {version}")
+
+    def _write(self, rows: DataFrame, version: int, name: str, options: dict[str, str]) -> None:
         if not self.has(version):
             stamped = rows.withColumn(VERSION, F.lit(version).cast("long"))
-            stamped.write.options(**options).parquet(f"{self.path}/{version}-{kind}-{uuid4().hex}")
+            write_table(stamped, self.path, name, **options)
 
-    def _scan(self, steps: list[_Step]) -> DataFrame:
+    def _scan(self, steps: list[Step]) -> DataFrame:
         schema = f"{self.schema}, {VERSION} bigint"
         if not steps:
             return local_frame(self.spark, [], schema)
         paths = [files.literal_path(step.path) for step in steps]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _steps(self, before: int | None = None) -> list[_Step]:
-        """The complete steps, from the newest back to the last full one."""
-        found = [
-            _Step(int(name[1]), name[2] == "full", entry.path)
-            for entry in files.children(self.spark, self.path)
-            if (name := re.fullmatch(r"(\d+)-(added|full)-\w+", entry.name))
-        ]
+    def _live_steps(self, before: int | None = None) -> list[Step]:
+        """The steps from the newest back to the last full one."""
         steps = []
-        for step in sorted(found, reverse=True):
-            is_wanted = before is None or step.version < before
-            if is_wanted and files.is_complete(self.spark, step.path):
+        for step in complete_steps(self.spark, self.path):
+            if before is None or step.version < before:
                 steps.append(step)
                 if step.is_full:
                     break

@@ -16,6 +16,15 @@ def id_sketch(id_column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(id_column), F.xxhash64(id_column)), REGISTER_BITS)
 
 
+def distinct_estimate(sketch: Column) -> Column:
+    """About how many ids a sketch holds, whatever their order, copies and partitioning.
+
+    A sketch that was never merged gives an estimate that depends on the order of its input.
+    Merging it with itself makes the estimate follow from its registers alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def unique_viewers(events: DataFrame) -> DataFrame:
     """Each asset's exact view count beside an estimate of its distinct logged-in viewers."""
     return (
@@ -23,7 +32,7 @@ def unique_viewers(events: DataFrame) -> DataFrame:
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("asset_vv"),
-            F.hll_sketch_estimate(id_sketch("user_id")).alias("viewers"),
+            distinct_estimate(id_sketch("user_id")).alias("viewers"),
         )
     )
 
@@ -46,7 +55,7 @@ def rolling_entities(events: DataFrame) -> DataFrame:
         .withColumn("view_date", F.explode(window_ends))
         .groupBy("entity", "view_date")
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("records"),
+            distinct_estimate(F.hll_union_agg("sketch")).alias("records"),
             F.max("day").alias("last_day"),
         )
         .where(F.col("last_day") == F.col("view_date"))

@@ -8,26 +8,46 @@ from viewmill.sources.tables import read_events
 
 
 def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's estimated distinct viewers beside its view count."""
+    """Each asset's estimated distinct viewers beside its view count.
+
+    A view count far above the viewers marks a video that few people replay. Logged-out views add no
+    viewer. The standard error is 0.8%.
+    """
     return distinct.unique_viewers(read_events(spark, data_dir))
 
 
 def approx_rolling_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many records a refresh would publish on each day, for sizing the store."""
+    """About how many records a refresh would publish on each day, for sizing the store.
+
+    Per day with views, the distinct users and the distinct assets of the three months that end on
+    it. The standard error is 0.8%.
+    """
     return distinct.rolling_entities(read_events(spark, data_dir))
 
 
 def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each category's completion rates."""
+    """Estimated percentiles of each category's completion rates.
+
+    They show where the label's threshold of 0.8 cuts each category. Rates that are not finite are
+    left out, and a rank is off by at most one part in 5,000.
+    """
     return quantiles.completion_quantiles(read_events(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The viral assets and robot users that dominate the raw events."""
+    """The viral assets and robot users that dominate the raw events.
+
+    Every id with at least 0.5% of all rows, copies included. Such ids pull the prior, and with it
+    every rarely seen id, toward their own completion rate.
+    """
     return frequency.heavy_keys(read_events(spark, data_dir))
 
 
-def approx_count_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's and asset's view count, as read from a saved summary of fixed size."""
-    folder, sketch = work_folder(spark, "view-counts"), frequency.CountMin.with_error()
+def approx_count_encode(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every user's and asset's view count, as read from a saved summary of fixed size.
+
+    A service can hold the summary in memory however many ids there are. A count is never too low,
+    and for 99% of ids too high by at most one in 100,000 of all views.
+    """
+    folder, sketch = folder or work_folder(spark, "view-counts"), frequency.CountMin.with_error()
     return frequency.sketched_view_counts(read_events(spark, data_dir), folder, sketch)

@@ -11,8 +11,6 @@ from pyspark.sql.types import LongType
 
 from viewmill import files
 from viewmill.functions.times import from_epoch_micros
-from viewmill.operators.joins import LookupTable, lookup
-from viewmill.operators.ordering import number_rows
 from viewmill.session import local_frame
 from viewmill.settings import SNAPSHOT_PREFIX
 from viewmill.sources.tables import EVENT_COLUMNS, schema_of
@@ -106,40 +104,6 @@ def read_snapshot(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     return rows
 
 
-def newest_listed(listing: DataFrame, count: int = 1) -> DataFrame:
-    """The newest rows of a table of ``snapshot_path`` and ``modified_at``, newest first."""
-    return listing.orderBy(*_newest_first()).limit(count)
-
-
-def with_recency(listing: DataFrame) -> DataFrame:
-    """Number a listing's rows as ``recency``, from 1 for the newest."""
-    numbered = number_rows(listing, _newest_first(), "recency")
-    return numbered.withColumn("recency", F.col("recency") + 1)
-
-
-def rows_of_newest(listing: DataFrame, rows: DataFrame, count: int = 1) -> DataFrame:
-    """The rows of the newest snapshots with their ``recency``; the scan skips the others."""
-    paths = [row.snapshot_path for row in newest_listed(listing, count).collect()]
-    recency = F.array_position(F.lit(paths).cast("array<string>"), F.col("snapshot_path"))
-    return rows.where(F.col("snapshot_path").isin(paths)).withColumn("recency", recency)
-
-
-def rows_of_listed(ranked: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of a listing `with_recency`, each naming its snapshot by that short number."""
-    numbers = LookupTable.measure(ranked.select("snapshot_path", "recency"), "snapshot_path")
-    return lookup(rows, numbers).where(F.col("recency").isNotNull()).drop("snapshot_path")
-
-
-def with_paths(frame: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Replace ``recency`` by the ``snapshot_path`` that it stands for."""
-    paths = LookupTable.measure(ranked.select("recency", "snapshot_path"), "recency")
-    return lookup(frame, paths).drop("recency")
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("modified_at"), F.asc("snapshot_path")]
-
-
 def _is_being_written(spark: SparkSession, folder: str) -> bool:
     names = (entry.name for entry in files.children(spark, folder))
     return any(name.startswith(("_temporary", "part-")) for name in names)

@@ -80,14 +80,6 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_events")
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The kept snapshots: their listing and their rows."""
-    return (
-        read_table(spark, data_dir, "snapshot_files"),
-        read_table(spark, data_dir, "snapshot_rows"),
-    )
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**40
 ) -> DataFrame:

@@ -57,6 +57,11 @@ def probability(key: str, scope: str = "0") -> str:
     return f"(sum(target) {group} + 20 * ({prior})) / (count(*) {group} + 20)"
 
 
+def in_other_folds(aggregate: str, key: str) -> str:
+    """Window expression: an aggregate over the row's group, less the part in the row's fold."""
+    return f"{aggregate} OVER (PARTITION BY {key}) - {aggregate} OVER (PARTITION BY {key}, fold)"
+
+
 def murmur3(text: str) -> str:
     """Unsigned MurmurHash3 (x86, 32 bits, seed 0) of UTF-8 text, block by block."""
 
@@ -103,6 +108,26 @@ def training(views: str, scope: str = "0") -> str:
     JOIN hashes c ON c.id = v.category"""
 
 
+def as_served(rows: str) -> str:
+    """Rows with a ``refresh_time``, and the features that this refresh drew from ``views``."""
+    return f"""
+    WITH known AS (
+        SELECT r.refresh_time, h.user_id, h.asset_id, h.target
+        FROM (SELECT DISTINCT refresh_time FROM {rows}) r
+        JOIN views h ON h.received_at < r.refresh_time AND h.event_time < r.refresh_time
+                    AND h.event_time > r.refresh_time - INTERVAL 3 MONTH),
+    priors AS (SELECT refresh_time, avg(target) AS prior FROM known GROUP BY ALL),
+    u AS (SELECT refresh_time, user_id, count(*) AS n, sum(target) AS s FROM known GROUP BY ALL),
+    a AS (SELECT refresh_time, asset_id, count(*) AS n, sum(target) AS s FROM known GROUP BY ALL)
+    SELECT {rows}.*, coalesce(u.n, 0) AS user_vv, coalesce(a.n, 0) AS asset_vv,
+           (coalesce(u.s, 0) + 20 * prior) / (user_vv + 20) AS prob_user_watch,
+           (coalesce(a.s, 0) + 20 * prior) / (asset_vv + 20) AS prob_asset_watch
+    FROM {rows}
+    LEFT JOIN priors USING (refresh_time)
+    LEFT JOIN u USING (refresh_time, user_id)
+    LEFT JOIN a USING (refresh_time, asset_id)"""
+
+
 def stored(number: str) -> str:
     """A probability as the online store's text."""
     return f"CAST(CAST(CAST({number} AS VARCHAR) AS DECIMAL(18, 10)) AS VARCHAR)"
@@ -202,3 +227,20 @@ STORE_RECORDS = f"""records AS (
     FROM online_store
     WHERE starts_with(store_key, {USER_KEY}) OR starts_with(store_key, {ASSET_KEY})
     GROUP BY store_key)"""
+
+# Each request's different candidates, and what came of them among the ``views``.
+OFFERS = """
+entries AS (
+    SELECT request_id, user_id, requested_at, unnest(candidates) AS asset_id,
+           generate_subscripts(candidates, 1) AS slot
+    FROM ranking_requests),
+offered AS (
+    SELECT request_id, user_id, requested_at, asset_id,
+           row_number() OVER (PARTITION BY request_id ORDER BY min(slot)) - 1 AS position
+    FROM entries WHERE asset_id IS NOT NULL GROUP BY request_id, user_id, requested_at, asset_id),
+offers AS (
+    SELECT o.*, count(target) > 0 AS started, coalesce(max(target) = 1, false) AS finished
+    FROM offered o
+    LEFT JOIN views v ON v.raw_user_id = o.user_id AND v.raw_asset_id = o.asset_id
+         AND v.event_time BETWEEN o.requested_at AND o.requested_at + INTERVAL 30 MINUTE
+    GROUP BY ALL)"""

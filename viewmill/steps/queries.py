@@ -6,6 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import user_table
+from viewmill.features.model_inputs import FEATURE_KEYS
+from viewmill.features.recency import trailing_events
 from viewmill.functions.records import store_key
 from viewmill.operators import columns, derive, encoding, ordering
 from viewmill.operators.copies import drop_copies, with_fingerprint
@@ -13,21 +16,19 @@ from viewmill.operators.hashing import with_hashes
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import group_totals, watch_probability, with_prior
 from viewmill.operators.views import CATEGORY, select_views, view_column
-from viewmill.plans.entities import trailing_events, user_table
-from viewmill.plans.features import FEATURE_KEYS
 from viewmill.plans.publishing import as_stored_text, online_records
 from viewmill.plans.refresh import TAG_FORMAT, export_training_table
 from viewmill.plans.training import build_training_table, prepare_views
 from viewmill.scratch import materialize, work_folder
 from viewmill.settings import AS_OF, DEFAULT_SETTINGS, USER_RECORD
 from viewmill.sinks.online import record_fields
-from viewmill.sources import snapshots
+from viewmill.sources import archive, snapshots
 from viewmill.sources.tables import read_events, read_raw, read_table
 
 
 def newest_in_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed snapshot that a refresh reads."""
-    return snapshots.newest_listed(read_table(spark, data_dir, "snapshot_files"))
+    return archive.newest_listed(read_table(spark, data_dir, "snapshot_files"))
 
 
 def snapshot_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as events and snapshots arrive.
 
 None uses a watermark. Copies and late views come weeks behind, and one device clock set years
-ahead would make a watermark drop every later row. State is kept small instead: fingerprints and
-totals in RocksDB, and anything larger in Parquet tables that are read by date.
+ahead would make a watermark drop every later row. Spark's state store therefore holds only what
+the calendar bounds. Whatever grows with the events lives in Parquet tables in the job's shared
+folder, of which a batch reads only the dates that it touches.
 """

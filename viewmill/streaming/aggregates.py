@@ -1,30 +1,36 @@
 """Running totals per user, per category window and per period of arrival."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from viewmill.functions.times import refresh_number, refresh_time
+from viewmill.functions.times import refresh_time
 from viewmill.operators.totals import watch_probability, with_prior
-from viewmill.operators.views import CATEGORY, select_views
-from viewmill.sinks.versioned import latest_per
+from viewmill.operators.views import CATEGORY, view_column
+from viewmill.session import session_setting
+from viewmill.sinks.versioned import latest_per, summed_per
 from viewmill.sources.tables import EVENT_COLUMNS
-from viewmill.streaming.job import StreamJob, upsert_into
+from viewmill.streaming.job import StreamJob, ViewJob
 
 MONITORED_COLUMNS = tuple(name for name in EVENT_COLUMNS if name != "event_id")
 
+_STATE_PARTITIONS = 4
 
-class UserTotals(StreamJob):
+
+class UserTotals(ViewJob):
     """Keeps each user's view count and watch probability current.
 
-    Only totals are stored, and only for the users that a batch touches. The prior moves with every
-    view, so it is applied on reading rather than by rewriting all users.
+    A batch upserts the totals of the users that it touches and no others. The prior moves with
+    every view, so it is applied on reading rather than by rewriting all users.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = "user_id string, views bigint, positives bigint, last_received timestamp_ntz"
-        self._totals = self._table("user_totals", schema, latest_per("user_id"))
+        super().__init__(spark, folder, ["user_id", "target", "received_at"])
+        self._totals = self._table(
+            "user_totals",
+            "user_id string, views bigint, positives bigint, last_received timestamp_ntz",
+            summed_per("user_id", greatest=["last_received"]),
+        )
 
     def read(self) -> DataFrame:
         """Every user's features under the present prior."""
@@ -36,47 +42,56 @@ class UserTotals(StreamJob):
             "last_received",
         )
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        views = select_views(events, "user_id", "target", "received_at")
-        totals = views.groupBy("user_id").agg(
+    def _process(self, views: DataFrame, batch_id: int) -> None:
+        increments = views.groupBy("user_id").agg(
             F.count("*").alias("views"),
             F.sum("target").alias("positives"),
             F.max("received_at").alias("last_received"),
         )
-        return upsert_into(self._totals, totals)
+        self._totals.add(increments, batch_id)
 
 
-class CategoryWindows(StreamJob):
+class CategoryWindows(ViewJob):
     """Counts views per category between refreshes, correcting a window when late views come."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+        window_end = refresh_time(view_column("view_period") + 1)
+        is_late = (F.col("received_at") > window_end).alias("is_late")
+        super().__init__(spark, folder, ["view_period", CATEGORY, "target", is_late])
         self._windows = self._table(
             "category_windows",
             f"window_start timestamp_ntz, {CATEGORY} string, views bigint, positives bigint,"
-            " positive_share double, late_views bigint",
-            latest_per("window_start", CATEGORY),
+            " late_views bigint",
+            summed_per("window_start", CATEGORY),
         )
 
     def read(self) -> DataFrame:
         """Every window and category; ``late_views`` arrived after the window's refresh."""
-        return self._windows.read()
+        share = (F.col("positives") / F.col("views")).alias("positive_share")
+        return self._windows.read().select(
+            "window_start", CATEGORY, "views", "positives", share, "late_views"
+        )
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        timed = events.dropna(subset="event_time")
-        views = select_views(timed, CATEGORY, "target", "event_time", "received_at")
-        window_end = refresh_time(refresh_number(F.col("event_time")) + 1)
-        totals = views.groupBy(_window_start("event_time"), CATEGORY).agg(
-            F.count("*").alias("views"),
-            F.sum("target").alias("positives"),
-            F.avg("target").alias("positive_share"),
-            F.count_if(F.col("received_at") > window_end).alias("late_views"),
+    def _process(self, views: DataFrame, batch_id: int) -> None:
+        increments = (
+            views.dropna(subset="view_period")
+            .groupBy("view_period", CATEGORY)
+            .agg(
+                F.count("*").alias("views"),
+                F.sum("target").alias("positives"),
+                F.count_if("is_late").alias("late_views"),
+            )
+            .withColumn("window_start", refresh_time(F.col("view_period")))
+            .drop("view_period")
         )
-        return upsert_into(self._windows, totals)
+        self._windows.add(increments, batch_id)
 
 
 class NullMonitor(StreamJob):
-    """Counts the nulls of each raw column among the rows that arrive between two refreshes."""
+    """Counts the nulls of each raw column among the rows that arrive between two refreshes.
+
+    Copies count here, so this is a plain streaming aggregate with one row of state per period.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -84,6 +99,11 @@ class NullMonitor(StreamJob):
         schema = f"window_start timestamp_ntz, {counts}"
         self._counts = self._table("null_counts", schema, latest_per("window_start"))
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few partitions, since each is a state store and the state is tiny."""
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+            return super().start(*streams, every=every)
+
     def read(self) -> DataFrame:
         """One row per period and column."""
         return (
@@ -94,12 +114,16 @@ class NullMonitor(StreamJob):
         )
 
     def _writer(self, events: DataFrame) -> DataStreamWriter:
-        counts = events.groupBy(_window_start("received_at")).agg(
+        window_start = refresh_time(view_column("arrival_period")).alias("window_start")
+        counts = events.groupBy(window_start).agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.isnull(name)).alias(name) for name in MONITORED_COLUMNS),
         )
-        return upsert_into(self._counts, counts)
-
-
-def _window_start(time: str) -> Column:
-    return refresh_time(refresh_number(F.col(time))).alias("window_start")
+        return counts.writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if self._counts.has(batch_id):
+            # A replayed batch must still be computed, or its state would not be committed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._counts.add(changed, batch_id)

@@ -4,38 +4,33 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from viewmill.functions.times import (
     REFRESHES_PER_DAY,
     in_window,
     moment,
-    refresh_number,
     refresh_time,
     window_start,
 )
 from viewmill.operators.ordering import top_per_group
 from viewmill.operators.totals import sums, watch_probability, with_prior
-from viewmill.operators.views import select_views
 from viewmill.session import local_frame
 from viewmill.settings import FEED_LENGTH
 from viewmill.sinks.versioned import latest_per
-from viewmill.streaming.job import StreamJob, batch_days, near_days
+from viewmill.streaming.job import ViewJob, days_of, near_days
 
 
-class TrailingAssetFeatures(StreamJob):
+class TrailingAssetFeatures(ViewJob):
     """Keeps each asset's features over the rolling window that ends at the latest arrival.
 
-    A ledger holds every timed view, ordered by date. When the window moves, only the dates that its
-    two ends pass over are read back, to add the views that enter and subtract those that expire.
+    The ledger is ordered by date. When the window moves, only the dates that its two ends pass over
+    are read back, to add the views that enter and subtract those that expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+        columns = ["view_date", "event_time", "received_at", "asset_id", "target"]
+        super().__init__(spark, folder, columns, order=["view_date"])
         self._clock = self._table("clock", "as_of timestamp_ntz")
-        self._ledger = self._table(
-            "ledger", "day date, event_time timestamp_ntz, asset_id string, target bigint"
-        )
         self._features = self._table(
             "asset_features",
             "asset_id string, as_of timestamp_ntz, views bigint, positives bigint,"
@@ -46,11 +41,7 @@ class TrailingAssetFeatures(StreamJob):
         """The assets that have views in the present window."""
         return self._features.read().withColumnRenamed("views", "asset_vv").drop("positives")
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        views = select_views(events, "asset_id", "target", "event_time", "received_at")
-        return self._each_batch(views, self._advance)
-
-    def _advance(self, views: DataFrame, batch_id: int) -> None:
+    def _process(self, views: DataFrame, batch_id: int) -> None:
         (was,) = self._clock.read(before=batch_id).first() or (None,)
         (latest,) = views.agg(F.max("received_at")).first()
         if latest is None:
@@ -67,21 +58,18 @@ class TrailingAssetFeatures(StreamJob):
             moment(as_of).alias("as_of"),
             watch_probability().alias("prob_asset_watch"),
         )
-        timed = views.dropna(subset="event_time").drop("received_at")
-        dated = timed.withColumn("day", F.col("event_time").cast("date"))
-        self._ledger.add(dated.sortWithinPartitions("day"), batch_id)
         self._features.replace(features, batch_id)
         self._clock.replace(local_frame(self.spark, [(as_of,)], self._clock.schema), batch_id)
 
     def _crossings(self, was: datetime, as_of: datetime, batch_id: int) -> DataFrame:
         """The earlier views that the move takes in or out. Near a month's end some come back."""
         ends = [moment(was), moment(as_of)]
-        passed = _day_between(*ends) | _day_between(*map(window_start, ends))
+        passed = _date_between(*ends) | _date_between(*map(window_start, ends))
         crossing = self._ledger.read(before=batch_id).where(passed & (_holds(was) != _holds(as_of)))
         return _signed(crossing, F.when(_holds(as_of), 1).otherwise(-1))
 
 
-class TrendingAssets(StreamJob):
+class TrendingAssets(ViewJob):
     """Keeps the most viewed assets of the 24 hours before each refresh.
 
     Views are counted once per asset and period between refreshes, not once per window. A batch
@@ -89,10 +77,10 @@ class TrendingAssets(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, places: int = FEED_LENGTH) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, ["view_period", F.col("asset_id")])
         self._places = places
         self._counts = self._table(
-            "counts", "day date, period bigint, asset_id string, count bigint"
+            "counts", "view_date date, view_period bigint, asset_id string, count bigint"
         )
         self._top = self._table(
             "trending",
@@ -104,42 +92,34 @@ class TrendingAssets(StreamJob):
         """The ranking of every window that has views, unfinished ones included."""
         return self._top.read()
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        time = F.col("event_time")
-        views = select_views(
-            events.dropna(subset=["asset_id", "event_time"]),
-            time.cast("date").alias("day"),
-            refresh_number(time).alias("period"),
-            "asset_id",
-        )
-        return self._each_batch(views, self._rank)
-
-    def _rank(self, views: DataFrame, batch_id: int) -> None:
-        counts = views.groupBy("day", "period", "asset_id").count()
-        self._counts.add(counts.sortWithinPartitions("day"), batch_id)
+    def _process(self, views: DataFrame, batch_id: int) -> None:
+        period = F.col("view_period")
+        counts = views.dropna().groupBy("view_period", "asset_id").count()
+        dated = counts.withColumn("view_date", refresh_time(period).cast("date"))
+        self._counts.add(dated.sortWithinPartitions("view_date"), batch_id)
 
         # A day's views fall in windows that end on it or on the next, which reach back one day.
-        days = batch_days(views)
-        ends = F.sequence(F.col("period") + 1, F.col("period") + REFRESHES_PER_DAY)
+        days = days_of(self._counts.read_step(batch_id), "view_date")
+        end_date = F.date_from_unix_date(F.floor(F.col("end") / REFRESHES_PER_DAY).cast("int"))
         windows = (
             self._counts.read()
-            .where(near_days(F.col("day"), days, before=1, after=1))
-            .withColumn("end", F.explode(ends))
-            .withColumn("window_end", refresh_time(F.col("end")))
-            .where(near_days(F.col("window_end").cast("date"), days, after=1))
-            .groupBy("window_end", "asset_id")
+            .where(near_days(F.col("view_date"), days, before=1, after=1))
+            .withColumn("end", F.explode(F.sequence(period + 1, period + REFRESHES_PER_DAY)))
+            .where(near_days(end_date, days, after=1))
+            .groupBy("end", "asset_id")
             .agg(F.sum("count").alias("views"))
         )
-        order = [F.desc("views"), "asset_id"]
-        self._top.add(top_per_group(windows, ["window_end"], order, self._places), batch_id)
+        top = top_per_group(windows, ["end"], [F.desc("views"), "asset_id"], self._places)
+        window_end = refresh_time(F.col("end")).alias("window_end")
+        self._top.add(top.select(window_end, "place", "asset_id", "views"), batch_id)
 
 
 def _holds(as_of: datetime) -> Column:
     return in_window(F.col("event_time"), moment(as_of))
 
 
-def _day_between(earlier: Column, later: Column) -> Column:
-    return F.col("day").between(earlier.cast("date"), later.cast("date"))
+def _date_between(earlier: Column, later: Column) -> Column:
+    return F.col("view_date").between(earlier.cast("date"), later.cast("date"))
 
 
 def _signed(views: DataFrame, sign: Column) -> DataFrame:

@@ -1,33 +1,26 @@
 """What all streaming jobs share: the checkpoint, the trigger and exactly-once writing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from viewmill.scratch import materialize, scratch_scope
-from viewmill.session import is_single_machine
+from viewmill.scratch import scratch_scope
+from viewmill.session import local_frame
 from viewmill.sinks.versioned import Merge, VersionedTable
-
-BatchHandler = Callable[[DataFrame, int], None]
-
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from viewmill.sources.tables import TABLES, schema_of
+from viewmill.streaming.ledger import ViewLedger, ledger_entries
 
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live in one shared folder.
 
-    A job that is started again on the same folder goes on where it stopped. ``INPUTS`` names the
-    tables whose streams it takes, in order.
+    A job that is started again on the same folder goes on where it stopped. Spark then repeats the
+    unfinished batch, so a batch must use its id as the version of what it writes, and must read the
+    job's own tables as they were before that id. ``INPUTS`` names the tables whose streams the job
+    takes, in order.
     """
 
     INPUTS: tuple[str, ...] = ("watch_events",)
@@ -40,8 +33,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"4 hours"``, or else once over what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        with _state_defaults(self.spark):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived, then stop and return the job's table."""
@@ -59,55 +51,45 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, merge: Merge | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
-    def _each_batch(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-        """Hand each batch on as a stored table, which is safe to read several times.
-
-        It is read in the job's own session, since a stream's has adaptive execution turned off.
-        """
 
-        def run(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                handle(materialize(batch, self.spark), batch_id)
+class ViewJob(StreamJob):
+    """A job that is handed each distinct view of the event stream once.
 
-        return stream.writeStream.foreachBatch(run)
+    The views, reduced to ``columns``, are kept in the table ``views``; see `ViewLedger`.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Sequence[Column | str],
+        order: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, folder)
+        self._columns = columns
+        no_events = local_frame(spark, [], schema_of(TABLES["watch_events"]))
+        schema = ledger_entries(no_events, columns).schema.toDDL()
+        self._ledger = ViewLedger(self._table("views", schema), order)
 
-def upsert_into(table: VersionedTable, aggregate: DataFrame) -> DataStreamWriter:
-    """Write the rows that each batch changes in a streaming aggregate as one step of a table."""
+    @abstractmethod
+    def _process(self, views: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with new views, which are cheap to read again."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # A replayed batch must still be computed, or its state would not be committed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.add(batch, batch_id)
+    def _writer(self, events: DataFrame) -> DataStreamWriter:
+        return ledger_entries(events, self._columns).writeStream.foreachBatch(self._on_batch)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(write)
+    def _on_batch(self, entries: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self._process(self._ledger.admit(entries, batch_id), batch_id)
 
 
-def batch_days(rows: DataFrame) -> set[int]:
-    """The different values of ``day``, as days since 1970. The calendar bounds their number."""
-    return {day for (day,) in rows.select(F.unix_date("day")).distinct().collect()}
+def days_of(rows: DataFrame, date_column: str) -> set[int]:
+    """The different dates in a column, as days since 1970. The calendar bounds their number."""
+    days = rows.select(F.unix_date(date_column)).dropna().distinct()
+    return {day for (day,) in days.collect()}
 
 
-def near_days(day: Column, days: set[int], before: int = 0, after: int = 0) -> Column:
-    """Whether a date is one of `batch_days` or close to one, as a filter that reaches the scan."""
+def near_days(date: Column, days: set[int], before: int = 0, after: int = 0) -> Column:
+    """Whether a date is one of `days_of` or close to one, as a filter that reaches the scan."""
     wanted = sorted({base + shift for base in days for shift in range(-before, after + 1)})
-    return day.isin([F.expr(f"date_from_unix_date({number})") for number in wanted])
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves unset, for a starting query to copy."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_single_machine(spark):
-        # State partitions are never coalesced, and each is a store of its own.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return date.isin([F.expr(f"date_from_unix_date({number})") for number in wanted])

@@ -16,19 +16,18 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from viewmill.features.model_inputs import COUNTS, FEATURE_KEYS, FEATURES, PROBABILITIES
 from viewmill.functions.smoothing import smoothed_mean
-from viewmill.functions.times import refresh_number, refresh_time
+from viewmill.functions.times import refresh_time
 from viewmill.models.logistic import LogisticModel, LossSums, Problem, loss_sums
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import ENTITY_KEY, entity_totals, sums
-from viewmill.operators.views import ALL_ENTITIES, ENTITY_COLUMNS, select_views
-from viewmill.plans.features import COUNTS, FEATURE_KEYS, FEATURES, PROBABILITIES
+from viewmill.operators.views import ALL_ENTITIES, ENTITY_COLUMNS, view_column
 from viewmill.scratch import materialize
 from viewmill.session import local_frame
 from viewmill.sinks.versioned import summed_per
-from viewmill.streaming.job import StreamJob
+from viewmill.streaming.job import ViewJob
 
 # The share of its memory that the model keeps from one refresh to the next; it halves in a month.
 RETENTION = 0.996
@@ -56,11 +55,12 @@ class Belief:
         return Belief(self.weights - np.linalg.solve(curvature, gradient), curvature)
 
 
-class OnlineRanker(StreamJob):
+class OnlineRanker(ViewJob):
     """Scores and then learns from the views that arrive before each refresh."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+        next_refresh = (view_column("arrival_period") + 1).alias("refresh")
+        super().__init__(spark, folder, [next_refresh, *FEATURE_KEYS, "target"])
         amounts = "views bigint, positives bigint"
         self._totals = self._table(
             "totals", f"entity string, entity_id string, {amounts}", summed_per(*ENTITY_KEY)
@@ -90,12 +90,7 @@ class OnlineRanker(StreamJob):
         (loss,) = self._scores.read().agg(mean_loss).first()
         return LogisticModel.of(FEATURES, self._belief().weights, loss)
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        refresh = (refresh_number(F.col("received_at")) + 1).alias("refresh")
-        views = select_views(events, refresh, *FEATURE_KEYS, "target")
-        return self._each_batch(views, self._update)
-
-    def _update(self, views: DataFrame, batch_id: int) -> None:
+    def _process(self, views: DataFrame, batch_id: int) -> None:
         totals = materialize(entity_totals(views, ALL_ENTITIES, ["refresh"]))
         refreshes = self._refreshes(totals, batch_id)
         if not refreshes:

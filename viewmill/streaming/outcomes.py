@@ -1,45 +1,43 @@
-"""How many of the videos offered by each ranking request get started and finished.
+"""How many of the videos offered by each ranking request get started and finished."""
 
-A view matches a request if it starts within half an hour of it. Joining the two streams on that
-range would pair every request of a robot with every one of its views. Time is cut into half-hour
-slots instead. A request's half hour covers the end of its own slot and the start of the next, so
-the last view of the one and the first view of the other decide, and each offer needs one lookup.
-"""
-
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewmill.operators.joins import LookupTable, lookup
-from viewmill.operators.views import view_column
-from viewmill.scratch import materialize
-from viewmill.sinks.versioned import latest_per
-from viewmill.streaming.job import StreamJob, batch_days, near_days
-
-MATCH_WINDOW = timedelta(minutes=30)
+from viewmill.scratch import materialize, scratch_scope
+from viewmill.serving.outcomes import (
+    STAGES,
+    half_hour_of,
+    match_offers,
+    matchable_events,
+    summarize_activity,
+    under_reaching_half_hours,
+)
+from viewmill.sinks.versioned import VersionedTable, latest_per
+from viewmill.streaming.job import StreamJob, days_of, near_days
 
-_STAGES = ("started", "finished")
-_OFFER_KEY = ["user_id", "asset_id", "slot"]
+_REQUEST_COLUMNS = ("request_id", "user_id", "requested_at", "candidates")
 
 
 class RequestOutcomes(StreamJob):
     """Matches a stream of requests with a stream of events, whichever of them comes first.
 
-    Firsts and lasts do not change with copies, so neither stream needs deduplication state.
+    Requests and summaries of the events are kept by date. A batch settles its own requests, and
+    again those earlier ones that its events may match; `viewmill.serving.outcomes` tells how.
     """
 
     INPUTS = ("ranking_requests", "watch_events")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        when = "day date, slot timestamp_ntz, user_id string"
+        shared = "day date, half_hour timestamp_ntz, user_id string"
         self._requests = self._table(
-            "requests", f"{when}, request_id bigint, time timestamp_ntz, candidates array<string>"
+            "requests",
+            f"{shared}, request_id bigint, requested_at timestamp_ntz, candidates array<string>",
         )
-        marks = [f"{end}_{stage} timestamp_ntz" for stage in _STAGES for end in ("first", "last")]
-        self._activity = self._table("activity", ", ".join([when, "asset_id string", *marks]))
+        marks = [f"{end}_{stage} timestamp_ntz" for stage in STAGES for end in ("first", "last")]
+        self._activity = self._table("activity", ", ".join([shared, "asset_id string", *marks]))
         self._outcomes = self._table(
             "outcomes",
             "request_id bigint, offered bigint, started bigint, finished bigint",
@@ -51,71 +49,42 @@ class RequestOutcomes(StreamJob):
         return self._outcomes.read()
 
     def _writer(self, requests: DataFrame, events: DataFrame) -> DataStreamWriter:
-        asked = requests.select(
-            "request_id", "user_id", F.col("requested_at").alias("time"), "candidates"
+        # One query reads both streams, so that one checkpoint tells how far each has come.
+        both = requests.select(*_REQUEST_COLUMNS).unionByName(
+            matchable_events(events), allowMissingColumns=True
         )
-        watched = events.dropna(subset=["user_id", "asset_id", "event_time"]).select(
-            "user_id", "asset_id", F.col("event_time").alias("time"), view_column("target")
-        )
-        slot = F.window("time", f"{MATCH_WINDOW.seconds} seconds").start
-        both = asked.unionByName(watched, allowMissingColumns=True)
-        slotted = both.withColumns({"slot": slot, "day": F.col("time").cast("date")})
-        return self._each_batch(slotted, self._match)
-
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._requests.read(before=batch_id)
-        requests = batch.dropna(subset="request_id").select(*earlier.columns)
-        views = batch.where(F.isnull("request_id"))
-        self._requests.add(requests.sortWithinPartitions("day"), batch_id)
-        self._activity.add(_first_and_last(views).sortWithinPartitions("day"), batch_id)
-
-        if batch_id > 0:
-            requests = requests.unionByName(_reopened(earlier, views))
-        pending = materialize(requests.distinct())
-        within_reach = near_days(F.col("day"), batch_days(pending), after=1)
-        activity = self._activity.read().where(within_reach)
-        self._outcomes.add(_outcomes(pending, activity), batch_id)
-
-
-def _first_and_last(views: DataFrame) -> DataFrame:
-    """Per user, asset and slot: when the first and last view started, and the finished ones."""
-    times = {"started": F.col("time"), "finished": F.when(F.col("target") == 1, F.col("time"))}
-    return views.groupBy("day", *_OFFER_KEY).agg(
-        *(F.min(time).alias(f"first_{stage}") for stage, time in times.items()),
-        *(F.max(time).alias(f"last_{stage}") for stage, time in times.items()),
-    )
-
-
-def _reached_slots(rows: DataFrame) -> DataFrame:
-    """Each row under both slots whose requests it may match; ``is_next`` under the earlier one."""
-    twice = rows.withColumn("is_next", F.explode(F.lit([False, True])))
-    earlier = F.when(F.col("is_next"), F.col("slot") - F.lit(MATCH_WINDOW))
-    return twice.withColumn("slot", F.coalesce(earlier, "slot"))
-
-
-def _reopened(requests: DataFrame, views: DataFrame) -> DataFrame:
-    """The stored requests whose user has new views in their slot or the next."""
-    touched = _reached_slots(views).groupBy("user_id", "slot").count()
-    nearby = requests.where(near_days(F.col("day"), batch_days(views), before=1))
-    marked = lookup(nearby, LookupTable.store(touched, "user_id", "slot"))
+        timed = both.withColumn("half_hour", half_hour_of(F.coalesce("requested_at", "event_time")))
+        return timed.writeStream.foreachBatch(self._on_batch)
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        is_request = F.isnotnull("request_id")
+        asked = batch.where(is_request).select(*_REQUEST_COLUMNS, "half_hour").distinct()
+        pending = _keep(self._requests, asked, batch_id)
+        activity = _keep(self._activity, summarize_activity(batch.where(~is_request)), batch_id)
+
+        with scratch_scope(self.spark):
+            if batch_id > 0:
+                reopened = _reached_by(activity, self._requests.read(before=batch_id))
+                pending = materialize(pending.unionByName(reopened).distinct())
+            within_reach = near_days(F.col("day"), days_of(pending, "day"), after=1)
+            offers = match_offers(pending, self._activity.read().where(within_reach))
+            outcomes = offers.groupBy("request_id").agg(
+                F.count("asset_id").alias("offered"),
+                *(F.count_if(stage).alias(stage) for stage in STAGES),
+            )
+            self._outcomes.add(outcomes, batch_id)
+
+
+def _keep(table: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's rows to a table in the order of their days, and return what was written."""
+    dated = rows.withColumn("day", F.col("half_hour").cast("date"))
+    table.add(dated.sortWithinPartitions("day"), batch_id)
+    return table.read_step(batch_id)
+
+
+def _reached_by(activity: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests whose user was active in their half hour or the next."""
+    touched = under_reaching_half_hours(activity).groupBy("user_id", "half_hour").count()
+    nearby = requests.where(near_days(F.col("day"), days_of(activity, "day"), before=1))
+    marked = lookup(nearby, LookupTable.store(touched, "user_id", "half_hour"))
     return marked.dropna(subset="count").drop("count")
-
-
-def _outcomes(requests: DataFrame, activity: DataFrame) -> DataFrame:
-    is_next = F.col("is_next")
-    bounds = _reached_slots(activity).groupBy(*_OFFER_KEY).agg(
-        *(F.max(F.when(~is_next, F.col(f"last_{s}"))).alias(f"last_{s}") for s in _STAGES),
-        *(F.min(F.when(is_next, F.col(f"first_{s}"))).alias(f"next_{s}") for s in _STAGES),
-    )
-
-    def matched(stage: str) -> Column:
-        in_own_slot = F.col(f"last_{stage}") >= F.col("time")
-        in_next_slot = F.col(f"next_{stage}") <= F.col("time") + F.lit(MATCH_WINDOW)
-        return F.count_if(in_own_slot | in_next_slot).alias(stage)
-
-    offers = requests.withColumn("asset_id", F.explode_outer(F.array_distinct("candidates")))
-    return (
-        lookup(offers.drop("candidates"), LookupTable.store(bounds, *_OFFER_KEY))
-        .groupBy("request_id")
-        .agg(F.count("asset_id").alias("offered"), *map(matched, _STAGES))
-    )

@@ -1,7 +1,8 @@
 """The streaming jobs, run once over the files in a folder of input tables.
 
-Each starts afresh in a new folder under ``spark.checkpoint.dir``. To keep one running or to resume
-it, give its class a folder of your own.
+A job keeps its checkpoint and tables in ``folder``, and goes on from there when it is run again.
+Without one it starts afresh under ``spark.checkpoint.dir``. Results do not depend on how the events
+are batched, in which order they come, or where the job was stopped.
 """
 
 from functools import partial
@@ -17,57 +18,101 @@ from viewmill.streaming.outcomes import RequestOutcomes
 from viewmill.streaming.views import ViewEnrichment, ViewIngest
 
 
-def stream_ingest_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct view once, cleaned and labelled as it arrives."""
-    job = ViewIngest(spark, work_folder(spark, "view-ingest"))
+def stream_ingest_views(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each distinct view once, cleaned and labelled as it arrives.
+
+    The views are appended to the Parquet table ``views``, which spares its readers the removal of
+    copies. Late views and those with a missing or wrong time are kept.
+    """
+    job = ViewIngest(spark, folder or work_folder(spark, "view-ingest"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_enrich_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving view with the probabilities that the online store serves for it."""
+def stream_enrich_views(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each arriving view with the probabilities that the online store serves for it.
+
+    This log of served values beside labels is the surest source for training and monitoring. A
+    probability that is missing or unusable is null.
+    """
     read_dump = partial(read_table, spark, data_dir, "online_store")
-    job = ViewEnrichment(spark, work_folder(spark, "view-enrichment"), read_dump)
+    job = ViewEnrichment(spark, folder or work_folder(spark, "view-enrichment"), read_dump)
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's view count and watch probability, without waiting for a snapshot."""
-    job = UserTotals(spark, work_folder(spark, "user-totals"))
+def stream_user_features(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Each user's view count and watch probability, without waiting for a snapshot.
+
+    One row per user over the whole stream, under the latest prior, with their last arrival.
+    """
+    job = UserTotals(spark, folder or work_folder(spark, "user-totals"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_trailing_asset_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Asset features over the rolling window that ends at the latest arrival."""
-    job = TrailingAssetFeatures(spark, work_folder(spark, "trailing-assets"))
+def stream_trailing_asset_features(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Asset features over the rolling window that ends at the latest arrival.
+
+    Old views expire as the window moves, views dated ahead enter when it reaches them, and an asset
+    without views in it has no row.
+    """
+    job = TrailingAssetFeatures(spark, folder or work_folder(spark, "trailing-assets"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, completions and late views per category between refreshes."""
-    job = CategoryWindows(spark, work_folder(spark, "category-windows"))
+def stream_category_windows(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Views, completions and late views per category between refreshes.
+
+    One row per four-hour window of event time and category. A view counts however late it comes;
+    ``late_views`` are those that the window's own refresh missed.
+    """
+    job = CategoryWindows(spark, folder or work_folder(spark, "category-windows"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_trending_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most viewed assets of the 24 hours before each refresh."""
-    job = TrendingAssets(spark, work_folder(spark, "trending-assets"))
+def stream_trending_assets(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The ten most viewed assets of the 24 hours before each refresh.
+
+    A window's ranking is revised when late views arrive. Views without an asset or a time are left
+    out.
+    """
+    job = TrendingAssets(spark, folder or work_folder(spark, "trending-assets"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column and period of arrival, before the fill hides them."""
-    job = NullMonitor(spark, work_folder(spark, "null-monitor"))
+def stream_null_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Missing values per column and period of arrival, before the fill hides them.
+
+    A client release that drops a field shows here within four hours. Every raw row counts.
+    """
+    job = NullMonitor(spark, folder or work_folder(spark, "null-monitor"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each request's videos were started and finished within half an hour."""
-    job = RequestOutcomes(spark, work_folder(spark, "request-outcomes"))
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """How many of each request's videos were started and finished within half an hour.
+
+    One row per request, matched or not. This is the feed's own measure of success, and is corrected
+    when either a request or its views arrive late.
+    """
+    job = RequestOutcomes(spark, folder or work_folder(spark, "request-outcomes"))
     requests = stream_table(spark, data_dir, "ranking_requests")
     return job.catch_up(requests, stream_table(spark, data_dir, "watch_events"))
 
 
-def stream_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss of an online ranking model on each refresh's views, before it learns from them."""
-    job = OnlineRanker(spark, work_folder(spark, "online-ranker"))
+def stream_model_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The loss of an online ranking model on each refresh's views, before it learns from them.
+
+    One row per refresh, beside the loss of predicting the prior alone. The model's weights are
+    saved with every batch. Unlike the other jobs, it learns in the order in which batches come.
+    """
+    job = OnlineRanker(spark, folder or work_folder(spark, "online-ranker"))
     return job.catch_up(stream_table(spark, data_dir, "watch_events"))

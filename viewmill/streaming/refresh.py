@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewmill.files import literal_path
+from viewmill.plans.health import UnhealthySnapshotError
 from viewmill.plans.refresh import Refresh
 from viewmill.session import local_frame
 from viewmill.settings import REFRESH_HOURS
-from viewmill.sources.snapshots import Snapshot, newest, newest_snapshot
+from viewmill.sources.snapshots import NoSnapshotError, Snapshot, newest, newest_snapshot
 from viewmill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -60,11 +61,18 @@ class SnapshotWatcher(StreamJob):
     def _on_arrival(self, arrivals: DataFrame, batch_id: int) -> None:
         count, size = arrivals.agg(F.count("*"), F.sum("length")).first()
         log.info("%s files of %s bytes arrived", count, size)
-        candidate = newest_snapshot(self.spark, self._snapshot_folder, COMMIT_PATIENCE)
+        try:
+            candidate = newest_snapshot(self.spark, self._snapshot_folder, COMMIT_PATIENCE)
+            self._publish_if_newer(candidate)
+        except (NoSnapshotError, UnhealthySnapshotError) as error:
+            # Repeating the batch would not help, and the next snapshot may well be good.
+            log.error("the published features are left as they are: %s", error)
+
+    def _publish_if_newer(self, candidate: Snapshot) -> None:
         published = [Snapshot(*row) for row in self.read().collect()]
         if newest([*published, candidate]) in published:
             return
         self._refresh.from_snapshot(self.spark, candidate)
         record = [(candidate.path, candidate.modified_at)]
-        version = (self._published.last_version() or 0) + 1
-        self._published.replace(local_frame(self.spark, record, self._published.schema), version)
+        table = self._published
+        table.replace(local_frame(self.spark, record, table.schema), table.next_version())

@@ -1,45 +1,34 @@
 """Streams that append each distinct view to a table once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from viewmill import files
 from viewmill.operators.joins import lookup
-from viewmill.operators.views import CATEGORY, select_views
+from viewmill.operators.views import CATEGORY
 from viewmill.serving.store import served_features
-from viewmill.session import local_frame
-from viewmill.streaming.job import StreamJob
+from viewmill.streaming.job import ViewJob
 
+log = logging.getLogger(__name__)
 
-class ViewIngest(StreamJob):
+
+class ViewIngest(ViewJob):
     """Cleans and labels events into the Parquet table ``views``, for batch jobs to read."""
 
-    _COLUMNS = {
-        "event_id": "bigint",
-        "user_id": "string",
-        "asset_id": "string",
-        CATEGORY: "string",
-        "event_time": "timestamp_ntz",
-        "received_at": "timestamp_ntz",
-        "target": "bigint",
-    }
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        ids = ["event_id", "user_id", "asset_id", CATEGORY]
+        super().__init__(spark, folder, [*ids, "event_time", "received_at", "target"])
 
     def read(self) -> DataFrame:
-        """Every view so far. The sink's own log hides the files of unfinished batches."""
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._COLUMNS.items())
-        path = f"{self.folder}/views"
-        if not files.exists(self.spark, path):
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        """Every view so far."""
+        return self._ledger.read()
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        views = select_views(events, *self._COLUMNS)
-        return views.writeStream.format("parquet").option("path", f"{self.folder}/views")
+    def _process(self, views: DataFrame, batch_id: int) -> None:
+        log.info("appended batch %d to %s/views", batch_id, self.folder)
 
 
-class ViewEnrichment(StreamJob):
+class ViewEnrichment(ViewJob):
     """Logs each view with the probabilities that the online store serves when it arrives.
 
     ``read_dump`` gives the store's rows. It is called for every batch, so refreshes show.
@@ -48,7 +37,7 @@ class ViewEnrichment(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, read_dump: Callable[[], DataFrame]
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, ["event_id", "user_id", "asset_id", "target"])
         self._read_dump = read_dump
         self._log = self._table(
             "enriched_views",
@@ -60,11 +49,7 @@ class ViewEnrichment(StreamJob):
         """Every view so far; a probability that could not be served is null."""
         return self._log.read()
 
-    def _writer(self, events: DataFrame) -> DataStreamWriter:
-        views = select_views(events, "event_id", "user_id", "asset_id", "target")
-        return self._each_batch(views, self._enrich)
-
-    def _enrich(self, views: DataFrame, batch_id: int) -> None:
+    def _process(self, views: DataFrame, batch_id: int) -> None:
         dump = self._read_dump()
         users = served_features(dump, "user", ["prob_user_watch"])
         assets = served_features(dump, "asset", ["prob_pc_1_watch", "prob_asset_watch"])
