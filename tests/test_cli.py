@@ -1,6 +1,7 @@
 """The command line, from arguments to what ends up on disk."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -96,3 +97,8 @@ def test_unusable_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main([*refresh, f"--settings={tmp_path}/settings.yaml"])
     assert "smoothing must not be negative" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in text] == []

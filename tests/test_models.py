@@ -7,6 +7,8 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
@@ -24,7 +26,7 @@ from viewmill.features.model_inputs import FEATURE_KEYS
 from viewmill.models import queries
 from viewmill.models.effects import joint_effects
 from viewmill.models.factors import FactorModel, FactorSettings
-from viewmill.models.logistic import Problem, fit_many
+from viewmill.models.logistic import Problem, fit_many, fit_one
 from viewmill.models.ranking import RankingModel
 from viewmill.models.search import SearchSpace, search_models
 from viewmill.operators.views import select_views
@@ -285,6 +287,17 @@ def test_factors_find_taste_even_when_every_id_is_learned_in_parts(spark):
     assert auc(scored.score, scored.target) > 0.95
 
 
+def test_the_penalised_fit_agrees_with_mllib(spark):
+    draw = random.Random(1)
+    points = [(draw.gauss(0, 1), draw.gauss(3, 2)) for _ in range(500)]
+    rows = [(a, b, int(a - b / 3 + draw.gauss(1, 1) > 0)) for a, b in points]
+    frame = local_frame(spark, rows, "a double, b double, target int")
+    mllib = LogisticRegression(labelCol="target", regParam=0.1, standardization=False, tol=1e-12)
+    expected = mllib.fit(frame.withColumn("features", array_to_vector(F.array("a", "b"))))
+    weights = list(fit_one(frame, ["a", "b"], l2=0.1).weights.values())
+    assert weights == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-3)
+
+
 def test_newton_steps_survive_separable_constant_and_repeated_inputs(spark):
     rows = [(0, int(n > 4), float(n), float(n), 1.0) for n in range(10)]
     frame = local_frame(spark, rows, "group int, target long, x double, again double, flat double")

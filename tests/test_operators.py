@@ -18,7 +18,7 @@ from viewmill.operators.hashing import with_hashes
 from viewmill.operators.joins import (
     SLICES_PER_PARTITION,
     LookupTable,
-    hot_keys,
+    hot_buckets,
     lookup,
     popular_rows,
 )
@@ -142,9 +142,15 @@ def test_a_third_of_the_rows_on_one_key_are_spread_out(no_broadcast, hot_key):
     assert max(sizes.values()) < 0.2 * 60_000
 
 
+def test_a_hot_key_finds_its_match_in_a_wider_integer_column(no_broadcast):
+    rows = no_broadcast.range(5000).withColumn("key", F.lit(7))
+    table = local_frame(no_broadcast, [(7, "found")], "key long, value string")
+    assert lookup(rows, LookupTable.measure(table, "key")).dropna().count() == 5000
+
+
 def test_hot_keys_are_few_whatever_the_data(spark):
     demand = spark.range(1, 50_000).withColumn("count", F.ceil(1e6 / F.col("id")))
-    assert 0 < hot_keys(demand, ["id"]).count() < SLICES_PER_PARTITION * 8
+    assert 0 < hot_buckets(demand, ["id"]).count() < SLICES_PER_PARTITION * 8
 
 
 def test_first_row_keeps_its_own_nulls(spark):

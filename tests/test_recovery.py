@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import SNAPSHOTS
-from tests.support import assert_matches_sql, assert_same_rows, file_times
+from tests.support import assert_matches_sql, assert_same_rows, event, file_times, frame_of
 from viewmill.features.incremental import WindowTotals
 from viewmill.plans import recovery, sql
 from viewmill.plans.refresh import Refresh
@@ -61,3 +61,23 @@ def test_advanced_totals_equal_fresh_ones(spark, awkward_dir, tmp_path):
 
     advanced.advance(events, datetime(2030, 1, 1))
     assert advanced.read().isEmpty()
+
+
+def test_a_log_partitioned_by_date_is_read_only_where_the_window_moves(spark, tmp_path):
+    days = ["2024-01-10", "2024-02-26", "2024-04-10", "2024-05-28"]
+    rows = [event(number, event_time=day) for number, day in enumerate(days)]
+    rows.append(event(9, event_time="2024-04-10", received_at="2024-05-30"))
+    dates = {"event_date": F.to_date("event_time"), "received_date": F.to_date("received_at")}
+    dated = frame_of(spark, "watch_events", rows).withColumns(dates)
+    dated.write.partitionBy(*dates).parquet(f"{tmp_path}/watch_events.parquet")
+    events, totals = read_events(spark, str(tmp_path)), WindowTotals(spark, f"{tmp_path}/totals")
+
+    def corrupt_on_purpose(day):
+        (file,) = tmp_path.glob(f"*/event_date={day}/received_date={day}/*.parquet")
+        file.write_bytes(bytes(file.stat().st_size))
+
+    corrupt_on_purpose("2024-01-10")
+    totals.advance(events, datetime(2024, 5, 24))
+    corrupt_on_purpose("2024-04-10")
+    moved = totals.advance(events, datetime(2024, 5, 31))
+    assert_same_rows(moved.select("added", "expired", "views"), [(2, 1, 3)] * 2)

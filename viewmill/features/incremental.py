@@ -5,7 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.times import EPOCH, in_window, moment
+from viewmill.features.recency import trailing_events
+from viewmill.functions.times import EPOCH, in_window, moment, window_start
+from viewmill.operators.pruning import may_have_arrived, may_have_started
 from viewmill.operators.totals import ENTITY_KEY, per_entity, sums, watch_probability, with_prior
 from viewmill.operators.views import PUBLISHED_ENTITIES, select_views
 from viewmill.settings import WINDOW_MONTHS
@@ -45,18 +47,7 @@ class WindowTotals:
         stored_at = self.as_of()
         if stored_at is not None and as_of < stored_at:
             raise ValueError(f"the totals are already at {stored_at}, after {as_of}")
-        was_in = F.lit(False) if stored_at is None else self._counts_at(stored_at)
-        is_in = self._counts_at(as_of)
-        sign = F.when(is_in, 1).otherwise(-1).alias("views")
-        crossing = events.where((is_in & ~was_in) | (was_in & ~is_in))
-        moved = select_views(crossing, "user_id", "asset_id", "target", sign)
-        changes = per_entity(moved, PUBLISHED_ENTITIES).select(
-            *ENTITY_KEY,
-            (F.col("views") > 0).cast("long").alias("added"),
-            (F.col("views") < 0).cast("long").alias("expired"),
-            "views",
-            (F.col("views") * F.col("target")).alias("positives"),
-        )
+        changes = self._changes(events, stored_at, as_of)
         stored = self.read().withColumns({"added": F.lit(0), "expired": F.lit(0)})
         merged = with_prior(
             changes.unionByName(stored)
@@ -68,6 +59,26 @@ class WindowTotals:
         self._table.replace(remaining, (as_of - EPOCH) // _MICROSECOND)
         return merged.withColumn("prob", F.when(has_views, watch_probability())).drop("prior")
 
+    def _changes(self, events: DataFrame, old: datetime | None, new: datetime) -> DataFrame:
+        """A row per entity for each view that enters or leaves the window between two moments."""
+        is_in = self._counts_at(new)
+        if old is None:
+            crossing = trailing_events(events, new, self._months).where(is_in)
+        else:
+            starts = [window_start(moment(end), self._months) for end in (old, new)]
+            is_near_an_end = may_have_started(events, *starts) | may_have_started(events, old, new)
+            nearby = events.where(is_near_an_end | may_have_arrived(events, old, new))
+            crossing = nearby.where(is_in != self._counts_at(old))
+        sign = F.when(is_in, 1).otherwise(-1).alias("views")
+        moved = select_views(crossing, "user_id", "asset_id", "target", sign)
+        return per_entity(moved, PUBLISHED_ENTITIES).select(
+            *ENTITY_KEY,
+            (F.col("views") > 0).cast("long").alias("added"),
+            (F.col("views") < 0).cast("long").alias("expired"),
+            "views",
+            (F.col("views") * F.col("target")).alias("positives"),
+        )
+
     def _counts_at(self, as_of: datetime) -> Column:
         end = moment(as_of)
         return in_window(F.col("event_time"), end, self._months) & (F.col("received_at") <= end)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.smoothing import mean_label, smoothed_mean
-from viewmill.functions.times import in_window, moment, seconds_between
+from viewmill.functions.times import in_window, moment, seconds_between, window_start
+from viewmill.operators.pruning import may_have_started
 from viewmill.operators.totals import (
     ENTITY_KEY,
     entity_totals,
@@ -25,7 +26,9 @@ HALF_LIFE_DAYS = 14.0
 
 def trailing_events(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
     """The events of the calendar months that end at ``as_of``."""
-    return events.where(in_window(F.col("event_time"), moment(as_of), months))
+    end = moment(as_of)
+    nearby = events.where(may_have_started(events, window_start(end, months), end))
+    return nearby.where(in_window(F.col("event_time"), end, months))
 
 
 def window_features(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
@@ -47,7 +50,8 @@ def short_window_features(
     time = F.col("event_time")
     is_within = {days: time > moment(as_of - timedelta(days=days)) for days in sorted(lengths)}
     shortest = F.coalesce(*(F.when(inside, days) for days, inside in is_within.items()))
-    recent = events.where(is_within[max(lengths)] & (time <= moment(as_of)))
+    nearby = events.where(may_have_started(events, as_of - timedelta(days=max(lengths)), as_of))
+    recent = nearby.where(is_within[max(lengths)] & (time <= moment(as_of)))
     views = select_views(recent, "user_id", "asset_id", "target", shortest.alias("shortest_window"))
 
     amounts = []

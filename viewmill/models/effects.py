@@ -8,7 +8,9 @@ it crawls when a robot and a viral asset account for most of each other's views.
 Every vector is a table with one row per asset; only dot products are collected.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from viewmill.settings import SMOOTHING
 
 MAX_STEPS = 200
 TOLERANCE = 1e-5
+RELATIVE_TOLERANCE = 5e-4
+
+_ROUNDING_ERROR = 1e-12
 
 
 def joint_effects(
@@ -27,7 +32,8 @@ def joint_effects(
 ) -> DataFrame:
     """Per user and asset: its views, and the prior plus its effect as ``adjusted_prob``.
 
-    No effect is further than ``tolerance`` from its value at the exact minimum.
+    No result is further from its value at the exact minimum than ``tolerance``, nor than
+    `RELATIVE_TOLERANCE` of its own size.
     """
     pairs = with_prior(group_totals(views, "user_id", "asset_id"))
     users, assets = _Side(pairs, "user", penalty), _Side(pairs, "asset", penalty)
@@ -36,12 +42,14 @@ def joint_effects(
         .withColumn("share", F.col("views") / F.col("value"))
         .select("user_id", "asset_id", "views", "share")
     )
-    solved = _solve_assets(links, users, assets, penalty * tolerance)
-
-    explained = users.gather(assets.spread(links, solved, F.col("effect")), "share")
-    user_effect = F.col("surplus") / F.col("weight") - F.col("value")
-    user_rows = users.totals.join(explained, "user_id").withColumn("effect", user_effect)
-    return users.report(user_rows).unionByName(assets.report(solved))
+    for solved, error in islice(_approach_assets(links, users, assets), MAX_STEPS):
+        if error <= tolerance:
+            result = materialize(_report(links, users, assets, solved))
+            (smallest,) = result.agg(F.min(F.abs("adjusted_prob"))).first()
+            tolerance = max(RELATIVE_TOLERANCE * (smallest or 0), _ROUNDING_ERROR)
+            if error <= tolerance:
+                return result
+    raise ArithmeticError(f"the effects had not converged after {MAX_STEPS} steps")
 
 
 class _Side:
@@ -49,6 +57,7 @@ class _Side:
 
     def __init__(self, pairs: DataFrame, entity: str, penalty: float) -> None:
         self._entity, self._key = entity, f"{entity}_id"
+        self.penalty = penalty
         self.totals = materialize(
             pairs.groupBy(self._key, "prior").agg(
                 *sums("views"),
@@ -79,8 +88,10 @@ class _Side:
         )
 
 
-def _solve_assets(links: DataFrame, users: _Side, assets: _Side, max_residual: float) -> DataFrame:
-    """The assets' totals with their ``effect``.
+def _approach_assets(
+    links: DataFrame, users: _Side, assets: _Side
+) -> Iterator[tuple[DataFrame, float]]:
+    """Ever better solutions: the assets' totals with their ``effect``, and a bound on its error.
 
     Each equation's diagonal exceeds the rest of its row by at least the penalty, so the largest
     residual divided by the penalty bounds every error (Varah, 1975).
@@ -88,7 +99,7 @@ def _solve_assets(links: DataFrame, users: _Side, assets: _Side, max_residual: f
     residual, guess = F.col("residual"), F.col("residual") / F.col("diagonal")
     state = _initial_state(links, users, assets)
     length = previous_energy = None
-    for _ in range(MAX_STEPS):
+    while True:
         # The image of the guess under the equations: out to the users and back.
         pull = users.gather(assets.spread(links, state, guess), "share")
         echo = assets.gather(users.spread(links, pull, F.col("value")), "views")
@@ -97,8 +108,7 @@ def _solve_assets(links: DataFrame, users: _Side, assets: _Side, max_residual: f
         worst, energy, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(residual * guess), F.sum(F.col("image") * guess)
         ).first()
-        if worst is None or worst <= max_residual:
-            return state
+        yield state, (worst or 0) / assets.penalty
 
         carry = energy / previous_energy if previous_energy else 0.0
         length = energy / (curvature - (carry * energy / length if carry else 0.0))
@@ -113,7 +123,6 @@ def _solve_assets(links: DataFrame, users: _Side, assets: _Side, max_residual: f
                 "residual": residual - length * direction_image,
             }
         )
-    raise ArithmeticError(f"the effects had not converged after {MAX_STEPS} steps")
 
 
 def _initial_state(links: DataFrame, users: _Side, assets: _Side) -> DataFrame:
@@ -134,3 +143,11 @@ def _initial_state(links: DataFrame, users: _Side, assets: _Side) -> DataFrame:
             *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
         )
     )
+
+
+def _report(links: DataFrame, users: _Side, assets: _Side, solved: DataFrame) -> DataFrame:
+    """The result rows of the solved assets, and of the users whose effects follow from them."""
+    explained = users.gather(assets.spread(links, solved, F.col("effect")), "share")
+    user_effect = F.col("surplus") / F.col("weight") - F.col("value")
+    user_rows = users.totals.join(explained, "user_id").withColumn("effect", user_effect)
+    return users.report(user_rows).unionByName(assets.report(solved))

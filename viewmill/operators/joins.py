@@ -23,6 +23,7 @@ from viewmill.scratch import materialize
 from viewmill.session import broadcast_limit, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
+_BUCKETS_PER_SLICE = 8
 
 # Splitting off the popular keys takes a second scan, which pays once they spare this share of
 # the rows their shuffle.
@@ -74,8 +75,8 @@ def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
 
     joined = rows
     for table in sorted(large, key=lambda table: table.size):
-        demand = rows.groupBy(*table.keys).count() if table.demand is None else table.demand
-        hot = hot_keys(demand, table.keys)
+        each_row_asks = rows.select(*table.keys, F.lit(1).alias("count"))
+        hot = hot_buckets(each_row_asks if table.demand is None else table.demand, table.keys)
         # A split reads its input twice, so it must not come after another join.
         popular = popular_rows(table, limit) if joined is rows else None
         if popular is None:
@@ -122,24 +123,19 @@ def popular_rows(table: LookupTable, limit: int) -> DataFrame | None:
     return table.rows.where(grade >= fitting[-1].grade)
 
 
-def hot_keys(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one slice of the rows, with the number of slices they fill.
+def hot_buckets(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The buckets of keys that hold more than one slice of the rows, and how many each fills.
 
-    A slice is a fixed fraction of a shuffle partition, so there are fewer hot keys than slices
-    whatever the data. They are listed by hash, which bounds their width too; a cold key that
-    happens to share a hash is merely salted as well.
+    A slice is a fixed fraction of a shuffle partition, so there are fewer hot buckets than slices
+    whatever the data. Counting by bucket keeps the shuffle tiny even if most keys occur once; the
+    few cold keys that share a bucket with a hot one are merely salted as well.
     """
     slices = SLICES_PER_PARTITION * shuffle_partitions(demand.sparkSession)
-    rows_per_slice = demand.agg(F.sum("count") / slices).scalar()
-    return (
-        demand.select(
-            F.xxhash64(*keys).alias("_hot_key"),
-            F.ceil(F.col("count") / rows_per_slice).alias("_slices"),
-        )
-        .where(F.col("_slices") > 1)
-        .groupBy("_hot_key")
-        .agg(F.max("_slices").alias("_slices"))
-    )
+    bucket = _bucket(demand, keys).alias("_bucket")
+    counts = demand.groupBy(bucket).agg(F.sum("count").alias("count"))
+    rows_per_slice = counts.agg(F.sum("count") / slices).scalar()
+    filled = F.ceil(F.col("count") / rows_per_slice).alias("_slices")
+    return counts.select("_bucket", filled).where(F.col("_slices") > 1)
 
 
 def salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame) -> DataFrame:
@@ -150,7 +146,7 @@ def salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame) -> DataFram
     """
 
     def with_slices(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(hot), F.xxhash64(*table.keys) == F.col("_hot_key"), "left")
+        return frame.join(F.broadcast(hot), _bucket(hot, table.keys) == F.col("_bucket"), "left")
 
     slices = F.coalesce("_slices", F.lit(1))
     plain = [named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
@@ -162,3 +158,10 @@ def salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame) -> DataFram
         # A task can hold its share of the table, so the much larger side need not be sorted.
         copied = copied.hint("shuffle_hash")
     return dealt.drop(*hot.columns).join(copied, [*table.keys, "_salt"], "left").drop("_salt")
+
+
+def _bucket(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """The leading bits of the keys' hash; as text, since equal ints and longs hash differently."""
+    buckets = _BUCKETS_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    return F.shiftrightunsigned(key_hash, 64 - (buckets - 1).bit_length())

@@ -10,6 +10,7 @@ from viewmill.functions.categories import first_item, or_unknown
 from viewmill.functions.labels import completion_label, completion_rate
 from viewmill.functions.times import moment, refresh_number
 from viewmill.operators.copies import per_distinct_row
+from viewmill.operators.pruning import may_have_started
 
 CATEGORY = "primary_category_1"
 ENTITY_COLUMNS = {"user": "user_id", "asset": "asset_id", "category": CATEGORY}
@@ -47,12 +48,14 @@ def select_views(events: DataFrame, *columns: Column | str) -> DataFrame:
 
 def views_before(events: DataFrame, cutoff: datetime, *columns: Column | str) -> DataFrame:
     """The history: the views that started before the cutoff."""
-    return select_views(events.where(F.col("event_time") < moment(cutoff)), *columns)
+    is_earlier = may_have_started(events, latest=cutoff) & (F.col("event_time") < moment(cutoff))
+    return select_views(events.where(is_earlier), *columns)
 
 
 def views_from(events: DataFrame, cutoff: datetime, *columns: Column | str) -> DataFrame:
     """The holdout: the views that started at the cutoff or later."""
-    return select_views(events.where(F.col("event_time") >= moment(cutoff)), *columns)
+    is_later = may_have_started(events, earliest=cutoff) & (F.col("event_time") >= moment(cutoff))
+    return select_views(events.where(is_later), *columns)
 
 
 def split_views(events: DataFrame, cutoff: datetime, *columns: Column | str) -> DataFrame:

@@ -54,6 +54,7 @@ def backfill(
     all the tables, each with its ``snapshot_path``.
     """
     spark = rows.sparkSession
+    # Each snapshot gets a folder of its own, so their names are needed here; their rows are not.
     paths = sorted(row.snapshot_path for row in listing.select("snapshot_path").collect())
     if not paths:
         no_rows = build_training_table(rows.limit(0), settings)

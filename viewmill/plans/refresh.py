@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewmill.features.recency import trailing_events
 from viewmill.functions.times import moment
 from viewmill.operators.nulls import NULL_PATTERN, null_counts, null_pattern
+from viewmill.operators.pruning import may_have_arrived
 from viewmill.plans.health import HealthLimits, RunSummary
 from viewmill.plans.publishing import publish_training_table
 from viewmill.plans.training import encode_views, prepare_views
@@ -61,7 +62,8 @@ def export_snapshot(
 
     Returns what was written. A refresh ignores the snapshot until it is marked complete.
     """
-    arrived = trailing_events(events, as_of, months).where(F.col("received_at") <= moment(as_of))
+    had_arrived = may_have_arrived(events, latest=as_of) & (F.col("received_at") <= moment(as_of))
+    arrived = trailing_events(events, as_of, months).where(had_arrived)
     name = SNAPSHOT_PREFIX + as_of.strftime(TAG_FORMAT)
     return write_table(arrived.select(*EVENT_COLUMNS), snapshot_folder, name)
 

@@ -83,7 +83,9 @@ def offer_outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
     """`match_offers` for whole logs of requests and events, without the requests of no offers."""
     unique = distinct_requests(requests, "user_id", "requested_at", "candidates")
     timed = materialize(unique.withColumn("half_hour", half_hour_of("requested_at")))
-    views = matchable_events(events).withColumn("half_hour", half_hour_of("event_time"))
+    first, last = (timed.agg(end("requested_at")).scalar() for end in (F.min, F.max))
+    in_reach = events.where(F.col("event_time").between(first, last + F.lit(MATCH_WINDOW)))
+    views = matchable_events(in_reach).withColumn("half_hour", half_hour_of("event_time"))
     return match_offers(timed, summarize_activity(views)).dropna(subset="asset_id")
 
 

@@ -13,7 +13,7 @@ from viewmill import files
 from viewmill.functions.times import from_epoch_micros
 from viewmill.session import local_frame
 from viewmill.settings import SNAPSHOT_PREFIX
-from viewmill.sources.tables import EVENT_COLUMNS, schema_of
+from viewmill.sources.tables import SNAPSHOT_COLUMNS, schema_of
 
 _POLL_SECONDS = 1
 
@@ -94,7 +94,7 @@ def read_snapshot(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     """A snapshot's rows. An export that left an empty file has none."""
     entry = files.describe(spark, snapshot.path)
     if not entry.is_folder and entry.size == 0:
-        return local_frame(spark, [], schema_of(EVENT_COLUMNS))
+        return local_frame(spark, [], schema_of(SNAPSHOT_COLUMNS))
     rows = spark.read.parquet(files.literal_path(snapshot.path))
     if spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "true":
         for field in rows.schema:

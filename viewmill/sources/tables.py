@@ -21,10 +21,13 @@ EVENT_COLUMNS = {
     "event_time": _TIME,
 }
 
+# Exports from the warehouse hold their times as text.
+SNAPSHOT_COLUMNS = {**EVENT_COLUMNS, "event_time": _TEXT}
+
 TABLES: dict[str, dict[str, T.DataType]] = {
     "watch_events": {**EVENT_COLUMNS, "received_at": _TIME, "platform": _TEXT},
     "snapshot_files": {"snapshot_path": _TEXT, "modified_at": _TIME},
-    "snapshot_rows": {"snapshot_path": _TEXT, **EVENT_COLUMNS, "event_time": _TEXT},
+    "snapshot_rows": {"snapshot_path": _TEXT, **SNAPSHOT_COLUMNS},
     "online_store": {"store_key": _TEXT, "field_name": _TEXT, "field_value": _TEXT},
     "ranking_requests": {
         "request_id": _LONG,

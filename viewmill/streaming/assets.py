@@ -104,6 +104,9 @@ class TrendingAssets(ViewJob):
         windows = (
             self._counts.read()
             .where(near_days(F.col("view_date"), days, before=1, after=1))
+            # Shuffled before each count is spread over its six windows. The calendar bounds the
+            # rows of the hottest asset.
+            .repartition("asset_id")
             .withColumn("end", F.explode(F.sequence(period + 1, period + REFRESHES_PER_DAY)))
             .where(near_days(end_date, days, after=1))
             .groupBy("end", "asset_id")
