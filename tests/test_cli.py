@@ -53,6 +53,15 @@ def test_from_the_log_to_a_store_dump(spark, tmp_path):
     assert_same_rows(read_table(spark, data, "online_store"), golden.ALL_FIELDS)
 
 
+def test_refreshing_incrementally(spark, tmp_path):
+    expiring = event(99, event_time="2024-01-15")
+    data = write_tables(tmp_path, watch_events=[expiring, *golden.EVENTS])
+    places = [f"--events={data}/watch_events.parquet", f"--folder={tmp_path}/totals"]
+    for day in "2024-03-01", "2024-05-31", "2024-05-31":
+        main(["refresh-incrementally", *places, f"--asset-store={data}/store", f"--as-of={day}"])
+    assert_same_rows(ParquetStore(f"{data}/store").dump(spark), golden.ALL_FIELDS)
+
+
 def test_recovering_from_a_folder_of_snapshots(spark, snapshots, tmp_path):
     main(["backfill", f"--snapshots={snapshots}", f"--output={tmp_path}/training"])
     main(["rebuild-store", f"--snapshots={snapshots}", f"--asset-store={tmp_path}/store"])

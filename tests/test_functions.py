@@ -30,6 +30,7 @@ def test_rate_and_label_follow_floating_point_division(spark, ansi):
         (-9.0, -10.0, 0.9, 1),
         (5.0, 0.0, math.inf, 1),
         (-5.0, 0.0, -math.inf, 0),
+        (5.0, -0.0, -math.inf, 0),
         (0.0, 0.0, math.nan, 0),
         (math.nan, 1.0, math.nan, 0),
         (1.0, math.inf, 0.0, 0),

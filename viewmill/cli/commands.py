@@ -9,6 +9,7 @@ from typing import NamedTuple
 from viewmill.models.ranking import rank_requests
 from viewmill.plans import publishing, recovery
 from viewmill.plans.health import HealthLimits
+from viewmill.plans.incremental import refresh_from_totals
 from viewmill.plans.refresh import TAG_FORMAT, Refresh, export_snapshot, export_training_table
 from viewmill.session import current_session
 from viewmill.sinks.mirrored import MirroredStore
@@ -55,6 +56,15 @@ def refresh_from_warehouse(args: Namespace) -> None:
     _refresh_job(args).from_events(read_view(current_session(), source), _tag(args))
 
 
+def refresh_incrementally(args: Namespace) -> None:
+    """Publish from kept totals and the event log's latest changes, without a training table.
+
+    The log must be complete up to the window's end. The first run reads the whole window.
+    """
+    events = bind_table(current_session().read.parquet(args.events), "watch_events")
+    refresh_from_totals(events, args.as_of, args.folder, *_stores(args), args.months)
+
+
 def watch(args: Namespace) -> None:
     """Refresh whenever a newer snapshot has landed.
 
@@ -142,6 +152,11 @@ COMMANDS = {
         ("url", "view", "output", "asset_store"),
         ("tag", "split_column", "readers", *_REFRESHING),
     ),
+    "refresh-incrementally": Command(
+        refresh_incrementally,
+        ("events", "as_of", "folder", "asset_store"),
+        ("months", *_PUBLISHING),
+    ),
     "watch": Command(watch, ("snapshots", "output", "asset_store", "state"), _REFRESHING + _PACE),
     "stream": Command(stream, ("data", "state"), _PACE),
     "export-snapshot": Command(cut_snapshot, ("events", "snapshots", "as_of"), ("months",)),

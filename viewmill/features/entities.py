@@ -27,7 +27,14 @@ def user_table(views: DataFrame, pooled: bool = False, scope: Sequence[str] = ()
 
     With ``pooled``, ids that share a hash share their statistics, as in the training table.
     """
-    users = with_prior(group_totals(views, *scope, "user_id"), scope)
+    return users_from_totals(group_totals(views, *scope, "user_id"), pooled, scope)
+
+
+def users_from_totals(
+    totals: DataFrame, pooled: bool = False, scope: Sequence[str] = ()
+) -> DataFrame:
+    """`user_table` from the views and positives per user."""
+    users = with_prior(totals, scope)
     if pooled:
         users = pool_by_hash(users, "user_id", scope)
     return users.select(
@@ -58,7 +65,14 @@ def asset_table(views: DataFrame, pooled: bool = False, scope: Sequence[str] = (
 
     ``pooled`` is as for `user_table`.
     """
-    pairs = with_prior(group_totals(views, *scope, "asset_id", CATEGORY), scope)
+    return assets_from_totals(group_totals(views, *scope, "asset_id", CATEGORY), pooled, scope)
+
+
+def assets_from_totals(
+    totals: DataFrame, pooled: bool = False, scope: Sequence[str] = ()
+) -> DataFrame:
+    """`asset_table` from the views and positives per asset and category."""
+    pairs = with_prior(totals, scope)
     categories, assets = category_totals(pairs, scope), asset_totals(pairs, scope)
     if pooled:
         categories = pool_by_hash(categories, CATEGORY, scope)

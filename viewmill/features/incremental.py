@@ -9,7 +9,7 @@ from viewmill.features.recency import trailing_events
 from viewmill.functions.times import EPOCH, in_window, moment, window_start
 from viewmill.operators.pruning import may_have_arrived, may_have_started
 from viewmill.operators.totals import ENTITY_KEY, per_entity, sums, watch_probability, with_prior
-from viewmill.operators.views import PUBLISHED_ENTITIES, select_views
+from viewmill.operators.views import CATEGORY, PUBLISHED_ENTITIES, select_views
 from viewmill.settings import WINDOW_MONTHS
 from viewmill.sinks.versioned import VersionedTable
 
@@ -20,12 +20,17 @@ class WindowTotals:
     """A stored table of each user's and asset's views and positives in the rolling window.
 
     The window at a moment holds the views that had arrived by then. That moment is the table's
-    version, so totals and moment always change together.
+    version, so totals and moment always change together. With ``by_category``, an asset has a row
+    for each category that it was watched under.
     """
 
-    def __init__(self, spark: SparkSession, path: str, months: int = WINDOW_MONTHS) -> None:
-        schema = "entity string, entity_id string, views bigint, positives bigint"
-        self._table = VersionedTable(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, months: int = WINDOW_MONTHS, by_category: bool = False
+    ) -> None:
+        self._details = [CATEGORY] if by_category else []
+        self._key = [*ENTITY_KEY, *self._details]
+        columns = [*(f"{name} string" for name in self._key), "views bigint", "positives bigint"]
+        self._table = VersionedTable(spark, path, ", ".join(columns))
         self._months = months
 
     def as_of(self) -> datetime | None:
@@ -51,11 +56,11 @@ class WindowTotals:
         stored = self.read().withColumns({"added": F.lit(0), "expired": F.lit(0)})
         merged = with_prior(
             changes.unionByName(stored)
-            .groupBy(*ENTITY_KEY)
+            .groupBy(*self._key)
             .agg(*sums("added", "expired", "views", "positives"))
         )
         has_views = F.col("views") > 0
-        remaining = merged.where(has_views).select(*ENTITY_KEY, "views", "positives")
+        remaining = merged.where(has_views).select(*self._key, "views", "positives")
         self._table.replace(remaining, (as_of - EPOCH) // _MICROSECOND)
         return merged.withColumn("prob", F.when(has_views, watch_probability())).drop("prior")
 
@@ -70,9 +75,11 @@ class WindowTotals:
             nearby = events.where(is_near_an_end | may_have_arrived(events, old, new))
             crossing = nearby.where(is_in != self._counts_at(old))
         sign = F.when(is_in, 1).otherwise(-1).alias("views")
-        moved = select_views(crossing, "user_id", "asset_id", "target", sign)
+        moved = select_views(crossing, "user_id", "asset_id", *self._details, "target", sign)
+        is_asset = F.col("entity") == "asset"
         return per_entity(moved, PUBLISHED_ENTITIES).select(
             *ENTITY_KEY,
+            *(F.when(is_asset, F.col(name)).alias(name) for name in self._details),
             (F.col("views") > 0).cast("long").alias("added"),
             (F.col("views") < 0).cast("long").alias("expired"),
             "views",

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from viewmill.settings import UNKNOWN
 
+# The look behind keeps a long run of spaces from being tried again at each of its positions.
+_COMMA_AND_SPACES = "(?:(?<! ) +)?, *"
+
 
 def first_item(items: Column | str) -> Column:
     """The text before the first comma, untrimmed."""
@@ -18,7 +21,7 @@ def later_items(items: Column | str) -> Column:
 
 def distinct_items(items: Column | str) -> Column:
     """An array of the different non-empty items, without their outer spaces."""
-    return F.array_remove(F.array_distinct(F.split(F.trim(items), " *, *")), "")
+    return F.array_remove(F.array_distinct(F.split(F.trim(items), _COMMA_AND_SPACES)), "")
 
 
 def or_unknown(text: Column | str) -> Column:

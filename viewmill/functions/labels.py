@@ -11,7 +11,8 @@ from viewmill.settings import COMPLETION_THRESHOLD
 def completion_rate(watch_time: str = "watch_time", duration: str = "video_duration") -> Column:
     """Watch time over duration, uncapped. A zero duration gives infinity or NaN, not an error."""
     watched, length = F.col(watch_time).cast("double"), F.col(duration).cast("double")
-    return F.when(length == 0, watched * math.inf).otherwise(F.try_divide(watched, length))
+    signed_infinity = F.pow(length, -1)
+    return F.when(length == 0, watched * signed_infinity).otherwise(F.try_divide(watched, length))
 
 
 def completion_label(rate: Column, threshold: float = COMPLETION_THRESHOLD) -> Column:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewmill import files
 from viewmill.functions.smoothing import mean_label, smoothed_mean
 from viewmill.operators.joins import LookupTable, lookup, row_bytes
 from viewmill.operators.totals import sums
@@ -22,19 +25,32 @@ _AMOUNTS = ("views", "labelled", "positives")
 # The key name of the totals over a whole scope.
 _WHOLE_SCOPE = ""
 
+_OVERVIEW_FILE = "_overview.json"
+
+
+class Overview(NamedTuple):
+    """The mean label of all fitted rows, and the size in bytes of each key's totals."""
+
+    prior: float | None
+    sizes: dict[str, int]
+
 
 @dataclass(frozen=True)
 class KeyStatistics:
     """Row counts and label sums for every value of several keys.
 
-    ``totals`` has a row per key and value: ``key_name``, the key columns, ``views``, the number of
-    ``labelled`` views and their ``positives``. Rows that differ in the ``scope`` columns share
-    nothing, not even the prior.
+    Attributes:
+        totals: A row per key and value: ``key_name``, the key columns, ``views``, the number of
+            ``labelled`` views and their ``positives``.
+        scope: Rows that differ in these columns share nothing, not even the prior.
+        fitted_on: The rows that were counted, if at hand. Their hot keys need no second count.
+        saved_overview: What was saved beside the totals, if they were loaded.
     """
 
     totals: DataFrame
     scope: tuple[str, ...] = ()
     fitted_on: DataFrame | None = None
+    saved_overview: Overview | None = None
 
     @classmethod
     def fit(
@@ -67,16 +83,20 @@ class KeyStatistics:
     @classmethod
     def load(cls, spark: SparkSession, path: str, scope: Sequence[str] = ()) -> KeyStatistics:
         """Statistics that `save` wrote."""
-        return cls(spark.read.parquet(path), tuple(scope))
+        overview = Overview(**json.loads(files.read_text(spark, f"{path}/{_OVERVIEW_FILE}")))
+        totals = spark.read.parquet(files.literal_path(path))
+        return cls(totals, tuple(scope), saved_overview=overview)
 
     def save(self, path: str) -> None:
-        """Write the statistics to a new folder. Each key's totals add up to the prior."""
+        """Write the totals and the prior to a new folder."""
         self.totals.write.parquet(path)
+        overview = json.dumps(self._overview._asdict())
+        files.write_text(self.totals.sparkSession, f"{path}/{_OVERVIEW_FILE}", overview)
 
     @property
     def prior(self) -> float | None:
         """The mean label of all fitted rows, if any had a label."""
-        return next((row.prior for row in self._summary.values()), None)
+        return self._overview.prior
 
     def without_scope(self) -> KeyStatistics:
         """The statistics of all scopes together, without another pass over the fitted rows."""
@@ -134,16 +154,19 @@ class KeyStatistics:
         return attached.withColumns(encodings).select(*rows.columns, *encodings)
 
     @cached_property
-    def _summary(self) -> dict[str, Row]:
-        """One row per key, with the size of its table and the prior."""
+    def _overview(self) -> Overview:
+        if self.saved_overview:
+            return self.saved_overview
         size = F.sum(row_bytes(self.totals.drop("key_name").schema)).alias("size")
         prior = mean_label(views="labelled").alias("prior")
-        summary = self.totals.groupBy("key_name").agg(size, prior)
-        return {row.key_name: row for row in summary.collect()}
+        per_key = self.totals.groupBy("key_name").agg(size, prior).collect()
+        # The totals of every key add up to the same prior.
+        any_prior = next((row.prior for row in per_key), None)
+        return Overview(any_prior, {row.key_name: row.size for row in per_key})
 
     def _table(self, rows: DataFrame, name: str, key: Key) -> LookupTable:
         columns = (*self.scope, *key_columns(key))
-        size = self._summary[_key_name(key)].size if self._summary else 0
+        size = self._overview.sizes[_key_name(key)] if self._overview.sizes else 0
         totals = self.totals.where(F.col("key_name") == _key_name(key))
         amounts = [F.col(amount).alias(f"{name}_{amount}") for amount in _AMOUNTS]
         table = LookupTable(totals.select(*columns, *amounts), columns, size)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.scratch import materialize, shared_folder
+from viewmill.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -43,8 +44,13 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     checkpoint pins the ranges, whose bounds would differ if the sort ran again.
     """
     shared_folder(frame.sparkSession)
-    # The input partition breaks ties, so that a mass of equal rows can span several ranges.
-    in_order = frame.withColumn(name, F.spark_partition_id()).orderBy(*order, name)
+    # The input partition breaks ties, so that a mass of equal rows can span several ranges. Their
+    # number is fixed, or Spark would merge those ranges again because they compress so well.
+    in_order = (
+        frame.withColumn(name, F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(frame.sparkSession), *order, name)
+        .sortWithinPartitions(*order)
+    )
     ranged = in_order.withColumn(name, F.monotonically_increasing_id()).checkpoint()
     range_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_number).count().collect())

@@ -5,19 +5,21 @@ A job that keeps something takes a ``folder``; without one it uses a new folder
 `viewmill.plans.refresh`.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.features.incremental import WindowTotals
 from viewmill.functions.records import key_head
 from viewmill.plans import leak_free
+from viewmill.plans.incremental import refresh_from_totals
 from viewmill.plans.publishing import publish_assets, publish_users
 from viewmill.plans.recovery import backfill, rebuild_store
 from viewmill.plans.refresh import TAG_FORMAT, export_snapshot
 from viewmill.plans.training import build_training_table
 from viewmill.scratch import work_folder
-from viewmill.settings import AS_OF, CHANGE_TOLERANCE, WINDOW_MONTHS, FeatureSettings
+from viewmill.settings import AS_OF, CHANGE_TOLERANCE, REFRESH_HOURS, WINDOW_MONTHS, FeatureSettings
 from viewmill.sinks.mirrored import MirroredStore
 from viewmill.sinks.online import ParquetStore, open_store, restore_dump
 from viewmill.sources.archive import read_archive, rows_of_newest
@@ -130,6 +132,23 @@ def publish_changed_fields(
     return outbox.dump(spark)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None
+) -> DataFrame:
+    """Refresh a store from kept totals and the few views that entered or left the window.
+
+    A folder without totals is first brought to the refresh before. Returns the fields of the
+    folder's Parquet store, which are what a full refresh of the same window would publish.
+    """
+    events, folder = read_events(spark, data_dir), folder or work_folder(spark, "incremental")
+    totals_folder, store = f"{folder}/totals", ParquetStore(f"{folder}/store")
+    totals = WindowTotals(spark, totals_folder, by_category=True)
+    if totals.as_of() is None:
+        totals.advance(events, as_of - timedelta(hours=REFRESH_HOURS))
+    refresh_from_totals(events, as_of, totals_folder, store, store)
+    return store.dump(spark)
+
+
 def export_raw_snapshot(
     spark: SparkSession,
     data_dir: str,

@@ -69,6 +69,11 @@ held AS (
 SELECT fresh.* FROM fresh LEFT JOIN held USING (store_key, field_name)
 WHERE (text = field_value OR abs(number - TRY_CAST(field_value AS DOUBLE)) <= 0.001) IS NOT TRUE"""
 
+INCREMENTAL_REFRESH = f"""
+WITH arrived AS (FROM watch_events WHERE {IN_WINDOW} AND received_at <= '2024-05-31 12:00:00'),
+views AS ({sql.labelled("arrived")}), training AS ({sql.training("views")})
+{sql.asset_records("training")} UNION ALL {sql.user_records("training")}"""
+
 EXPORT_RAW_SNAPSHOT = f"""
 SELECT '31_05_2024_12_00_00' AS snapshot_tag, event_id, user_id, asset_id, watch_time,
        video_duration, primary_categories, secondary_categories, event_time

@@ -15,8 +15,11 @@ _ASSET_FIELDS = ("prob_pc_1_watch", "prob_asset_watch", "asset_vv")
 
 
 def distinct_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each request once, with its id and ``columns``. Rows that share an id are copies."""
-    return requests.select("request_id", *columns).distinct()
+    """Each request once, with its id and ``columns``. Rows that share an id are copies.
+
+    This leaves them partitioned by id, which a later ranking within each request can reuse.
+    """
+    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
 
 
 def offered_assets(requests: DataFrame) -> DataFrame:

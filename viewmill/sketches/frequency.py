@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import ENTITY_KEY, per_entity
 from viewmill.operators.views import ENTITY_COLUMNS, PUBLISHED_ENTITIES, select_views, view_column
 from viewmill.scratch import materialize
@@ -68,10 +69,10 @@ class CountMin:
         return spark.read.schema(schema).parquet(self._folder(path))
 
     def estimate(self, ids: DataFrame, counters: DataFrame) -> DataFrame:
-        """The ``estimated_vv`` of each distinct id. Ids hash evenly, so no cell is a hot key."""
+        """The ``estimated_vv`` of each distinct id: the least of its counters."""
+        table = LookupTable.measure(counters, "entity", "cell")
         return (
-            self._cells(ids.select(*ENTITY_KEY))
-            .join(counters, ["entity", "cell"], "left")
+            lookup(self._cells(ids.select(*ENTITY_KEY)), table)
             .groupBy(*ENTITY_KEY)
             .agg(F.min(F.zeroifnull("counter")).alias("estimated_vv"))
         )
