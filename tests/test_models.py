@@ -29,7 +29,7 @@ from viewmill.models.factors import FactorModel, FactorSettings
 from viewmill.models.logistic import Problem, fit_many, fit_one
 from viewmill.models.ranking import RankingModel
 from viewmill.models.search import SearchSpace, search_models
-from viewmill.operators.views import select_views
+from viewmill.operators.views import CATEGORY, select_views
 from viewmill.session import local_frame
 from viewmill.sources.tables import read_events
 from viewmill.sql import HOLDOUT, VIEWS, probability
@@ -283,7 +283,20 @@ def test_factors_find_taste_even_when_every_id_is_learned_in_parts(spark):
         local_frame(spark, rows, "user_id string, asset_id string, target long")
         for rows in (pairs[300:], pairs[:300])
     )
-    scored = FactorModel.fit(seen, FactorSettings(pairs_per_part=20)).score(unseen).toPandas()
+    one_category = seen.withColumn(CATEGORY, F.lit("music"))
+    model = FactorModel.fit(one_category, FactorSettings(pairs_per_part=20))
+    scored = model.score(unseen).toPandas()
+    assert auc(scored.score, scored.target) > 0.95
+
+
+def test_factors_place_an_asset_of_one_view_by_its_category(spark):
+    def view(user, asset):
+        return f"u{user}", f"a{asset}", f"c{asset % 2}", int(user % 2 == asset % 2)
+
+    schema = f"user_id string, asset_id string, {CATEGORY} string, target long"
+    seen = local_frame(spark, [view(asset // 40, asset) for asset in range(400)], schema)
+    unseen = local_frame(spark, [view(asset % 9, asset) for asset in range(360, 400)], schema)
+    scored = FactorModel.fit(seen, FactorSettings()).score(unseen.drop(CATEGORY)).toPandas()
     assert auc(scored.score, scored.target) > 0.95
 
 

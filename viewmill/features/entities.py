@@ -60,6 +60,12 @@ def category_totals(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*scope, CATEGORY, "prior").agg(*sums("views", "positives"))
 
 
+def most_viewed_categories(totals: DataFrame, count: int) -> list[str]:
+    """From any totals that go by category: the names of the most viewed ones, ties by name."""
+    by_views = totals.groupBy(CATEGORY).agg(*sums("views")).orderBy(F.desc("views"), CATEGORY)
+    return [name for name, _ in by_views.limit(count).collect()]
+
+
 def asset_table(views: DataFrame, pooled: bool = False, scope: Sequence[str] = ()) -> DataFrame:
     """Each asset's view count and watch probability, with its category and that one's probability.
 

@@ -32,3 +32,8 @@ def or_unknown(text: Column | str) -> Column:
 def smallest_known(category: str) -> Column:
     """Aggregate: the smallest category, and the placeholder only if there is no other."""
     return or_unknown(F.min(F.nullif(F.col(category), F.lit(UNKNOWN))))
+
+
+def commonest(value: str, count: str) -> Column:
+    """Aggregate over one row per value: the value with the greatest count, ties to the smallest."""
+    return F.min_by(value, F.struct(-F.col(count), value))

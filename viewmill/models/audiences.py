@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.operators.totals import group_totals, sums, watch_probability, with_prior
+from viewmill.features.entities import most_viewed_categories
+from viewmill.operators.totals import group_totals, watch_probability, with_prior
 from viewmill.operators.views import CATEGORY, select_views
 from viewmill.scratch import materialize
 
@@ -23,10 +24,9 @@ def taste_vectors(events: DataFrame, categories: int = MAIN_CATEGORIES) -> DataF
     """Per user, one column per most viewed category: their probability there, or else the prior."""
     views = select_views(events, "user_id", CATEGORY, "target")
     pairs = with_prior(group_totals(views, "user_id", CATEGORY))
-    by_views = pairs.groupBy(CATEGORY).agg(*sums("views")).orderBy(F.desc("views"), CATEGORY)
     tastes = [
         F.coalesce(F.max(F.when(F.col(CATEGORY) == name, F.col("prob"))), F.max("prior"))
-        for name, _ in by_views.limit(categories).collect()
+        for name in most_viewed_categories(pairs, categories)
     ]
     if not tastes:
         return pairs.select("user_id")

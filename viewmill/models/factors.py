@@ -1,24 +1,30 @@
 """User and asset vectors whose dot product captures personal taste.
 
-Most of a completion is explained by how easily the user is pleased and how good the asset is.
-Those offsets are taken out first, and alternating least squares factorises what remains.
+A completion is explained in three stages, each from what the one before leaves over:
+
+1. Offsets for how good the asset is and how easily the user is pleased.
+2. One axis per main category: the asset's share of it, and the user's liking for it. Most assets
+   have too few viewers to learn a vector from, and this still tells who will like them.
+3. Latent axes from alternating least squares, for tastes that cut across categories.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.features.entities import most_viewed_categories
 from viewmill.functions.smoothing import mean_label
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.ordering import running_totals
 from viewmill.operators.totals import group_totals, sums, with_prior
-from viewmill.operators.views import views_before, views_from
+from viewmill.operators.views import CATEGORY, views_before, views_from
 from viewmill.scratch import materialize, scratch_scope
 from viewmill.settings import SMOOTHING
 
@@ -29,10 +35,16 @@ _PAIRS_PER_BLOCK = 5_000_000
 class FactorSettings:
     """How the vectors are learned.
 
-    MLlib solves each vector within one task. An id with more than ``pairs_per_part`` partners is
-    therefore learned in several parts, which together hold all its pairs and are then averaged.
+    Attributes:
+        categories: How many of the most viewed categories get an axis.
+        rank: The number of latent axes.
+        penalty: The regularisation of the latent axes.
+        sweeps: How often users and assets are solved in turn.
+        pairs_per_part: MLlib solves each vector within one task. An id with more partners than
+            this is learned in several parts, which together hold all its pairs and are averaged.
     """
 
+    categories: int = 12
     rank: int = 4
     penalty: float = 0.15
     sweeps: int = 5
@@ -49,16 +61,16 @@ class FactorModel:
     @classmethod
     def fit(cls, views: DataFrame, settings: FactorSettings) -> FactorModel | None:
         """Learn from labelled views; without any there is no model."""
-        totals = with_prior(group_totals(views, "user_id", "asset_id"))
-        pair_count = totals.count()
-        if not pair_count:
+        totals = with_prior(group_totals(views, "user_id", "asset_id", CATEGORY))
+        categories = most_viewed_categories(totals, settings.categories)
+        if not categories:
             return None
         pairs = totals.withColumn("surplus", F.col("positives") - F.col("views") * F.col("prior"))
-        assets, pairs = _take_out_offsets(pairs, "asset", settings)
-        users, pairs = _take_out_offsets(pairs, "user", settings)
+        assets, pairs = _explain_by_asset(pairs, categories, settings)
+        users, pairs = _explain_by_user(pairs, categories, settings)
 
         parallelism = views.sparkSession.sparkContext.defaultParallelism
-        blocks = max(parallelism, math.ceil(pair_count / _PAIRS_PER_BLOCK))
+        blocks = max(parallelism, math.ceil(totals.count() / _PAIRS_PER_BLOCK))
         fitted = ALS(
             userCol="user_part",
             itemCol="asset_part",
@@ -86,16 +98,16 @@ class FactorModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``score`` to rows with a user and an asset; an unseen id contributes nothing."""
-        rank = len(self.users.first().vector)
+        length = len(self.users.first().vector)
 
         def terms(table: DataFrame, side: str) -> LookupTable:
-            axes = [F.col("vector")[axis].alias(f"{side}_{axis}") for axis in range(rank)]
-            offset = F.col("offset").alias(f"{side}_offset")
-            return LookupTable.measure(table.select(f"{side}_id", offset, *axes), f"{side}_id")
+            axes = [f"vector[{axis}] AS {side}_{axis}" for axis in range(length)]
+            flat = table.selectExpr(f"{side}_id", f"`offset` AS {side}_offset", *axes)
+            return LookupTable.measure(flat, f"{side}_id")
 
-        products = [F.col(f"user_{axis}") * F.col(f"asset_{axis}") for axis in range(rank)]
+        dot_product = F.expr(" + ".join(f"user_{axis} * asset_{axis}" for axis in range(length)))
         prior = self.assets.agg(mean_label()).scalar()
-        score = sum(map(F.zeroifnull, ["user_offset", "asset_offset", *products]), prior)
+        score = sum(map(F.zeroifnull, ["user_offset", "asset_offset", dot_product]), prior)
         known = lookup(pairs, terms(self.users, "user"), terms(self.assets, "asset"))
         return known.select(*pairs.columns, score.alias("score"))
 
@@ -110,46 +122,81 @@ def predict_later_views(
     columns = ["user_id", "asset_id", "target"]
     later = views_from(events, cutoff, "event_id", *columns)
     with scratch_scope(events.sparkSession):
-        model = FactorModel.fit(views_before(events, cutoff, *columns), settings)
+        model = FactorModel.fit(views_before(events, cutoff, *columns, CATEGORY), settings)
         if model is None:
             return later.withColumn("score", F.lit(0.5))
         model.save(model_folder)
     return FactorModel.load(events.sparkSession, model_folder).score(later)
 
 
-def _take_out_offsets(
-    pairs: DataFrame, side: str, settings: FactorSettings
+def _explain_by_asset(
+    pairs: DataFrame, categories: Sequence[str], settings: FactorSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The assets with their offset and category shares, and the pairs less that offset."""
+    shares = [_sum_in(name, "views") / F.sum("views") for name in categories]
+    assets = _numbered_ids(pairs, "asset_id", shares, settings)
+    return assets, materialize(_less(pairs, assets, "asset", F.col("offset")))
+
+
+def _explain_by_user(
+    pairs: DataFrame, categories: Sequence[str], settings: FactorSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """One side's ids with their offset and part numbers, and the pairs less that offset.
+    """The users with their offset and category likings, and the pairs less both."""
+    likings, own_liking = [], []
+    for axis, name in enumerate(categories):
+        views = _sum_in(name, "views")
+        likings.append((_sum_in(name, "surplus") - views * _offset()) / (views + SMOOTHING))
+        own_liking.append(F.when(F.col(CATEGORY) == name, F.col(f"axis_{axis}")))
+    users = _numbered_ids(pairs, "user_id", likings, settings)
+    explained = F.col("offset") + F.coalesce(*own_liking, F.lit(0.0))
+    return users, _less(pairs, users, "user", explained)
+
+
+def _sum_in(category: str, amount: str) -> Column:
+    return F.sum(F.when(F.col(CATEGORY) == category, F.col(amount)).otherwise(0))
+
+
+def _offset() -> Column:
+    return F.sum("surplus") / (F.sum("views") + SMOOTHING)
+
+
+def _numbered_ids(
+    pairs: DataFrame, key: str, axes: Sequence[Column], settings: FactorSettings
+) -> DataFrame:
+    """One side's ids with their totals, offset, category axes and range of part numbers.
 
     MLlib wants integer ids. Parts are numbered consecutively, where hashing would collide.
     """
-    key = f"{side}_id"
-    totals = pairs.groupBy(key).agg(
-        *sums("views", "positives"),
-        (F.sum("surplus") / (F.sum("views") + SMOOTHING)).alias("offset"),
-        F.count("*").alias("count"),
-        F.ceil(F.count("*") / settings.pairs_per_part).alias("parts"),
+    per_category = pairs.groupBy(key, CATEGORY).agg(
+        *sums("views", "positives", "surplus"), F.count("*").alias("count")
     )
-    ids = materialize(
-        running_totals(totals, [], [key], "parts").withColumn(
-            "first_part", F.col("running_parts") - F.col("parts")
-        )
+    totals = per_category.groupBy(key).agg(
+        *sums("views", "positives", "count"),
+        _offset().alias("offset"),
+        *(value.alias(f"axis_{axis}") for axis, value in enumerate(axes)),
+        F.ceil(F.sum("count") / settings.pairs_per_part).alias("parts"),
     )
-    table = LookupTable.measure(ids.select(key, "offset", "first_part", "parts"), key, demand=ids)
+    first_part = F.col("running_parts") - F.col("parts")
+    numbered = running_totals(totals, [], [key], "parts").withColumn("first_part", first_part)
+    return materialize(numbered.drop("running_parts"))
+
+
+def _less(pairs: DataFrame, ids: DataFrame, side: str, explained: Column) -> DataFrame:
+    """The pairs with one side's part number, less what that side explains of each view."""
+    table = LookupTable.measure(ids.drop("views", "positives", "count"), f"{side}_id", demand=ids)
     part = F.col("first_part") + F.pmod(F.xxhash64("user_id", "asset_id"), "parts")
-    remaining = lookup(pairs, table).withColumns(
-        {f"{side}_part": part, "surplus": F.col("surplus") - F.col("views") * F.col("offset")}
-    )
-    return ids, materialize(remaining.drop("offset", "first_part", "parts"))
+    surplus = F.col("surplus") - F.col("views") * explained
+    remaining = lookup(pairs, table).withColumn("surplus", surplus)
+    return remaining.select(*pairs.columns, part.alias(f"{side}_part"))
 
 
 def _with_vectors(ids: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
-    parts = F.explode(F.sequence("first_part", F.col("running_parts") - 1))
-    mean = F.array(*(F.avg(F.col("features")[axis]) for axis in range(rank)))
+    parts = F.explode(F.sequence("first_part", F.col("first_part") + F.col("parts") - 1))
+    category_axes = [F.max(name) for name in ids.columns if name.startswith("axis_")]
+    latent_axes = [F.avg(F.col("features")[axis]) for axis in range(rank)]
     return (
         ids.withColumn("id", parts)
         .join(factors, "id")
         .groupBy(key, "views", "positives", "offset")
-        .agg(mean.alias("vector"))
+        .agg(F.array(*category_axes, *latent_axes).alias("vector"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.features.entities import category_totals
-from viewmill.functions.categories import smallest_known
+from viewmill.functions.categories import commonest, smallest_known
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import (
     ENTITY_KEY,
@@ -45,7 +45,6 @@ def variant_spellings(events: DataFrame) -> DataFrame:
     ``stray_views`` are those that the commonest spelling's statistics miss.
     """
     views = select_views(events, "user_id", "asset_id", CATEGORY)
-    commonest = F.min_by("entity_id", F.struct(-F.col("count"), "entity_id"))
     return (
         per_entity(views, ALL_ENTITIES)
         .groupBy(*ENTITY_KEY)
@@ -53,7 +52,7 @@ def variant_spellings(events: DataFrame) -> DataFrame:
         .groupBy("entity", F.lower(F.trim("entity_id")).alias("normalized_id"))
         .agg(
             F.count("*").alias("spellings"),
-            commonest.alias("commonest_spelling"),
+            commonest("entity_id", "count").alias("commonest_spelling"),
             F.sum("count").alias("views"),
             (F.sum("count") - F.max("count")).alias("stray_views"),
         )
@@ -72,7 +71,7 @@ def category_conflicts(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("category_count"),
             smallest_known(CATEGORY).alias("published_category"),
-            F.min_by(CATEGORY, F.struct(-F.col("views"), CATEGORY)).alias("commonest_category"),
+            commonest(CATEGORY, "views").alias("commonest_category"),
             F.min("prob").alias("min_prob"),
             F.max("prob").alias("max_prob"),
         )
