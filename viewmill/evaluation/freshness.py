@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.features.history import RefreshHistory, priors_when_asked, totals_when_asked
+from viewmill.features.history import priors_when_asked, timed_views, timeline, totals_when_asked
 from viewmill.features.model_inputs import FEATURE_KEYS
 from viewmill.functions.smoothing import squared_error
 from viewmill.functions.times import moment, refresh_number, window_start
@@ -62,16 +62,15 @@ def refresh_interval_errors(
     """
     if any(hours <= 0 or hours % REFRESH_HOURS for hours in intervals):
         raise SettingsError(f"intervals must be positive multiples of {REFRESH_HOURS} hours")
-    history = RefreshHistory(events)
-    later = history.views.where(F.col("moment") >= refresh_number(moment(cutoff)))
+    views = timed_views(events)
+    later = views.where(F.col("moment") >= refresh_number(moment(cutoff)))
 
     # One question per view and interval; each interval counts its views in columns of its own.
-    skipped = F.pmod("moment", (F.col("hours") / REFRESH_HOURS).cast("long"))
-    counts, unpacked = [], []
+    counts, unpacked = {}, []
     for hours in intervals:
         is_own = F.col("hours") == hours
-        counts.append(F.when(is_own, 1).alias(f"views_{hours}"))
-        counts.append(F.when(is_own, F.col("target")).alias(f"positives_{hours}"))
+        counts[f"views_{hours}"] = F.when(is_own, 1)
+        counts[f"positives_{hours}"] = F.when(is_own, F.col("target"))
         unpacked.append(
             F.struct(
                 F.lit(hours).cast("long").alias("hours"),
@@ -79,13 +78,15 @@ def refresh_interval_errors(
                 F.col(f"positives_{hours}").alias("later_positives"),
             )
         )
-    questions = later.withColumn("hours", F.explode(F.lit(list(intervals)))).select(
-        "user_id", "asset_id", (F.col("moment") - skipped).alias("moment"), *counts
-    )
-    changes, asked = (per_entity(rows, PUBLISHED_ENTITIES) for rows in (history.changes, questions))
-    totals = lookup(
-        totals_when_asked(changes, asked, ENTITY_KEY), priors_when_asked(history.changes, questions)
+    skipped = F.pmod("moment", (F.col("hours") / REFRESH_HOURS).cast("long"))
+    questions = (
+        later.withColumn("hours", F.explode(F.lit(list(intervals))))
+        .withColumns({"moment": F.col("moment") - skipped, **counts})
+        .select("user_id", "asset_id", "moment", *counts)
     )
+    entries = timeline(views, questions)
+    by_id = totals_when_asked(per_entity(entries, PUBLISHED_ENTITIES), ENTITY_KEY, list(counts))
+    totals = lookup(by_id, priors_when_asked(entries))
     per_interval = totals.select("*", F.inline(F.array(*unpacked))).dropna(subset="later_views")
     return _errors(per_interval, "hours")
 

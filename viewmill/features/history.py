@@ -1,8 +1,12 @@
 """Features as they stood at earlier moments.
 
 A view is never joined to the many windows that hold it. It becomes a change of +1 where it enters
-and of -1 where it leaves, and a running sum per id gives the totals at every moment. The changes
-are summed per moment first, so the hottest id has no more rows than the calendar has moments.
+and of -1 where it leaves, and a running sum per id gives the totals at every moment. An id's views
+are first summed into cohorts that enter and leave together, so the calendar, and not the number of
+views, bounds the rows of the hottest id.
+
+Except in `asset_history`, a ``moment`` is the number of a refresh. A refresh knows the views of its
+window that have both happened and arrived.
 """
 
 from collections.abc import Sequence
@@ -15,152 +19,157 @@ from viewmill.functions.times import (
     REFRESHES_PER_DAY,
     expiry_date,
     first_refresh_of,
-    next_refresh_number,
-    refresh_number,
+    refresh_date,
     refresh_time,
 )
 from viewmill.operators.joins import LookupTable, lookup
-from viewmill.operators.ordering import SO_FAR, running_totals
+from viewmill.operators.ordering import running_totals
 from viewmill.operators.totals import group_totals, sums, watch_probability
-from viewmill.operators.views import PUBLISHED_ENTITIES, select_views
+from viewmill.operators.views import PUBLISHED_ENTITIES, select_views, view_column
 from viewmill.scratch import materialize
 
 SERVED_FEATURES = ("user_vv", "asset_vv", "prob_user_watch", "prob_asset_watch")
 
 _TOTALS = ("views", "positives")
-
-
-def totals_when_asked(changes: DataFrame, questions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``views`` and ``positives`` of each key at the moments that it is asked about.
-
-    Args:
-        changes: The key, a ``moment``, and what is added to the two totals at that moment.
-        questions: The key, a ``moment`` and any counts, which are summed and kept.
-        key: The columns that identify a user, asset or the like.
-    """
-    counts = questions.drop(*key, "moment").columns
-    so_far = Window.partitionBy(*key).orderBy("moment").rowsBetween(*SO_FAR)
-    return (
-        changes.select(*key, "moment", *_TOTALS)
-        .unionByName(questions, allowMissingColumns=True)
-        .groupBy(*key, "moment")
-        .agg(*sums(*_TOTALS, *counts))
-        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in _TOTALS})
-        .dropna(how="all", subset=counts)
-    )
-
-
-def priors_when_asked(changes: DataFrame, questions: DataFrame) -> LookupTable:
-    """The whole window's mean label at each question's moment; null while the window is empty."""
-    unchanged = questions.select("moment", *(F.lit(0).alias(name) for name in _TOTALS))
-    all_moments = changes.select("moment", *_TOTALS).union(unchanged)
-    overall = all_moments.groupBy("moment").agg(*sums(*_TOTALS))
-    totals = running_totals(overall, [], ["moment"], *_TOTALS)
-    prior = F.try_divide("running_positives", "running_views").alias("prior")
-    return LookupTable.store(totals.select("moment", prior), "moment")
+_TIMING = ("moment", "known_from", "starts_at_refresh")
 
 
 def asset_history(events: DataFrame) -> DataFrame:
     """Each asset's rolling view count and watch probability on every day that it was watched."""
     views = select_views(events.dropna(subset="event_time"), "asset_id", "view_date", "target")
     daily = materialize(group_totals(views, "asset_id", "view_date"))
-    day, count, positives = F.col("view_date"), F.col("views"), F.col("positives")
-    changes = daily.select("asset_id", _enter_and_leave(day, expiry_date(day), count, positives))
-    questions = daily.select("asset_id", day.alias("moment"), count.alias("day_views"))
-    totals = totals_when_asked(changes, questions, ["asset_id"])
-    return lookup(totals, priors_when_asked(changes, questions)).select(
+    totals = _totals_so_far(_daily_changes(daily.repartition("asset_id")), ["asset_id"])
+    return lookup(totals.where(F.col("sign") > 0), _priors(_daily_changes(daily))).select(
         "asset_id",
-        F.col("moment").alias("view_date"),
+        "view_date",
         "day_views",
         F.col("views").alias("asset_vv"),
         watch_probability().alias("prob_asset_watch"),
     )
 
 
-class RefreshHistory:
-    """What every past refresh knew: the views of its window that had both happened and arrived.
+def features_as_served(events: DataFrame) -> DataFrame:
+    """Each timed view with the user and asset features of the last refresh before it."""
+    ids = ["event_id", "user_id", "asset_id"]
+    views = timed_views(events, "event_id")
+    each_view_asks = timeline(views).withColumn("count", F.lit(1))
+    return _add_features(views.select(*ids, "moment", "target"), each_view_asks).select(
+        *ids, refresh_time(F.col("moment")).alias("refresh_time"), *SERVED_FEATURES, "target"
+    )
+
+
+def add_served_features(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `SERVED_FEATURES` to stored rows that have a user, an asset and a ``moment``."""
+    questions = rows.select("user_id", "asset_id", "moment", F.lit(1).alias("count"))
+    return _add_features(rows, timeline(timed_views(events), questions))
 
-    A ``moment`` is the number of a refresh here. Rows that get their features from the last refresh
-    before them train a model without any look ahead.
 
-    Attributes:
-        views: The timed views, stored, each with the ``moment`` of the last refresh before it.
-        changes: Per view, its user and asset and where it enters and leaves the window.
+def timed_views(events: DataFrame, *columns: str) -> DataFrame:
+    """The views that have an event time, stored with what decides in which refreshes they count.
+
+    That is the ``moment`` of the last refresh up to their start, whether they start exactly then,
+    and the first refresh that can know of them.
     """
+    moment = view_column("view_period")
+    timing = [
+        moment,
+        F.greatest(moment, view_column("arrival_period")) + 1,
+        refresh_time(moment) == F.col("event_time"),
+    ]
+    named = [column.alias(name) for column, name in zip(timing, _TIMING)]
+    timed = events.dropna(subset="event_time")
+    return materialize(select_views(timed, *columns, "user_id", "asset_id", "target", *named))
+
+
+def timeline(views: DataFrame, questions: DataFrame | None = None) -> DataFrame:
+    """`timed_views` in one table with questions: a user, an asset, a ``moment`` and some counts."""
+    amounts = F.lit(1).alias("views"), F.col("target").alias("positives")
+    entries = views.select("user_id", "asset_id", *_TIMING, *amounts)
+    if questions is None:
+        return entries
+    return entries.unionByName(questions, allowMissingColumns=True)
+
+
+def totals_when_asked(entries: DataFrame, key: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """From a `timeline`, per key and moment asked about: its totals, and the questions' counts."""
+    cohorts = entries.groupBy(*key, *_TIMING).agg(*sums(*_TOTALS, *counts))
+    # Shuffled before each cohort turns into three or more changes.
+    return (
+        _totals_so_far(_refresh_changes(cohorts.repartition(*key)), key)
+        .where(F.col("sign") == 0)
+        .dropna(how="all", subset=counts)
+        .groupBy(*key, "moment", *_TOTALS)
+        .agg(*sums(*counts))
+    )
 
-    def __init__(self, events: DataFrame, *columns: str) -> None:
-        times = ["event_time", "received_at"]
-        timed = events.dropna(subset="event_time")
-        views = select_views(timed, *columns, "user_id", "asset_id", "target", *times)
-        self.views = materialize(views.withColumns(_refresh_marks()).drop(*times))
-        self.changes = _refresh_changes(self.views)
-
-    def add_features(self, rows: DataFrame) -> DataFrame:
-        """Add `SERVED_FEATURES` to stored rows that have a user, an asset and a ``moment``."""
-        totals = [self._totals_for(rows, entity) for entity in PUBLISHED_ENTITIES]
-        probabilities = {
-            f"prob_{entity}_watch": smoothed_mean(
-                F.col(f"{entity}_positives"), F.col(f"{entity}_vv"), F.col("prior")
-            )
-            for entity in PUBLISHED_ENTITIES
-        }
-        known = lookup(rows, *totals, priors_when_asked(self.changes, rows))
-        return known.withColumns(probabilities).select(*rows.columns, *SERVED_FEATURES)
 
-    def _totals_for(self, rows: DataFrame, entity: str) -> LookupTable:
-        id_column = f"{entity}_id"
-        questions = rows.select(id_column, "moment", F.lit(1).alias("count"))
-        names = {"views": f"{entity}_vv", "positives": f"{entity}_positives"}
-        totals = materialize(totals_when_asked(self.changes, questions, [id_column]))
-        values = totals.drop("count").withColumnsRenamed(names)
-        return LookupTable.measure(values, id_column, "moment", demand=totals)
+def priors_when_asked(entries: DataFrame) -> LookupTable:
+    """From a `timeline`: the whole window's mean label at each moment; null while it is empty."""
+    return _priors(_refresh_changes(entries.groupBy(*_TIMING).agg(*sums(*_TOTALS))))
 
 
-def features_as_served(events: DataFrame) -> DataFrame:
-    """Each timed view with the user and asset features of the last refresh before it."""
-    ids = ["event_id", "user_id", "asset_id"]
-    history = RefreshHistory(events, "event_id")
-    return history.add_features(history.views.select(*ids, "moment", "target")).select(
-        *ids, refresh_time(F.col("moment")).alias("refresh_time"), *SERVED_FEATURES, "target"
-    )
+def _add_features(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    tables, probabilities = [priors_when_asked(entries)], {}
+    for entity in PUBLISHED_ENTITIES:
+        id_column, count, positives = f"{entity}_id", f"{entity}_vv", f"{entity}_positives"
+        totals = materialize(totals_when_asked(entries, [id_column], ["count"]))
+        values = totals.drop("count").withColumnsRenamed({"views": count, "positives": positives})
+        tables.append(LookupTable.measure(values, id_column, "moment", demand=totals))
+        probability = smoothed_mean(F.col(positives), F.col(count), F.col("prior"))
+        probabilities[f"prob_{entity}_watch"] = probability
+    return lookup(rows, *tables).withColumns(probabilities).select(*rows.columns, *SERVED_FEATURES)
+
 
+def _daily_changes(daily: DataFrame) -> DataFrame:
+    """Each day's totals twice: added on that day, and taken off when it expires."""
+    day, sign = F.col("view_date"), F.col("sign")
+    both = daily.withColumn("sign", F.explode(F.lit([1, -1])))
+    moment = F.when(sign > 0, day).otherwise(expiry_date(day))
+    return both.withColumns({"moment": moment, "day_views": F.col("views"), **_signed(sign)})
 
-def _refresh_marks() -> dict[str, Column]:
-    """The refresh numbers that decide when a view counts.
 
-    From ``edge_start`` to ``edge_end``, the window starts on the view's own date. On each of those
-    days only the first ``edge_refreshes`` still hold it. There may be no such day, or several: the
-    windows of 29, 30 and 31 May all start on the last day of February.
+def _refresh_changes(cohorts: DataFrame) -> DataFrame:
+    """Each cohort at its own moment with ``sign`` 0, and at both ends of each span that holds it.
+
+    From ``edge_start`` to ``edge_end``, the window starts on the cohort's own date. On each of
+    those days only the first ``edge_refreshes`` still hold it. Usually there is one such day and so
+    one span, but the windows of 29, 30 and 31 May all start on the last day of February.
     """
-    time = F.col("event_time")
-    day = time.cast("date")
-    return {
-        "moment": refresh_number(time),
-        "known_from": refresh_number(F.greatest(time, "received_at")) + 1,
-        "edge_start": first_refresh_of(expiry_date(day)),
-        "edge_end": first_refresh_of(expiry_date(F.date_add(day, 1))),
-        "edge_refreshes": next_refresh_number(time) - first_refresh_of(day),
-    }
-
-
-def _refresh_changes(views: DataFrame) -> DataFrame:
-    """Both ends of each span of refreshes in which a view counts; nearly all views have one."""
-    edge_days = (F.col("edge_end") - F.col("edge_start")) / REFRESHES_PER_DAY
-    last_span = F.greatest(edge_days.cast("int") - 1, F.lit(0))
-    spans = views.withColumn("span", F.explode(F.sequence(F.lit(0), last_span)))
-
-    midnight = F.col("edge_start") + F.col("span") * REFRESHES_PER_DAY
-    start = F.greatest("known_from", F.when(F.col("span") > 0, midnight))
-    end = F.greatest(start, F.least(midnight + F.col("edge_refreshes"), "edge_end"))
-    changes = _enter_and_leave(start, end, F.lit(1).cast("long"), F.col("target"))
-    return spans.select("user_id", "asset_id", changes)
-
-
-def _enter_and_leave(start: Column, end: Column, views: Column, positives: Column) -> Column:
-    """Generator: one change that adds some views at ``start``, and one that takes them off."""
-
-    def change(moment: Column, sign: int) -> Column:
-        amounts = (views * sign).alias("views"), (positives * sign).alias("positives")
-        return F.struct(moment.alias("moment"), *amounts)
-
-    return F.inline(F.array(change(start, 1), change(end, -1)))
+    day = refresh_date(F.col("moment"))
+    on_own_day = F.pmod("moment", F.lit(REFRESHES_PER_DAY))
+    edged = cohorts.withColumns(
+        {
+            "edge_start": first_refresh_of(expiry_date(day)),
+            "edge_end": first_refresh_of(expiry_date(F.date_add(day, 1))),
+            "edge_refreshes": on_own_day + (~F.col("starts_at_refresh")).cast("int"),
+        }
+    )
+    edge_days = ((F.col("edge_end") - F.col("edge_start")) / REFRESHES_PER_DAY).cast("int")
+    spans = F.when(F.isnull("views"), 0).otherwise(F.greatest(edge_days, F.lit(1)))
+
+    # Change -1 is the own moment; 0 and 1 open and close the first span, 2 and 3 the second.
+    change = F.col("change")
+    midnight = F.col("edge_start") + F.shiftright(change, 1) * REFRESHES_PER_DAY
+    opens = F.greatest("known_from", F.when(change > 1, midnight))
+    closes = F.greatest(opens, F.least(midnight + F.col("edge_refreshes"), "edge_end"))
+    sign = F.when(change < 0, 0).when(change % 2 == 0, 1).otherwise(-1)
+    moment = F.when(sign == 0, F.col("moment")).when(sign > 0, opens).otherwise(closes)
+    changes = edged.withColumn("change", F.explode(F.sequence(F.lit(-1), 2 * spans - 1)))
+    return changes.withColumns({"sign": sign, "moment": moment, **_signed(sign)})
+
+
+def _signed(sign: Column) -> dict[str, Column]:
+    return {name: sign * F.zeroifnull(name) for name in _TOTALS}
+
+
+def _totals_so_far(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes with their key's totals once all changes up to their moment have been made."""
+    up_to_now = Window.partitionBy(*key).orderBy("moment")
+    return changes.withColumns({name: F.sum(name).over(up_to_now) for name in _TOTALS})
+
+
+def _priors(changes: DataFrame) -> LookupTable:
+    overall = changes.groupBy("moment").agg(*sums(*_TOTALS))
+    totals = running_totals(overall, [], ["moment"], *_TOTALS)
+    prior = F.try_divide("running_positives", "running_views").alias("prior")
+    return LookupTable.store(totals.select("moment", prior), "moment")

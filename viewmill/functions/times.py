@@ -99,6 +99,11 @@ def next_refresh_number(time: Column) -> Column:
     return refresh_number(time - F.expr("INTERVAL 1 MICROSECOND")) + 1
 
 
+def refresh_date(number: Column) -> Column:
+    """On which date the refresh with that number runs."""
+    return F.date_from_unix_date(F.floor(number / REFRESHES_PER_DAY).cast("int"))
+
+
 def refresh_time(number: Column) -> Column:
     """When the refresh with that number runs."""
     return F.timestamp_add("HOUR", number * REFRESH_HOURS, moment(EPOCH))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.features.history import SERVED_FEATURES, RefreshHistory
+from viewmill.features.history import SERVED_FEATURES, add_served_features
 from viewmill.features.model_inputs import FEATURE_KEYS, FEATURES, out_of_fold_features, with_fold
 from viewmill.functions.categories import or_unknown
 from viewmill.functions.times import refresh_number
@@ -25,7 +25,6 @@ def offer_rows(requests: DataFrame, events: DataFrame) -> DataFrame:
         {"user_id": or_unknown("user_id"), "moment": refresh_number(F.col("requested_at"))}
     )
     stored = materialize(offers.drop("requested_at"))
-    with_features = RefreshHistory(events).add_features(stored)
-    return with_features.select(
+    return add_served_features(stored, events).select(
         "request_id", "position", "user_id", "asset_id", *SERVED_FEATURES, *STAGES
     )

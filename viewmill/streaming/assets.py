@@ -9,6 +9,7 @@ from viewmill.functions.times import (
     REFRESHES_PER_DAY,
     in_window,
     moment,
+    refresh_date,
     refresh_time,
     window_start,
 )
@@ -100,7 +101,6 @@ class TrendingAssets(ViewJob):
 
         # A day's views fall in windows that end on it or on the next, which reach back one day.
         days = days_of(self._counts.read_step(batch_id), "view_date")
-        end_date = F.date_from_unix_date(F.floor(F.col("end") / REFRESHES_PER_DAY).cast("int"))
         windows = (
             self._counts.read()
             .where(near_days(F.col("view_date"), days, before=1, after=1))
@@ -108,7 +108,7 @@ class TrendingAssets(ViewJob):
             # rows of the hottest asset.
             .repartition("asset_id")
             .withColumn("end", F.explode(F.sequence(period + 1, period + REFRESHES_PER_DAY)))
-            .where(near_days(end_date, days, after=1))
+            .where(near_days(refresh_date(F.col("end")), days, after=1))
             .groupBy("end", "asset_id")
             .agg(F.sum("count").alias("views"))
         )
