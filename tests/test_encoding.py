@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.feature import TargetEncoder
 
 from tests.support import assert_same_rows
+from viewmill.operators.columns import SchemaError
 from viewmill.operators.encoding import HELD_OUT, KeyStatistics, count_encode, target_encode
 from viewmill.session import local_frame
 
@@ -59,3 +60,10 @@ def test_the_out_of_fold_prior_counts_values_that_the_own_fold_lacks(spark):
     encoded = per_fold.out_of_fold("fold").encode(frame.where("fold = 0"), {"prob": "key"}, {})
     assert encoded.first().prob == 0.25
     assert per_fold.without_scope().prior == 0.2
+
+
+def test_other_columns_may_have_any_name_but_keys_may_not(spark):
+    frame = local_frame(spark, [("a", 5, 1)], "key string, views int, `device.os` int")
+    assert_same_rows(count_encode(frame, "key"), [("a", 5, 1, 1)])
+    with pytest.raises(SchemaError, match="views"):
+        count_encode(frame, "views")

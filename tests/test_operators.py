@@ -94,12 +94,12 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     rows = session.range(100_000)
 
-    def is_salted(text_length):
+    def is_shuffled(text_length):
         table = session.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))
-        return "_salt" in physical_plan(lookup(rows, LookupTable.measure(table, "id")))
+        return "hashpartitioning" in physical_plan(lookup(rows, LookupTable.measure(table, "id")))
 
-    assert not is_salted(text_length=10)
-    assert is_salted(text_length=1000)
+    assert not is_shuffled(text_length=10)
+    assert is_shuffled(text_length=1000)
 
 
 def test_the_broadcast_limit_follows_the_session(spark):
@@ -148,9 +148,16 @@ def test_a_hot_key_finds_its_match_in_a_wider_integer_column(no_broadcast):
     assert lookup(rows, LookupTable.measure(table, "key")).dropna().count() == 5000
 
 
+def test_even_keys_are_not_salted(no_broadcast):
+    table = LookupTable.measure(no_broadcast.range(4000).withColumn("value", F.lit(1)), "id")
+    joined = lookup(no_broadcast.range(5000), table)
+    assert "_salt" not in physical_plan(joined)
+    assert tuple(joined.agg(F.count("*"), F.count("value")).first()) == (5000, 4000)
+
+
 def test_hot_keys_are_few_whatever_the_data(spark):
     demand = spark.range(1, 50_000).withColumn("count", F.ceil(1e6 / F.col("id")))
-    assert 0 < hot_buckets(demand, ["id"]).count() < SLICES_PER_PARTITION * 8
+    assert 0 < len(hot_buckets(demand, ["id"])) < SLICES_PER_PARTITION * 8
 
 
 def test_first_row_keeps_its_own_nulls(spark):

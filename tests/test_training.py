@@ -63,6 +63,24 @@ def test_five_encodings_take_three_joins(spark, sample_dir):
     assert plan.count("Join") == plan.count("BroadcastHashJoin") == 3
 
 
+def test_no_task_gets_the_whole_of_a_hot_user_asset_or_category(no_broadcast):
+    no_broadcast.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def hot_for_a_third(salt):
+        number = F.abs(F.hash("id", F.lit(salt)) % 3000)
+        return F.when(number < 1000, "hot").otherwise(number.cast("string"))
+
+    constants = {name: F.lit(value) for name, value in event(1).items()}
+    keys = {name: hot_for_a_third(name) for name in ("user_id", "asset_id", "primary_categories")}
+    log = no_broadcast.range(60_000, numPartitions=8).withColumns(constants | keys)
+    for key in DEFAULT_SETTINGS.target_encoded:
+        recipe = {"target_encoded": [key], "count_encoded": [], "output": [f"TE_{key}"]}
+        table = build_training_table(log, FeatureSettings(**recipe, renames={}))
+        sizes = dict(table.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(sizes.values()) == 60_000
+        assert max(sizes.values()) < 0.25 * 60_000
+
+
 def test_a_settings_file_changes_the_recipe(events, tmp_path):
     path = tmp_path / "settings.yaml"
     path.write_text(

@@ -71,5 +71,5 @@ def encode_after(events: DataFrame, cutoff: datetime, statistics_path: str) -> D
     """Save the statistics of the views before the cutoff, and encode the later views from them."""
     fit_statistics(views_before(events, cutoff, *FEATURE_KEYS, "target")).save(statistics_path)
     saved = KeyStatistics.load(events.sparkSession, statistics_path)
-    later = views_from(events, cutoff, "event_id", *FEATURE_KEYS, "target")
+    later = materialize(views_from(events, cutoff, "event_id", *FEATURE_KEYS, "target"))
     return add_features(later, saved).select("event_id", "user_id", "asset_id", *FEATURES, "target")

@@ -120,7 +120,7 @@ def predict_later_views(
     Without earlier views there is no model, and every score is one half.
     """
     columns = ["user_id", "asset_id", "target"]
-    later = views_from(events, cutoff, "event_id", *columns)
+    later = materialize(views_from(events, cutoff, "event_id", *columns))
     with scratch_scope(events.sparkSession):
         model = FactorModel.fit(views_before(events, cutoff, *columns, CATEGORY), settings)
         if model is None:

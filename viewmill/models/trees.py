@@ -78,7 +78,7 @@ def predict_later_views(events: DataFrame, cutoff: datetime, model_folder: str)
     """
     columns = ["event_id", *FEATURE_KEYS, "video_duration", "event_time", "target"]
     result = ["event_id", "user_id", "asset_id", "target"]
-    later = views_from(events, cutoff, *columns)
+    later = materialize(views_from(events, cutoff, *columns))
     with scratch_scope(events.sparkSession):
         history = materialize(with_fold(views_before(events, cutoff, *columns)).drop("event_id"))
         if history.isEmpty():

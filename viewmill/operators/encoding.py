@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewmill import files
 from viewmill.functions.smoothing import mean_label, smoothed_mean
+from viewmill.operators.columns import SchemaError, quoted
 from viewmill.operators.joins import LookupTable, lookup, row_bytes
 from viewmill.operators.totals import sums
 from viewmill.scratch import materialize
@@ -21,6 +22,7 @@ from viewmill.settings import SMOOTHING, Key, encoding_name, key_columns
 HELD_OUT = -1
 PRIOR = "_prior"
 _AMOUNTS = ("views", "labelled", "positives")
+_RESERVED_NAMES = ("key_name", "count", *_AMOUNTS)
 
 # The key name of the totals over a whole scope.
 _WHOLE_SCOPE = ""
@@ -65,6 +67,8 @@ class KeyStatistics:
         if scope:
             sets[_WHOLE_SCOPE] = list(scope)
         columns = list(dict.fromkeys(name for names in sets.values() for name in names))
+        if clashes := [name for name in columns if name.lower() in _RESERVED_NAMES]:
+            raise SchemaError(f"rename the key columns {clashes}; the statistics use those names")
         key_name = F.coalesce(
             *(
                 F.when(F.grouping_id() == _grouping_id(names, columns), name)
@@ -151,7 +155,7 @@ class KeyStatistics:
         for name, key in counts.items():
             encodings[name] = F.coalesce(f"{prefixes[_key_name(key)]}_views", F.lit(0))
         attached = self.attach(rows, {prefixes[name]: key for name, key in keys.items()})
-        return attached.withColumns(encodings).select(*rows.columns, *encodings)
+        return attached.withColumns(encodings).select(*map(quoted, rows.columns), *encodings)
 
     @cached_property
     def _overview(self) -> Overview:

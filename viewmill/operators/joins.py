@@ -10,7 +10,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewmill.operators.columns import named
+from viewmill.operators.columns import named, quoted
 from viewmill.scratch import materialize
-from viewmill.session import broadcast_limit, shuffle_partitions
+from viewmill.session import broadcast_limit, local_frame, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 _BUCKETS_PER_SLICE = 8
@@ -67,7 +68,8 @@ class LookupTable:
 def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
     """Add the columns of each table to ``rows``; they are null for a null or unknown key.
 
-    Shuffled tables are joined first, so that their shuffles do not carry the broadcast columns.
+    Shuffled tables are joined first, so that their shuffles do not carry the broadcast columns. If
+    such a table brings no ``demand``, the keys of ``rows`` are read once more to count it.
     """
     limit = broadcast_limit(rows.sparkSession)
     small = [table for table in tables if table.size <= limit]
@@ -89,7 +91,7 @@ def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:
         joined = joined.join(F.broadcast(table.rows), list(table.keys), "left")
 
     added = [name for table in tables for name in table.rows.columns if name not in table.keys]
-    return joined.select(*rows.columns, *added)
+    return joined.select(*map(quoted, [*rows.columns, *added]))
 
 
 def row_bytes(schema: T.StructType) -> Column:
@@ -123,41 +125,52 @@ def popular_rows(table: LookupTable, limit: int) -> DataFrame | None:
     return table.rows.where(grade >= fitting[-1].grade)
 
 
-def hot_buckets(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_buckets(demand: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The buckets of keys that hold more than one slice of the rows, and how many each fills.
 
-    A slice is a fixed fraction of a shuffle partition, so there are fewer hot buckets than slices
-    whatever the data. Counting by bucket keeps the shuffle tiny even if most keys occur once; the
-    few cold keys that share a bucket with a hot one are merely salted as well.
+    A slice is a fixed fraction of a shuffle partition, and there are a few buckets per slice. What
+    is shuffled and collected here thus depends on the number of partitions and not on the data. The
+    cold keys that share a bucket with a hot one are merely salted as well.
     """
+    per_bucket = demand.groupBy(_bucket(demand, keys)).sum("count").toArrow()
+    counts = dict(zip(*(column.to_pylist() for column in per_bucket.columns)))
     slices = SLICES_PER_PARTITION * shuffle_partitions(demand.sparkSession)
-    bucket = _bucket(demand, keys).alias("_bucket")
-    counts = demand.groupBy(bucket).agg(F.sum("count").alias("count"))
-    rows_per_slice = counts.agg(F.sum("count") / slices).scalar()
-    filled = F.ceil(F.col("count") / rows_per_slice).alias("_slices")
-    return counts.select("_bucket", filled).where(F.col("_slices") > 1)
+    rows_per_slice = sum(counts.values()) / slices
+    return {
+        bucket: math.ceil(count / rows_per_slice)
+        for bucket, count in counts.items()
+        if count > rows_per_slice
+    }
 
 
-def salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame) -> DataFrame:
-    """Left join that deals a hot key's rows over its slices, each with a copy of their match.
+def salted_join(rows: DataFrame, table: LookupTable, hot: Mapping[int, int]) -> DataFrame:
+    """Left join that deals the rows of `hot_buckets` over their slices, each with its matches.
 
     The salt depends on a row's values and input partition but not on row order, so a task that is
     run again sends every row to the same place.
     """
+    if not hot:
+        return _shuffled_join(rows, table.rows, table.keys, table.size)
+    listed = local_frame(rows.sparkSession, hot.items(), "_bucket bigint, _slices bigint")
 
-    def with_slices(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(hot), _bucket(hot, table.keys) == F.col("_bucket"), "left")
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        is_hot = _bucket(frame, table.keys) == F.col("_bucket")
+        marked = frame.join(F.broadcast(listed), is_hot, "left")
+        return marked.withColumn("_salt", salt).drop(*listed.columns)
 
     slices = F.coalesce("_slices", F.lit(1))
     plain = [named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), slices)
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    dealt = with_slices(rows).withColumn("_salt", F.when(slices > 1, salt).otherwise(0))
-    copied = with_slices(table.rows).withColumn("_salt", every_salt).drop(*hot.columns)
-    if table.size <= _HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession):
+    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), slices)
+    dealt = salted(rows, F.when(slices > 1, one_slice).otherwise(0))
+    copied = salted(table.rows, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return _shuffled_join(dealt, copied, [*table.keys, "_salt"], table.size).drop("_salt")
+
+
+def _shuffled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    if size <= _HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession):
         # A task can hold its share of the table, so the much larger side need not be sorted.
-        copied = copied.hint("shuffle_hash")
-    return dealt.drop(*hot.columns).join(copied, [*table.keys, "_salt"], "left").drop("_salt")
+        table = table.hint("shuffle_hash")
+    return rows.join(table, list(keys), "left")
 
 
 def _bucket(frame: DataFrame, keys: Sequence[str]) -> Column:

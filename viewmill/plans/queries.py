@@ -91,10 +91,10 @@ def publish_asset_features(
 ) -> DataFrame:
     """Publish each asset's id, view count, watch probability and category probability.
 
-    The records are upserted into a Parquet store that starts as a copy of the online store's asset
-    keys. Returns every field under those keys afterwards, including the ones left untouched.
+    The records are upserted into a Parquet store that starts as a copy of the online store.
+    Returns every field under an asset key afterwards, including the ones left untouched.
     """
-    store = _copy_of_store(spark, data_dir, folder, key_head("asset"))
+    store = _copy_of_store(spark, data_dir, folder)
     publish_assets(read_events(spark, data_dir), store)
     return store.dump(spark, key_head("asset"))
 
@@ -104,10 +104,10 @@ def publish_user_features(
 ) -> DataFrame:
     """Publish each user's watch probability and view count.
 
-    The records are upserted into a Parquet store that starts as a copy of the online store's user
-    keys; it may be the assets' store. Returns every field under those keys afterwards.
+    The records are upserted into a Parquet store that starts as a copy of the online store, and may
+    be the assets' store. Returns every field under a user key afterwards.
     """
-    store = _copy_of_store(spark, data_dir, folder, key_head("user"))
+    store = _copy_of_store(spark, data_dir, folder)
     publish_users(read_events(spark, data_dir), store)
     return store.dump(spark, key_head("user"))
 
@@ -192,12 +192,9 @@ def store_rebuild(
     return rebuild_store(*read_archive(spark, data_dir), *stores)
 
 
-def _copy_of_store(
-    spark: SparkSession, data_dir: str, folder: str | None, key_prefix: str = ""
-) -> ParquetStore:
-    """The store in ``folder``, filled with the online store's keys of a prefix if it has none."""
+def _copy_of_store(spark: SparkSession, data_dir: str, folder: str | None) -> ParquetStore:
+    """The Parquet store in ``folder``, first filled from the online store's dump if it is new."""
     store = ParquetStore(folder or work_folder(spark, "store"))
-    if store.dump(spark, key_prefix).isEmpty():
-        dump = read_table(spark, data_dir, "online_store")
-        restore_dump(dump.where(F.col("store_key").startswith(key_prefix)), store)
+    if store.is_new(spark):
+        restore_dump(read_table(spark, data_dir, "online_store"), store)
     return store

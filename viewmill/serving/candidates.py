@@ -1,10 +1,13 @@
 """The candidates of ranking requests, with the features that the store serves for them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.categories import or_unknown
-from viewmill.operators.joins import lookup
+from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.ordering import top_per_group
 from viewmill.operators.views import view_column
 from viewmill.serving.store import served_features
@@ -42,12 +45,12 @@ def candidate_features(requests: DataFrame, dump: DataFrame) -> DataFrame:
     """
     unique = distinct_requests(requests, view_column("user_id"), "candidates")
     slots = (
-        lookup(unique, served_features(dump, "user", _USER_FIELDS))
+        lookup(unique, _requested(requests, dump, "user", _USER_FIELDS))
         .select("*", F.posexplode("candidates").alias("slot", "asset_id"))
         .withColumns({"slot": F.col("slot").cast("long"), "asset_id": or_unknown("asset_id")})
         .drop("candidates")
     )
-    return lookup(slots, served_features(dump, "asset", _ASSET_FIELDS)).select(
+    return lookup(slots, _requested(requests, dump, "asset", _ASSET_FIELDS)).select(
         "request_id", "slot", "user_id", "asset_id", "prob_user_watch", *_ASSET_FIELDS, "user_vv"
     )
 
@@ -57,5 +60,15 @@ def rank_by_served_probability(
 ) -> DataFrame:
     """Each request's best candidates by the asset probability that the store holds."""
     offers = offered_assets(distinct_requests(requests, "candidates"))
-    scored = lookup(offers, served_features(dump, "asset", ["prob_asset_watch"]))
+    scored = lookup(offers, _requested(requests, dump, "asset", ["prob_asset_watch"]))
     return best_per_request(scored, "prob_asset_watch", places)
+
+
+def _requested(
+    requests: DataFrame, dump: DataFrame, entity: str, fields: Sequence[str]
+) -> LookupTable:
+    """Served features whose hot keys are judged from the raw requests, which takes no shuffle."""
+    key = f"{entity}_id"
+    ids = F.col("user_id") if entity == "user" else F.explode("candidates")
+    demand = requests.select(ids.alias(key)).select(view_column(key), F.lit(1).alias("count"))
+    return replace(served_features(dump, entity, fields), demand=demand)

@@ -37,6 +37,10 @@ class ParquetStore:
         batches = {"parquet.block.row.count.limit": str(self.batch_size)}
         table.add(records.select("store_key", "fields"), table.next_version(), **batches)
 
+    def is_new(self, spark: SparkSession) -> bool:
+        """Whether nothing has been upserted yet."""
+        return self._table(spark).last_version() is None
+
     def dump(self, spark: SparkSession, key_prefix: str = "") -> DataFrame:
         """What the store holds under a prefix: ``store_key``, ``field_name``, ``field_value``."""
         records = self._table(spark).read()

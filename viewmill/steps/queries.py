@@ -27,8 +27,10 @@ from viewmill.sources.tables import read_events, read_raw, read_table
 
 
 def newest_in_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed snapshot that a refresh reads."""
-    return archive.newest_listed(read_table(spark, data_dir, "snapshot_files"))
+    """The listed snapshot that a refresh reads, and how many rows it finds there."""
+    listing, rows = archive.read_archive(spark, data_dir)
+    row_count = archive.rows_of_newest(listing, rows).agg(F.count("*")).scalar()
+    return archive.newest_listed(listing).withColumn("row_count", row_count)
 
 
 def snapshot_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ _TIMES = f"(SELECT event_id, {sql.PARSED_TIME} AS t FROM snapshot_rows)"
 _WORKING_KEYS = """user_id AS USER_ID, asset_id AS ASSET_ID, category AS PC_1,
     primary_category_1_hash AS PC_1_H"""
 
-NEWEST_IN_MANIFEST = "SELECT * FROM snapshot_files ORDER BY modified_at DESC, snapshot_path LIMIT 1"
+NEWEST_IN_MANIFEST = """
+SELECT *,
+       (SELECT count(*) FROM snapshot_rows r WHERE r.snapshot_path = f.snapshot_path) AS row_count
+FROM snapshot_files f ORDER BY modified_at DESC, snapshot_path LIMIT 1"""
 
 SNAPSHOT_TAG = f"SELECT event_id, {sql.SNAPSHOT_TAG} AS snapshot_tag FROM snapshot_rows"
 
