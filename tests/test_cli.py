@@ -80,10 +80,17 @@ def test_a_query_runs_at_a_chosen_moment(spark, tmp_path, capsys):
     assert "unrecognized arguments: --as-of" in capsys.readouterr().err
 
 
-def test_a_stream_runs_once(spark, tmp_path):
-    data = write_tables(tmp_path, watch_events=[event(1), event(1), event(2)])
-    main(["stream", "user-features", f"--data={data}", f"--state={tmp_path}/state", "--once"])
-    assert UserTotals(spark, f"{tmp_path}/state").read().first().user_vv == 2
+def test_streams_publish_what_they_keep(spark, tmp_path):
+    data = write_tables(tmp_path, watch_events=golden.EVENTS)
+    options = [f"--data={data}", f"--publish-to={tmp_path}/store", "--once"]
+    for job in "user-features", "asset-features":
+        main(["stream", job, f"--state={tmp_path}/{job}", *options])
+    own_fields = [row for row in golden.ALL_FIELDS if row[1] != "prob_pc_1_watch"]
+    assert_same_rows(ParquetStore(f"{tmp_path}/store").dump(spark), own_fields)
+    users = UserTotals(spark, f"{tmp_path}/user-features").read()
+    assert sum(row.user_vv for row in users.collect()) == 8
+    with pytest.raises(SystemExit, match="nothing to publish"):
+        main(["stream", "null-monitor", f"--state={tmp_path}/unused", *options])
 
 
 def test_a_saved_model_ranks_requests_again(spark, tmp_path):

@@ -105,6 +105,21 @@ def test_the_example_file_spells_out_the_defaults():
     assert load_settings(example) == DEFAULT_SETTINGS
 
 
+def test_the_collision_free_example_keeps_colliding_ids_apart(spark):
+    settings = load_settings(Path(__file__).parents[1] / "examples" / "collision_free.json")
+    rows = [event(1, user_id="u18551"), event(2, user_id="u86114")]
+    table = build_training_table(frame_of(spark, "watch_events", rows), settings)
+    assert_same_rows(table.select("user_id", "user_vv"), [("u18551", 1), ("u86114", 1)])
+
+
+@pytest.mark.parametrize("name", ["settings.json", "settings.yaml"])
+@pytest.mark.parametrize("text", ["{unclosed", "[1, 2]"])
+def test_a_malformed_settings_file_is_named(tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    with pytest.raises(SettingsError, match=name):
+        load_settings(tmp_path / name)
+
+
 @pytest.mark.parametrize(
     "values",
     [

@@ -12,6 +12,7 @@ from viewmill.plans.health import HealthLimits
 from viewmill.plans.incremental import refresh_from_totals
 from viewmill.plans.refresh import TAG_FORMAT, Refresh, export_snapshot, export_training_table
 from viewmill.session import current_session
+from viewmill.settings import SettingsError
 from viewmill.sinks.mirrored import MirroredStore
 from viewmill.sinks.online import OnlineStore, ParquetStore, open_store
 from viewmill.sinks.parquet import write_table
@@ -76,9 +77,17 @@ def watch(args: Namespace) -> None:
 
 
 def stream(args: Namespace) -> None:
-    """Keep a table current from the files that land in the event log."""
+    """Keep a table current from the files that land in the event log.
+
+    The jobs user-features and asset-features can also publish after each batch. They group by the
+    ids themselves and not by hash, and user counts cover the whole stream.
+    """
     spark, kind = current_session(), STREAM_JOBS[args.job]
-    if kind is ViewEnrichment:
+    if args.publish_to:
+        if kind not in (UserTotals, TrailingAssetFeatures):
+            raise SettingsError(f"{args.job} has nothing to publish")
+        job = kind(spark, args.state, _store(args, args.publish_to))
+    elif kind is ViewEnrichment:
         job = kind(spark, args.state, partial(read_table, spark, args.data, "online_store"))
     else:
         job = kind(spark, args.state)
@@ -158,7 +167,7 @@ COMMANDS = {
         ("months", *_PUBLISHING),
     ),
     "watch": Command(watch, ("snapshots", "output", "asset_store", "state"), _REFRESHING + _PACE),
-    "stream": Command(stream, ("data", "state"), _PACE),
+    "stream": Command(stream, ("data", "state"), (*_PACE, "publish_to", "writers", "mirror")),
     "export-snapshot": Command(cut_snapshot, ("events", "snapshots", "as_of"), ("months",)),
     "training-table": Command(training_table, ("events", "output"), ("tag", "settings")),
     "rank": Command(rank, ("requests", "model", "output"), ("places",)),
@@ -170,13 +179,15 @@ COMMANDS = {
 }
 
 
-def _stores(args: Namespace) -> list[OnlineStore]:
+def _store(args: Namespace, location: str) -> OnlineStore:
+    store = open_store(location, writers=args.writers)
+    mirror = getattr(args, "mirror", None)
+    return MirroredStore(store, ParquetStore(mirror)) if mirror else store
+
+
+def _stores(args: Namespace) -> tuple[OnlineStore, OnlineStore]:
     """The asset store and the user store."""
-    locations = args.asset_store, args.user_store or args.asset_store
-    stores = [open_store(location, writers=args.writers) for location in locations]
-    if getattr(args, "mirror", None):
-        return [MirroredStore(store, ParquetStore(args.mirror)) for store in stores]
-    return stores
+    return _store(args, args.asset_store), _store(args, args.user_store or args.asset_store)
 
 
 def _refresh_job(args: Namespace) -> Refresh:

@@ -54,6 +54,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "tag": {"help": "names the training table; by default the present time"},
     "asset_store": {"help": "Redis address or folder of the online store"},
     "user_store": {"help": "store of the user records, if not the asset store"},
+    "publish_to": {"help": "Redis address or folder of a store to update after each batch"},
     "writers": {"type": int, "help": "most connections to Redis at a time"},
     "mirror": {"help": "folder that remembers what was published, so that only changes are sent"},
     # What to compute

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.evaluation import freshness, holdout, in_sample
+from viewmill.evaluation import freshness, holdout, in_sample, replay
 from viewmill.features.model_inputs import self_encoded_views
 from viewmill.settings import HOLDOUT_START
-from viewmill.sources.tables import read_events
+from viewmill.sources.tables import read_events, read_table
 
 
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +96,13 @@ def ranking_quality(
     The measure is the NDCG of the first ten places. Users who finished nothing have no row.
     """
     return holdout.user_ndcg(read_events(spark, data_dir), cutoff)
+
+
+def ranking_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ranking by a served feature would have beaten the feed's logged order.
+
+    One row per way of ranking, with how often its first choice among a request's started videos
+    was finished. Features are those of the last refresh before each request.
+    """
+    requests = read_table(spark, data_dir, "ranking_requests")
+    return replay.top_pick_rates(requests, read_events(spark, data_dir))

@@ -1,5 +1,6 @@
 """The results of `viewmill.evaluation.queries` in DuckDB SQL."""
 
+from viewmill.plans.sql import REQUEST_TRAINING_TABLE
 from viewmill.sql import HOLDOUT, PRIOR, VIEWS, as_served, by_entity, probability
 
 _FEATURES = "prob_user_watch, prob_pc_1_watch, prob_asset_watch, user_vv, asset_vv"
@@ -122,3 +123,15 @@ SELECT user_id, count(*) AS assets, sum(relevant)::BIGINT AS relevant_assets,
        sum(if(got <= 10, relevant / log2(got + 1), 0))
            / sum(if(ideal <= 10, relevant / log2(ideal + 1), 0)) AS ndcg
 FROM placed GROUP BY user_id HAVING sum(relevant) > 0"""
+
+RANKING_REPLAY = f"""
+WITH picks AS (
+    SELECT avg(finished::INT) AS by_chance, first(finished::INT ORDER BY position) AS by_log,
+           first(finished::INT ORDER BY asset_vv DESC, position) AS by_count,
+           first(finished::INT ORDER BY prob_asset_watch DESC, position) AS by_probability
+    FROM ({REQUEST_TRAINING_TABLE}) WHERE started
+    GROUP BY request_id HAVING bool_or(finished) AND NOT bool_and(finished))
+SELECT unnest(['random', 'logged_order', 'asset_vv', 'prob_asset_watch']) AS ranking,
+       count(*) AS requests,
+       unnest([avg(by_chance), avg(by_log), avg(by_count), avg(by_probability)]) AS finished_share
+FROM picks"""

@@ -9,7 +9,7 @@ from viewmill.functions.categories import or_unknown
 from viewmill.functions.times import refresh_number
 from viewmill.operators.views import select_views
 from viewmill.scratch import materialize
-from viewmill.serving.outcomes import STAGES, offer_outcomes
+from viewmill.serving.outcomes import STAGES
 
 
 def out_of_fold_rows(events: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def out_of_fold_rows(events: DataFrame) -> DataFrame:
     return encoded.select("event_id", *FEATURE_KEYS, "fold", *FEATURES, "target")
 
 
-def offer_rows(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per offer of a request: the features served at that time, and what came of it."""
-    offers = offer_outcomes(requests, events).withColumns(
+def with_served_features(offers: DataFrame, events: DataFrame) -> DataFrame:
+    """`offer_outcomes` rows with the features of the last refresh before their request."""
+    timed = offers.withColumns(
         {"user_id": or_unknown("user_id"), "moment": refresh_number(F.col("requested_at"))}
     )
-    stored = materialize(offers.drop("requested_at"))
+    stored = materialize(timed.drop("requested_at"))
     return add_served_features(stored, events).select(
         "request_id", "position", "user_id", "asset_id", *SERVED_FEATURES, *STAGES
     )

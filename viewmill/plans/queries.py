@@ -19,6 +19,7 @@ from viewmill.plans.recovery import backfill, rebuild_store
 from viewmill.plans.refresh import TAG_FORMAT, export_snapshot
 from viewmill.plans.training import build_training_table
 from viewmill.scratch import work_folder
+from viewmill.serving.outcomes import offer_outcomes
 from viewmill.settings import AS_OF, CHANGE_TOLERANCE, REFRESH_HOURS, WINDOW_MONTHS, FeatureSettings
 from viewmill.sinks.mirrored import MirroredStore
 from viewmill.sinks.online import ParquetStore, open_store, restore_dump
@@ -82,8 +83,8 @@ def request_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per request and candidate: its position, the features of the last refresh before the
     request, and whether the user started and finished the video within half an hour.
     """
-    requests = read_table(spark, data_dir, "ranking_requests")
-    return leak_free.offer_rows(requests, read_events(spark, data_dir))
+    requests, events = read_table(spark, data_dir, "ranking_requests"), read_events(spark, data_dir)
+    return leak_free.with_served_features(offer_outcomes(requests, events), events)
 
 
 def publish_asset_features(

@@ -22,7 +22,7 @@ from viewmill.sources.archive import rows_of_listed, rows_of_newest, with_paths,
 from viewmill.sources.snapshots import snapshot_tag
 from viewmill.sources.tables import EVENT_COLUMNS
 
-# A snapshot is judged against the largest of this many before it, some of which may be broken too.
+# A snapshot is compared with the largest of this many before it, some of which may be broken too.
 BASELINE_SNAPSHOTS = 3
 
 _NEW, _OLD = 1, 2

@@ -67,7 +67,7 @@ def rank_by_served_probability(
 def _requested(
     requests: DataFrame, dump: DataFrame, entity: str, fields: Sequence[str]
 ) -> LookupTable:
-    """Served features whose hot keys are judged from the raw requests, which takes no shuffle."""
+    """Served features whose hot keys are counted in the raw requests, which takes no shuffle."""
     key = f"{entity}_id"
     ids = F.col("user_id") if entity == "user" else F.explode("candidates")
     demand = requests.select(ids.alias(key)).select(view_column(key), F.lit(1).alias("count"))

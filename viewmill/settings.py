@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from os import PathLike
+from pathlib import Path
 from typing import Any
 
-import yaml
-
 # Values that trained ranking models and the feed service depend on.
 COMPLETION_THRESHOLD = 0.8
 SMOOTHING = 20
@@ -178,13 +177,24 @@ def _with_tuples(value: Any) -> Any:
 DEFAULT_SETTINGS = FeatureSettings()
 
 
-def load_settings(path: str | PathLike[str]) -> FeatureSettings:
-    """Settings from a YAML or JSON file."""
-    with open(path, encoding="utf-8") as file:
-        try:
-            values = yaml.safe_load(file) or {}
-        except yaml.YAMLError as error:
-            raise SettingsError(f"{path} is not valid YAML: {error}") from error
+def load_settings(path: str | Path) -> FeatureSettings:
+    """Settings from a ``.json`` file, or else from a YAML file."""
+    text = Path(path).read_text(encoding="utf-8")
+    try:
+        values = json.loads(text) if Path(path).suffix == ".json" else _parse_yaml(text)
+    except ValueError as error:
+        raise SettingsError(f"cannot read {path}: {error}") from error
     if not isinstance(values, Mapping):
         raise SettingsError(f"{path} must map the names of settings to their values")
     return FeatureSettings.from_mapping(values)
+
+
+def _parse_yaml(text: str) -> Any:
+    try:
+        import yaml
+    except ImportError as error:
+        raise ValueError("YAML needs the PyYAML package; JSON does not") from error
+    try:
+        return yaml.safe_load(text) or {}
+    except yaml.YAMLError as error:
+        raise ValueError(str(error)) from error

@@ -7,7 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from viewmill.functions.times import refresh_time
 from viewmill.operators.totals import watch_probability, with_prior
 from viewmill.operators.views import CATEGORY, view_column
+from viewmill.plans.publishing import online_records
 from viewmill.session import session_setting
+from viewmill.settings import USER_RECORD
+from viewmill.sinks.online import OnlineStore
 from viewmill.sinks.versioned import latest_per, summed_per
 from viewmill.sources.tables import EVENT_COLUMNS
 from viewmill.streaming.job import StreamJob, ViewJob
@@ -21,11 +24,13 @@ class UserTotals(ViewJob):
     """Keeps each user's view count and watch probability current.
 
     A batch upserts the totals of the users that it touches and no others. The prior moves with
-    every view, so it is applied on reading rather than by rewriting all users.
+    every view, so it is applied on reading rather than by rewriting all users. A ``store`` is sent
+    the records of all users after each batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, store: OnlineStore | None = None) -> None:
         super().__init__(spark, folder, ["user_id", "target", "received_at"])
+        self._store = store
         self._totals = self._table(
             "user_totals",
             "user_id string, views bigint, positives bigint, last_received timestamp_ntz",
@@ -49,6 +54,8 @@ class UserTotals(ViewJob):
             F.max("received_at").alias("last_received"),
         )
         self._totals.add(increments, batch_id)
+        if self._store:
+            self._store.upsert(online_records(self.read(), USER_RECORD))
 
 
 class CategoryWindows(ViewJob):

@@ -15,22 +15,28 @@ from viewmill.functions.times import (
 )
 from viewmill.operators.ordering import top_per_group
 from viewmill.operators.totals import sums, watch_probability, with_prior
+from viewmill.plans.publishing import online_records
 from viewmill.session import local_frame
-from viewmill.settings import FEED_LENGTH
+from viewmill.settings import FEED_LENGTH, RecordLayout
+from viewmill.sinks.online import OnlineStore
 from viewmill.sinks.versioned import latest_per
 from viewmill.streaming.job import ViewJob, days_of, near_days
 
+_OWN_FIELDS = RecordLayout("asset", "asset_id", ("asset_id", "asset_vv", "prob_asset_watch"))
+
 
 class TrailingAssetFeatures(ViewJob):
     """Keeps each asset's features over the rolling window that ends at the latest arrival.
 
     The ledger is ordered by date. When the window moves, only the dates that its two ends pass over
-    are read back, to add the views that enter and subtract those that expire.
+    are read back, to add the views that enter and subtract those that expire. A ``store`` is sent
+    the assets' own fields after each batch; their category's probability is left to the refresh.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, store: OnlineStore | None = None) -> None:
         columns = ["view_date", "event_time", "received_at", "asset_id", "target"]
         super().__init__(spark, folder, columns, order=["view_date"])
+        self._store = store
         self._clock = self._table("clock", "as_of timestamp_ntz")
         self._features = self._table(
             "asset_features",
@@ -61,6 +67,8 @@ class TrailingAssetFeatures(ViewJob):
         )
         self._features.replace(features, batch_id)
         self._clock.replace(local_frame(self.spark, [(as_of,)], self._clock.schema), batch_id)
+        if self._store:
+            self._store.upsert(online_records(self.read(), _OWN_FIELDS))
 
     def _crossings(self, was: datetime, as_of: datetime, batch_id: int) -> DataFrame:
         """The earlier views that the move takes in or out. Near a month's end some come back."""
