@@ -146,6 +146,7 @@ def test_the_ledger_knows_copies_from_crowded_and_from_quiet_periods(
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     january = [event(number, event_time="2024-01-05") for number in range(3)]
     may = [event(number, event_time="2024-05-05") for number in range(10, 30)]
+    may[0]["received_at"] = None
     first, second = (
         ledger_entries(frame_of(session, "watch_events", rows), ["event_id"])
         for rows in ([*january[:2], *may[:18]], [*january[1:], *may, *may])

@@ -28,7 +28,7 @@ _BOOKKEEPING = (_PERIOD, *FINGERPRINT)
 
 def ledger_entries(events: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Each raw event as some `view_column` columns and what identifies it in a ledger."""
-    period = view_column("arrival_period").alias(_PERIOD)
+    period = F.zeroifnull(view_column("arrival_period")).alias(_PERIOD)
     return with_fingerprint(events).select(*map(view_column, columns), period, *FINGERPRINT)
 
 
