@@ -1,10 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from viewmill import files
 from viewmill.session import is_single_machine
 
 _scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,22 +37,34 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/viewmill/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``frame`` once into a Parquet table and return a scan of it, in ``spark`` if given.
 
     Unlike a cache, the table survives lost executors and lets each reader prune columns. It is
-    removed when the enclosing `scratch_scope` ends, or else when the application does.
+    removed by `release`, when the enclosing `scratch_scope` ends, or else when the application
+    does. ``options`` go to the Parquet writer.
     """
     spark = spark or frame.sparkSession
     path = work_folder(spark, "scratch")
-    frame.write.parquet(path)
+    frame.write.options(**options or {}).parquet(path)
     tables = _scope_tables.get()
     if tables is None:
         system, location = files.locate(spark, path)
         system.deleteOnExit(location)
     else:
         tables.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    scan = spark.read.schema(frame.schema).parquet(path)
+    _table_paths[scan] = path
+    return scan
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again; ignore other frames."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            _remove(table.sparkSession, path)
 
 
 @contextmanager
@@ -63,5 +77,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_tables.reset(token)
         for path in tables:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = files.locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
