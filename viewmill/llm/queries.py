@@ -9,15 +9,21 @@ that the operators produce, which are enough to audit a run or compare two.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.llm.chat import format_conversations, read_conversations
 from viewmill.llm.corpus import texts_of
 from viewmill.llm.decontamination import find_contamination
 from viewmill.llm.exact_dedup import collapse_space, exact_duplicates
 from viewmill.llm.language import fit_language_model, identify_languages
+from viewmill.llm.near_dedup import Similarity, near_duplicates
 from viewmill.llm.packing import Capacity, pack_pieces
+from viewmill.llm.pitman_yor import score_documents
 from viewmill.llm.quality import fit_quality_model, score_quality
+from viewmill.llm.substring_dedup import remove_repeated_windows
+from viewmill.llm.suffix_dedup import remove_repeated_bytes
 from viewmill.llm.tokens import token_pieces, vocabulary_path
 from viewmill.sources.tables import read_raw
 
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -40,6 +46,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "distance")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    cleaned = remove_repeated_bytes(read_raw(spark, data_dir, "documents"), min_bytes=200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those that are equal but for their white space."""
     docs = read_raw(spark, data_dir, "documents")
@@ -47,6 +65,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(texts_of(docs).select("doc_id", digest), "doc_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur twice."""
+    cleaned = remove_repeated_windows(read_raw(spark, data_dir, "documents"), window=35)
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their word triples are shared."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_duplicates(read_raw(spark, data_dir, "documents"), similarity)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language; a third of the documents is held out from learning."""
     docs, held_out = read_raw(spark, data_dir, "documents"), in_fold(1, of=3)
@@ -54,6 +84,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations as prefix trees, and digest what reading each one back gives."""
+    vocabulary = vocabulary_path(CHAT_VOCABULARY, tokenizer_dir)
+    line = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], line, turn["text"], line))
+    return read_conversations(format_conversations(turns, vocabulary), vocabulary).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability; a seventh of the documents is held out from learning."""
+    held_out = in_fold(2, of=7)
+    scores = score_documents(read_raw(spark, data_dir, "documents"), is_training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
