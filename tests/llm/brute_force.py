@@ -10,7 +10,11 @@ from tests.llm.support import Texts, words_of
 
 def uncovered(sequences: Mapping[int, Sequence], width: int) -> dict[int, list[bool]]:
     """For each element, whether no window that occurs twice covers it."""
-    counts = Counter(s[n : n + width] for s in sequences.values() for n in range(len(s) - width + 1))
+    counts = Counter(
+        sequence[start : start + width]
+        for sequence in sequences.values()
+        for start in range(len(sequence) - width + 1)
+    )
     result = {}
     for doc_id, sequence in sequences.items():
         result[doc_id] = stays = [True] * len(sequence)
@@ -24,7 +28,7 @@ def without_repeated_bytes(texts: Texts, width: int) -> list[tuple[int, int, int
     """Id, bytes, removed runs and kept bytes of each text."""
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     return [
-        (n, len(stays), sum(not run for run, _ in groupby(stays)), bytes(compress(encoded[n], stays)))
+        (n, len(stays), sum(not s for s, _ in groupby(stays)), bytes(compress(encoded[n], stays)))
         for n, stays in uncovered(encoded, width).items()
     ]
 

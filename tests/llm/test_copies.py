@@ -36,7 +36,8 @@ def test_exact_copies_among_odd_texts(spark):
 def test_small_blocks_tell_apart_order_length_and_level(no_broadcast, monkeypatch):
     plans = []
     monkeypatch.setattr(exact_dedup, "store", lambda f: plans.append(physical_plan(f)) or store(f))
-    shapes = ["ab", "abab", "ababab", "abababab", "abcd", "cdab", "a", "aé", "a\u00a0b", "a \n b", "a b"]
+    shapes = ["ab", "abab", "ababab", "abababab", "abcd", "cdab", "a"]
+    shapes += ["aé", "a\u00a0b", "a \n b", "a b"]
     texts = dict(enumerate([*shapes, *shapes, *["abab\tab"] * 1500, *["abab ac"] * 700]))
     result = exact_duplicates(documents(no_broadcast, texts), block_bytes=2)
     assert_same_rows(result, expected_groups(texts))
@@ -46,7 +47,8 @@ def test_small_blocks_tell_apart_order_length_and_level(no_broadcast, monkeypatc
 def test_a_common_block_is_sorted_in_many_slices(spark):
     content = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("content")
     parts = spark.range(30_000).select(F.col("id").alias("doc_id"), content)
-    sliced, *_ = exact_dedup._slice_evenly(parts.withColumns({"parts": F.lit(1), "place": F.lit(0)}))
+    parts = parts.withColumns({"parts": F.lit(1), "place": F.lit(0)})
+    sliced, *_ = exact_dedup._slice_evenly(parts)
     assert sliced.groupBy("slot").count().agg(F.max("count")).first()[0] < 2500
 
 

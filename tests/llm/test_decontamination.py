@@ -51,7 +51,8 @@ def test_no_occurrence_within_the_budget_is_missed(no_broadcast):
         for item_id, item in items.items()
     }
     benchmark = local_frame(no_broadcast, items.items(), ITEMS)
-    result = find_contamination(documents(no_broadcast, texts), benchmark, block_bytes=200).collect()
+    docs = documents(no_broadcast, texts)
+    result = find_contamination(docs, benchmark, block_bytes=200).collect()
     found = {(row.doc_id, item_id): d for row in result for item_id, d in row.matches}
     assert found == {key: d for key, d in distances.items() if 5 * d <= len(items[key[1]].split())}
     assert sorted(row.doc_id for row in result) == list(texts)
@@ -64,7 +65,7 @@ def test_odd_texts_and_items(spark):
     items = [(7, question), (7, question), (8, None), (9, ""), (10, "one"), (None, "b c d e f g")]
     docs, benchmark = documents(spark, texts), local_frame(spark, items, ITEMS)
     found = find_contamination(docs, benchmark).where("contaminated").collect()
-    assert {row.doc_id: list(map(tuple, row.matches)) for row in found} == {1: [(7, 0)], 4: [(None, 0)]}
+    assert {row.doc_id: row.matches for row in found} == {1: [(7, 0)], 4: [(None, 0)]}
     assert find_contamination(docs, benchmark.where("false")).where("contaminated").count() == 0
     assert rows_of(find_contamination(documents(spark, {}), benchmark)) == []
 

@@ -63,9 +63,10 @@ def test_popular_dishes_draw_with_the_exact_mean_and_spread(weight):
     logs = RESTAURANT.log_seatings(300)[300] + choices * math.log(weight)
     chances = np.exp(logs - np.logaddexp.reduce(logs))
     mean = chances @ choices
-    drawn = RESTAURANT.draw_tables(np.full(9999, 300), np.full(9999, weight), np.random.default_rng(0))
+    spread, random = math.sqrt(chances @ (choices - mean) ** 2), np.random.default_rng(0)
+    drawn = RESTAURANT.draw_tables(np.full(9999, 300), np.full(9999, weight), random)
     assert drawn.mean() == pytest.approx(mean, rel=0.03)
-    assert drawn.std() == pytest.approx(math.sqrt(chances @ (choices - mean) ** 2), rel=0.1, abs=0.03)
+    assert drawn.std() == pytest.approx(spread, rel=0.1, abs=0.03)
 
 
 def test_counts_and_base_scores_over_many_shards(no_broadcast):

@@ -18,7 +18,9 @@ from viewmill.session import local_frame
 def repetitive_texts() -> dict[int, str | None]:
     """Copies, near copies, a passage in a third of the texts, and a repeat within one text."""
     passage, article = prose(60, seed=1), prose(400, seed=2)
-    texts = {n: f"{prose(20, n)} {passage * (n % 3 == 0)} {prose(25, -n * 7)}" for n in range(10, 70)}
+    texts = {
+        n: f"{prose(20, n)} {passage * (n % 3 == 0)} {prose(25, 1000 + n)}" for n in range(10, 70)
+    }
     texts |= {1: article, 2: article, 3: edited(article, 4, seed=3), 4: article.replace(" ", "\n")}
     return texts | {5: f"{prose(50, 5)} between {prose(50, 5)}"} | odd_texts()
 
@@ -75,15 +77,16 @@ def test_repeated_words_match_brute_force(no_broadcast, window, counters, shard_
 
 def test_windows_around_a_common_phrase_are_grouped_one_by_one(spark):
     phrase = prose(6, seed=0)
-    texts = {n: f"{prose(2, n // 2 * 2 if n < 200 else n)} {phrase} {prose(2, -n)}" for n in range(400)}
+    openings = [prose(2, n // 2 if n < 200 else n) for n in range(400)]
+    texts = {n: f"{opening} {phrase} {prose(2, 1000 + n)}" for n, opening in enumerate(openings)}
     cleaned = remove_repeated_windows(documents(spark, texts), 7, 0.1, shard_records=500)
     assert_same_rows(cleaned, without_repeated_words(texts, 7))
 
 
 def test_count_min_never_underestimates():
     keys = np.random.default_rng(0).integers(10**5, size=20_000)
-    truth = np.bincount(keys)[keys]
-    tight, roomy = (estimate_counts(keys, np.ones_like(keys), width, 4) for width in (5000, 160_000))
+    truth, once = np.bincount(keys)[keys], np.ones_like(keys)
+    tight, roomy = (estimate_counts(keys, once, width, 4) for width in (5000, 160_000))
     assert (tight >= truth).all() and (roomy >= truth).all()
     assert np.mean(roomy > truth) < 0.001 < np.mean(tight > truth)
 

@@ -7,7 +7,8 @@ attend only to its ancestors, so training on the sequence equals training on eac
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, takewhile
+from operator import eq
 from typing import Any
 
 import numpy as np
@@ -31,7 +32,10 @@ SEQUENCES = """
     conversations array<struct<conv_id: long, last_node: int>>
 """
 CONVERSATIONS = """
-    conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string
+    conv_id long,
+    formatted string,
+    turns array<struct<role: string, text: string>>,
+    loss_text string
 """
 
 _TOKENS_PER_BATCH = 2**18
@@ -61,9 +65,8 @@ class _Tree:
             follows_parent = bool(attends) and attends[-1][1] == start
             attends.append((attends.pop()[0] if follows_parent else start, end))
             self.path.append(len(self.nodes))
-            self.nodes.append(
-                {"start": start, "end": end, "parent": parent, "conversations": 0, "attends": attends}
-            )
+            node = {"start": start, "end": end, "parent": parent, "attends": attends}
+            self.nodes.append(node | {"conversations": 0})
             self.token_ids += tokens
             self.position_ids += range(position, position + len(tokens))
             self.loss_mask += mask
@@ -80,9 +83,9 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into `SEQUENCES`.
 
-    A node ``attends`` to the half-open intervals of its ancestors and, causally, of itself. The loss
-    mask covers the texts of assistants, and a node's ``conversations`` is the weight that makes its
-    loss equal that of the separate conversations.
+    A node ``attends`` to the half-open intervals of its ancestors and, causally, of itself. The
+    loss mask covers the texts of assistants, and a node's ``conversations`` is the weight that
+    makes its loss equal that of the separate conversations.
 
     A tree with more than ``max_tokens`` or ``max_conversations`` continues in a further sequence,
     which repeats the shared turns, so a common system prompt crowds no task. So does a tree at the
@@ -98,12 +101,12 @@ def format_conversations(
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
         tree, previous, encoded = _Tree(), [], []
         for conv_id, said in _conversations_in(batches):
-            pairs = zip(said, previous)
-            shared = next((n for n, (a, b) in enumerate(pairs) if a != b), min(len(said), len(previous)))
+            shared = sum(takewhile(bool, map(eq, said, previous)))
             encoded[shared:] = [encode_turn(encoding.value, *turn) for turn in said[shared:]]
             added = sum(len(tokens) for tokens, _ in encoded[shared:])
             too_long = added > 0 and len(tree.token_ids) + added > max_tokens
-            if previous and (not shared or too_long or len(tree.conversations) >= max_conversations):
+            is_full = too_long or len(tree.conversations) >= max_conversations
+            if previous and (is_full or not shared):
                 yield tree.row()
                 tree, shared = _Tree(), 0
             tree.add(conv_id, shared, encoded)

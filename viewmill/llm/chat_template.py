@@ -33,7 +33,7 @@ _CHARACTERS_AT_ONCE = 2**14
 
 
 def escape(text: str) -> str:
-    """Break each control string, also one broken before, by a backslash after its first character."""
+    """Put a backslash after the first character of each control string, also an escaped one."""
     return _TO_ESCAPE.sub(r"\1\\", text)
 
 
@@ -56,7 +56,8 @@ def encode_turn(encoding: tiktoken.Encoding, role: str, text: str) -> tuple[list
 
     def plain(raw: str) -> list[int]:
         safe = escape(raw)
-        parts = (safe[n : n + _CHARACTERS_AT_ONCE] for n in range(0, len(safe), _CHARACTERS_AT_ONCE))
+        starts = range(0, len(safe), _CHARACTERS_AT_ONCE)
+        parts = (safe[start : start + _CHARACTERS_AT_ONCE] for start in starts)
         return [token for part in parts for token in encoding.encode_ordinary(part)]
 
     opening, closing = _MARKS.get(role, (_TEXT, _END))

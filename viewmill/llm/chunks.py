@@ -149,8 +149,9 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_runs(batches, together) if together else batches:
-            rows = np.arange(batch.num_rows + 1)
-            cuts = rows[np.append(opens_run(batch[together].to_numpy()), True)] if together else rows
+            cuts = np.arange(batch.num_rows + 1)
+            if together:
+                cuts = cuts[np.append(opens_run(batch[together].to_numpy()), True)]
             offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
             for part in slices_of(np.diff(offsets[cuts]), chunk_bytes):
                 for columns in function(Chunk.of(batch[cuts[part.start] : cuts[part.stop]])):

@@ -47,7 +47,8 @@ def _contract(edges: pa.Table) -> pa.Table:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a smaller one has any further edge."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    pointing = edges.select("node", F.lit(True).alias("points"))
+    ends = pointing.union(edges.select("root", F.lit(False)))
     is_inner = F.bool_or("points") & (F.count("*") > 1)
     return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
 

@@ -71,7 +71,8 @@ def possible_repeats(
         keys, counts = gather(inbox["sketch"], "key", "count")
         width = max(1, round(counters_per_key * len(keys)))
         hit = estimate_counts(keys, counts, width, depth) > 1
-        doc_id, start, length = (c[hit] for c in gather(inbox["sketch"], "doc_id", "start", "length"))
+        spans = gather(inbox["sketch"], "doc_id", "start", "length")
+        doc_id, start, length = (column[hit] for column in spans)
         found = {"doc_id": doc_id, "start": start, "end": start + length}
         return send_spans(shards, *gather([found, *inbox["repeated"]], *found))
 

@@ -16,13 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.arrays import group_rows, mix, offsets_of, owners_of, ranges, window_hashes
-from viewmill.llm.chunks import Chunk, Columns, code_points, hash_strings, map_chunks
-from viewmill.llm.chunks import split_lowercase
+from viewmill.llm.chunks import (
+    CHUNK_BYTES,
+    Chunk,
+    Columns,
+    code_points,
+    hash_strings,
+    map_chunks,
+    split_lowercase,
+)
 from viewmill.llm.corpus import store, texts_of
 from viewmill.scratch import release
 
 UNDETERMINED = "und"
 
+_WORD_COUNTS = "lang string, text string, count long"
+_FEATURE_COUNTS = "lang string, length int, key long, count long"
 # Words consist of letters and the marks that combine with them.
 _WORD_CATEGORIES = "LM"
 # The length under which whole words are counted beside the n-grams.
@@ -61,7 +70,8 @@ class LanguageModel:
         gains, known = self._mean_gains(np.arange(len(words)), hash_strings(words), len(words))
         unseen = np.flatnonzero(~known)
         for length in range(self.longest_gram, 0, -1):
-            gains[unseen], known = self._mean_gains(*_grams(words.take(unseen), length), len(unseen))
+            word, keys = _grams(words.take(unseen), length)
+            gains[unseen], known = self._mean_gains(word, keys, len(unseen))
             unseen = unseen[~known]
         return gains
 
@@ -90,12 +100,9 @@ def fit_language_model(
     """
     lang = F.make_valid_utf8(F.col("lang").cast("string"))
     labelled = texts_of(docs, repair=True, lang=lang).where(F.col("lang").isNotNull())
-    words = map_chunks(labelled, _count_words, "lang string, text string, count long", 2**23)
-    words = words.groupBy("lang", "text").agg(F.sum("count").alias("count"))
-    words = store(words)
-    features = map_chunks(
-        words, partial(_count_features, longest_gram), "lang string, length int, key long, count long"
-    )
+    words = map_chunks(labelled, _count_words, _WORD_COUNTS, 2 * CHUNK_BYTES)
+    words = store(words.groupBy("lang", "text").agg(F.sum("count").alias("count")))
+    features = map_chunks(words, partial(_count_features, longest_gram), _FEATURE_COUNTS)
     features = store(features.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")))
 
     totals = store(features.groupBy("lang", "length").agg(F.sum("count").alias("total")))
@@ -119,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return each ``doc_id`` with ``lang_pred`` and its posterior probability ``score``.
 
     A text that is null or has no letter is `UNDETERMINED` with the score 0, as is every text if
-    the model knows no language. A tie, as for an unknown script, goes to the first language by name.
+    the model knows no language. A tie, as for an unknown script, goes to the first by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     return map_chunks(
@@ -151,9 +158,9 @@ def _count_features(longest_gram: int, chunk: Chunk) -> Iterator[Columns]:
             word, keys = _grams(words, length)
         features = counted.take(word).append_column("key", pa.array(keys.view(np.int64)))
         sums = features.group_by(["lang", "key"], use_threads=False).aggregate([("count", "sum")])
-        for batch in sums.to_batches():
-            lengths = np.full(len(batch), length)
-            yield dict(lang=batch["lang"], length=lengths, key=batch["key"], count=batch["count_sum"])
+        for batch in sums.rename_columns({"count_sum": "count"}).to_batches():
+            columns = dict(zip(batch.column_names, batch.columns))
+            yield columns | {"length": np.full(len(batch), length)}
 
 
 def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:

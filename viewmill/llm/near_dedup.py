@@ -107,8 +107,9 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     entries = sketches.where(F.col("n_shingles") > 0).select(
         "doc_id", "weight", F.posexplode("bands").alias("band", "bucket")
     )
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    members = spread_join(entries, buckets.where(F.col("n") > 1).drop("n"), "bucket", "doc_id")
+    leader = F.when(F.count("*") > 1, F.min("doc_id")).alias("leader")
+    shared = entries.groupBy("bucket").agg(leader).where(F.col("leader").isNotNull())
+    members = spread_join(entries, shared, "bucket", "doc_id")
     return members.where(F.col("doc_id") != F.col("leader"))
 
 
@@ -204,7 +205,8 @@ def _likely_pairs(similarity: Similarity, chunk: Chunk) -> Iterator[tuple[np.nda
 
     threshold = similarity.threshold
     for part in slices_of(partners, _PAIRS_AT_ONCE):
-        pairs = np.stack([np.repeat(rows[part], partners[part]), ranges(first[part], partners[part])])
+        counts = partners[part]
+        pairs = np.stack([np.repeat(rows[part], counts), ranges(first[part], counts)])
         pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
         pairs = pairs[:, similarity.reached(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))]
         pairs = pairs[:, np.equal(*bands[pairs]).argmax(axis=1) >= band[pairs[0]]]

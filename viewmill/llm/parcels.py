@@ -147,7 +147,8 @@ def store_parcels(parcels: DataFrame) -> DataFrame:
 
 def collect_parcels(parcels: DataFrame) -> list[Records]:
     """The contents of a few small parcels, such as one total per shard, in the order of shards."""
-    return [parcel.records for parcel in _from_rows(parcels.toArrow().sort_by("shard").to_batches())]
+    batches = parcels.toArrow().sort_by("shard").to_batches()
+    return [parcel.records for parcel in _from_rows(batches)]
 
 
 def compress(column: np.ndarray) -> bytes:

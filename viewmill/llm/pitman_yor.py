@@ -2,8 +2,8 @@
 
 Every word is the context of a restaurant, whose customers are the tokens that follow it. Each of
 its tables sends a customer to the root restaurant, the parent of them all, whose own parent is
-uniform over the vocabulary and one unknown word. Seatings are sampled by Gibbs sweeps, and a token's
-probability is its mean over the last of them.
+uniform over the vocabulary and one unknown word. Seatings are sampled by Gibbs sweeps, and a
+token's probability is its mean over the last of them.
 
 The model holds every word and bigram of the training texts and is never in one place. Bigrams are
 sharded by a hash of both words and words by their own, and each task combines what it has for a
@@ -23,9 +23,23 @@ from pyspark.sql import functions as F
 from viewmill.llm.arrays import group_rows, mix, offsets_of
 from viewmill.llm.chunks import Chunk, Columns, hash_strings, split_on_space
 from viewmill.llm.corpus import Corpus, store
-from viewmill.llm.parcels import SHARD_RECORDS, Inbox, Parcel, Records, collect_parcels, deal
-from viewmill.llm.parcels import from_texts, gather, of_kind, per_parcel, per_shard, replies, reply
-from viewmill.llm.parcels import shard_count, store_parcels
+from viewmill.llm.parcels import (
+    SHARD_RECORDS,
+    Inbox,
+    Parcel,
+    Records,
+    collect_parcels,
+    deal,
+    from_texts,
+    gather,
+    of_kind,
+    per_parcel,
+    per_shard,
+    replies,
+    reply,
+    shard_count,
+    store_parcels,
+)
 from viewmill.llm.seating import Restaurant
 from viewmill.scratch import release
 
@@ -33,7 +47,7 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 _BYTES_PER_TOKEN = 6
 # A chunk sends a word or bigram once, so their records number less than its tokens.
 _TOKENS_PER_WORD, _TOKENS_PER_BIGRAM = 4, 1.5
-# What a word keeps of a sweep: its own restaurant's tables, and its customers and tables in the root.
+# What a word keeps of a sweep: its own restaurant's tables, and its seating in the root.
 _SEATING = "own", "customers", "tables"
 
 
@@ -93,8 +107,8 @@ def score_documents(
         bigrams=shard_count(size / _TOKENS_PER_BIGRAM, shard_records),
     )
     texts = _number_tokens(corpus.texts, layout)
-    counted = per_shard([per_parcel(texts, partial(_send_bigrams, layout))], partial(_count, layout))
-    counted = store_parcels(counted)
+    learned = per_parcel(texts, partial(_send_bigrams, layout))
+    counted = store_parcels(per_shard([learned], partial(_count, layout)))
     seated, words, totals = _sample_seatings(counted, layout, model)
 
     waves = min(waves, layout.words)
@@ -213,8 +227,10 @@ def _sample_seatings(
         scale = unseated / (totals.words + 1), totals.mass + unseated
         seat = partial(_seat_contexts, layout, model, sweep, *scale)
         spent = [words] if seated is counted else [words, seated]
-        seated = store_parcels(per_shard([of_kind(seated, "seated"), of_kind(words, "draws")], seat))
-        words, totals = seat_root(sweep, [of_kind(words, "words"), of_kind(seated, "tables")], totals)
+        of_contexts = [of_kind(seated, "seated"), of_kind(words, "draws")]
+        seated = store_parcels(per_shard(of_contexts, seat))
+        of_root = [of_kind(words, "words"), of_kind(seated, "tables")]
+        words, totals = seat_root(sweep, of_root, totals)
         release(*spent)
         kept.append(totals)
     return seated, words, kept[model.burn_in :]
@@ -229,7 +245,7 @@ def _seat_contexts(
     shard: int,
     inbox: Inbox,
 ) -> Iterator[Parcel]:
-    """Reseat a shard's repeated bigrams. ``further`` sums the kept sweeps' tables beyond the first."""
+    """Reseat a shard's repeated bigrams. ``further`` sums the kept sweeps' further tables."""
     (seated,) = inbox["seated"]
     if len(seated["count"]):
         ids, as_context, as_dish = _words_of(seated["context"], seated["word"])
@@ -249,7 +265,8 @@ def _report_tables(
     """Tell each word how many further tables it has as a context and as a dish in this shard."""
     ids, as_context, as_dish = _words_of(seated["context"], seated["word"])
     dishes, contexts = (_sums(role, further, len(ids)) for role in (as_context, as_dish))
-    return deal("tables", ids % layout.words, sender=shard, id=ids, dishes=dishes, contexts=contexts)
+    shards = ids % layout.words
+    return deal("tables", shards, sender=shard, id=ids, dishes=dishes, contexts=contexts)
 
 
 def _seat_root(
@@ -278,13 +295,15 @@ def _seat_root(
     yield Parcel(shard, "words", words)
     draws = {"mass": _as_bits(mass)[asked], "openness": _as_bits(openness)[asked]}
     yield from reply("draws", shard, inbox["tables"], "id", **draws)
-    totals = _Totals(words["count"].sum(), size, customers.sum(), tables.sum(), _as_bits(mass.sum()))
+    counts = words["count"].sum(), size, customers.sum(), tables.sum()
+    totals = _Totals(*counts, mass=_as_bits(mass.sum()))
     yield Parcel(shard, "totals", {name: np.array([n]) for name, n in totals._asdict().items()})
 
 
 def _ask_bigrams(layout: _Layout, name: int, text: Records) -> Iterator[Parcel]:
     context, word = (text["vocabulary"][codes] for codes in _bigrams_of(text)[:2])
-    return deal("asked", layout.bigram_shards(context, word), sender=name, context=context, word=word)
+    shards = layout.bigram_shards(context, word)
+    return deal("asked", shards, sender=name, context=context, word=word)
 
 
 def _ask_words(layout: _Layout, name: int, text: Records) -> Iterator[Parcel]:
@@ -300,7 +319,8 @@ def _answer_bigrams(shard: int, inbox: Inbox) -> Iterator[Parcel]:
     seated, single, asked = np.split(bigram, np.cumsum(sizes[:-1]))
     counts, furthers = np.zeros((2, len(bigram)), np.int64)
     counts[single], counts[seated], furthers[seated] = 1, count, further
-    return reply("bigrams", shard, inbox["asked"], "word", count=counts[asked], further=furthers[asked])
+    answers = {"count": counts[asked], "further": furthers[asked]}
+    return reply("bigrams", shard, inbox["asked"], "word", **answers)
 
 
 def _answer_words(samples: int, shard: int, inbox: Inbox) -> Iterator[Parcel]:

@@ -4,8 +4,8 @@ A document is a bag of passages, and only the bag has a label. Every passage is
 model learns which ones to attend to, so a little junk in a long text is not averaged away.
 """
 
-import string
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,11 +20,12 @@ from viewmill.session import local_frame
 PASSAGE_BYTES = 384
 
 # The kinds of characters that are counted apart. All other bytes are one more kind.
-_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *" \n", *string.punctuation]
+_KINDS = [ascii_lowercase, ascii_uppercase, digits, " ", "\n", *punctuation]
 _KIND_OF_BYTE = np.array(
     [next((n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind), 0) for byte in range(256)],
     np.uint8,
 )
+_BAGS = "doc_id long, bag array<float>"
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 48
 FEATURES = len(_KINDS) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + 4
@@ -100,7 +101,7 @@ def fit_quality_model(
 
     chosen = local_frame(docs.sparkSession, zip(label_of), "doc_id long")
     sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
-    encoded = map_chunks(sample, encode, "doc_id long, bag array<float>").toArrow().sort_by("doc_id")
+    encoded = map_chunks(sample, encode, _BAGS).toArrow().sort_by("doc_id")
     bags = encoded["bag"].combine_chunks()
     return GatedAttention.fit(
         bags.flatten().to_numpy().reshape(-1, FEATURES),

@@ -7,8 +7,8 @@ discount ``d`` and strength ``s``, the chance of ``t`` tables for each dish of `
 
 where ``T`` is the sum of all ``t`` and ``S`` counts seatings: a generalized Stirling number (Teh,
 ACL 2006). The first factor is the only tie between dishes, and equals the integral of ``x ** T``
-under a gamma density. Given that ``x``, the restaurant's openness, every dish is reseated on its own,
-so even one restaurant can be spread over many tasks.
+under a gamma density. Given that ``x``, the restaurant's openness, every dish is reseated on its
+own, so even one restaurant can be spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -44,7 +44,9 @@ class Restaurant:
         at_new_table = (self.strength + self.discount * all_tables) * parent
         return (customers - self.discount * tables + at_new_table) / (self.strength + all_customers)
 
-    def draw_openness(self, all_tables: np.ndarray | int, random: np.random.Generator) -> np.ndarray:
+    def draw_openness(
+        self, all_tables: np.ndarray | int, random: np.random.Generator
+    ) -> np.ndarray:
         """The weight of a further table in restaurants with so many tables."""
         return random.gamma(self.strength / self.discount + all_tables, self.discount)
 

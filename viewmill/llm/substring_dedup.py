@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.arrays import opens_run, ranges, slices_of, sliding_min, window_hashes
-from viewmill.llm.chunks import Chunk, Columns, arrow_schema, binary_array, map_chunks
-from viewmill.llm.chunks import record_batch, split_on_space
+from viewmill.llm.chunks import (
+    Chunk,
+    Columns,
+    arrow_schema,
+    binary_array,
+    map_chunks,
+    record_batch,
+    split_on_space,
+)
 from viewmill.llm.corpus import Corpus, spread_join, store
 from viewmill.llm.count_min import KeyedSpans, possible_repeats
 from viewmill.llm.parcels import SHARD_RECORDS, shard_count
@@ -148,8 +155,8 @@ def _places_of_copies(excerpts: DataFrame, distinct: DataFrame, window: int) ->
     """``doc_id``, ``start`` and ``end`` of the excerpts whose whole text occurs again."""
     repeated = distinct.where(F.col("copies") > 1).select("text")
     placed = excerpts.where(F.col("doc_id").isNotNull())
-    end = F.col("start") + F.col("windows") + (window - 1)
-    return spread_join(placed, repeated, "text", "doc_id").select("doc_id", "start", end.alias("end"))
+    end = (F.col("start") + F.col("windows") + (window - 1)).alias("end")
+    return spread_join(placed, repeated, "text", "doc_id").select("doc_id", "start", end)
 
 
 def _single_windows(excerpts: DataFrame, window: int) -> DataFrame:

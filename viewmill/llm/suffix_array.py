@@ -23,9 +23,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from viewmill.llm.arrays import dense_ranks, offsets_of
-from viewmill.llm.parcels import SHARD_RECORDS, Inbox, Parcel, Records, collect_parcels, deal
-from viewmill.llm.parcels import gather, of_kind, per_parcel, per_shard, reply, shard_count
-from viewmill.llm.parcels import store_parcels
+from viewmill.llm.parcels import (
+    SHARD_RECORDS,
+    Inbox,
+    Parcel,
+    Records,
+    collect_parcels,
+    deal,
+    gather,
+    of_kind,
+    per_parcel,
+    per_shard,
+    reply,
+    shard_count,
+    store_parcels,
+)
 from viewmill.scratch import release
 
 # The splitters between shards and the sample that they come from are collected, which this bounds
@@ -44,7 +56,7 @@ Table = Sequence[np.ndarray]
 
 
 class Ranks(NamedTuple):
-    """By position in a block: its record's dense rank, and whether a neighbour in order equals it."""
+    """By position in a block: its record's dense rank, and whether a neighbour equals it."""
 
     rank: np.ndarray
     shared: np.ndarray
@@ -98,9 +110,10 @@ class SuffixSorter:
     waves: int = 2
 
     def sort(self, blocks: DataFrame, size: int, depth: int) -> SortedBlocks:
-        """Order the suffixes of stored blocks with ``size`` symbols in all; ``blocks`` is used up."""
+        """Order the suffixes of stored blocks of ``size`` symbols in all, using them up."""
         if depth <= _DIRECT_DEPTH:
-            return self._sort(blocks, size, Ordering(_starts, partial(_prefixes, depth), dense_ranks))
+            by_prefix = Ordering(_starts, partial(_prefixes, depth), dense_ranks)
+            return self._sort(blocks, size, by_prefix)
         sample_size, sample_depth = 2 * size // 3, (depth - 2) // 3
 
         by_triple = Ordering(_sampled_positions, partial(_prefixes, 3), dense_ranks)
@@ -143,7 +156,8 @@ def merge_ranks(records: Table) -> np.ndarray:
     for shift, (one, other) in enumerate(_RESIDUES):
         rows = np.concatenate([members[one], members[other]])
         sampled = [(near if _SHIFTS[r, 0] == shift else far)[members[r]] for r in (one, other)]
-        before, after = ([column[rows] for column in c] for c in ((first, second)[:shift], tail[shift:]))
+        before = [column[rows] for column in (first, second)[:shift]]
+        after = [column[rows] for column in tail[shift:]]
         ranks = dense_ranks([*before, np.concatenate(sampled), *after])
         ones, others = np.split(ranks, [len(members[one])])
         place[members[one]] += offsets_of(np.bincount(ranks))[ones]
@@ -240,11 +254,11 @@ def _send(
     examples = np.empty(len(counts), np.int64)
     examples[ranks] = np.arange(len(ranks))
     examples = examples[is_sent]
-    distinct = _named([column[examples] for column in records])
-    yield from deal("records", shards[is_sent], sender=number, twice=counts[is_sent] > 1, **distinct)
+    distinct = _named([column[examples] for column in records]) | {"twice": counts[is_sent] > 1}
+    yield from deal("records", shards[is_sent], sender=number, **distinct)
     asked = is_sent[ranks]
     answers = (np.cumsum(is_sent) - 1)[ranks[asked]]
-    ticket = {"positions": positions[asked], "answers": answers, "shards": np.array([lowest, highest])}
+    ticket = {"positions": positions[asked], "answers": answers, "shards": [lowest, highest]}
     yield Parcel(number, "ticket", ticket)
 
 

@@ -17,8 +17,17 @@ from viewmill.llm.arrays import mix, offsets_of, opens_run, owners_of, ranges, s
 from viewmill.llm.chunks import Chunk, Columns, binary_array, map_chunks
 from viewmill.llm.corpus import spread_join, store, texts_of
 from viewmill.llm.count_min import KeyedSpans, possible_repeats
-from viewmill.llm.parcels import Inbox, Parcel, Records, deal, from_texts, gather
-from viewmill.llm.parcels import per_shard, shard_count, store_parcels
+from viewmill.llm.parcels import (
+    Inbox,
+    Parcel,
+    Records,
+    deal,
+    from_texts,
+    gather,
+    per_shard,
+    shard_count,
+    store_parcels,
+)
 from viewmill.llm.spans import outside_spans, send_spans, spans_by_document, spans_in
 from viewmill.llm.suffix_array import Ranks, SuffixSorter
 from viewmill.scratch import release
@@ -31,13 +40,13 @@ _PIECES_PER_BLOCK = 16
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = 200, sorter: SuffixSorter = SuffixSorter()
 ) -> DataFrame:
-    """Remove each byte that is covered by ``min_bytes`` consecutive bytes that also occur elsewhere.
+    """Remove each byte covered by ``min_bytes`` consecutive bytes that also occur elsewhere.
 
     The other occurrence may be in the same document and may overlap, but no string crosses from one
     document into the next. No occurrence is spared.
 
-    Returns ``doc_id``, ``n_bytes``, the ``starts`` and ``ends`` of the maximal removed runs, and the
-    ``kept`` bytes, which may be cut inside a character. A null, empty or too short text loses
+    Returns ``doc_id``, ``n_bytes``, the ``starts`` and ``ends`` of the maximal removed runs, and
+    the ``kept`` bytes, which may be cut inside a character. A null, empty or too short text loses
     nothing.
     """
     if min_bytes < 1:
@@ -135,8 +144,9 @@ def _covered_by_repeats(
 
     def repeated(_: int, block: Records, ranks: Ranks) -> Iterator[Parcel]:
         places, offsets = np.flatnonzero(ranks.shared), offsets_of(block["length"])
-        runs = np.flatnonzero(opens_run(places - np.arange(len(places)), owners_of(block["length"])[places]))
-        piece = np.searchsorted(offsets, places[runs], "right") - 1
+        pieces = owners_of(block["length"])[places]
+        runs = np.flatnonzero(opens_run(pieces, places - np.arange(len(places))))
+        piece = pieces[runs]
         start = block["start"][piece] + places[runs] - offsets[piece]
         end = start + np.diff(runs, append=len(places)) + min_bytes - 1
         return send_spans(count, block["doc_id"][piece], start, end)
