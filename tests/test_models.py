@@ -23,7 +23,8 @@ from tests.support import (
 )
 from viewmill.catalog import package_queries
 from viewmill.features.model_inputs import FEATURE_KEYS
-from viewmill.models import queries
+from viewmill.models import audiences, logistic, queries
+from viewmill.models.alternation import latent_vectors
 from viewmill.models.effects import joint_effects
 from viewmill.models.factors import FactorModel, FactorSettings
 from viewmill.models.logistic import Problem, fit_many, fit_one
@@ -276,7 +277,7 @@ def test_effects_converge_when_a_robot_watches_one_asset(spark):
     assert_effects(joint_effects(views), pd.DataFrame(rows, columns=views.columns))
 
 
-def test_factors_find_taste_even_when_every_id_is_learned_in_parts(spark):
+def test_factors_find_taste_that_categories_do_not_explain(spark):
     pairs = [(f"u{u}", f"a{a}", int(u % 2 == a % 2)) for u in range(40) for a in range(40)]
     random.Random(1).shuffle(pairs)
     seen, unseen = (
@@ -284,11 +285,39 @@ def test_factors_find_taste_even_when_every_id_is_learned_in_parts(spark):
         for rows in (pairs[300:], pairs[:300])
     )
     one_category = seen.withColumn(CATEGORY, F.lit("music"))
-    model = FactorModel.fit(one_category, FactorSettings(pairs_per_part=20))
+    model = FactorModel.fit(one_category, FactorSettings())
     scored = model.score(unseen).toPandas()
     assert auc(scored.score, scored.target) > 0.95
 
 
+def test_a_vector_solves_its_least_squares_however_its_ratings_are_split(no_broadcast):
+    draw = random.Random(1)
+    pairs = [(f"u{u}", f"a{a}") for u in range(9) for a in range(300 if u == 0 else 20)]
+    rows = [(*pair, draw.gauss(0, 1)) for pair in pairs]
+    ratings = local_frame(no_broadcast, rows, "user_id string, asset_id string, rating double")
+    whole, split = (latent_vectors(ratings.repartition(n), 3, 0.1, sweeps=1) for n in (1, 7))
+    assert_same_rows(whole[0], split[0])
+
+    partners = split[1].toPandas().set_index("asset_id").filter(like="latent")
+    x = partners.loc[[asset for _, asset in pairs[:300]]].to_numpy()
+    exact = np.linalg.solve(x.T @ x + 0.1 * 300 * np.eye(3), x.T @ [row[2] for row in rows[:300]])
+    assert split[0].where("user_id = 'u0'").first()[2:] == pytest.approx(exact)
+
+
+def test_fits_that_do_not_converge_raise(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_SCANS", 2)
+    points = spark.range(400).selectExpr("id user_id", "pow(id, 3) x", "int(id > 9) target")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_one(points, ["x"])
+
+    monkeypatch.setattr(audiences, "_FIRST_ITERATIONS", 1)
+    assert audiences.cluster_users(points).select("cluster_id").distinct().count() == 8
+    monkeypatch.setattr(audiences, "_FIRST_ITERATIONS", 0)
+    monkeypatch.setattr(audiences, "_ATTEMPTS", 1)
+    with pytest.raises(ArithmeticError, match="no 8 settled audiences"):
+        audiences.cluster_users(points)
+
+
 def test_factors_place_an_asset_of_one_view_by_its_category(spark):
     def view(user, asset):
         return f"u{user}", f"a{asset}", f"c{asset % 2}", int(user % 2 == asset % 2)
@@ -345,9 +374,10 @@ def test_the_search_finds_nothing_in_coin_flips(spark, tmp_path):
             number,
             user_id=f"u{draw.randrange(900)}",
             watch_time=draw.choice([0.0, 10.0]),
-            event_time=datetime(2024, draw.randint(1, 3), 1),
+            event_time=datetime(2024, draw.randint(1, 6), 1),
         )
         for number in range(3000)
     ]
     board = search_models(frame_of(spark, "watch_events", rows), str(tmp_path), SearchSpace())
+    assert board.first().months == 5
     assert board.first().log_loss == pytest.approx(math.log(2), abs=0.01)

@@ -1,11 +1,10 @@
 """Audiences: users clustered by how likely they are to finish videos of the main categories."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.features.entities import most_viewed_categories
@@ -13,11 +12,12 @@ from viewmill.operators.totals import group_totals, watch_probability, with_prio
 from viewmill.operators.views import CATEGORY, select_views
 from viewmill.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 MAIN_CATEGORIES = 12
 AUDIENCES = 8
-_ATTEMPTS = 3
+# The share of users to whom no other audience's mean may be nearer than their own.
+SETTLED_SHARE = 0.99
+_ATTEMPTS = 6
+_FIRST_ITERATIONS = 25
 
 
 def taste_vectors(events: DataFrame, categories: int = MAIN_CATEGORIES) -> DataFrame:
@@ -35,28 +35,39 @@ def taste_vectors(events: DataFrame, categories: int = MAIN_CATEGORIES) -> DataF
 
 
 def cluster_users(tastes: DataFrame, audiences: int = AUDIENCES) -> DataFrame:
-    """Each user's ``cluster_id`` by k-means, and the ``distance`` to the mean of that cluster."""
+    """Each user's ``cluster_id`` by k-means, and the ``distance`` to the mean of that cluster.
+
+    The fit starts again, from more candidate centres and with more iterations, until every audience
+    that the data can fill is used and `SETTLED_SHARE` of the users are nearest their own.
+
+    Raises:
+        ArithmeticError: Several attempts have not got there.
+    """
     axes = tastes.drop("user_id").columns
     if not axes:
         return tastes.withColumns({"cluster_id": F.lit(0).cast("long"), "distance": F.lit(0.0)})
-    assigned = _assign(materialize(tastes), axes, audiences)
-    one_per_cluster = assigned.groupBy("cluster_id").agg(
-        *(F.avg(axis).alias(f"mean_{axis}") for axis in axes)
-    )
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in axes))
-    return assigned.join(F.broadcast(one_per_cluster), "cluster_id").select(
-        "user_id", F.col("cluster_id").cast("long"), distance.alias("distance")
-    )
-
-
-def _assign(tastes: DataFrame, axes: Sequence[str], audiences: int) -> DataFrame:
-    """K-means can end with too few clusters, and then starts again from more candidate centres."""
+    tastes = materialize(tastes)
     vectors = tastes.withColumn("features", array_to_vector(F.array(*axes)))
-    kmeans = KMeans(k=audiences, maxIter=25, tol=1e-5, predictionCol="cluster_id")
+    kmeans = KMeans(k=audiences, tol=1e-5, predictionCol="cluster_id")
     for attempt in range(_ATTEMPTS):
-        model = kmeans.setParams(seed=attempt, initSteps=2 + attempt * audiences).fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    else:
-        log.warning("some of the %d audiences stay empty", audiences)
-    return model.transform(vectors).drop("features")
+        effort = {"initSteps": 2 + attempt * audiences, "maxIter": _FIRST_ITERATIONS * 2**attempt}
+        assigned = kmeans.setParams(seed=attempt, **effort).fit(vectors).transform(vectors)
+        distances = _distances_to_means(assigned, axes)
+        own = F.coalesce(*(F.when(F.col("cluster_id") == n, d) for n, d in distances.items()))
+        is_settled = own <= F.array_min(F.array(*distances.values()))
+        (settled,) = assigned.agg(F.avg(is_settled.cast("double"))).first()
+        used = len(distances)
+        is_full = used == audiences or used == tastes.select(*axes).distinct().count()
+        if is_full and settled >= SETTLED_SHARE:
+            cluster_id = F.col("cluster_id").cast("long")
+            return assigned.select("user_id", cluster_id, own.alias("distance"))
+    raise ArithmeticError(f"k-means found no {audiences} settled audiences in {_ATTEMPTS} attempts")
+
+
+def _distances_to_means(assigned: DataFrame, axes: Sequence[str]) -> dict[int, Column]:
+    """For each cluster that is used, a row's distance to its mean."""
+    distances = {}
+    for cluster, *mean in assigned.groupBy("cluster_id").avg(*axes).collect():
+        squares = (f"pow({axis} - double('{value!r}'), 2)" for axis, value in zip(axes, mean))
+        distances[cluster] = F.sqrt(F.expr(" + ".join(squares)))
+    return distances

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import group_totals, sums, with_prior
-from viewmill.scratch import materialize
+from viewmill.scratch import materialize, release
 from viewmill.settings import SMOOTHING
 
 MAX_STEPS = 200
@@ -48,7 +48,9 @@ def joint_effects(
             (smallest,) = result.agg(F.min(F.abs("adjusted_prob"))).first()
             tolerance = max(RELATIVE_TOLERANCE * (smallest or 0), _ROUNDING_ERROR)
             if error <= tolerance:
+                release(links, users.totals, assets.totals, solved)
                 return result
+            release(result)
     raise ArithmeticError(f"the effects had not converged after {MAX_STEPS} steps")
 
 
@@ -97,7 +99,7 @@ def _approach_assets(
     residual divided by the penalty bounds every error (Varah, 1975).
     """
     residual, guess = F.col("residual"), F.col("residual") / F.col("diagonal")
-    state = _initial_state(links, users, assets)
+    state = stored = _initial_state(links, users, assets)
     length = previous_energy = None
     while True:
         # The image of the guess under the equations: out to the users and back.
@@ -105,6 +107,8 @@ def _approach_assets(
         echo = assets.gather(users.spread(links, pull, F.col("value")), "views")
         image = F.col("weight") * guess - F.col("value")
         state = materialize(state.join(echo, "asset_id").withColumn("image", image).drop("value"))
+        release(stored)
+        stored = state
         worst, energy, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(residual * guess), F.sum(F.col("image") * guess)
         ).first()

@@ -10,25 +10,22 @@ A completion is explained in three stages, each from what the one before leaves
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.features.entities import most_viewed_categories
 from viewmill.functions.smoothing import mean_label
+from viewmill.models.alternation import latent_vectors
 from viewmill.operators.joins import LookupTable, lookup
-from viewmill.operators.ordering import running_totals
 from viewmill.operators.totals import group_totals, sums, with_prior
 from viewmill.operators.views import CATEGORY, views_before, views_from
 from viewmill.scratch import materialize, scratch_scope
 from viewmill.settings import SMOOTHING
-
-_PAIRS_PER_BLOCK = 5_000_000
+from viewmill.sinks.parquet import write_table
 
 
 @dataclass(frozen=True)
@@ -40,15 +37,12 @@ class FactorSettings:
         rank: The number of latent axes.
         penalty: The regularisation of the latent axes.
         sweeps: How often users and assets are solved in turn.
-        pairs_per_part: MLlib solves each vector within one task. An id with more partners than
-            this is learned in several parts, which together hold all its pairs and are averaged.
     """
 
     categories: int = 12
     rank: int = 4
     penalty: float = 0.15
     sweeps: int = 5
-    pairs_per_part: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -66,25 +60,12 @@ class FactorModel:
         if not categories:
             return None
         pairs = totals.withColumn("surplus", F.col("positives") - F.col("views") * F.col("prior"))
-        assets, pairs = _explain_by_asset(pairs, categories, settings)
-        users, pairs = _explain_by_user(pairs, categories, settings)
-
-        parallelism = views.sparkSession.sparkContext.defaultParallelism
-        blocks = max(parallelism, math.ceil(totals.count() / _PAIRS_PER_BLOCK))
-        fitted = ALS(
-            userCol="user_part",
-            itemCol="asset_part",
-            rank=settings.rank,
-            regParam=settings.penalty,
-            maxIter=settings.sweeps,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=1,
-        ).fit(pairs.withColumn("rating", F.col("surplus") / F.col("views")))
-        return cls(
-            _with_vectors(users, "user_id", fitted.userFactors, settings.rank),
-            _with_vectors(assets, "asset_id", fitted.itemFactors, settings.rank),
-        )
+        assets, pairs = _explain_by_asset(pairs, categories)
+        users, pairs = _explain_by_user(pairs, categories)
+        rating = (F.col("surplus") / F.col("views")).alias("rating")
+        ratings = materialize(pairs.select("user_id", "asset_id", rating))
+        latent = latent_vectors(ratings, settings.rank, settings.penalty, settings.sweeps)
+        return cls(*map(_with_vectors, (users, assets), latent, ("user_id", "asset_id")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
@@ -92,9 +73,9 @@ class FactorModel:
         return cls(*(spark.read.parquet(f"{folder}/{side}_vectors") for side in ("user", "asset")))
 
     def save(self, folder: str) -> None:
-        """Write the tables ``user_vectors`` and ``asset_vectors`` to a new folder."""
-        self.users.write.parquet(f"{folder}/user_vectors")
-        self.assets.write.parquet(f"{folder}/asset_vectors")
+        """Write the tables ``user_vectors`` and ``asset_vectors``, in place of any earlier ones."""
+        write_table(self.users, folder, "user_vectors")
+        write_table(self.assets, folder, "asset_vectors")
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``score`` to rows with a user and an asset; an unseen id contributes nothing."""
@@ -129,27 +110,23 @@ def predict_later_views(
     return FactorModel.load(events.sparkSession, model_folder).score(later)
 
 
-def _explain_by_asset(
-    pairs: DataFrame, categories: Sequence[str], settings: FactorSettings
-) -> tuple[DataFrame, DataFrame]:
+def _explain_by_asset(pairs: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The assets with their offset and category shares, and the pairs less that offset."""
     shares = [_sum_in(name, "views") / F.sum("views") for name in categories]
-    assets = _numbered_ids(pairs, "asset_id", shares, settings)
-    return assets, materialize(_less(pairs, assets, "asset", F.col("offset")))
+    assets = _id_totals(pairs, "asset_id", shares)
+    return assets, materialize(_less(pairs, assets, "asset_id", F.col("offset")))
 
 
-def _explain_by_user(
-    pairs: DataFrame, categories: Sequence[str], settings: FactorSettings
-) -> tuple[DataFrame, DataFrame]:
+def _explain_by_user(pairs: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The users with their offset and category likings, and the pairs less both."""
     likings, own_liking = [], []
     for axis, name in enumerate(categories):
         views = _sum_in(name, "views")
         likings.append((_sum_in(name, "surplus") - views * _offset()) / (views + SMOOTHING))
         own_liking.append(F.when(F.col(CATEGORY) == name, F.col(f"axis_{axis}")))
-    users = _numbered_ids(pairs, "user_id", likings, settings)
+    users = _id_totals(pairs, "user_id", likings)
     explained = F.col("offset") + F.coalesce(*own_liking, F.lit(0.0))
-    return users, _less(pairs, users, "user", explained)
+    return users, _less(pairs, users, "user_id", explained)
 
 
 def _sum_in(category: str, amount: str) -> Column:
@@ -160,43 +137,28 @@ def _offset() -> Column:
     return F.sum("surplus") / (F.sum("views") + SMOOTHING)
 
 
-def _numbered_ids(
-    pairs: DataFrame, key: str, axes: Sequence[Column], settings: FactorSettings
-) -> DataFrame:
-    """One side's ids with their totals, offset, category axes and range of part numbers.
-
-    MLlib wants integer ids. Parts are numbered consecutively, where hashing would collide.
-    """
+def _id_totals(pairs: DataFrame, key: str, axes: Sequence[Column]) -> DataFrame:
+    """One side's ids with their totals, offset and category axes."""
     per_category = pairs.groupBy(key, CATEGORY).agg(
         *sums("views", "positives", "surplus"), F.count("*").alias("count")
     )
-    totals = per_category.groupBy(key).agg(
-        *sums("views", "positives", "count"),
-        _offset().alias("offset"),
-        *(value.alias(f"axis_{axis}") for axis, value in enumerate(axes)),
-        F.ceil(F.sum("count") / settings.pairs_per_part).alias("parts"),
+    return materialize(
+        per_category.groupBy(key).agg(
+            *sums("views", "positives", "count"),
+            _offset().alias("offset"),
+            *(value.alias(f"axis_{axis}") for axis, value in enumerate(axes)),
+        )
     )
-    first_part = F.col("running_parts") - F.col("parts")
-    numbered = running_totals(totals, [], [key], "parts").withColumn("first_part", first_part)
-    return materialize(numbered.drop("running_parts"))
 
 
-def _less(pairs: DataFrame, ids: DataFrame, side: str, explained: Column) -> DataFrame:
-    """The pairs with one side's part number, less what that side explains of each view."""
-    table = LookupTable.measure(ids.drop("views", "positives", "count"), f"{side}_id", demand=ids)
-    part = F.col("first_part") + F.pmod(F.xxhash64("user_id", "asset_id"), "parts")
+def _less(pairs: DataFrame, ids: DataFrame, key: str, explained: Column) -> DataFrame:
+    """The pairs less what one side explains of each view."""
+    table = LookupTable.measure(ids.drop("views", "positives", "count"), key, demand=ids)
     surplus = F.col("surplus") - F.col("views") * explained
-    remaining = lookup(pairs, table).withColumn("surplus", surplus)
-    return remaining.select(*pairs.columns, part.alias(f"{side}_part"))
-
-
-def _with_vectors(ids: DataFrame, key: str, factors: DataFrame, rank: int) -> DataFrame:
-    parts = F.explode(F.sequence("first_part", F.col("first_part") + F.col("parts") - 1))
-    category_axes = [F.max(name) for name in ids.columns if name.startswith("axis_")]
-    latent_axes = [F.avg(F.col("features")[axis]) for axis in range(rank)]
-    return (
-        ids.withColumn("id", parts)
-        .join(factors, "id")
-        .groupBy(key, "views", "positives", "offset")
-        .agg(F.array(*category_axes, *latent_axes).alias("vector"))
-    )
+    return lookup(pairs, table).withColumn("surplus", surplus).select(*pairs.columns)
+
+
+def _with_vectors(ids: DataFrame, latent: DataFrame, key: str) -> DataFrame:
+    both = ids.join(latent.drop("count"), key)
+    axes = [name for name in both.columns if name.startswith(("axis_", "latent_"))]
+    return both.select(key, "views", "positives", "offset", F.array(*axes).alias("vector"))

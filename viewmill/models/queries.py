@@ -1,7 +1,7 @@
 """The modelling jobs, run on a folder of input tables.
 
-A job that saves a model takes a new ``folder``; without one it uses a new folder under
-``spark.checkpoint.dir``. Views from ``cutoff`` on are never learned from.
+A job that saves a model takes a ``folder``, where it replaces an earlier one; without it, it uses a
+new folder under ``spark.checkpoint.dir``. Views from ``cutoff`` on are never learned from.
 """
 
 from datetime import datetime
@@ -61,7 +61,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_model_search(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Search smoothing, features and penalty together, and save the best ranking model.
 
-    Every combination is trained on the views before each of the last three months and scored on
+    Every combination is trained on the views before each month but the first, and scored on
     that month. Returns the leaderboard; its winner is refitted on all views.
     """
     folder = folder or work_folder(spark, "best-model")

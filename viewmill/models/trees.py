@@ -25,6 +25,7 @@ from viewmill.functions.labels import is_finite
 from viewmill.operators.encoding import KeyStatistics
 from viewmill.operators.views import views_before, views_from
 from viewmill.scratch import materialize, scratch_scope
+from viewmill.sinks.parquet import install_table, staging_path
 
 FOREST = {
     "numTrees": 16,
@@ -60,9 +61,11 @@ class ForestModel:
         return cls(forest, KeyStatistics.load(spark, f"{folder}/statistics"))
 
     def save(self, folder: str) -> None:
-        """Write the model to a new folder."""
+        """Write the model to a folder, in place of any that it holds."""
         self.statistics.save(f"{folder}/statistics")
-        self.forest.save(f"{folder}/forest")
+        staged = staging_path(folder)
+        self.forest.save(staged)
+        install_table(self.statistics.totals.sparkSession, staged, folder, "forest")
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1; the views need no label."""

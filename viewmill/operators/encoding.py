@@ -18,6 +18,7 @@ from viewmill.operators.joins import LookupTable, lookup, row_bytes
 from viewmill.operators.totals import sums
 from viewmill.scratch import materialize
 from viewmill.settings import SMOOTHING, Key, encoding_name, key_columns
+from viewmill.sinks.parquet import replace_table
 
 HELD_OUT = -1
 PRIOR = "_prior"
@@ -92,8 +93,8 @@ class KeyStatistics:
         return cls(totals, tuple(scope), saved_overview=overview)
 
     def save(self, path: str) -> None:
-        """Write the totals and the prior to a new folder."""
-        self.totals.write.parquet(path)
+        """Write the totals and the prior to a folder, in place of any that it holds."""
+        replace_table(self.totals, path)
         overview = json.dumps(self._overview._asdict())
         files.write_text(self.totals.sparkSession, f"{path}/{_OVERVIEW_FILE}", overview)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewmill.operators.columns import named, quoted
-from viewmill.scratch import materialize
+from viewmill.scratch import materialize_observing
 from viewmill.session import broadcast_limit, local_frame, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
@@ -61,8 +61,9 @@ class LookupTable:
 
     @classmethod
     def store(cls, rows: DataFrame, *keys: str) -> LookupTable:
-        """Compute a table once and measure it."""
-        return cls.measure(materialize(rows), *keys)
+        """Compute a table once, measuring it as it is written."""
+        stored, (size,) = materialize_observing(rows, F.sum(row_bytes(rows.schema)))
+        return cls(stored, keys, size or 0)
 
 
 def lookup(rows: DataFrame, *tables: LookupTable) -> DataFrame:

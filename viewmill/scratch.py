@@ -1,13 +1,16 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import json
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from viewmill import files
 from viewmill.session import is_single_machine
@@ -60,8 +63,19 @@ def materialize(
     return scan
 
 
+def materialize_observing(frame: DataFrame, *totals: Column) -> tuple[DataFrame, list[Any]]:
+    """`materialize`, and the values of some aggregates, which the write computes on its way.
+
+    The values must be numbers, or maps or arrays of them.
+    """
+    observation = Observation()
+    as_text = F.to_json(F.struct(*totals), {"ignoreNullFields": "false"}).alias("totals")
+    stored = materialize(frame.observe(observation, as_text))
+    return stored, list(json.loads(observation.get["totals"]).values())
+
+
 def release(*tables: DataFrame) -> None:
-    """Remove tables that `materialize` returned and nothing will read again; ignore other frames."""
+    """Remove tables that `materialize` returned and nothing will read again; ignore others."""
     for table in tables:
         if path := _table_paths.pop(table, None):
             _remove(table.sparkSession, path)

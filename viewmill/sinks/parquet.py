@@ -1,5 +1,6 @@
 """Named Parquet outputs that a rerun may replace."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ PREVIOUS_FOLDER = "_previous"
 STAGING_PREFIX = "_staging-"
 
 
-def write_table(frame: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
+def write_table(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Write ``frame`` as ``folder/name`` and return a scan of what was written.
 
     An earlier table of that name stays readable until its successor is whole, so a failed rerun
@@ -20,6 +23,8 @@ def write_table(frame: DataFrame, folder: str, name: str, **options: str) -> Dat
     spark = frame.sparkSession
     destination = table_path(folder, name)
     writer = frame.write.options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if files.exists(spark, destination):
         staged = staging_path(folder)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(staged)
@@ -32,6 +37,14 @@ def write_table(frame: DataFrame, folder: str, name: str, **options: str) -> Dat
     return spark.read.schema(frame.schema).parquet(files.literal_path(destination))
 
 
+def replace_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """`write_table` for a table that is known by its whole path."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return write_table(frame, folder if slash else ".", name, partition_by, **options)
+
+
 def install_table(spark: SparkSession, staged: str, folder: str, name: str) -> None:
     """Make the staged files the table ``folder/name``, marking it complete last.
 

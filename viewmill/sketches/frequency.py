@@ -12,6 +12,7 @@ from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import ENTITY_KEY, per_entity
 from viewmill.operators.views import ENTITY_COLUMNS, PUBLISHED_ENTITIES, select_views, view_column
 from viewmill.scratch import materialize
+from viewmill.sinks.parquet import replace_table
 
 HEAVY_SHARE = 0.005
 
@@ -61,7 +62,7 @@ class CountMin:
         """Summarise rows of ``entity``, ``entity_id`` and ``count``, in one folder per entity."""
         total = F.sum("count").alias("counter")
         counters = self._cells(counts).groupBy("entity", "cell").agg(total)
-        counters.write.partitionBy("entity").parquet(self._folder(path))
+        replace_table(counters, self._folder(path), partition_by=["entity"])
 
     def load(self, spark: SparkSession, path: str) -> DataFrame:
         """The counters that `save` wrote for this shape."""
