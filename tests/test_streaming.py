@@ -4,11 +4,13 @@ import random
 from datetime import datetime
 from functools import partial
 from itertools import count
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -17,10 +19,13 @@ from tests.support import (
     assert_same_rows,
     event,
     frame_of,
+    rows_of,
     run_side_by_side,
     run_sql,
     unfriendly_session,
+    write_tables,
 )
+from viewmill.catalog import package_queries
 from viewmill.features.entities import user_table
 from viewmill.features.sql import USER_FEATURES
 from viewmill.sinks.versioned import VersionedTable
@@ -117,6 +122,53 @@ def test_batches_order_and_restarts_do_not_matter(replay, kind, order):
     replay(kind=kind, order=order)
 
 
+@pytest.fixture(scope="module")
+def run_on_each_layout(request, spark, tmp_path_factory):
+    tables, root = awkward_tables(), tmp_path_factory.mktemp("layouts")
+    days = {
+        day: [row for row in tables["watch_events"] if str(row["received_at"].date()) == day]
+        for day in ("2024-05-30", "2024-05-31")
+    }
+    others = {name: tables[name] for name in ("online_store", "ranking_requests")}
+    one_file = write_tables(root / "file", watch_events=sum(days.values(), []), **others)
+
+    def run(name):
+        query, folder = partial(package_queries("streaming")[name], spark.newSession()), root / name
+        for number, (day, rows) in enumerate(days.items()):
+            (folder / f"watch_events.parquet/received_date={day}").mkdir(parents=True)
+            deliver(folder, "watch_events", f"received_date={day}/0", rows)
+            for table in others if number == 0 else ():
+                deliver(folder, table, 0, others[table])
+            partitioned = query(str(folder), folder=f"{folder}/job")
+        return rows_of(partitioned), rows_of(query(one_file))
+
+    yield from run_side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", package_queries("streaming"))
+def test_a_log_partitioned_by_date_streams_like_one_file(run_on_each_layout, name):
+    assert_same_rows(*run_on_each_layout(name=name))
+
+
+def test_request_outcomes_read_each_input_once(spark, awkward_dir, tmp_path):
+    streams = [stream_table(spark, awkward_dir, name) for name in RequestOutcomes.INPUTS]
+    query = RequestOutcomes(spark, str(tmp_path)).start(*streams)
+    query.awaitTermination()
+    rows = sum(len(awkward_tables()[name]) for name in RequestOutcomes.INPUTS)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == rows
+
+
+def test_all_users_are_published_again_only_once_the_prior_has_moved(spark, tmp_path):
+    sent = []
+    store = SimpleNamespace(upsert=lambda records: sent.append(records.count()))
+    half_finished = [event(n, user_id=f"u{n}", watch_time=n % 2 * 10.0) for n in range(42)]
+    for number, rows in enumerate([half_finished[:40], half_finished[40:], [event(99)]]):
+        deliver(tmp_path, "watch_events", number, rows)
+        events = stream_table(spark, str(tmp_path), "watch_events")
+        UserTotals(spark, f"{tmp_path}/job", store).catch_up(events)
+    assert sent == [40, 2, 42]
+
+
 def test_views_are_kept_in_plain_parquet_and_not_in_executor_state(spark, awkward_dir, tmp_path):
     job = ViewIngest(spark, str(tmp_path))
     query = job.start(stream_table(spark, awkward_dir, "watch_events"))
@@ -138,12 +190,12 @@ def test_the_null_monitor_keeps_little_state_without_changing_the_session(
     assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["-1", "100", "1m"])
+@pytest.mark.parametrize("capacity", [0, 3, 1000])
 def test_the_ledger_knows_copies_from_crowded_and_from_quiet_periods(
-    spark, tmp_path, broadcast_bytes
+    spark, tmp_path, monkeypatch, capacity
 ):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    session = unfriendly_session(spark)
+    monkeypatch.setattr("viewmill.streaming.ledger.FILTER_CAPACITY", capacity)
     january = [event(number, event_time="2024-01-05") for number in range(3)]
     may = [event(number, event_time="2024-05-05") for number in range(10, 30)]
     may[0]["received_at"] = None
@@ -158,6 +210,21 @@ def test_the_ledger_knows_copies_from_crowded_and_from_quiet_periods(
         assert_same_rows(ledger.admit(second, 1), [(2,), (28,), (29,)])
 
 
+def test_what_a_batch_shuffles_does_not_grow_with_the_history(no_broadcast, tmp_path):
+    def entries(start, end):
+        day = F.date_add(F.lit("2024-01-01"), (F.col("id") % 100).cast("int"))
+        events = no_broadcast.range(start, end).withColumn("received_at", day.cast("timestamp_ntz"))
+        return ledger_entries(events, ["id"])
+
+    batch = entries(-3000, 2000)
+    for history in 20_000, 200_000:
+        table = VersionedTable(no_broadcast, f"{tmp_path}/{history}", batch.schema.toDDL())
+        ledger = ViewLedger(table)
+        ledger.admit(entries(0, history), 0)
+        assert 2000 <= ledger._rivals_of(batch).count() < 2020
+        assert ledger.admit(batch, 1).count() == 3000
+
+
 def learn_one_by_one(data_dir):
     """The online model by its definition: the mean loss of each refresh, and the last weights."""
     views = run_sql(f"WITH {VIEWS} FROM views", data_dir).to_pandas()

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from viewmill import files
 from viewmill.sinks.parquet import PREVIOUS_FOLDER, STAGING_PREFIX
-from viewmill.sinks.versioned import complete_steps
+from viewmill.sinks.versioned import RUNS_FOLDER, complete_steps, live_runs
 
 MIN_AGE = timedelta(days=7)
 
@@ -29,6 +29,9 @@ def _unused(spark: SparkSession, folder: str) -> Iterator[files.Entry]:
     for entry in files.children(spark, folder):
         if entry.name == PREVIOUS_FOLDER:
             yield from files.children(spark, entry.path)
+        elif entry.name == RUNS_FOLDER:
+            in_use = {run.path for run in live_runs(spark, folder)}
+            yield from (run for run in files.children(spark, entry.path) if run.path not in in_use)
         elif entry.name.startswith(STAGING_PREFIX) or entry.path in superseded:
             yield entry
         elif entry.is_folder and not files.is_complete(spark, entry.path):

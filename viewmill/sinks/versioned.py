@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from viewmill.session import local_frame
 from viewmill.sinks.parquet import write_table
 
 VERSION = "_version"
+# Starts with an underscore, so plain readers of a table see only its steps.
+RUNS_FOLDER = "_runs"
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -58,6 +61,29 @@ def complete_steps(spark: SparkSession, table: str) -> Iterator[Step]:
     return (step for step in sorted(found, reverse=True) if files.is_complete(spark, step.path))
 
 
+class Run(NamedTuple):
+    """A sorted copy of the steps from ``first`` to ``last``, gathered in ``level`` passes."""
+
+    last: int
+    level: int
+    first: int
+    path: str
+
+
+def live_runs(spark: SparkSession, table: str) -> list[Run]:
+    """The finished runs in a table's folder that no larger one includes, newest first."""
+    found = [
+        Run(*map(int, name.groups()), entry.path)
+        for entry in files.children(spark, f"{table}/{RUNS_FOLDER}")
+        if (name := re.fullmatch(r"(\d+)-level(\d+)-from(\d+)", entry.name))
+    ]
+    runs: list[Run] = []
+    for run in sorted(found, reverse=True):
+        if (not runs or run.last < runs[-1].first) and files.is_complete(spark, run.path):
+            runs.append(run)
+    return runs
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer, stored as one ``step=<version>`` folder per step.
@@ -95,7 +121,7 @@ class VersionedTable:
         steps = self._live_steps() if self.merge else []
         if len(steps) >= self.compact_after:
             stamped = rows.withColumn(VERSION, F.lit(version))
-            self.replace(self.merge(self._scan(steps).unionByName(stamped)), version, **options)
+            self.replace(self.merge(self._scan(steps).unionByName(stamped)), version)
         else:
             self._write(rows, version, f"step={version}", options)
 
@@ -103,12 +129,47 @@ class VersionedTable:
         """Make ``rows`` the whole table as one step."""
         self._write(rows, version, f"step={version}-full", options)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version."""
-        steps = self._live_steps(before)
-        rows = self._scan(steps)
+    def gather(self, *order: str) -> None:
+        """For a table that is only added to: copy its latest steps into one sorted run, if due.
+
+        Every ``compact_after`` steps become a run, and as many runs a larger one. Reading then
+        opens a logarithmic number of folders, and each row is copied a logarithmic number of times.
+        """
+        while True:
+            runs = live_runs(self.spark, self.path)
+            steps = (Run(s.version, 0, s.version, s.path) for s in self._live_steps(runs=runs))
+            parts = [*steps, *runs]
+            due = list(takewhile(lambda part: part.level == parts[0].level, parts))
+            if len(due) < self.compact_after:
+                return
+            rows = self._scan(due).repartitionByRange(*order).sortWithinPartitions(*order)
+            name = f"{due[0].last}-level{due[0].level + 1}-from{due[-1].first}"
+            write_table(rows, f"{self.path}/{RUNS_FOLDER}", name)
+
+    def read(self, before: int | None = None, narrow: Merge | None = None) -> DataFrame:
+        """The table as it is, or as it was before a version.
+
+        ``narrow`` leaves out the rows of unwanted keys before they are merged, and so shuffled.
+        """
+        runs = live_runs(self.spark, self.path)
+        steps = self._live_steps(before, runs)
+        rows = self._scan([*steps, *runs])
+        if runs and before is not None:
+            rows = rows.where(F.col(VERSION) < before)
+        if narrow:
+            rows = narrow(rows)
         return self.merge(rows) if self.merge and len(steps) > 1 else rows.drop(VERSION)
 
+    def read_steps(self) -> list[DataFrame]:
+        """The rows of each step since the last full one, newest first, with their `VERSION`."""
+        return [self._scan([step]) for step in self._live_steps()]
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows that were added after a version, with their `VERSION`; full steps add none."""
+        steps = complete_steps(self.spark, self.path)
+        later = takewhile(lambda step: step.version > version, steps)
+        return self._scan([step for step in later if not step.is_full])
+
     def read_step(self, version: int) -> DataFrame:
         """The rows that one step wrote."""
         for step in complete_steps(self.spark, self.path):
@@ -121,17 +182,19 @@ class VersionedTable:
             stamped = rows.withColumn(VERSION, F.lit(version).cast("long"))
             write_table(stamped, self.path, name, **options)
 
-    def _scan(self, steps: list[Step]) -> DataFrame:
+    def _scan(self, steps: Sequence[Step | Run]) -> DataFrame:
         schema = f"{self.schema}, {VERSION} bigint"
         if not steps:
             return local_frame(self.spark, [], schema)
         paths = [files.literal_path(step.path) for step in steps]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _live_steps(self, before: int | None = None) -> list[Step]:
-        """The steps from the newest back to the last full one."""
+    def _live_steps(self, before: int | None = None, runs: Sequence[Run] = ()) -> list[Step]:
+        """The steps from the newest back to the last full one, or to the newest of the runs."""
         steps = []
         for step in complete_steps(self.spark, self.path):
+            if runs and step.version <= runs[0].last:
+                break
             if before is None or step.version < before:
                 steps.append(step)
                 if step.is_full:

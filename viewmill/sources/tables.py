@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewmill import files
 from viewmill.files import literal_path
 from viewmill.functions.times import wall_clock
 from viewmill.operators.columns import Types, bind_columns
@@ -37,6 +38,9 @@ TABLES: dict[str, dict[str, T.DataType]] = {
     },
 }
 
+# Declared, so that a stream may start on a folder that has no partitions yet.
+_PARTITIONS = {"watch_events": {"event_date": T.DateType(), "received_date": T.DateType()}}
+
 _NEEDED_FOR_TRAINING: dict[str, Types] = {
     "user_id": (T.StringType, T.IntegralType),
     "asset_id": (T.StringType, T.IntegralType),
@@ -88,12 +92,16 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of the files that land in it, with its declared schema.
 
-    The size limit makes a large backlog commit in several batches.
+    The table may be one file, a folder, or a folder partitioned by dates, which are left out. The
+    size limit makes a large backlog commit in several batches.
     """
-    # Only through a pattern does a file stream accept a single file as well as a folder.
-    pattern = f"{literal_path(data_dir)}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(schema_of(TABLES[name]))
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    path = f"{data_dir}/{name}.parquet"
+    # Only through a pattern does a file stream accept a single file.
+    is_file = files.exists(spark, path) and not files.describe(spark, path).is_folder
+    source = f"{literal_path(data_dir)}/{{{name}}}.parquet" if is_file else literal_path(path)
+    reader = spark.readStream.schema(schema_of(TABLES[name] | _PARTITIONS.get(name, {})))
+    rows = reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(source)
+    return rows.select(*TABLES[name])
 
 
 def bind_events(frame: DataFrame) -> DataFrame:

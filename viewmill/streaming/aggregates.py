@@ -1,15 +1,18 @@
 """Running totals per user, per category window and per period of arrival."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmill.functions.times import refresh_time
-from viewmill.operators.totals import watch_probability, with_prior
+from viewmill.operators.membership import possibly_among
+from viewmill.operators.totals import group_totals, sums, watch_probability, with_prior
 from viewmill.operators.views import CATEGORY, view_column
 from viewmill.plans.publishing import online_records
-from viewmill.session import session_setting
-from viewmill.settings import USER_RECORD
+from viewmill.session import local_frame, session_setting
+from viewmill.settings import CHANGE_TOLERANCE, USER_RECORD
 from viewmill.sinks.online import OnlineStore
 from viewmill.sinks.versioned import latest_per, summed_per
 from viewmill.sources.tables import EVENT_COLUMNS
@@ -25,7 +28,8 @@ class UserTotals(ViewJob):
 
     A batch upserts the totals of the users that it touches and no others. The prior moves with
     every view, so it is applied on reading rather than by rewriting all users. A ``store`` is sent
-    the records of all users after each batch.
+    the batch's users, and everyone only once the prior has moved by half the `CHANGE_TOLERANCE`, so
+    that no served probability is off by more than that tolerance.
     """
 
     def __init__(self, spark: SparkSession, folder: str, store: OnlineStore | None = None) -> None:
@@ -36,16 +40,11 @@ class UserTotals(ViewJob):
             "user_id string, views bigint, positives bigint, last_received timestamp_ntz",
             summed_per("user_id", greatest=["last_received"]),
         )
+        self._published = self._table("published", "views bigint, positives bigint, prior double")
 
     def read(self) -> DataFrame:
         """Every user's features under the present prior."""
-        return with_prior(self._totals.read()).select(
-            "user_id",
-            F.col("views").alias("user_vv"),
-            "positives",
-            watch_probability().alias("prob_user_watch"),
-            "last_received",
-        )
+        return _user_features(with_prior(self._totals.read()))
 
     def _process(self, views: DataFrame, batch_id: int) -> None:
         increments = views.groupBy("user_id").agg(
@@ -55,7 +54,36 @@ class UserTotals(ViewJob):
         )
         self._totals.add(increments, batch_id)
         if self._store:
-            self._store.upsert(online_records(self.read(), USER_RECORD))
+            self._publish(views, batch_id)
+
+    def _publish(self, views: DataFrame, batch_id: int) -> None:
+        """``published`` holds the totals of all views, and the prior last sent to everyone."""
+        last = self._published.read(before=batch_id).first()
+        count, positives = group_totals(views).first()
+        if last is None:
+            all_views, positives = self._totals.read().agg(*sums("views", "positives")).first()
+        else:
+            all_views, positives = last.views + count, last.positives + (positives or 0)
+        if not all_views:
+            return
+        prior = positives / all_views
+        has_moved = last is None or abs(prior - last.prior) > CHANGE_TOLERANCE / 2
+        in_batch = partial(possibly_among, wanted=views, keys=["user_id"], wanted_count=count)
+        users = self._totals.read(narrow=None if has_moved else in_batch)
+        features = _user_features(users.withColumn("prior", F.lit(prior)))
+        self._store.upsert(online_records(features, USER_RECORD))
+        record = [(all_views, positives, prior if has_moved else last.prior)]
+        self._published.replace(local_frame(self.spark, record, self._published.schema), batch_id)
+
+
+def _user_features(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "user_id",
+        F.col("views").alias("user_vv"),
+        "positives",
+        watch_probability().alias("prob_user_watch"),
+        "last_received",
+    )
 
 
 class CategoryWindows(ViewJob):

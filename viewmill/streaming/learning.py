@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from viewmill.functions.smoothing import smoothed_mean
 from viewmill.functions.times import refresh_time
 from viewmill.models.logistic import LogisticModel, LossSums, Problem, loss_sums
 from viewmill.operators.joins import LookupTable, lookup
+from viewmill.operators.membership import possibly_among
 from viewmill.operators.totals import ENTITY_KEY, entity_totals, sums
 from viewmill.operators.views import ALL_ENTITIES, ENTITY_COLUMNS, view_column
 from viewmill.scratch import materialize
@@ -134,8 +136,10 @@ class OnlineRanker(ViewJob):
             .orderBy(F.asc_nulls_first("refresh"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
+        count = totals.count()
+        in_batch = partial(possibly_among, wanted=totals, keys=ENTITY_KEY, wanted_count=count)
         known = materialize(
-            totals.unionByName(self._totals.read(before=batch_id), allowMissingColumns=True)
+            totals.unionByName(self._totals.read(batch_id, in_batch), allowMissingColumns=True)
             .select(
                 *ENTITY_KEY,
                 "refresh",

@@ -6,7 +6,9 @@ copies of a row to one task. The ledger is a Parquet table instead:
 * Copies within a batch are merged by an ordinary ``distinct``, which starts inside each task.
 * A copy has the arrival time of its original, so only the ledger's files for the batch's own
   arrival periods are read, and only their fingerprints.
-* The few stragglers from older periods are broadcast, so those periods are never shuffled.
+* Older periods, which a batch touches through a few stragglers, first pass a Bloom filter of those.
+  What is shuffled thus follows the size of the batch and not that of the history.
+* The steps of past batches are gathered into ever larger runs, sorted by period and fingerprint.
 """
 
 from collections.abc import Sequence
@@ -16,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.copies import FINGERPRINT, with_fingerprint
-from viewmill.operators.joins import row_bytes
+from viewmill.operators.membership import FILTER_CAPACITY, possibly_among
 from viewmill.operators.views import view_column
 from viewmill.scratch import materialize
-from viewmill.session import broadcast_limit
 from viewmill.sinks.versioned import VersionedTable
 
 _PERIOD = "_arrival_period"
@@ -53,6 +54,7 @@ class ViewLedger:
             if self._order:
                 new = new.sortWithinPartitions(*self._order)
             self._table.add(new, batch_id)
+        self._table.gather(_PERIOD, *self._order, *FINGERPRINT)
         return self._table.read_step(batch_id).drop(*_BOOKKEEPING)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -61,16 +63,14 @@ class ViewLedger:
 
     def _rivals_of(self, entries: DataFrame) -> DataFrame:
         """A part of the recorded fingerprints that includes all those which the entries repeat."""
-        width = row_bytes(entries.select(*FINGERPRINT).schema)
-        per_period = entries.groupBy(F.col(_PERIOD).alias("period")).agg(F.sum(width).alias("size"))
         # The calendar bounds the number of periods.
-        periods = sorted(per_period.collect(), key=lambda row: row.size)
-        limit = broadcast_limit(self._table.spark)
-        sparse_count = sum(size <= limit for size in accumulate(row.size for row in periods))
-        is_sparse = F.col(_PERIOD).isin([row.period for row in periods[:sparse_count]])
-        is_dense = F.col(_PERIOD).isin([row.period for row in periods[sparse_count:]])
-
-        recorded = self._table.read().select(*_BOOKKEEPING)
-        stragglers = F.broadcast(entries.where(is_sparse).select(*FINGERPRINT))
-        originals = recorded.where(is_sparse).join(stragglers, list(FINGERPRINT), "left_semi")
+        sizes = dict(entries.groupBy(_PERIOD).count().collect())
+        periods = sorted(sizes, key=sizes.get)
+        filtered = [n for n in accumulate(map(sizes.get, periods)) if n <= FILTER_CAPACITY]
+        is_sparse = F.col(_PERIOD).isin(periods[: len(filtered)])
+        is_dense = F.col(_PERIOD).isin(periods[len(filtered) :])
+
+        recorded, stragglers = self._table.read().select(*_BOOKKEEPING), entries.where(is_sparse)
+        count = max(filtered, default=0)
+        originals = possibly_among(recorded.where(is_sparse), stragglers, FINGERPRINT, count)
         return recorded.where(is_dense).unionByName(originals).select(*FINGERPRINT)

@@ -57,12 +57,12 @@ class RequestOutcomes(StreamJob):
         return timed.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_request = F.isnotnull("request_id")
-        asked = batch.where(is_request).select(*_REQUEST_COLUMNS, "half_hour").distinct()
-        pending = _keep(self._requests, asked, batch_id)
-        activity = _keep(self._activity, summarize_activity(batch.where(~is_request)), batch_id)
-
         with scratch_scope(self.spark):
+            # Stored first, or each of its two halves would read both inputs.
+            batch, is_request = materialize(batch, self.spark), F.isnotnull("request_id")
+            asked = batch.where(is_request).select(*_REQUEST_COLUMNS, "half_hour").distinct()
+            pending = _keep(self._requests, asked, batch_id)
+            activity = _keep(self._activity, summarize_activity(batch.where(~is_request)), batch_id)
             if batch_id > 0:
                 reopened = _reached_by(activity, self._requests.read(before=batch_id))
                 pending = materialize(pending.unionByName(reopened).distinct())
