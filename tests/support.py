@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -107,6 +108,18 @@ def land_snapshot(path: Path, events: Iterable[Mapping[str, Any]], hour: int) ->
     os.utime(path, (modified, modified))
 
 
+def write_dated(folder: Path, rows: Iterable[Mapping[str, Any]], name: str = "0") -> None:
+    """Add events to a log that is partitioned by the dates of both their times."""
+    partitions = defaultdict(list)
+    for row in rows:
+        started = row["event_time"].date() if row["event_time"] else "__HIVE_DEFAULT_PARTITION__"
+        partitions[f"event_date={started}/received_date={row['received_at'].date()}"].append(row)
+    for partition, members in partitions.items():
+        path = folder / "watch_events.parquet" / partition / f"{name}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table("watch_events", members), path)
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -4,15 +4,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, event, frame_of, rows_of
+from tests.support import assert_same_rows, event, frame_of, rows_of, write_dated
 from viewmill.features import corrections
 from viewmill.features.history import features_as_served
 from viewmill.features.recency import fading_features
 from viewmill.features.sessions import user_sessions
 from viewmill.features.vocabulary import Vocabulary
 from viewmill.operators.views import CATEGORY
-from viewmill.plans.leak_free import out_of_fold_rows
+from viewmill.plans.leak_free import out_of_fold_rows, with_served_features
+from viewmill.serving.outcomes import offer_outcomes, outcomes_by_position
+from viewmill.serving.related import related_assets
 from viewmill.session import local_frame
+from viewmill.sources.tables import read_events
 
 
 def log_of(spark, *events):
@@ -78,3 +81,40 @@ def test_an_out_of_fold_row_does_not_change_with_its_label(spark):
         for time in (10.0, 0.0)
     )
     assert_same_rows(finished.drop("target"), skipped.drop("target"))
+
+
+def requests_of(spark, *users):
+    asked = {"requested_at": datetime(2024, 4, 1, 9, 50), "candidates": ["a1", "a2"]}
+    rows = [asked | {"request_id": number, "user_id": user} for number, user in enumerate(users)]
+    return frame_of(spark, "ranking_requests", rows)
+
+
+def test_a_logged_out_request_adds_no_label_and_moves_no_rate(spark):
+    offers = offer_outcomes(requests_of(spark, "u1", None), log_of(spark, event(1)))
+    logged_out = offers.where("user_id IS NULL")
+    assert rows_of(logged_out.select("started", "finished")) == [(None, None)] * 2
+    rates = outcomes_by_position(offers).select("position", "offered", "unobserved", "start_rate")
+    assert_same_rows(rates, [(0, 1, 1, 1.0), (1, 1, 1, 0.0)])
+
+
+def test_requests_read_only_the_dates_that_they_can_reach(spark, tmp_path):
+    days = ["2024-02-01", "2023-12-20", "2024-04-02"]
+    write_dated(tmp_path, [event(9), *(event(n, event_time=day) for n, day in enumerate(days))])
+    events = read_events(spark, str(tmp_path))
+    # Corrupted on purpose, so that reading them would fail.
+    for file in (next(tmp_path.glob(f"*/event_date={day}/*/*.parquet")) for day in days[1:]):
+        file.write_bytes(bytes(file.stat().st_size))
+    rows = with_served_features(offer_outcomes(requests_of(spark, "u1"), events), events)
+    assert_same_rows(rows.select("asset_vv", "user_vv", "started"), [(1, 1, True), (0, 1, False)])
+
+
+@pytest.mark.parametrize("assets_per_slice", [1, 128])
+def test_assets_are_related_by_users_who_finish_both_within_half_an_hour(spark, assets_per_slice):
+    views = "u1 a 10:10", "u1 b 10:20", "u1 c 10:50", "u2 b 11:00", "u2 a 11:29", "u2 b 11:31"
+    rows = [
+        event(0, user_id=user, asset_id=asset, event_time=f"2024-04-01 {clock}")
+        for user, asset, clock in map(str.split, views)
+    ]
+    related = related_assets(log_of(spark, *rows), assets_per_slice=assets_per_slice)
+    of_both_users = [("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0)]
+    assert_same_rows(related, [*of_both_users, ("b", 2, "c", 1, 0.5), ("c", 1, "b", 1, 0.5)])

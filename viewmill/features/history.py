@@ -10,6 +10,7 @@ window that have both happened and arrived.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from viewmill.functions.times import (
     first_refresh_of,
     refresh_date,
     refresh_time,
+    window_start,
 )
 from viewmill.operators.joins import LookupTable, lookup
-from viewmill.operators.ordering import running_totals
+from viewmill.operators.pruning import may_have_started
 from viewmill.operators.totals import group_totals, sums, watch_probability
 from viewmill.operators.views import PUBLISHED_ENTITIES, select_views, view_column
 from viewmill.scratch import materialize
@@ -59,7 +61,15 @@ def features_as_served(events: DataFrame) -> DataFrame:
 
 
 def add_served_features(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Add `SERVED_FEATURES` to stored rows that have a user, an asset and a ``moment``."""
+    """Add `SERVED_FEATURES` to stored rows that have a user, an asset and a ``moment``.
+
+    Only the events that the windows of those moments hold are read.
+    """
+    moments = rows.agg(F.min("moment"), F.max("moment")).first()
+    first, last = (refresh_time(F.lit(number or 0)) for number in moments)
+    # Near a month's end a later window can start earlier, but never on an earlier day.
+    reach = [window_start(first).cast("date").cast("timestamp_ntz"), last]
+    events = events.where(may_have_started(events, *reach) & F.col("event_time").between(*reach))
     questions = rows.select("user_id", "asset_id", "moment", F.lit(1).alias("count"))
     return _add_features(rows, timeline(timed_views(events), questions))
 
@@ -112,9 +122,10 @@ def _add_features(rows: DataFrame, entries: DataFrame) -> DataFrame:
     tables, probabilities = [priors_when_asked(entries)], {}
     for entity in PUBLISHED_ENTITIES:
         id_column, count, positives = f"{entity}_id", f"{entity}_vv", f"{entity}_positives"
-        totals = materialize(totals_when_asked(entries, [id_column], ["count"]))
-        values = totals.drop("count").withColumnsRenamed({"views": count, "positives": positives})
-        tables.append(LookupTable.measure(values, id_column, "moment", demand=totals))
+        totals = totals_when_asked(entries, [id_column], ["count"])
+        totals = totals.withColumnsRenamed({"views": count, "positives": positives})
+        stored = LookupTable.store(totals, id_column, "moment")
+        tables.append(replace(stored, rows=stored.rows.drop("count"), demand=stored.rows))
         probability = smoothed_mean(F.col(positives), F.col(count), F.col("prior"))
         probabilities[f"prob_{entity}_watch"] = probability
     return lookup(rows, *tables).withColumns(probabilities).select(*rows.columns, *SERVED_FEATURES)
@@ -169,7 +180,7 @@ def _totals_so_far(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _priors(changes: DataFrame) -> LookupTable:
+    """The calendar bounds the number of moments, so one task can add them up."""
     overall = changes.groupBy("moment").agg(*sums(*_TOTALS))
-    totals = running_totals(overall, [], ["moment"], *_TOTALS)
-    prior = F.try_divide("running_positives", "running_views").alias("prior")
-    return LookupTable.store(totals.select("moment", prior), "moment")
+    prior = F.try_divide("positives", "views").alias("prior")
+    return LookupTable.store(_totals_so_far(overall, []).select("moment", prior), "moment")

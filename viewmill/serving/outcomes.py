@@ -12,7 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.functions.times import EPOCH, moment
 from viewmill.operators.joins import LookupTable, lookup
+from viewmill.operators.pruning import may_have_started
 from viewmill.operators.views import view_column
 from viewmill.scratch import materialize
 from viewmill.serving.candidates import distinct_requests
@@ -80,20 +82,33 @@ def match_offers(requests: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def offer_outcomes(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """`match_offers` for whole logs of requests and events, without the requests of no offers."""
+    """`match_offers` for whole logs of requests and events, without the requests of no offers.
+
+    No view can be traced to a logged-out request, so its outcomes are null rather than false. Only
+    the part of the event log that the requests can reach is read.
+    """
     unique = distinct_requests(requests, "user_id", "requested_at", "candidates")
     timed = materialize(unique.withColumn("half_hour", half_hour_of("requested_at")))
-    first, last = (timed.agg(end("requested_at")).scalar() for end in (F.min, F.max))
-    in_reach = events.where(F.col("event_time").between(first, last + F.lit(MATCH_WINDOW)))
+    first, last = timed.agg(F.min("requested_at"), F.max("requested_at")).first()
+    reach = [moment(first or EPOCH), moment(last or EPOCH) + F.lit(MATCH_WINDOW)]
+    in_reach = events.where(may_have_started(events, *reach) & F.col("event_time").between(*reach))
     views = matchable_events(in_reach).withColumn("half_hour", half_hour_of("event_time"))
-    return match_offers(timed, summarize_activity(views)).dropna(subset="asset_id")
+    offers = match_offers(timed, summarize_activity(views)).dropna(subset="asset_id")
+    return offers.withColumns({s: F.when(F.isnotnull("user_id"), F.col(s)) for s in STAGES})
 
 
 def outcomes_by_position(offers: DataFrame) -> DataFrame:
-    """From `offer_outcomes`: how often the offers at each position were started and finished."""
+    """From `offer_outcomes`: how often the offers at each position were started and finished.
+
+    Offers whose outcome cannot be known are counted apart, as ``unobserved``.
+    """
     return (
         offers.groupBy("position")
-        .agg(F.count("*").alias("offered"), *(F.count_if(stage).alias(stage) for stage in STAGES))
-        .withColumn("start_rate", F.col("started") / F.col("offered"))
+        .agg(
+            F.count("started").alias("offered"),
+            F.count_if(F.isnull("started")).alias("unobserved"),
+            *(F.count_if(stage).alias(stage) for stage in STAGES),
+        )
+        .withColumn("start_rate", F.try_divide("started", "offered"))
         .withColumn("finish_rate", F.try_divide("finished", "started"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.scratch import work_folder
-from viewmill.serving import candidates, feeds, outcomes, store
+from viewmill.serving import candidates, feeds, outcomes, related, store
 from viewmill.sources.tables import read_events, read_table
 
 
@@ -43,7 +43,8 @@ def position_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the candidates at each position of a request get started and finished.
 
     If early positions are started far more often, view counts reflect the old ranking as much as
-    the videos. One row per position among a request's different candidates, from 0.
+    the videos. One row per position among a request's different candidates, from 0. Offers to
+    logged-out viewers cannot be traced, and are counted apart.
     """
     requests = read_table(spark, data_dir, "ranking_requests")
     offers = outcomes.offer_outcomes(requests, read_events(spark, data_dir))
@@ -64,3 +65,12 @@ def user_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     They tell which categories to draw a user's candidates from.
     """
     return feeds.favourite_categories(read_events(spark, data_dir))
+
+
+def co_watched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten videos most often finished together with each asset, relative to their audiences.
+
+    Two assets are finished together if one user finishes both within half an hour. The lists are
+    candidates for the ranking that follow from what the user has just watched.
+    """
+    return related.related_assets(read_events(spark, data_dir))

@@ -6,6 +6,7 @@ from viewmill.sql import (
     GROUP_PROBABILITY,
     OFFERS,
     STORE_RECORDS,
+    TARGET,
     USER_KEY,
     VIEWS,
     served,
@@ -52,7 +53,8 @@ FROM scored QUALIFY place <= 10"""
 
 POSITION_BIAS_REPORT = f"""
 WITH {VIEWS}, {OFFERS}
-SELECT position, count(*) AS offered, count(*) FILTER (started) AS started,
+SELECT position, count(user_id) AS offered, count(*) - count(user_id) AS unobserved,
+       count(*) FILTER (started) AS started,
        count(*) FILTER (finished) AS finished, avg(started::INT) AS start_rate,
        avg(finished::INT) FILTER (started) AS finish_rate
 FROM offers GROUP BY position"""
@@ -73,3 +75,23 @@ SELECT user_id,
        row_number() OVER (PARTITION BY user_id ORDER BY prob DESC, n DESC, category) AS place,
        category AS primary_category_1, n AS views, prob
 FROM pairs QUALIFY place <= 3"""
+
+CO_WATCHED_ASSETS = f"""
+WITH finished AS (
+    SELECT user_id, asset_id, event_time FROM watch_events
+    WHERE {TARGET} = 1 AND user_id IS NOT NULL AND asset_id IS NOT NULL AND event_time IS NOT NULL),
+audiences AS (SELECT asset_id, count(DISTINCT user_id) AS audience FROM finished GROUP BY asset_id),
+pairs AS (
+    SELECT a.asset_id, b.asset_id AS related_asset_id, count(DISTINCT a.user_id) AS shared_users
+    FROM finished a JOIN finished b ON a.user_id = b.user_id AND a.asset_id <> b.asset_id
+         AND abs(epoch_us(a.event_time) - epoch_us(b.event_time)) <= 1800000000
+    GROUP BY ALL),
+scored AS (
+    SELECT p.*, shared_users / (a.audience + b.audience - shared_users) AS similarity
+    FROM pairs p
+    JOIN audiences a USING (asset_id) JOIN audiences b ON b.asset_id = related_asset_id)
+SELECT asset_id,
+       row_number() OVER (PARTITION BY asset_id
+                          ORDER BY similarity DESC, shared_users DESC, related_asset_id) AS place,
+       related_asset_id, shared_users, similarity
+FROM scored QUALIFY place <= 10"""

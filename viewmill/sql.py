@@ -239,7 +239,8 @@ offered AS (
            row_number() OVER (PARTITION BY request_id ORDER BY min(slot)) - 1 AS position
     FROM entries WHERE asset_id IS NOT NULL GROUP BY request_id, user_id, requested_at, asset_id),
 offers AS (
-    SELECT o.*, count(target) > 0 AS started, coalesce(max(target) = 1, false) AS finished
+    SELECT o.*, if(count(o.user_id) > 0, count(target) > 0, NULL) AS started,
+           if(count(o.user_id) > 0, coalesce(max(target) = 1, false), NULL) AS finished
     FROM offered o
     LEFT JOIN views v ON v.raw_user_id = o.user_id AND v.raw_asset_id = o.asset_id
          AND v.event_time BETWEEN o.requested_at AND o.requested_at + INTERVAL 30 MINUTE
