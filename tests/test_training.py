@@ -144,3 +144,22 @@ def test_settings_may_not_name_a_column_that_the_events_lack(events):
     settings = replace(DEFAULT_SETTINGS, kept=(*DEFAULT_SETTINGS.kept, "COUNTRY"))
     with pytest.raises(SettingsError, match="COUNTRY"):
         build_training_table(events, settings)
+
+
+def test_existing_settings_files_load_under_their_own_key_names():
+    examples = Path(__file__).parents[1] / "examples"
+    assert load_settings(examples / "existing_settings.yaml") == DEFAULT_SETTINGS
+    settings = FeatureSettings.from_mapping(
+        {
+            "s3_bucket_name": "made-up-bucket",
+            "model_features": ["USER_ID", "ASSET_ID", "PC_1", "CE_ASSET_ID_H"],
+            "col_rename": {"ASSET_ID": "clip", "PC_1": "genre", "CE_ASSET_ID_H": "plays"},
+            "asset_feature_list": ["clip", "plays"],
+        }
+    )
+    assert settings.final_columns == ["USER_ID", "clip", "genre", "plays"]
+    assert settings.asset_record.columns == ["clip", "genre", "plays"]
+    with pytest.raises(SettingsError, match="unknown settings .'req_cols'.*kept.*req_columns"):
+        FeatureSettings.from_mapping({"req_cols": []})
+    with pytest.raises(SettingsError, match="two names"):
+        FeatureSettings.from_mapping({"renames": {}, "col_rename": {}})

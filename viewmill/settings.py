@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -46,6 +46,18 @@ TRAINING_COLUMNS = {
     "target": "target",
 }
 
+# The names that existing settings files use for the same settings.
+EARLIER_NAMES = {
+    "target_encoding_columns": "target_encoded",
+    "count_encoding_columns": "count_encoded",
+    "req_columns": "kept",
+    "model_features": "output",
+    "col_rename": "renames",
+}
+# Those files give a record as a list of columns that starts with the id. They also name a bucket,
+# which is accepted but not used, since locations are arguments.
+USER_LIST, ASSET_LIST, BUCKET = "user_feature_list", "asset_feature_list", "s3_bucket_name"
+
 Key = str | Sequence[str]
 
 
@@ -158,14 +170,36 @@ class FeatureSettings:
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> FeatureSettings:
-        """Settings from parsed YAML or JSON; what is left out keeps its default."""
-        given = _with_tuples(values)
+        """Settings from parsed YAML or JSON; what is left out keeps its default.
+
+        Settings may also go by their `EARLIER_NAMES`. Any other key is an error.
+        """
+        valid = [*(f.name for f in fields(cls)), *EARLIER_NAMES, USER_LIST, ASSET_LIST, BUCKET]
+        if unknown := [key for key in values if key not in valid]:
+            raise SettingsError(f"unknown settings {unknown}; the valid ones are {valid}")
         try:
+            given = _under_present_names(_with_tuples(values))
             for name in given.keys() & {"asset_record", "user_record"}:
                 given[name] = RecordLayout(**given[name])
             return cls(**given)
-        except TypeError as error:
-            raise SettingsError(f"unknown, missing or malformed setting: {error}") from error
+        except (AttributeError, IndexError, TypeError) as error:
+            raise SettingsError(f"missing or malformed setting: {error}") from error
+
+
+def _under_present_names(values: dict[str, Any]) -> dict[str, Any]:
+    users, assets, _ = (values.pop(key, None) for key in (USER_LIST, ASSET_LIST, BUCKET))
+    settings = [(EARLIER_NAMES.get(key, key), value) for key, value in values.items()]
+    if users is not None:
+        settings.append(("user_record", dict(entity="user", id_column=users[0], fields=users[1:])))
+    if assets is not None:
+        given = dict(settings)
+        output, renames = (given.get(key, TRAINING_COLUMNS) for key in ("output", "renames"))
+        prefer = (renames.get("PC_1", "PC_1"),) if "PC_1" in output else ()
+        record = dict(entity="asset", id_column=assets[0], fields=assets, prefer=prefer)
+        settings.append(("asset_record", record))
+    if twice := repeated_names(name for name, _ in settings):
+        raise SettingsError(f"the settings {twice} are given under two names")
+    return dict(settings)
 
 
 def _with_tuples(value: Any) -> Any:
