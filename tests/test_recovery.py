@@ -1,12 +1,22 @@
 """Backfills, store rebuilds and incremental totals, also when they are stopped and run again."""
 
 from datetime import datetime
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import SNAPSHOTS
-from tests.support import assert_matches_sql, assert_same_rows, event, file_times, frame_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    event,
+    file_times,
+    frame_of,
+    rows_of,
+    run_side_by_side,
+)
+from viewmill.catalog import all_queries
 from viewmill.features.incremental import WindowTotals
 from viewmill.plans import recovery, sql
 from viewmill.plans.refresh import Refresh
@@ -49,12 +59,12 @@ def test_advanced_totals_equal_fresh_ones(spark, awkward_dir, tmp_path):
     events, end = read_events(spark, awkward_dir), datetime(2024, 5, 31, 2)
     advanced, fresh = (WindowTotals(spark, f"{tmp_path}/{name}") for name in ("advanced", "fresh"))
     for as_of in datetime(2024, 2, 1), datetime(2024, 5, 30, 20), end:
-        advanced.advance(events, as_of)
+        report = rows_of(advanced.advance(events, as_of))
     fresh.advance(events, end)
     assert_same_rows(advanced.read(), fresh.read())
 
     written = file_times(tmp_path)
-    assert advanced.advance(events, end).where("added + expired > 0").isEmpty()
+    assert_same_rows(advanced.advance(events, end), report)
     assert file_times(tmp_path) == written
     with pytest.raises(ValueError, match="already at"):
         advanced.advance(events, datetime(2024, 5, 1))
@@ -81,3 +91,23 @@ def test_a_log_partitioned_by_date_is_read_only_where_the_window_moves(spark, tm
     corrupt_on_purpose("2024-04-10")
     moved = totals.advance(events, datetime(2024, 5, 31))
     assert_same_rows(moved.select("added", "expired", "views"), [(2, 1, 3)] * 2)
+
+
+@pytest.fixture(scope="module")
+def run_twice(request, spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("reruns")
+
+    def run(name):
+        query, session = all_queries()[name], spark.newSession()
+        return [rows_of(query(session, awkward_dir, folder=f"{root}/{name}")) for _ in range(2)]
+
+    yield from run_side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, job in all_queries().items() if "folder" in signature(job).parameters]
+)
+def test_a_job_can_run_again_on_its_folder(run_twice, name):
+    first, second = run_twice(name=name)
+    assert first
+    assert_same_rows(second, [] if name == "publish_changed_fields" else first)

@@ -18,11 +18,16 @@ from tests.support import (
 )
 from viewmill.operators.columns import SchemaError
 from viewmill.plans.health import HealthLimits, RunSummary, UnhealthySnapshotError
-from viewmill.plans.publishing import republish
-from viewmill.plans.refresh import Refresh, export_snapshot
-from viewmill.settings import DEFAULT_SETTINGS, FeatureSettings, SettingsError
-from viewmill.sinks.online import ParquetStore
+from viewmill.plans.incremental import refresh_from_totals
+from viewmill.plans.publishing import republish, roll_back
+from viewmill.plans.refresh import Refresh, arrived_window, export_snapshot
+from viewmill.plans.training import build_training_table
+from viewmill.session import local_frame
+from viewmill.settings import AS_OF, DEFAULT_SETTINGS, FeatureSettings, SettingsError
+from viewmill.sinks.online import ParquetStore, restore_dump
+from viewmill.sources.tables import read_events, stream_table
 from viewmill.streaming.refresh import SnapshotWatcher
+from viewmill.streaming.views import ViewIngest
 
 
 @pytest.fixture
@@ -104,6 +109,17 @@ def test_the_watcher_follows_the_newest_snapshot_across_restarts(spark, site, tm
     assert [value for *_, value in rows_of(counts)] == ["1", "1", "2", "2"]
 
 
+def test_the_watcher_picks_up_an_overwritten_file_beside_a_stray_one(spark, site, tmp_path):
+    watcher = SnapshotWatcher(spark, f"{tmp_path}/state", str(site.raw), site.refresh)
+    land_snapshot(site.raw / "raw_ranking_data_may.parquet", golden.EVENTS[:1], hour=5)
+    (site.raw / "manifest.json").write_text("{}")
+    watcher.catch_up()
+    assert site.store.dump(spark).count() == 6
+    land_snapshot(site.raw / "raw_ranking_data_may.parquet", golden.EVENTS, hour=9)
+    watcher.catch_up()
+    assert_same_rows(site.store.dump(spark), golden.ALL_FIELDS)
+
+
 def test_a_table_is_saved_with_what_it_was_built_from(spark, site):
     settings = replace(DEFAULT_SETTINGS, smoothing=5)
     replace(site.refresh, settings=settings).from_folder(spark, str(site.raw))
@@ -139,3 +155,37 @@ def test_republishing_an_earlier_table_undoes_a_refresh(spark, site):
     site.refresh.from_events(frame_of(spark, "watch_events", golden.EVENTS[:3]), "bad")
     republish(spark, f"{site.written}/training/preprocessed_data_may", site.store, site.store)
     assert_same_rows(site.store.dump(spark), golden.ALL_FIELDS)
+
+
+def test_a_rollback_also_removes_what_only_the_bad_refresh_gave(spark, site):
+    foreign = [("recommendations_preprocessing_user:stranger", "note", "kept")]
+    schema = "store_key string, field_name string, field_value string"
+    restore_dump(local_frame(spark, foreign, schema), site.store)
+    good = site.refresh.from_folder(spark, str(site.raw))
+    strangers = [*golden.EVENTS[:3], event(77, user_id="stranger", asset_id="unseen")]
+    bad = site.refresh.from_events(frame_of(spark, "watch_events", strangers), "bad")
+
+    with pytest.raises(ConnectionError):
+        roll_back(spark, good.path, bad.path, site.store, UnreachableStore())
+    for _ in range(2):
+        roll_back(spark, good.path, bad.path, site.store, site.store)
+        assert_same_rows(site.store.dump(spark), [*golden.ALL_FIELDS, *foreign])
+
+
+def test_ingested_views_give_the_training_table_of_the_log(spark, site, awkward_dir, tmp_path):
+    ingest = ViewIngest(spark, f"{tmp_path}/ingest")
+    views = ingest.catch_up(stream_table(spark, awkward_dir, "watch_events"))
+    expected = build_training_table(arrived_window(read_events(spark, awkward_dir), AS_OF))
+    assert_same_rows(site.refresh.from_ingested(views, AS_OF).table, expected)
+
+
+def test_incremental_refreshes_publish_what_full_ones_do(spark, sample_dir, tmp_path):
+    arrivals = "2024-05-20", "2024-05-30 19:00", "2024-05-31 01:00"
+    resent = [event(-1, received_at=time, platform=time) for time in arrivals]
+    events = read_events(spark, sample_dir).union(frame_of(spark, "watch_events", resent))
+    stepwise, full = (ParquetStore(f"{tmp_path}/{name}") for name in ("stepwise", "full"))
+    for as_of in datetime(2024, 5, 24), datetime(2024, 5, 30, 20), AS_OF:
+        refresh_from_totals(events, as_of, f"{tmp_path}/kept", stepwise, stepwise)
+        export_snapshot(events, f"{tmp_path}/raw", as_of)
+        Refresh(f"{tmp_path}/training", full, full).from_folder(spark, f"{tmp_path}/raw")
+        assert_same_rows(stepwise.dump(spark), full.dump(spark))

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, file_times, rows_of
-from viewmill.scratch import materialize, scratch_scope, shared_folder
+from viewmill.scratch import materialize, release, scratch_scope, shared_folder
 from viewmill.session import local_frame
 from viewmill.sinks.mirrored import MirroredStore
 from viewmill.sinks.online import ParquetStore, open_store
@@ -86,6 +86,32 @@ def test_the_parquet_store_writes_batches_of_a_thousand(spark, tmp_path, count,
     assert sorted(group.num_rows for group in groups) == sizes
 
 
+def test_a_compacted_store_has_large_row_groups_and_no_removed_fields(spark, tmp_path):
+    store = ParquetStore(str(tmp_path), compact_after=2)
+    store.upsert(one_record(spark, a="1", b="2"))
+    store.upsert(numbered_records(spark, 2500))
+    before = store.version(spark)
+    store.upsert(one_record(spark, a=None, c="3"))
+
+    footers = [pq.read_metadata(urlparse(file).path) for file in store.dump(spark).inputFiles()]
+    assert sum(footer.num_rows for footer in footers) == 5002
+    assert all(footer.num_row_groups <= 1 for footer in footers)
+    assert_same_rows(store.dump(spark, "k"), [("k", "b", "2"), ("k", "c", "3")])
+    assert_same_rows(store.sent_since(spark, before), [("k", "a", None), ("k", "c", "3")])
+
+
+def test_steps_are_gathered_into_runs_that_plain_readers_do_not_see(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id long", compact_after=2)
+    for version in range(7):
+        table.add(spark.range(version, version + 1), version)
+        table.gather("id")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert_same_rows(table.read(), spark.range(7))
+    assert_same_rows(table.read(before=3), spark.range(3))
+    assert spark.read.parquet(str(tmp_path)).count() == 7
+    assert len(obsolete_paths(spark, str(tmp_path), min_age=timedelta(0))) == 2
+
+
 def test_an_upsert_keeps_other_keys_and_fields(spark, tmp_path):
     store, schema = ParquetStore(str(tmp_path)), "store_key string, fields map<string, string>"
     store.upsert(local_frame(spark, [("k", {"a": "1", "note": "x"}), ("gone", {"a": "1"})], schema))
@@ -136,6 +162,20 @@ def one_record(spark, **fields):
     return local_frame(spark, [("k", fields)], "store_key string, fields map<string, string>")
 
 
+def test_redis_is_told_to_remove_null_fields(spark, tmp_path):
+    def pipeline(transaction):
+        """Stands in for a Redis pipeline, leaving each command as a file."""
+        return SimpleNamespace(
+            hset=lambda key, mapping: (tmp_path / f"set {key} {''.join(mapping)}").touch(),
+            hdel=lambda key, *names: (tmp_path / f"del {key} {''.join(names)}").touch(),
+            execute=lambda: None,
+        )
+
+    store = RedisStore(lambda: SimpleNamespace(pipeline=pipeline, close=lambda: None))
+    assert store.send(one_record(spark, a=None, b="2")).collect() == [("k", {"a": None, "b": "2"})]
+    assert {file.name for file in tmp_path.iterdir()} == {"set k b", "del k a"}
+
+
 def test_a_mirrored_store_is_sent_small_moves_only_once_they_add_up(spark, tmp_path):
     sent = []
     recorder = SimpleNamespace(upsert=lambda records: sent.append(dict(records.collect()).get("k")))
@@ -195,6 +235,15 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert outer.count() == 3
 
 
+def test_only_a_scratch_table_itself_can_be_released(spark):
+    table = materialize(spark.range(3))
+    file = Path(urlparse(table.inputFiles()[0]).path)
+    release(table.select("id"), spark.read.parquet(str(file)))
+    assert file.exists()
+    release(table)
+    assert not file.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

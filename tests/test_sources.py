@@ -36,17 +36,52 @@ def test_a_folder_without_snapshots_is_an_error(spark, tmp_path):
             snapshots.newest_snapshot(spark, str(folder))
 
 
-def test_a_folder_of_parts_counts_only_once_it_is_complete(spark, tmp_path):
+def test_a_folder_of_parts_counts_only_once_it_is_complete(spark, tmp_path, caplog):
     land_snapshot(tmp_path / "raw_ranking_data_old.parquet", [event(1)], hour=0)
     for part in range(2):
         land_snapshot(tmp_path / f"raw_ranking_data_new/part-{part}.parquet", [event(part)], hour=5)
+    (tmp_path / "raw_ranking_data_new/part-1.parquet").touch()
     assert snapshots.newest_snapshot(spark, str(tmp_path)).tag == "old"
+    assert "raw_ranking_data_new, which is not finished" in caplog.text
 
     threading.Timer(1, (tmp_path / "raw_ranking_data_new/_SUCCESS").touch).start()
     awaited = snapshots.newest_snapshot(spark, str(tmp_path), patience=timedelta(minutes=1))
     assert (awaited.tag, snapshots.read_snapshot(spark, awaited).count()) == ("new", 2)
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "raw_ranking_data_new/data_{}.parquet",
+        "raw_ranking_data_new/part-{}.parquet",
+        "2024/new/data_{}.parquet",
+        "new/shard={}/data.parquet",
+    ],
+)
+def test_an_export_without_a_marker_is_refused_or_read_whole(spark, tmp_path, part):
+    land_snapshot(tmp_path / "raw_ranking_data_old.parquet", [event(9)], hour=0)
+    for number in range(3):
+        land_snapshot(tmp_path / part.format(number), [event(number)], hour=5 + number)
+    with pytest.raises(snapshots.StalledExportError, match="new is unfinished"):
+        snapshots.newest_snapshot(spark, str(tmp_path))
+
+    unmarking = snapshots.Exporter(done_after=timedelta(minutes=5))
+    whole = snapshots.newest_snapshot(spark, str(tmp_path), exporter=unmarking)
+    assert (whole.tag, snapshots.read_snapshot(spark, whole).count()) == ("new", 3)
+    (tmp_path / part.format(0)).touch()
+    assert snapshots.newest_snapshot(spark, str(tmp_path), exporter=unmarking).tag == "old"
+
+
+def test_stray_and_half_written_files_are_skipped_and_reported(spark, tmp_path, caplog):
+    land_snapshot(tmp_path / "raw_ranking_data_old.parquet", [event(1)], hour=0)
+    (tmp_path / "manifest.json").write_text("{}")
+    # Made up for the test: a Parquet file whose footer has not been written yet.
+    (tmp_path / "raw_ranking_data_new.parquet").write_bytes(b"PAR1" + bytes(99))
+    assert snapshots.newest_snapshot(spark, str(tmp_path)).tag == "old"
+    assert "manifest.json, which is not a Parquet file" in caplog.text
+    assert "new.parquet, which is not finished" in caplog.text
+
+
 def test_nanosecond_times_are_read(spark, tmp_path):
     time = datetime(2024, 4, 1, 10, 0, 0, 123456)
     pq.write_table(pa.table({"EVENT_TIME": pa.array([time], pa.timestamp("ns"))}), tmp_path / "s")
@@ -117,6 +152,10 @@ def test_warehouse_rows_come_back_unchanged(no_broadcast, warehouse_url, readers
     )
 
 
+def test_a_view_needs_no_column_to_split_on(spark, warehouse_url):
+    assert read_view(spark, WarehouseView(warehouse_url, "feed", split_column=None)).count() == 5
+
+
 def test_a_view_name_cannot_carry_sql():
     with pytest.raises(ValueError, match="not the name of a view"):
         WarehouseView("jdbc:derby:memory:none", "feed WHERE 1 = 0")

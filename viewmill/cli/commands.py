@@ -18,6 +18,7 @@ from viewmill.sinks.online import OnlineStore, ParquetStore, open_store
 from viewmill.sinks.parquet import write_table
 from viewmill.sinks.retention import obsolete_paths
 from viewmill.sources.archive import archive_of_folder
+from viewmill.sources.snapshots import Exporter
 from viewmill.sources.tables import bind_table, read_table, stream_table
 from viewmill.sources.warehouse import WarehouseView, read_view
 from viewmill.streaming.aggregates import CategoryWindows, NullMonitor, UserTotals
@@ -57,6 +58,12 @@ def refresh_from_warehouse(args: Namespace) -> None:
     _refresh_job(args).from_events(read_view(current_session(), source), _tag(args))
 
 
+def refresh_from_stream(args: Namespace) -> None:
+    """Refresh from the views that the stream ingest-views keeps in its state folder."""
+    views = ViewIngest(current_session(), args.state).read()
+    _refresh_job(args).from_ingested(views, args.as_of, args.months)
+
+
 def refresh_incrementally(args: Namespace) -> None:
     """Publish from kept totals and the event log's latest changes, without a training table.
 
@@ -115,18 +122,22 @@ def rank(args: Namespace) -> None:
 
 def republish(args: Namespace) -> None:
     """Publish the features of an earlier training table, to undo a bad refresh."""
-    publishing.republish(current_session(), args.table, *_stores(args))
+    if args.undo:
+        publishing.roll_back(current_session(), args.table, args.undo, *_stores(args))
+    else:
+        publishing.republish(current_session(), args.table, *_stores(args))
 
 
 def backfill(args: Namespace) -> None:
     """Write the training table of every snapshot that has none in the output folder yet."""
-    archive = archive_of_folder(current_session(), args.snapshots)
+    archive = archive_of_folder(current_session(), args.snapshots, _exporter(args))
     recovery.backfill(*archive, args.output, args.settings)
 
 
 def rebuild_store(args: Namespace) -> None:
     """Fill a lost online store from all snapshots, each id from the newest one that holds it."""
-    recovery.rebuild_store(*archive_of_folder(current_session(), args.snapshots), *_stores(args))
+    archive = archive_of_folder(current_session(), args.snapshots, _exporter(args))
+    recovery.rebuild_store(*archive, *_stores(args))
 
 
 def dump_store(args: Namespace) -> None:
@@ -153,27 +164,33 @@ _STORES = ("user_store", "writers")
 _PUBLISHING = (*_STORES, "mirror")
 _REFRESHING = (*_PUBLISHING, "settings", "guard")
 _PACE = ("every", "once")
+_LISTING = ("done_after_minutes",)
 
 COMMANDS = {
-    "refresh": Command(refresh, ("snapshots", "output", "asset_store"), _REFRESHING),
+    "refresh": Command(refresh, ("snapshots", "output", "asset_store"), _REFRESHING + _LISTING),
     "refresh-from-warehouse": Command(
         refresh_from_warehouse,
         ("url", "view", "output", "asset_store"),
         ("tag", "split_column", "readers", *_REFRESHING),
     ),
+    "refresh-from-stream": Command(
+        refresh_from_stream, ("state", "as_of", "output", "asset_store"), ("months", *_REFRESHING)
+    ),
     "refresh-incrementally": Command(
         refresh_incrementally,
         ("events", "as_of", "folder", "asset_store"),
         ("months", *_PUBLISHING),
     ),
-    "watch": Command(watch, ("snapshots", "output", "asset_store", "state"), _REFRESHING + _PACE),
+    "watch": Command(
+        watch, ("snapshots", "output", "asset_store", "state"), _REFRESHING + _LISTING + _PACE
+    ),
     "stream": Command(stream, ("data", "state"), (*_PACE, "publish_to", "writers", "mirror")),
     "export-snapshot": Command(cut_snapshot, ("events", "snapshots", "as_of"), ("months",)),
     "training-table": Command(training_table, ("events", "output"), ("tag", "settings")),
     "rank": Command(rank, ("requests", "model", "output"), ("places",)),
-    "republish": Command(republish, ("table", "asset_store"), _PUBLISHING),
-    "backfill": Command(backfill, ("snapshots", "output"), ("settings",)),
-    "rebuild-store": Command(rebuild_store, ("snapshots", "asset_store"), _STORES),
+    "republish": Command(republish, ("table", "asset_store"), ("undo", *_PUBLISHING)),
+    "backfill": Command(backfill, ("snapshots", "output"), ("settings", *_LISTING)),
+    "rebuild-store": Command(rebuild_store, ("snapshots", "asset_store"), _STORES + _LISTING),
     "dump-store": Command(dump_store, ("folder", "data")),
     "list-obsolete": Command(list_obsolete, ("folder",), ("min_age_days",)),
 }
@@ -192,7 +209,12 @@ def _stores(args: Namespace) -> tuple[OnlineStore, OnlineStore]:
 
 def _refresh_job(args: Namespace) -> Refresh:
     limits = HealthLimits() if args.guard else None
-    return Refresh(args.output, *_stores(args), args.settings, limits)
+    return Refresh(args.output, *_stores(args), args.settings, limits, _exporter(args))
+
+
+def _exporter(args: Namespace) -> Exporter:
+    minutes = getattr(args, "done_after_minutes", None)
+    return Exporter(done_after=None if minutes is None else timedelta(minutes=minutes))
 
 
 def _tag(args: Namespace) -> str:

@@ -42,10 +42,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "requests": {"help": "Parquet table of ranking requests"},
     "snapshots": {"help": "folder where raw snapshots land"},
     "table": {"help": "folder of one saved training table"},
+    "undo": {"help": "folder of the bad training table; the fields that only it gave are removed"},
+    "done_after_minutes": {
+        "type": float,
+        "help": "for exporters that leave no _SUCCESS: a folder this long unchanged is finished",
+    },
     "model": {"help": "folder of a saved ranking model"},
     "url": {"help": "JDBC address"},
     "view": {"help": "name of the warehouse view"},
-    "split_column": {"default": "event_id", "help": "integer column that the readers split on"},
+    "split_column": {"default": "event_id", "help": "integer column to split on; '' for none"},
     "readers": {"type": int, "default": 8, "help": "parallel connections to the warehouse"},
     # Outputs
     "output": {"help": "folder to write to"},

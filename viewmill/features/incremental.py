@@ -6,14 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.features.recency import trailing_events
+from viewmill.functions.smoothing import mean_label
 from viewmill.functions.times import EPOCH, in_window, moment, window_start
 from viewmill.operators.pruning import may_have_arrived, may_have_started
-from viewmill.operators.totals import ENTITY_KEY, per_entity, sums, watch_probability, with_prior
+from viewmill.operators.totals import ENTITY_KEY, per_entity, sums, watch_probability
 from viewmill.operators.views import CATEGORY, PUBLISHED_ENTITIES, select_views
 from viewmill.settings import WINDOW_MONTHS
 from viewmill.sinks.versioned import VersionedTable
 
 _MICROSECOND = timedelta(microseconds=1)
+_AMOUNTS = ("added", "expired", "views", "positives")
+
+
+def version_at(as_of: datetime) -> int:
+    """The version of a table that describes a moment."""
+    return (as_of - EPOCH) // _MICROSECOND
+
+
+def moment_of(table: VersionedTable) -> datetime | None:
+    """The moment that such a table has reached."""
+    version = table.last_version()
+    return None if version is None else EPOCH + version * _MICROSECOND
 
 
 class WindowTotals:
@@ -29,40 +42,36 @@ class WindowTotals:
     ) -> None:
         self._details = [CATEGORY] if by_category else []
         self._key = [*ENTITY_KEY, *self._details]
-        columns = [*(f"{name} string" for name in self._key), "views bigint", "positives bigint"]
+        columns = [*(f"{name} string" for name in self._key), *(f"{n} bigint" for n in _AMOUNTS)]
         self._table = VersionedTable(spark, path, ", ".join(columns))
         self._months = months
 
     def as_of(self) -> datetime | None:
         """The moment that the stored totals describe."""
-        version = self._table.last_version()
-        return None if version is None else EPOCH + version * _MICROSECOND
+        return moment_of(self._table)
 
     def read(self) -> DataFrame:
-        """The stored totals."""
-        return self._table.read()
+        """The totals of the ids that have views."""
+        return self._table.read().where(F.col("views") > 0).drop("added", "expired")
 
     def advance(self, events: DataFrame, as_of: datetime) -> DataFrame:
         """Move the totals to ``as_of``, shuffling only the views that enter or leave the window.
 
-        The first call fills the table, and repeating a call changes nothing. Ids left without
-        views are deleted. Returns, for every id of the old or new window, how many views were
-        ``added`` and ``expired``, and its new totals and probability.
+        The first call fills the table. Ids left without views are deleted. Returns, for every id of
+        the old or new window, how many views were ``added`` and ``expired``, and its new totals and
+        probability. Repeating a call changes nothing and returns the same.
         """
         stored_at = self.as_of()
         if stored_at is not None and as_of < stored_at:
             raise ValueError(f"the totals are already at {stored_at}, after {as_of}")
-        changes = self._changes(events, stored_at, as_of)
-        stored = self.read().withColumns({"added": F.lit(0), "expired": F.lit(0)})
-        merged = with_prior(
-            changes.unionByName(stored)
-            .groupBy(*self._key)
-            .agg(*sums("added", "expired", "views", "positives"))
-        )
-        has_views = F.col("views") > 0
-        remaining = merged.where(has_views).select(*self._key, "views", "positives")
-        self._table.replace(remaining, (as_of - EPOCH) // _MICROSECOND)
-        return merged.withColumn("prob", F.when(has_views, watch_probability())).drop("prior")
+        if as_of != stored_at:
+            stored = self.read().withColumns({"added": F.lit(0), "expired": F.lit(0)})
+            both = self._changes(events, stored_at, as_of).unionByName(stored)
+            self._table.replace(both.groupBy(*self._key).agg(*sums(*_AMOUNTS)), version_at(as_of))
+        merged = self._table.read()
+        probability = F.when(F.col("views") > 0, watch_probability())
+        with_prior = merged.withColumn("prior", merged.agg(mean_label()).scalar())
+        return with_prior.withColumn("prob", probability).drop("prior")
 
     def _changes(self, events: DataFrame, old: datetime | None, new: datetime) -> DataFrame:
         """A row per entity for each view that enters or leaves the window between two moments."""

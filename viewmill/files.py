@@ -91,6 +91,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def read_bytes(spark: SparkSession, path: str, start: int, length: int) -> bytes:
+    """Read a few bytes of a file; fewer if it ends before."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+
+
 def _entry(status: JavaObject) -> Entry:
     modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
     return Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), modified_at)

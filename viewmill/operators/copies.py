@@ -6,6 +6,8 @@ fingerprint and the needed columns cross the network. Among a trillion different
 that any two share a fingerprint is about 1e-15.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,12 @@ from viewmill.operators.columns import quoted
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 
-def with_fingerprint(frame: DataFrame) -> DataFrame:
-    """Add the fingerprint of the whole row. Nulls equal nulls and NaN equals NaN."""
-    values = ", ".join(map(_hashable, frame.schema))
+def with_fingerprint(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Add the fingerprint of the whole row, or of some columns. Nulls and NaNs equal themselves."""
+    fields = [frame.schema[name] for name in columns] if columns else frame.schema.fields
+    values = ", ".join(map(_hashable, fields))
     # Spark's hashes skip nulls, so their positions are hashed separately.
-    gaps = ", ".join(f"isnull({quoted(name)})" for name in frame.columns)
+    gaps = ", ".join(f"isnull({quoted(field.name)})" for field in fields)
     halves = F.expr(f"xxhash64({values}, {gaps})"), F.expr(f"xxhash64(1, {gaps}, {values})")
     return frame.withColumns(dict(zip(FINGERPRINT, halves)))
 

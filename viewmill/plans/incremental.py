@@ -2,6 +2,9 @@
 
 A full refresh reads three months to learn about four hours. Where no new training table is needed,
 the window's totals can be kept and moved instead, and the records be made from them.
+
+A snapshot has neither arrival times nor platforms, so a full refresh takes a view that was sent
+again for a copy. To agree with it, this job keeps a narrow table of each view's first arrival.
 """
 
 from datetime import datetime
@@ -10,17 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.features.entities import assets_from_totals, users_from_totals
-from viewmill.features.incremental import WindowTotals
+from viewmill.features.incremental import WindowTotals, moment_of, version_at
+from viewmill.functions.categories import first_item
+from viewmill.functions.times import moment, window_start
+from viewmill.operators.copies import FINGERPRINT, with_fingerprint
+from viewmill.operators.membership import possibly_among
+from viewmill.operators.pruning import may_have_arrived, may_have_started
 from viewmill.plans.publishing import online_records
-from viewmill.scratch import scratch_scope
+from viewmill.scratch import materialize_observing, scratch_scope
 from viewmill.settings import ASSET_RECORD, USER_RECORD, WINDOW_MONTHS
 from viewmill.sinks.online import OnlineStore
+from viewmill.sinks.versioned import VersionedTable
+from viewmill.sources.tables import EVENT_COLUMNS
 
 
 def refresh_from_totals(
     events: DataFrame,
     as_of: datetime,
-    totals_folder: str,
+    folder: str,
     asset_store: OnlineStore,
     user_store: OnlineStore,
     months: int = WINDOW_MONTHS,
@@ -28,16 +38,61 @@ def refresh_from_totals(
     """Publish what a default refresh would make of the log's window as it had arrived by ``as_of``.
 
     The log must be complete up to ``as_of``, since later runs look only at later arrivals. The
-    first run fills ``totals_folder`` from the whole window, and repeating a run publishes the same.
+    first run fills ``folder`` from the whole window, and repeating a run publishes the same.
     """
-    spark = events.sparkSession
-    totals = WindowTotals(spark, totals_folder, months, by_category=True)
-    with scratch_scope(spark):
-        totals.advance(events, as_of)
+    totals = advance_totals(events, as_of, folder, months)
+    with scratch_scope(events.sparkSession):
         for layout, features_from, store in (
             (ASSET_RECORD, assets_from_totals, asset_store),
             (USER_RECORD, users_from_totals, user_store),
         ):
-            own = totals.read().where(F.col("entity") == layout.entity)
+            own = totals.where(F.col("entity") == layout.entity)
             by_id = own.withColumnRenamed("entity_id", layout.id_column)
             store.upsert(online_records(features_from(by_id, pooled=True), layout))
+
+
+def advance_totals(
+    events: DataFrame, as_of: datetime, folder: str, months: int = WINDOW_MONTHS
+) -> DataFrame:
+    """Move what ``folder`` keeps to ``as_of`` without publishing, and return the totals."""
+    totals = WindowTotals(events.sparkSession, f"{folder}/totals", months, by_category=True)
+    with scratch_scope(events.sparkSession):
+        totals.advance(_first_arrivals(events, as_of, f"{folder}/arrivals", months), as_of)
+    return totals.read()
+
+
+def _first_arrivals(events: DataFrame, as_of: datetime, path: str, months: int) -> DataFrame:
+    """Bring the table of first arrivals up to ``as_of``, and return it in the form of a log."""
+    spark, received = events.sparkSession, F.col("received_at")
+    # Near a month's end the window's start moves back, but never to an earlier day.
+    first_day = window_start(moment(as_of), months).cast("date")
+    relevant = events.where(may_have_started(events, first_day) & (received <= moment(as_of)))
+    table = VersionedTable(spark, path, _earliest_per_view(relevant).schema.toDDL())
+
+    known_until = moment_of(table)
+    if known_until is None or known_until < as_of:
+        relevant = relevant.where(may_have_arrived(events, known_until, as_of))
+        if known_until is not None:
+            relevant = relevant.where(received > moment(known_until))
+        arrivals = _earliest_per_view(relevant).where(F.col("event_date") >= first_day)
+        if known_until is not None:
+            arrivals, (count,) = materialize_observing(arrivals, F.count("*"))
+            known = table.read().where(F.col("event_date") >= first_day).select(*FINGERPRINT)
+            resent = possibly_among(known, arrivals, FINGERPRINT, count)
+            arrivals = arrivals.join(resent, list(FINGERPRINT), "left_anti")
+        table.add(arrivals.sortWithinPartitions("event_date"), version_at(as_of))
+    table.gather("event_date", *FINGERPRINT)
+    return table.read()
+
+
+def _earliest_per_view(events: DataFrame) -> DataFrame:
+    """What the totals need of each distinct snapshot row, with its first arrival and its dates."""
+    needed = "user_id", "asset_id", "watch_time", "video_duration", "event_time"
+    category = first_item("primary_categories").alias("primary_categories")
+    dates = {"event_date": "event_time", "received_date": "received_at"}
+    return (
+        with_fingerprint(events, EVENT_COLUMNS)
+        .groupBy(*FINGERPRINT, *needed, category)
+        .agg(F.min("received_at").alias("received_at"))
+        .withColumns({name: F.col(time).cast("date") for name, time in dates.items()})
+    )

@@ -18,7 +18,7 @@ from viewmill.settings import (
     FeatureSettings,
     RecordLayout,
 )
-from viewmill.sinks.online import OnlineStore
+from viewmill.sinks.online import OnlineStore, record_fields
 
 
 def entity_rows(table: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -26,8 +26,8 @@ def entity_rows(table: DataFrame, layout: RecordLayout) -> DataFrame:
     unknown_last = [
         part for name in layout.prefer for part in (F.col(name).cast("string") == UNKNOWN, name)
     ]
-    variants = table.select(*layout.columns).distinct()
-    return first_per_key(variants, [layout.id_column], [*unknown_last, *layout.fields])
+    rows = table.select(*layout.columns)
+    return first_per_key(rows, [layout.id_column], [*unknown_last, *layout.fields])
 
 
 def as_stored_text(rows: DataFrame) -> DataFrame:
@@ -60,12 +60,32 @@ def publish_training_table(
 def republish(
     spark: SparkSession, table_path: str, asset_store: OnlineStore, user_store: OnlineStore
 ) -> None:
-    """Publish a saved training table under the settings it was built with, to undo a bad run."""
-    settings = FeatureSettings.from_mapping(RunSummary.load(spark, table_path).settings)
-    table = spark.read.parquet(literal_path(table_path))
+    """Publish a saved training table under the settings it was built with."""
+    table, settings = _saved_table(spark, table_path)
     publish_training_table(table, asset_store, user_store, settings)
 
 
+def roll_back(
+    spark: SparkSession,
+    good_table: str,
+    bad_table: str,
+    asset_store: OnlineStore,
+    user_store: OnlineStore,
+) -> None:
+    """Undo a refresh: publish an earlier saved table, and remove what only the bad one gave.
+
+    Other keys and fields stay. Both steps follow from the two tables alone, and can be repeated.
+    """
+    republish(spark, good_table, asset_store, user_store)
+    good, bad = (_saved_fields(*_saved_table(spark, path)) for path in (good_table, bad_table))
+    # No list is longer than the record that it came from.
+    removal = F.struct("field_name", F.lit(None).cast("string"))
+    removals = F.map_from_entries(F.collect_list(removal)).alias("fields")
+    for restored, undone, store in zip(good, bad, (asset_store, user_store)):
+        only_bad = undone.join(restored, ["store_key", "field_name"], "left_anti")
+        store.upsert(only_bad.groupBy("store_key").agg(removals))
+
+
 def publish_assets(events: DataFrame, store: OnlineStore) -> None:
     """Upsert the records that a refresh would give the events' assets, without a training table."""
     with scratch_scope(events.sparkSession):
@@ -78,3 +98,16 @@ def publish_users(events: DataFrame, store: OnlineStore) -> None:
     with scratch_scope(events.sparkSession):
         views = select_views(events, "user_id", "target")
         store.upsert(online_records(user_table(views, pooled=True), USER_RECORD))
+
+
+def _saved_table(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureSettings]:
+    settings = FeatureSettings.from_mapping(RunSummary.load(spark, path).settings)
+    return spark.read.parquet(literal_path(path)), settings
+
+
+def _saved_fields(table: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
+    """The fields that a training table publishes for its assets, and those for its users."""
+    return [
+        record_fields(online_records(entity_rows(table, layout), layout, settings.key_prefix))
+        for layout in (settings.asset_record, settings.user_record)
+    ]

@@ -10,21 +10,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.features.incremental import WindowTotals
+from viewmill import files
 from viewmill.functions.records import key_head
 from viewmill.plans import leak_free
-from viewmill.plans.incremental import refresh_from_totals
-from viewmill.plans.publishing import publish_assets, publish_users
+from viewmill.plans.incremental import advance_totals, refresh_from_totals
+from viewmill.plans.publishing import publish_assets, publish_users, roll_back
 from viewmill.plans.recovery import backfill, rebuild_store
-from viewmill.plans.refresh import TAG_FORMAT, export_snapshot
+from viewmill.plans.refresh import TAG_FORMAT, Refresh, export_snapshot
 from viewmill.plans.training import build_training_table
 from viewmill.scratch import work_folder
 from viewmill.serving.outcomes import offer_outcomes
 from viewmill.settings import AS_OF, CHANGE_TOLERANCE, REFRESH_HOURS, WINDOW_MONTHS, FeatureSettings
 from viewmill.sinks.mirrored import MirroredStore
 from viewmill.sinks.online import ParquetStore, open_store, restore_dump
-from viewmill.sources.archive import read_archive, rows_of_newest
-from viewmill.sources.tables import read_events, read_raw, read_table
+from viewmill.sources.archive import newest_listed, read_archive, rows_of_newest
+from viewmill.sources.snapshots import tag_of
+from viewmill.sources.tables import read_events, read_raw, read_table, stream_table
+from viewmill.streaming.views import ViewIngest
 
 # A recipe that encodes the context of a view in place of its user and asset.
 _CONTEXT_COLUMNS = {
@@ -81,7 +83,8 @@ def request_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training table of everything the feed offered, including what nobody started.
 
     One row per request and candidate: its position, the features of the last refresh before the
-    request, and whether the user started and finished the video within half an hour.
+    request, and whether the user started and finished the video within half an hour. Both are
+    null for a logged-out request, whose views cannot be told from anyone else's.
     """
     requests, events = read_table(spark, data_dir, "ranking_requests"), read_events(spark, data_dir)
     return leak_free.with_served_features(offer_outcomes(requests, events), events)
@@ -122,15 +125,16 @@ def publish_changed_fields(
     """The least that must be written to bring the online store up to the newest snapshot.
 
     A field is sent if it is missing or different, a probability only if it is off by more than the
-    tolerance. The fields go to the Parquet store ``outbox``, for a bulk loader, and are returned.
+    tolerance. The fields go to the Parquet store ``outbox``, for a bulk loader. Returns those that
+    this run sent, which are none if nothing has changed since the last.
     """
     folder = folder or work_folder(spark, "changed-fields")
     outbox = ParquetStore(f"{folder}/outbox")
     store = MirroredStore(outbox, _copy_of_store(spark, data_dir, f"{folder}/mirror"), tolerance)
-    newest = rows_of_newest(*read_archive(spark, data_dir))
+    newest, before = rows_of_newest(*read_archive(spark, data_dir)), outbox.version(spark)
     publish_assets(newest, store)
     publish_users(newest, store)
-    return outbox.dump(spark)
+    return outbox.sent_since(spark, before)
 
 
 def incremental_refresh(
@@ -142,14 +146,56 @@ def incremental_refresh(
     folder's Parquet store, which are what a full refresh of the same window would publish.
     """
     events, folder = read_events(spark, data_dir), folder or work_folder(spark, "incremental")
-    totals_folder, store = f"{folder}/totals", ParquetStore(f"{folder}/store")
-    totals = WindowTotals(spark, totals_folder, by_category=True)
-    if totals.as_of() is None:
-        totals.advance(events, as_of - timedelta(hours=REFRESH_HOURS))
-    refresh_from_totals(events, as_of, totals_folder, store, store)
+    kept, store = f"{folder}/kept", ParquetStore(f"{folder}/store")
+    if not files.exists(spark, kept):
+        advance_totals(events, as_of - timedelta(hours=REFRESH_HOURS), kept)
+    refresh_from_totals(events, as_of, kept, store, store)
     return store.dump(spark)
 
 
+def ingested_views_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    months: int = WINDOW_MONTHS,
+    folder: str | None = None,
+) -> DataFrame:
+    """From the event stream to the online store, without a snapshot.
+
+    New events are appended to the table of labelled views. The window's training table is saved
+    from that table, and published into a copy of the online store, which is returned whole.
+    """
+    folder = folder or work_folder(spark, "ingested-refresh")
+    ingest = ViewIngest(spark, f"{folder}/ingest")
+    views = ingest.catch_up(stream_table(spark, data_dir, "watch_events"))
+    store = _copy_of_store(spark, data_dir, f"{folder}/store")
+    Refresh(f"{folder}/training", store, store).from_ingested(views, as_of, months)
+    return store.dump(spark)
+
+
+def store_rollback(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What undoing the newest refresh does to each field of the online store.
+
+    The two newest snapshots that have rows are published into a copy of the store, and the newer is
+    rolled back from the saved training tables. One row per field before the rollback, with its
+    ``old_value`` then and its ``field_value`` afterwards, which is null if it was removed.
+    """
+    folder = folder or work_folder(spark, "rollback")
+    listing, rows = read_archive(spark, data_dir)
+    filled = listing.join(rows.select("snapshot_path").distinct(), "snapshot_path", "left_semi")
+    paths = [row.snapshot_path for row in newest_listed(filled, 2).collect()]
+    store, tables = _copy_of_store(spark, data_dir, f"{folder}/store"), []
+    for number, path in enumerate(reversed(paths)):
+        # Two snapshots may have the same tag, so each table gets a folder of its own.
+        refresh = Refresh(f"{folder}/training-{number}", store, store)
+        events = rows.where(F.col("snapshot_path") == path).drop("snapshot_path")
+        tables.append(refresh.from_events(events, tag_of(path)).path)
+    before = store.dump(spark).withColumnRenamed("field_value", "old_value")
+    if len(tables) == 2:
+        roll_back(spark, *tables, store, store)
+    return before.join(store.dump(spark), ["store_key", "field_name"], "left")
+
+
 def export_raw_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -196,6 +242,6 @@ def store_rebuild(
 def _copy_of_store(spark: SparkSession, data_dir: str, folder: str | None) -> ParquetStore:
     """The Parquet store in ``folder``, first filled from the online store's dump if it is new."""
     store = ParquetStore(folder or work_folder(spark, "store"))
-    if store.is_new(spark):
+    if store.version(spark) == 0:
         restore_dump(read_table(spark, data_dir, "online_store"), store)
     return store

@@ -1,12 +1,10 @@
 """The refresh cycle: export a raw snapshot, build its training table and publish its features."""
 
 import logging
-import time
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.features.recency import trailing_events
@@ -15,8 +13,8 @@ from viewmill.operators.nulls import NULL_PATTERN, null_counts, null_pattern
 from viewmill.operators.pruning import may_have_arrived
 from viewmill.plans.health import HealthLimits, RunSummary
 from viewmill.plans.publishing import publish_training_table
-from viewmill.plans.training import encode_views, prepare_views
-from viewmill.scratch import materialize, scratch_scope
+from viewmill.plans.training import encode_views, prepare_ingested, prepare_views
+from viewmill.scratch import materialize_observing, scratch_scope
 from viewmill.session import local_frame
 from viewmill.settings import (
     DEFAULT_SETTINGS,
@@ -27,8 +25,8 @@ from viewmill.settings import (
     require_known,
 )
 from viewmill.sinks.online import OnlineStore
-from viewmill.sinks.parquet import table_path, write_table
-from viewmill.sources.snapshots import Snapshot, newest_snapshot, read_snapshot
+from viewmill.sinks.parquet import replace_table, table_path, write_table
+from viewmill.sources.snapshots import Exporter, Snapshot, newest_snapshot, read_snapshot
 from viewmill.sources.tables import EVENT_COLUMNS, bind_events
 
 log = logging.getLogger(__name__)
@@ -39,10 +37,11 @@ TAG_FORMAT = "%d_%m_%Y_%H_%M_%S"
 
 @dataclass(frozen=True)
 class TrainingExport:
-    """The outcome of an export: a scan of the saved table, and what it was built from."""
+    """The outcome of an export: a scan of the saved table, what it was built from, and where."""
 
     table: DataFrame
     summary: RunSummary
+    path: str
 
     @property
     def tag(self) -> str:
@@ -55,6 +54,12 @@ class TrainingExport:
         return self.summary.views > 0
 
 
+def arrived_window(events: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS) -> DataFrame:
+    """The rows of the rolling window, as far as they had arrived by ``as_of``."""
+    had_arrived = may_have_arrived(events, latest=as_of) & (F.col("received_at") <= moment(as_of))
+    return trailing_events(events, as_of, months).where(had_arrived)
+
+
 def export_snapshot(
     events: DataFrame, snapshot_folder: str, as_of: datetime, months: int = WINDOW_MONTHS
 ) -> DataFrame:
@@ -62,8 +67,7 @@ def export_snapshot(
 
     Returns what was written. A refresh ignores the snapshot until it is marked complete.
     """
-    had_arrived = may_have_arrived(events, latest=as_of) & (F.col("received_at") <= moment(as_of))
-    arrived = trailing_events(events, as_of, months).where(had_arrived)
+    arrived = arrived_window(events, as_of, months)
     name = SNAPSHOT_PREFIX + as_of.strftime(TAG_FORMAT)
     return write_table(arrived.select(*EVENT_COLUMNS), snapshot_folder, name)
 
@@ -83,24 +87,10 @@ def export_training_table(
         SchemaError: A column is missing or has the wrong type.
         UnhealthySnapshotError: The events exceed the ``limits`` against the folder's last table.
     """
-    spark = events.sparkSession
     events = bind_events(events)
-    with scratch_scope(spark):
-        marked = events.select("*", null_pattern(events.columns))
-        views = materialize(prepare_views(marked, settings, carried=[NULL_PATTERN]))
-        summary = _summarize(views, events.columns, tag, settings)
-        if not summary.views:
-            log.warning("snapshot %r has no rows; nothing is written", tag)
-            no_rows = local_frame(spark, [], encode_views(views, settings).schema)
-            return TrainingExport(no_rows, summary)
-        log.info("snapshot %r has %d views; nulls: %s", tag, summary.views, summary.null_counts)
-        if limits:
-            limits.check(summary, RunSummary.last_in(spark, output_folder))
-
-        name, table = TRAINING_PREFIX + tag, encode_views(views.drop(NULL_PATTERN), settings)
-        written = write_table(table, output_folder, name, compression=settings.compression)
-    summary.save(spark, table_path(output_folder, name))
-    return TrainingExport(written, summary)
+    marked = events.select("*", null_pattern(events.columns))
+    views = prepare_views(marked, settings, carried=[NULL_PATTERN])
+    return _export_views(views, null_counts(events.columns), output_folder, tag, settings, limits)
 
 
 def export_newest_snapshot(
@@ -128,6 +118,7 @@ class Refresh:
         user_store: Where user records are published; it may be the asset store.
         settings: What to compute and publish.
         limits: If given, a snapshot that strays further from the last one is refused.
+        exporter: How to tell that a snapshot of several files is whole.
     """
 
     output_folder: str
@@ -135,6 +126,7 @@ class Refresh:
     user_store: OnlineStore
     settings: FeatureSettings = DEFAULT_SETTINGS
     limits: HealthLimits | None = None
+    exporter: Exporter = Exporter()
 
     def __post_init__(self) -> None:
         for layout in self.settings.asset_record, self.settings.user_record:
@@ -142,7 +134,8 @@ class Refresh:
 
     def from_folder(self, spark: SparkSession, snapshot_folder: str) -> TrainingExport:
         """Refresh from the newest snapshot in a folder."""
-        return self.from_snapshot(spark, newest_snapshot(spark, snapshot_folder))
+        snapshot = newest_snapshot(spark, snapshot_folder, exporter=self.exporter)
+        return self.from_snapshot(spark, snapshot)
 
     def from_snapshot(self, spark: SparkSession, snapshot: Snapshot) -> TrainingExport:
         """Refresh from one snapshot."""
@@ -151,17 +144,51 @@ class Refresh:
 
     def from_events(self, events: DataFrame, tag: str) -> TrainingExport:
         """Refresh from events of any source, such as a warehouse view."""
-        started = time.monotonic()
-        export = export_training_table(events, self.output_folder, tag, self.settings, self.limits)
+        return self._publish(
+            export_training_table(events, self.output_folder, tag, self.settings, self.limits)
+        )
+
+    def from_ingested(
+        self, views: DataFrame, as_of: datetime, months: int = WINDOW_MONTHS
+    ) -> TrainingExport:
+        """Refresh from the table of `ViewIngest`, as far as its window had arrived by ``as_of``.
+
+        The views need no snapshot, no labelling and no shuffle to drop copies.
+        """
+        window = prepare_ingested(arrived_window(views, as_of, months), self.settings)
+        no_nulls, tag = F.create_map().cast("map<string, bigint>"), as_of.strftime(TAG_FORMAT)
+        return self._publish(
+            _export_views(window, no_nulls, self.output_folder, tag, self.settings, self.limits)
+        )
+
+    def _publish(self, export: TrainingExport) -> TrainingExport:
         if export.was_written:
             publish_training_table(export.table, self.asset_store, self.user_store, self.settings)
-            log.info("saved and published %r in %.0f seconds", tag, time.monotonic() - started)
+            log.info("saved and published %r", export.tag)
         return export
 
 
-def _summarize(
-    views: DataFrame, raw_columns: Sequence[str], tag: str, settings: FeatureSettings
-) -> RunSummary:
-    prior = F.avg("target") if "target" in settings.kept else F.lit(None)
-    totals = views.agg(F.count("*"), prior, null_counts(raw_columns)).first()
-    return RunSummary(tag, *totals, asdict(settings))
+def _export_views(
+    views: DataFrame,
+    nulls: Column,
+    output_folder: str,
+    tag: str,
+    settings: FeatureSettings,
+    limits: HealthLimits | None,
+) -> TrainingExport:
+    spark, path = views.sparkSession, table_path(output_folder, TRAINING_PREFIX + tag)
+    prior = F.avg("target" if "target" in settings.kept else F.lit(None))
+    with scratch_scope(spark):
+        views, totals = materialize_observing(views, F.count("*"), prior, nulls)
+        summary = RunSummary(tag, *totals, asdict(settings))
+        if not summary.views:
+            log.warning("snapshot %r has no rows; nothing is written", tag)
+            no_rows = local_frame(spark, [], encode_views(views, settings).schema)
+            return TrainingExport(no_rows, summary, path)
+        log.info("snapshot %r has %d views; nulls: %s", tag, summary.views, summary.null_counts)
+        if limits:
+            limits.check(summary, RunSummary.last_in(spark, output_folder))
+        table = encode_views(views.drop(NULL_PATTERN), settings)
+        written = replace_table(table, path, compression=settings.compression)
+    summary.save(spark, path)
+    return TrainingExport(written, summary, path)

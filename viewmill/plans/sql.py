@@ -69,10 +69,33 @@ held AS (
 SELECT fresh.* FROM fresh LEFT JOIN held USING (store_key, field_name)
 WHERE (text = field_value OR abs(number - TRY_CAST(field_value AS DOUBLE)) <= 0.001) IS NOT TRUE"""
 
+_RECORDS = f"{sql.asset_records('training')} UNION ALL {sql.user_records('training')}"
+
 INCREMENTAL_REFRESH = f"""
+WITH arrived AS (
+    SELECT * EXCLUDE (received_at, platform) FROM watch_events
+    WHERE {IN_WINDOW} AND received_at <= '2024-05-31 12:00:00'),
+views AS ({sql.labelled("arrived")}), training AS ({sql.training("views")})
+{_RECORDS}"""
+
+INGESTED_VIEWS_REFRESH = f"""
 WITH arrived AS (FROM watch_events WHERE {IN_WINDOW} AND received_at <= '2024-05-31 12:00:00'),
 views AS ({sql.labelled("arrived")}), training AS ({sql.training("views")})
-{sql.asset_records("training")} UNION ALL {sql.user_records("training")}"""
+{sql.upserted(_RECORDS)}"""
+
+STORE_ROLLBACK = f"""
+WITH {SNAPSHOTS},
+filled AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY recency) AS age FROM snapshot_training),
+bad_training AS (FROM filled WHERE age = 1), good_training AS (FROM filled WHERE age = 2),
+bad AS ({sql.asset_records("bad_training")} UNION ALL {sql.user_records("bad_training")}),
+good AS ({sql.asset_records("good_training")} UNION ALL {sql.user_records("good_training")})
+SELECT store_key, field_name,
+       coalesce(bad.field_value, good.field_value, held.field_value) AS old_value,
+       CASE WHEN bad.field_value IS NOT NULL AND EXISTS (FROM good_training) THEN good.field_value
+            ELSE old_value END AS field_value
+FROM online_store held
+FULL JOIN good USING (store_key, field_name) FULL JOIN bad USING (store_key, field_name)"""
 
 EXPORT_RAW_SNAPSHOT = f"""
 SELECT '31_05_2024_12_00_00' AS snapshot_tag, event_id, user_id, asset_id, watch_time,

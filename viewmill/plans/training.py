@@ -17,8 +17,16 @@ from viewmill.operators.copies import FINGERPRINT, drop_copies, with_fingerprint
 from viewmill.operators.derive import add_label, add_time_parts, split_category_lists
 from viewmill.operators.encoding import KeyStatistics
 from viewmill.operators.hashing import with_hashes
+from viewmill.operators.views import CATEGORY
 from viewmill.scratch import materialize
-from viewmill.settings import DEFAULT_SETTINGS, FeatureSettings, encoding_name, require_known
+from viewmill.settings import (
+    COMPLETION_THRESHOLD,
+    DEFAULT_SETTINGS,
+    FeatureSettings,
+    SettingsError,
+    encoding_name,
+    require_known,
+)
 from viewmill.sources.tables import bind_events
 
 
@@ -42,16 +50,31 @@ def prepare_views(
         .transform(add_time_parts)
         .transform(fill_missing_text)
     )
+    sources, hashes = _sources_of_kept(working, settings)
+    # Hashes are added after the shuffle, which then carries only their sources.
+    views = with_hashes(drop_copies(working, *carried, *sources), hashes)
+    return views.select(*carried, *settings.kept)
+
+
+def prepare_ingested(views: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """`prepare_views` for views that are distinct, labelled and filled already."""
+    if settings.threshold != COMPLETION_THRESHOLD:
+        raise SettingsError(f"ingested views are labelled at the threshold {COMPLETION_THRESHOLD}")
+    names = {name: name.upper() for name in views.columns} | {CATEGORY: "PC_1", "target": "target"}
+    working = add_time_parts(rename_columns(views, names))
+    return with_hashes(working, _sources_of_kept(working, settings)[1]).select(*settings.kept)
+
+
+def _sources_of_kept(
+    working: DataFrame, settings: FeatureSettings
+) -> tuple[list[str], dict[str, str]]:
+    """The working columns that the kept ones come from, and the source of each kept hash."""
     available = [name for name in working.columns if name not in FINGERPRINT]
     hashes = {f"{source}_H": source for source in settings.hashed}
     require_known("hashed", settings.hashed, available)
     require_known("kept", settings.kept, [*available, *hashes])
-
-    # Hashes are added after the shuffle, which then carries only their sources.
-    sources = dict.fromkeys(hashes.get(name, name) for name in settings.kept)
-    kept_hashes = {name: source for name, source in hashes.items() if name in settings.kept}
-    views = with_hashes(drop_copies(working, *carried, *sources), kept_hashes)
-    return views.select(*carried, *settings.kept)
+    sources = list(dict.fromkeys(hashes.get(name, name) for name in settings.kept))
+    return sources, {name: source for name, source in hashes.items() if name in settings.kept}
 
 
 def encode_views(

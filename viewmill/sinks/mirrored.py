@@ -43,7 +43,7 @@ def changed_fields(records: DataFrame, dump: DataFrame, tolerance: float) -> Dat
     fresh, held = F.col("field_value"), F.col("held_value")
     distance = F.abs(usable_probability(fresh) - usable_probability(held))
     is_close = F.col("field_name").startswith("prob_") & (distance <= tolerance)
-    is_current = F.coalesce((fresh == held) | is_close, F.lit(False))
+    is_current = F.coalesce(fresh.eqNullSafe(held) | is_close, F.lit(False))
     # No list is longer than the record that it came from.
     fields = F.map_from_entries(F.collect_list(F.struct("field_name", "field_value")))
     held_values = dump.withColumnRenamed("field_value", "held_value")

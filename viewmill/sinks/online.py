@@ -1,6 +1,7 @@
 """The online store: records of text fields under text keys, which publishing only adds to."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from viewmill.settings import BATCH_SIZE
 from viewmill.sinks.redis_store import RedisStore
-from viewmill.sinks.versioned import VersionedTable, latest_per
+from viewmill.sinks.versioned import VERSION, VersionedTable, latest_per
+
+_FIELD = ["store_key", "field_name"]
 
 
 class OnlineStore(Protocol):
@@ -17,7 +20,8 @@ class OnlineStore(Protocol):
     def upsert(self, records: DataFrame) -> None:
         """Set the entries of ``fields`` under each ``store_key``; other keys and fields stay.
 
-        Repeating an upsert, whole or in part, must leave the same store.
+        A null value removes its field; only a rollback sends any. Repeating an upsert, whole or in
+        part, must leave the same store.
         """
 
 
@@ -25,30 +29,50 @@ class OnlineStore(Protocol):
 class ParquetStore:
     """An online store in a shared folder, for bulk loaders, dry runs and sites without Redis.
 
-    Each batch of records is one row group, and an upsert becomes visible as a whole.
+    Each batch of records is one row group, and an upsert becomes visible as a whole. After
+    ``compact_after`` upserts, the whole store is written out once, in row groups of the usual size.
     """
 
     path: str
     batch_size: int = BATCH_SIZE
+    compact_after: int = 16
 
     def upsert(self, records: DataFrame) -> None:
         """Write the records in batches of at most ``batch_size``."""
         table = self._table(records.sparkSession)
         batches = {"parquet.block.row.count.limit": str(self.batch_size)}
         table.add(records.select("store_key", "fields"), table.next_version(), **batches)
+        if len(table.read_steps()) > self.compact_after:
+            whole = _single_field_records(self.dump(records.sparkSession))
+            table.replace(whole.sortWithinPartitions("store_key"), table.next_version())
 
-    def is_new(self, spark: SparkSession) -> bool:
-        """Whether nothing has been upserted yet."""
-        return self._table(spark).last_version() is None
+    def version(self, spark: SparkSession) -> int:
+        """A number that grows with every upsert, from 0 for a new store."""
+        return self._table(spark).last_version() or 0
 
     def dump(self, spark: SparkSession, key_prefix: str = "") -> DataFrame:
-        """What the store holds under a prefix: ``store_key``, ``field_name``, ``field_value``."""
-        records = self._table(spark).read()
-        return record_fields(records.where(F.col("store_key").startswith(key_prefix)))
+        """What the store holds under a prefix: ``store_key``, ``field_name``, ``field_value``.
+
+        The oldest step, which is usually most of the store, is only checked against the newer ones.
+        """
+        table = self._table(spark)
+        *newer, oldest = (
+            record_fields(records.where(F.col("store_key").startswith(key_prefix)))
+            for records in table.read_steps() or [table.read_since(0)]
+        )
+        fields = oldest.drop(VERSION)
+        if newer:
+            changes = reduce(DataFrame.union, newer)
+            latest = latest_per(*_FIELD)(changes) if len(newer) > 1 else changes.drop(VERSION)
+            fields = fields.join(latest, _FIELD, "left_anti").union(latest)
+        return fields.dropna(subset="field_value")
+
+    def sent_since(self, spark: SparkSession, version: int) -> DataFrame:
+        """The fields of the upserts after a `version`, each with its last value."""
+        return latest_per(*_FIELD)(record_fields(self._table(spark).read_since(version)))
 
     def _table(self, spark: SparkSession) -> VersionedTable:
-        schema = "store_key string, fields map<string, string>"
-        return VersionedTable(spark, self.path, schema, _newest_fields)
+        return VersionedTable(spark, self.path, "store_key string, fields map<string, string>")
 
 
 def open_store(
@@ -77,7 +101,3 @@ def record_fields(records: DataFrame) -> DataFrame:
 def _single_field_records(dump: DataFrame) -> DataFrame:
     """Fields are not gathered per key, since another service's record may be of any size."""
     return dump.select("store_key", F.create_map("field_name", "field_value").alias("fields"))
-
-
-def _newest_fields(records: DataFrame) -> DataFrame:
-    return _single_field_records(latest_per("store_key", "field_name")(record_fields(records)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewmill.settings import BATCH_SIZE
 
@@ -41,17 +42,30 @@ class RedisStore:
 
         Setting a field twice is harmless, so a task that is run again needs no clean-up.
         """
+        self.send(records).select().write.format("noop").mode("append").save()
+
+    def send(self, records: DataFrame) -> DataFrame:
+        """The records that the server acknowledged. Computing them is what sends them."""
         connect, batch_size = self.connect, self.batch_size
 
-        def send(rows: Iterator[Row]) -> None:
+        def deliver(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (
+                arrived[start : start + batch_size]
+                for arrived in arrivals
+                for start in range(0, len(arrived), batch_size)
+            )
             with closing(connect()) as client:
-                for batch in batched((row for row in rows if row.fields), batch_size):
+                for batch in batches:
                     commands = client.pipeline(transaction=False)
-                    for key, fields in batch:
-                        commands.hset(key, mapping=fields)
+                    for key, fields in zip(*batch.to_pydict().values()):
+                        if values := {name: value for name, value in fields if value is not None}:
+                            commands.hset(key, mapping=values)
+                        if removed := [name for name, value in fields if value is None]:
+                            commands.hdel(key, *removed)
                     commands.execute()
+                    yield batch
 
-        rows = records.select("store_key", "fields")
+        rows = records.select("store_key", "fields").where(F.size("fields") > 0)
         if self.writers:
             rows = rows.repartition(self.writers, "store_key")
-        rows.foreachPartition(send)
+        return rows.mapInArrow(deliver, rows.schema)

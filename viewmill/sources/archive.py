@@ -1,5 +1,6 @@
 """All kept snapshots as two tables, a listing and the rows, for the jobs that span several."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,17 @@ from viewmill.functions.times import wall_clock
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.ordering import number_rows
 from viewmill.session import local_frame
-from viewmill.sources.snapshots import NoSnapshotError, Snapshot, list_snapshots, read_snapshot
+from viewmill.sources.snapshots import (
+    Exporter,
+    NoSnapshotError,
+    Snapshot,
+    list_snapshots,
+    read_snapshot,
+)
 from viewmill.sources.tables import TABLES, bind_events, read_table, schema_of
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_SUBFOLDER = "snapshots"
 
 
@@ -30,12 +39,19 @@ def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     )
 
 
-def archive_of_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def archive_of_folder(
+    spark: SparkSession, folder: str, exporter: Exporter = Exporter()
+) -> tuple[DataFrame, DataFrame]:
     """The listing and rows of the finished snapshots in a folder.
 
     A filter on ``snapshot_path`` keeps the other snapshots from being read at all.
     """
-    finished = [snapshot for snapshot in list_snapshots(spark, folder) if snapshot.is_finished]
+    finished = []
+    for snapshot in list_snapshots(spark, folder, exporter):
+        if snapshot.is_finished:
+            finished.append(snapshot)
+        else:
+            log.warning("skipping %s, which is not finished", snapshot.path)
     if not finished:
         raise NoSnapshotError(f"no snapshot in {folder}")
     entries = [(snapshot.path, snapshot.modified_at) for snapshot in finished]

@@ -1,7 +1,8 @@
 """Raw snapshots: finding them in a folder, ordering them and reading one."""
 
+import logging
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -12,19 +13,41 @@ from pyspark.sql.types import LongType
 from viewmill import files
 from viewmill.functions.times import from_epoch_micros
 from viewmill.session import local_frame
-from viewmill.settings import SNAPSHOT_PREFIX
+from viewmill.settings import REFRESH_HOURS, SNAPSHOT_PREFIX
 from viewmill.sources.tables import SNAPSHOT_COLUMNS, schema_of
 
+log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 1
+_PARQUET_MAGIC = b"PAR1"
+_WORK_IN_PROGRESS = "_temporary"
 
 
 class NoSnapshotError(FileNotFoundError):
     """A snapshot folder holds no finished snapshot."""
 
 
+class StalledExportError(NoSnapshotError):
+    """The newest export is unfinished and no longer makes progress."""
+
+
+@dataclass(frozen=True)
+class Exporter:
+    """How to tell that a snapshot of several files is whole.
+
+    Attributes:
+        done_after: For a writer that leaves no ``_SUCCESS`` marker, the time without a change after
+            which a folder counts as finished. By default only the marker tells.
+        stalled_after: The time without a change after which an unfinished export is an error.
+    """
+
+    done_after: timedelta | None = None
+    stalled_after: timedelta = timedelta(hours=REFRESH_HOURS)
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One export of raw events: a Parquet file, or a folder of parts that Spark wrote."""
+    """One export of raw events: a Parquet file, or a folder of parts that is only read whole."""
 
     path: str
     modified_at: datetime
@@ -47,20 +70,27 @@ def snapshot_tag(path: Column | str) -> Column:
     return F.substring_index(F.substring_index(name, SNAPSHOT_PREFIX, -1), ".", 1)
 
 
-def list_snapshots(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
-    """The snapshots in a folder and its subfolders, without listing the parts of finished ones."""
-    for entry in files.children(spark, folder):
-        if entry.name.startswith(("_", ".")):
-            continue
+def list_snapshots(
+    spark: SparkSession, folder: str, exporter: Exporter = Exporter()
+) -> Iterator[Snapshot]:
+    """The snapshots in a folder and its subfolders, without listing the parts of marked ones.
+
+    A subfolder is one snapshot if it is marked complete, is named as one, or holds nothing but
+    parts. Files that are not Parquet are skipped with a warning. An empty file is a failed export.
+    """
+    for entry in _visible(files.children(spark, folder)):
         if not entry.is_folder:
-            yield Snapshot(entry.path, entry.modified_at)
+            if entry.size == 0 or _starts_as_parquet(spark, entry):
+                yield Snapshot(entry.path, entry.modified_at, _is_whole(spark, entry))
+            else:
+                log.warning("skipping %s, which is not a Parquet file", entry.path)
         elif files.is_complete(spark, entry.path):
             marker = files.describe(spark, f"{entry.path}/{files.SUCCESS_MARKER}")
             yield Snapshot(entry.path, marker.modified_at)
-        elif _is_being_written(spark, entry.path):
-            yield Snapshot(entry.path, entry.modified_at, is_finished=False)
+        elif _is_one_export(spark, entry):
+            yield _unmarked_export(spark, entry, exporter)
         else:
-            yield from list_snapshots(spark, entry.path)
+            yield from list_snapshots(spark, entry.path, exporter)
 
 
 def newest(snapshots: Iterable[Snapshot]) -> Snapshot | None:
@@ -71,19 +101,33 @@ def newest(snapshots: Iterable[Snapshot]) -> Snapshot | None:
 
 
 def newest_snapshot(
-    spark: SparkSession, folder: str, patience: timedelta = timedelta(0)
+    spark: SparkSession,
+    folder: str,
+    patience: timedelta = timedelta(0),
+    exporter: Exporter = Exporter(),
 ) -> Snapshot:
     """The newest finished snapshot in a folder.
 
-    A still newer export is waited for as long as it last made progress within ``patience``.
+    A still newer export is waited for as long as it last made progress within ``patience``, and is
+    then passed over with a warning.
+
+    Raises:
+        StalledExportError: The newest export has stalled, so any other snapshot is out of date.
+        NoSnapshotError: There is no finished snapshot.
     """
     while True:
-        snapshots = list(list_snapshots(spark, folder))
+        snapshots = list(list_snapshots(spark, folder, exporter))
         latest = newest(snapshots)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        if latest is None or latest.is_finished or abs(now - latest.modified_at) >= patience:
+        if latest is None or latest.is_finished or abs(_age(latest.modified_at)) >= patience:
             break
         time.sleep(_POLL_SECONDS)
+    if latest and not latest.is_finished and _age(latest.modified_at) >= exporter.stalled_after:
+        raise StalledExportError(
+            f"{latest.path} is unfinished and has not changed since {latest.modified_at}. Export it"
+            f" again, or say when it counts as done if its writer leaves no {files.SUCCESS_MARKER}"
+        )
+    for unfinished in (snapshot for snapshot in snapshots if not snapshot.is_finished):
+        log.warning("skipping %s, which is not finished", unfinished.path)
     finished = newest(snapshot for snapshot in snapshots if snapshot.is_finished)
     if finished is None:
         raise NoSnapshotError(f"no snapshot in {folder}")
@@ -91,9 +135,8 @@ def newest_snapshot(
 
 
 def read_snapshot(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
-    """A snapshot's rows. An export that left an empty file has none."""
-    entry = files.describe(spark, snapshot.path)
-    if not entry.is_folder and entry.size == 0:
+    """A snapshot's rows. An export that left an empty file or folder has none."""
+    if not any(part.is_folder or part.size for part in files.children(spark, snapshot.path)):
         return local_frame(spark, [], schema_of(SNAPSHOT_COLUMNS))
     rows = spark.read.parquet(files.literal_path(snapshot.path))
     if spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "true":
@@ -104,6 +147,54 @@ def read_snapshot(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     return rows
 
 
-def _is_being_written(spark: SparkSession, folder: str) -> bool:
-    names = (entry.name for entry in files.children(spark, folder))
-    return any(name.startswith(("_temporary", "part-")) for name in names)
+def _visible(entries: Sequence[files.Entry]) -> list[files.Entry]:
+    return [entry for entry in entries if not entry.name.startswith(("_", "."))]
+
+
+def _age(moment: datetime) -> timedelta:
+    return datetime.now(UTC).replace(tzinfo=None) - moment
+
+
+def _starts_as_parquet(spark: SparkSession, file: files.Entry) -> bool:
+    return files.read_bytes(spark, file.path, 0, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+
+def _is_whole(spark: SparkSession, file: files.Entry) -> bool:
+    """Whether a file is empty or has the footer that a Parquet writer adds last."""
+    magic = len(_PARQUET_MAGIC)
+    if file.size < 2 * magic:
+        return file.size == 0
+    return files.read_bytes(spark, file.path, file.size - magic, magic) == _PARQUET_MAGIC
+
+
+def _is_one_export(spark: SparkSession, folder: files.Entry) -> bool:
+    """Whether a folder without a marker holds the parts of one snapshot and not several."""
+    if SNAPSHOT_PREFIX in folder.name or ".parquet" in folder.name:
+        return True
+    inside = files.children(spark, folder.path)
+    if any(SNAPSHOT_PREFIX in entry.name for entry in inside):
+        return False
+    subfolders = [entry.name for entry in inside if entry.is_folder]
+    if any(name == _WORK_IN_PROGRESS or "=" in name for name in subfolders):
+        return True
+    return any(_starts_as_parquet(spark, e) for e in _visible(inside) if not e.is_folder)
+
+
+def _unmarked_export(spark: SparkSession, folder: files.Entry, exporter: Exporter) -> Snapshot:
+    inside = list(_walk(spark, folder.path))
+    parts = [entry for entry in _visible(inside) if not entry.is_folder]
+    changed_at = max((part.modified_at for part in parts), default=folder.modified_at)
+    is_finished = (
+        exporter.done_after is not None
+        and _age(changed_at) >= exporter.done_after
+        and all(entry.name != _WORK_IN_PROGRESS for entry in inside)
+        and all(part.size and _is_whole(spark, part) for part in parts)
+    )
+    return Snapshot(folder.path, changed_at, is_finished)
+
+
+def _walk(spark: SparkSession, folder: str) -> Iterator[files.Entry]:
+    for entry in files.children(spark, folder):
+        yield entry
+        if entry.is_folder:
+            yield from _walk(spark, entry.path)

@@ -1,4 +1,4 @@
-"""The refresh as a stream: it runs when snapshots have landed, and only for a newer one."""
+"""The refresh as a stream: it runs at every trigger, and only for a newer snapshot."""
 
 import logging
 from datetime import timedelta
@@ -29,8 +29,9 @@ class SnapshotWatcher(StreamJob):
     """Keeps the training table and the online store at the newest snapshot.
 
     Snapshots overlap and replace each other, so their rows must not be added up. The stream
-    carries only the names of arriving files, and each batch refreshes from the newest snapshot
-    unless that one is published already.
+    carries only the names of arriving files, and a tick per trigger, because a file that is
+    overwritten under its old name does not count as arriving. Each batch refreshes from the newest
+    snapshot unless that version of it is published already.
     """
 
     INPUTS = ()
@@ -53,17 +54,20 @@ class SnapshotWatcher(StreamJob):
         arrivals = (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
-            .option("recursiveFileLookup", "true")
+            .options(recursiveFileLookup="true", ignoreMissingFiles="true")
             .load(literal_path(self._snapshot_folder))
         )
-        return arrivals.select("path", "length").writeStream.foreachBatch(self._on_arrival)
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        ticks = clock.option("numPartitions", 1).load().select(F.lit(None), F.lit(0))
+        signals = arrivals.select("path", "length").union(ticks)
+        return signals.writeStream.foreachBatch(self._on_tick)
 
-    def _on_arrival(self, arrivals: DataFrame, batch_id: int) -> None:
-        count, size = arrivals.agg(F.count("*"), F.sum("length")).first()
+    def _on_tick(self, arrivals: DataFrame, batch_id: int) -> None:
+        count, size = arrivals.agg(F.count("path"), F.sum("length")).first()
         log.info("%s files of %s bytes arrived", count, size)
+        folder, exporter = self._snapshot_folder, self._refresh.exporter
         try:
-            candidate = newest_snapshot(self.spark, self._snapshot_folder, COMMIT_PATIENCE)
-            self._publish_if_newer(candidate)
+            self._publish_if_newer(newest_snapshot(self.spark, folder, COMMIT_PATIENCE, exporter))
         except (NoSnapshotError, UnhealthySnapshotError) as error:
             # Repeating the batch would not help, and the next snapshot may well be good.
             log.error("the published features are left as they are: %s", error)
