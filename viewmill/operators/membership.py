@@ -20,10 +20,32 @@ FILTER_CAPACITY = 48 * _MAX_BLOCKS
 def possibly_among(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
 ) -> DataFrame:
-    """All the rows whose key occurs in ``wanted``, and very few others.
+    """All the rows whose key is among about ``wanted_count`` wanted ones, and very few others."""
+    return _filtered(rows, wanted, keys, wanted_count, passing=True)
 
-    This is a blocked Bloom filter of about ``wanted_count`` keys, kept as a table. A key's hash
-    chooses a block, and one bit in each of the block's words.
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in a stored table, exactly.
+
+    While the keys fit in a filter, the rows are read twice and only those passing it are shuffled.
+    """
+    count, is_unwanted = unwanted.count(), F.col(f"kept.{key}") == F.col(f"unwanted.{key}")
+
+    def checked(suspects: DataFrame) -> DataFrame:
+        return suspects.alias("kept").join(unwanted.alias("unwanted"), is_unwanted, "left_anti")
+
+    if count > FILTER_CAPACITY:
+        return checked(rows)
+    suspects, others = (_filtered(rows, unwanted, [key], count, side) for side in (True, False))
+    return others.union(checked(suspects))
+
+
+def _filtered(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int, passing: bool
+) -> DataFrame:
+    """The rows that pass, or that fail, a blocked Bloom filter which is kept as a table.
+
+    A key's hash chooses a block, and one bit in each of the block's words.
     """
     blocks = min(max(1, math.ceil(wanted_count / _KEYS_PER_BLOCK)), _MAX_BLOCKS)
     block = F.pmod(F.xxhash64(*keys), F.lit(blocks))
@@ -35,5 +57,5 @@ def possibly_among(
     words = [F.bit_or(bit).alias(name) for name, bit in bits.items()]
     bloom = wanted.withColumns(place).groupBy("_block").agg(*words)
     has_all_bits = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
-    tested = rows.withColumns(place).join(F.broadcast(bloom), "_block")
-    return tested.where(has_all_bits).drop(*place, *bits)
+    tested = rows.withColumns(place).join(F.broadcast(bloom), "_block", "left")
+    return tested.where(F.coalesce(has_all_bits, F.lit(False)) == passing).drop(*place, *bits)
