@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tests.llm.brute_force import least_reachable
 from tests.llm.support import chunk_of, documents, words_of
@@ -25,7 +26,8 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 @settings(deadline=None)
 def test_compression_is_lossless(values, ascending):
     values = sorted(values) if ascending else values
-    assert decompress(compress(np.array(values, np.int64))).tolist() == values
+    packed = compress(np.array(values, np.int64), ZstdCompressor())
+    assert decompress(packed, ZstdDecompressor()).tolist() == values
 
 
 @given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3), min_size=1))

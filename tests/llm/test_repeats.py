@@ -10,7 +10,7 @@ from viewmill.llm import queries
 from viewmill.llm.count_min import estimate_counts
 from viewmill.llm.parcels import Parcel, collect_parcels, from_texts, store_parcels
 from viewmill.llm.substring_dedup import remove_repeated_windows
-from viewmill.llm.suffix_array import SuffixSorter
+from viewmill.llm.suffix_array import sort_suffixes
 from viewmill.llm.suffix_dedup import remove_repeated_bytes
 from viewmill.session import local_frame
 
@@ -44,7 +44,7 @@ def test_suffixes_get_the_ranks_of_their_prefixes(spark):
 
     frame = local_frame(spark, enumerate(map(str.encode, texts)), "doc_id long, text binary")
     blocks = store_parcels(from_texts(frame, as_blocks))
-    found = collect_parcels(SuffixSorter(150).sort(blocks, 1083, depth).per_block(report))
+    found = collect_parcels(sort_suffixes(blocks, 1083, depth, 150).per_block(report))
 
     prefixes = [text[n : n + depth] for text in texts for n in range(len(text) - depth + 1)]
     _, ranks, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
@@ -59,7 +59,7 @@ def test_repeated_bytes_match_brute_force(no_broadcast, min_bytes, shard_records
     texts |= {81: f"<{just_enough}>", 82: f"({just_enough})", 83: too_short, 84: too_short}
     texts |= {85: prose(99, 85)[:150], 86: prose(99, 85)[150:300], 87: prose(99, 85)}
     docs = documents(no_broadcast, texts)
-    cleaned = remove_repeated_bytes(docs, min_bytes, SuffixSorter(shard_records))
+    cleaned = remove_repeated_bytes(docs, min_bytes, shard_records)
     assert_same_rows(described(cleaned), without_repeated_bytes(texts, min_bytes))
 
 

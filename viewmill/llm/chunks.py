@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viewmill.llm.arrays import offsets_of, opens_run, owners_of, ranges, slices_of
+from viewmill.llm.arrays import (
+    offsets_of,
+    opens_run,
+    owners_of,
+    ranges,
+    reuse_freed_memory,
+    slices_of,
+)
 
 CHUNK_BYTES = 4 * 2**20
 
@@ -148,6 +155,7 @@ def map_chunks(
     result_schema = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in _whole_runs(batches, together) if together else batches:
             cuts = np.arange(batch.num_rows + 1)
             if together:

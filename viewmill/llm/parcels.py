@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import COMPRESSOBJ_FLUSH_BLOCK, ZstdCompressor, ZstdDecompressor
 
-from viewmill.llm.arrays import offsets_of, sort_rows
+from viewmill.llm.arrays import offsets_of, opens_run, reuse_freed_memory
 from viewmill.llm.chunks import Chunk, Columns, arrow_schema, map_chunks, record_batch
 from viewmill.llm.corpus import store
 
@@ -59,8 +59,8 @@ def shard_count(records: float, shard_records: int = SHARD_RECORDS) -> int:
 
 def deal(kind: str, shards: np.ndarray, **columns: np.ndarray | int) -> Iterator[Parcel]:
     """Each record in a parcel for its shard, in order. A plain number goes into every parcel."""
-    order, opens = sort_rows([shards.astype(np.int64, copy=False)])
-    for rows in np.split(order, np.flatnonzero(opens))[1:]:
+    order = _by_shard(shards)
+    for rows in np.split(order, np.flatnonzero(opens_run(shards[order])))[1:]:
         part = {name: c[rows] if np.ndim(c) else np.array([c]) for name, c in columns.items()}
         yield Parcel(int(shards[rows[0]]), kind, part)
 
@@ -81,16 +81,13 @@ def reply(
         yield Parcel(int(request["sender"][0]), kind, part | {"sender": np.array([shard])})
 
 
-def replies(parcels: Sequence[Records], shards: np.ndarray | None = None) -> Records:
-    """The answers of `reply` by shard, or in the order of the requests dealt to ``shards``."""
+def replies(parcels: Sequence[Records], shards: np.ndarray) -> Records:
+    """The answers of `reply` in the order of the requests that were dealt to ``shards``."""
     ordered = sorted(parcels, key=lambda records: records["sender"][0])
     names = [name for name in ordered[0] if name != "sender"]
-    columns = gather(ordered, *names)
-    if shards is not None:
-        places = np.empty(len(shards), np.int64)
-        places[sort_rows([shards.astype(np.int64, copy=False)])[0]] = np.arange(len(shards))
-        columns = [column[places] for column in columns]
-    return dict(zip(names, columns))
+    places = np.empty(len(shards), np.int64)
+    places[_by_shard(shards)] = np.arange(len(shards))
+    return {name: column[places] for name, column in zip(names, gather(ordered, *names))}
 
 
 def from_texts(texts: DataFrame, function: Callable[[Chunk], Iterable[Parcel]]) -> DataFrame:
@@ -102,6 +99,18 @@ def from_texts(texts: DataFrame, function: Callable[[Chunk], Iterable[Parcel]])
     return map_chunks(ordered, lambda chunk: _as_rows(function(chunk)), _PARCELS, _CHUNK_BYTES)
 
 
+def from_groups(
+    texts: DataFrame, key: str, function: Callable[[int, Chunk], Iterable[Parcel]]
+) -> DataFrame:
+    """The parcels that ``function`` makes of each key's texts, whose size the caller bounds."""
+    emit = _emitter(None)
+
+    def run(keys: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from emit(function(keys[0].as_py(), Chunk.of(pa.concat_batches(list(batches)))))
+
+    return texts.groupBy(key).applyInArrow(run, _PARCELS)
+
+
 def per_parcel(
     parcels: DataFrame, function: Callable[[int, Records], Iterable], schema: str | None = None
 ) -> DataFrame:
@@ -109,6 +118,7 @@ def per_parcel(
     emit = _emitter(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for parcel in _from_rows(batches):
             yield from emit(function(parcel.shard, parcel.records))
 
@@ -127,6 +137,7 @@ def per_shard(
     emit = _emitter(schema)
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         inbox: Inbox = defaultdict(list)
         for parcel in _from_rows(batches):
             inbox[parcel.kind].append(parcel.records)
@@ -151,7 +162,7 @@ def collect_parcels(parcels: DataFrame) -> list[Records]:
     return [parcel.records for parcel in _from_rows(batches)]
 
 
-def compress(column: np.ndarray) -> bytes:
+def compress(column: np.ndarray, codec: ZstdCompressor) -> bytes:
     """Whole numbers in few bytes: as steps if they ascend, and one byte plane after another."""
     values = np.asarray(column).astype(np.int64, copy=False)
     if not len(values):
@@ -160,20 +171,20 @@ def compress(column: np.ndarray) -> bytes:
     small = (np.diff(values, prepend=base) if ascending else values - base).view("<u8")
     width = (int(small.max()).bit_length() + 7) // 8
     planes = small.view(np.uint8).reshape(-1, 8).T[:width]
-    writer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    writer = codec.compressobj(planes.size)
     blocks = [
-        writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        writer.compress(plane.tobytes()) + writer.flush(COMPRESSOBJ_FLUSH_BLOCK)
         for plane in planes
     ]
     return b"".join([struct.pack(_HEADER, len(values), base, ascending), *blocks, writer.flush()])
 
 
-def decompress(packed: bytes) -> np.ndarray:
+def decompress(packed: bytes, codec: ZstdDecompressor) -> np.ndarray:
     """The numbers that `compress` was given, as signed 64-bit integers."""
     if not packed:
         return np.empty(0, np.int64)
     size, base, ascending = struct.unpack_from(_HEADER, packed)
-    planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
+    planes = np.frombuffer(codec.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8)
     values = np.zeros(size, "<i8")
     for place, plane in enumerate(planes.reshape(-1, size)):
         values.view(np.uint8)[place::8] = plane
@@ -183,6 +194,11 @@ def decompress(packed: bytes) -> np.ndarray:
     return values
 
 
+def _by_shard(shards: np.ndarray) -> np.ndarray:
+    """The stable order of shard numbers, which NumPy finds by counting if their type is small."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 def _emitter(schema: str | None) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
     result_schema = arrow_schema(schema or _PARCELS)
 
@@ -194,9 +210,9 @@ def _emitter(schema: str | None) -> Callable[[Iterable], Iterator[pa.RecordBatch
 
 
 def _as_rows(parcels: Iterable[Parcel]) -> Iterator[Columns]:
-    rows, size = [], 0
+    rows, size, codec = [], 0, ZstdCompressor(level=1)
     for shard, kind, records in parcels:
-        packed = [(name, compress(column)) for name, column in records.items()]
+        packed = [(name, compress(column, codec)) for name, column in records.items()]
         rows.append((shard, kind, packed))
         size += sum(len(column) for _, column in packed)
         if size >= _BATCH_BYTES:
@@ -207,11 +223,12 @@ def _as_rows(parcels: Iterable[Parcel]) -> Iterator[Columns]:
 
 
 def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    codec = ZstdDecompressor()
     for batch in batches:
         columns = batch["columns"]
         names, bounds = columns.keys.to_numpy(zero_copy_only=False), columns.offsets.to_pylist()
         addresses = zip(batch["shard"].to_pylist(), batch["kind"].to_pylist())
         packed = columns.items
         for (shard, kind), start, end in zip(addresses, bounds, bounds[1:]):
-            records = {names[n]: decompress(packed[n].as_py()) for n in range(start, end)}
+            records = {names[n]: decompress(packed[n].as_py(), codec) for n in range(start, end)}
             yield Parcel(shard, kind, records)

@@ -11,7 +11,7 @@ recursion thus ends after about log3(depth) levels, however long the text and it
 The text is a table of blocks: parcels of the kind "block" with ``symbols`` and the ascending
 ``starts`` of the suffixes to sort, each at least ``depth`` symbols from the block's end. Every sort
 is a sample sort in which a block sends each distinct record once, so equal suffixes cannot crowd a
-task.
+task. Repeats within a block cost least if their distance is a multiple of the `period`.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from viewmill.llm.arrays import dense_ranks, offsets_of
+from viewmill.llm.arrays import dense_ranks, group_rows, offsets_of, owners_of, sort_rows
 from viewmill.llm.parcels import (
     SHARD_RECORDS,
     Inbox,
@@ -34,6 +34,7 @@ from viewmill.llm.parcels import (
     of_kind,
     per_parcel,
     per_shard,
+    replies,
     reply,
     shard_count,
     store_parcels,
@@ -63,85 +64,68 @@ class Ranks(NamedTuple):
 
 
 class Ordering(NamedTuple):
-    """What a sort orders: a block's ``positions``, their ``records``, and how to ``rank`` those.
+    """What a sort orders.
 
-    The first column of a record is the symbol at its position, and is the most significant.
+    Attributes:
+        kinds: A block's positions, in one list or several.
+        keys: Plain keys that order the positions of the kind with a given number.
+        records: What it takes to compare positions of any kinds and blocks.
+        rank: The dense ranks of such records.
     """
 
-    positions: Callable[[Records], np.ndarray]
+    kinds: Callable[[Records], list[np.ndarray]]
+    keys: Callable[[Records, np.ndarray, int], Table]
     records: Callable[[Records, np.ndarray], Table]
     rank: Callable[[Table], np.ndarray]
 
 
 @dataclass(frozen=True)
 class SortedBlocks:
-    """Stored blocks and the stored outcome of sorting their records."""
+    """Stored blocks, the stored outcome of sorting their records, and each shard's first rank."""
 
     blocks: DataFrame
-    outcomes: list[DataFrame]
+    outcome: DataFrame
     first_ranks: np.ndarray
 
-    def per_block(
-        self, function: Callable[[int, Records, Ranks], Iterable[Parcel]]
-    ) -> DataFrame:
+    def per_block(self, function: Callable[[int, Records, Ranks], Iterable[Parcel]]) -> DataFrame:
         """The parcels that ``function`` makes of each block and its ranks."""
         first_ranks = self.first_ranks
 
         def run(number: int, inbox: Inbox) -> Iterable[Parcel]:
             (block,) = inbox["block"]
-            return function(number, block, _read_ranks(inbox, len(block["symbols"]), first_ranks))
+            return function(number, block, _read_ranks(inbox, first_ranks))
 
-        return per_shard([self.blocks, *self.answers()], run)
+        return per_shard([self.blocks, self.answers()], run)
 
-    def answers(self) -> list[DataFrame]:
-        """The parcels from which `_read_ranks` learns a block's ranks."""
-        return [of_kind(outcome, "ticket", "ranks") for outcome in self.outcomes]
+    def answers(self) -> DataFrame:
+        """The parcels from which a block learns its ranks."""
+        return of_kind(self.outcome, "ticket", "ranks")
 
 
-@dataclass(frozen=True)
-class SuffixSorter:
-    """Sorts suffixes in shards of about ``shard_records``.
+def period(depth: int) -> int:
+    """The distance at which two positions are sampled alike on every level of the recursion."""
+    return 1 if depth <= _DIRECT_DEPTH else 3 * period(_sample_depth(depth))
 
-    A sort handles its ranges of keys in up to ``waves`` steps, and only one wave's shuffle lies on
-    disk at a time.
-    """
 
-    shard_records: int = SHARD_RECORDS
-    waves: int = 2
-
-    def sort(self, blocks: DataFrame, size: int, depth: int) -> SortedBlocks:
-        """Order the suffixes of stored blocks of ``size`` symbols in all, using them up."""
-        if depth <= _DIRECT_DEPTH:
-            by_prefix = Ordering(_starts, partial(_prefixes, depth), dense_ranks)
-            return self._sort(blocks, size, by_prefix)
-        sample_size, sample_depth = 2 * size // 3, (depth - 2) // 3
-
-        by_triple = Ordering(_sampled_positions, partial(_prefixes, 3), dense_ranks)
-        triples = self._sort(blocks, sample_size, by_triple)
-        names = store_parcels(triples.per_block(_string_of_names))
-        release(*triples.outcomes)
-
-        sample = self.sort(names, sample_size, sample_depth)
-        release(sample.blocks)
-        attach = partial(_with_sample_ranks, sample.first_ranks)
-        ranked = store_parcels(per_shard([blocks, *sample.answers()], attach))
-        release(blocks, *sample.outcomes)
-
-        records = partial(_merge_records, depth, sample_depth)
-        return self._sort(ranked, size, Ordering(_starts, records, merge_ranks))
-
-    def _sort(self, blocks: DataFrame, size: int, ordering: Ordering) -> SortedBlocks:
-        shards = min(shard_count(size, self.shard_records), MAX_SHARDS)
-        splitters = _splitters(blocks, size, shards, ordering) if shards > 1 else []
-        shards = len(splitters[0]) + 1 if splitters else 1
-        outcomes, distinct = [], np.zeros(shards, np.int64)
-        for wave in np.array_split(np.arange(shards), min(self.waves, shards)):
-            requests = per_parcel(blocks, partial(_send, ordering, splitters, wave[0], wave[-1]))
-            outcomes.append(store_parcels(per_shard([requests], partial(_rank_shard, ordering))))
-            counted = collect_parcels(of_kind(outcomes[-1], "distinct"))
-            shard, count = gather(counted, "shard", "count")
-            distinct[shard] = count
-        return SortedBlocks(blocks, outcomes, offsets_of(distinct))
+def sort_suffixes(
+    blocks: DataFrame, size: int, depth: int, shard_records: int = SHARD_RECORDS
+) -> SortedBlocks:
+    """Order the suffixes of stored blocks of ``size`` symbols in all, using the blocks up."""
+    if depth <= _DIRECT_DEPTH:
+        return _sort(blocks, size, _by_prefix(depth, lambda block: [block["starts"]]), shard_records)
+
+    triples = _sort(blocks, 2 * size // 3, _by_prefix(3, _sampled_triples), shard_records)
+    names = store_parcels(triples.per_block(_string_of_names))
+    release(triples.outcome)
+
+    sample = sort_suffixes(names, 2 * size // 3, _sample_depth(depth), shard_records)
+    release(sample.blocks)
+    attach = partial(_with_sample_ranks, sample.first_ranks)
+    ranked = store_parcels(per_shard([blocks, sample.answers()], attach))
+    release(blocks, sample.outcome)
+
+    keys, records = partial(_shifted_keys, depth), partial(_merge_records, depth)
+    return _sort(ranked, size, Ordering(_sample_and_rest, keys, records, merge_ranks), shard_records)
 
 
 def merge_ranks(records: Table) -> np.ndarray:
@@ -158,35 +142,50 @@ def merge_ranks(records: Table) -> np.ndarray:
         sampled = [(near if _SHIFTS[r, 0] == shift else far)[members[r]] for r in (one, other)]
         before = [column[rows] for column in (first, second)[:shift]]
         after = [column[rows] for column in tail[shift:]]
-        ranks = dense_ranks([*before, np.concatenate(sampled), *after])
-        ones, others = np.split(ranks, [len(members[one])])
-        place[members[one]] += offsets_of(np.bincount(ranks))[ones]
-        place[members[other]] += offsets_of(np.bincount(ones, minlength=len(ranks)))[others]
+        order, opens = sort_rows([*before, np.concatenate(sampled), *after])
+        smaller = np.maximum.accumulate(np.arange(len(order)) * opens)
+        is_one = order < len(members[one])
+        place[rows[order]] += np.where(is_one, smaller, offsets_of(is_one)[smaller])
     taken = np.zeros(len(place), bool)
     taken[place] = True
     return np.cumsum(taken)[place] - 1
 
 
-def _starts(block: Records) -> np.ndarray:
-    return block["starts"]
+def _sample_depth(depth: int) -> int:
+    """How many triples fit in a prefix after the longest shift."""
+    return (depth - 2) // 3
+
+
+def _prefixes(length: int, block: Records, positions: np.ndarray, skipped: int = 0) -> Table:
+    return [block["symbols"][shift:][positions] for shift in range(skipped, length)]
+
+
+def _by_prefix(length: int, kinds: Callable[[Records], list[np.ndarray]]) -> Ordering:
+    records = partial(_prefixes, length)
+    return Ordering(kinds, lambda block, at, _: records(block, at), records, dense_ranks)
+
 
+def _sampled_triples(block: Records) -> list[np.ndarray]:
+    return [_in_sample_order(np.arange(len(block["symbols"]) - 2))]
 
-def _sampled_positions(block: Records) -> np.ndarray:
-    positions = np.arange(len(block["symbols"]) - 2)
-    return positions[positions % 3 != 0]
 
+def _sample_and_rest(block: Records) -> list[np.ndarray]:
+    """The suffixes that reach the sample by a shift of 0, and those that need a shift of 1."""
+    is_sampled = block["starts"] % 3 != 0
+    return [block["starts"][is_sampled], block["starts"][~is_sampled]]
 
-def _prefixes(length: int, block: Records, positions: np.ndarray) -> Table:
-    return [block["symbols"][shift:][positions] for shift in range(length)]
 
+def _shifted_keys(depth: int, block: Records, positions: np.ndarray, shift: int) -> Table:
+    """The symbols before a sampled suffix, its rank, and the symbols that the rank leaves over."""
+    tail = _prefixes(depth, block, positions, skipped=shift + 3 * _sample_depth(depth))
+    return [*_prefixes(shift, block, positions), block["ranks"][shift:][positions], *tail]
 
-def _merge_records(depth: int, sample_depth: int, block: Records, positions: np.ndarray) -> Table:
+
+def _merge_records(depth: int, block: Records, positions: np.ndarray) -> Table:
     """Two symbols, the residue, both sample ranks, and the last symbols that no rank covers."""
-    symbols, residue = block["symbols"], positions % 3
-    sample_ranks = np.zeros(len(symbols), np.int64)
-    sample_ranks[1::3], sample_ranks[2::3] = np.split(block["ranks"], [len(symbols[1::3])])
-    ranks = [sample_ranks[positions + shifts[residue]] for shifts in _SHIFTS.T]
-    tail = [symbols[shift:][positions] for shift in range(3 * sample_depth, depth)]
+    residue = (positions % 3).astype(np.int8)
+    ranks = [block["ranks"][positions + shifts[residue]] for shifts in _SHIFTS.T]
+    tail = _prefixes(depth, block, positions, skipped=3 * _sample_depth(depth))
     return [*_prefixes(2, block, positions), residue, *ranks, *tail]
 
 
@@ -205,8 +204,16 @@ def _string_of_names(number: int, block: Records, triples: Ranks) -> Iterator[Pa
 
 def _with_sample_ranks(first_ranks: np.ndarray, number: int, inbox: Inbox) -> Iterator[Parcel]:
     (block,) = inbox["block"]
-    sample = _read_ranks(inbox, 2 * len(block["symbols"]) // 3, first_ranks)
-    yield Parcel(number, "block", block | {"ranks": sample.rank})
+    yield Parcel(number, "block", block | {"ranks": _read_ranks(inbox, first_ranks).rank})
+
+
+def _sort(blocks: DataFrame, size: int, ordering: Ordering, shard_records: int) -> SortedBlocks:
+    shards = min(shard_count(size, shard_records), MAX_SHARDS)
+    splitters = _splitters(blocks, size, shards, ordering) if shards > 1 else []
+    requests = per_parcel(blocks, partial(_send, ordering, splitters))
+    outcome = store_parcels(per_shard([requests], partial(_rank_shard, ordering)))
+    shard, count = gather(collect_parcels(of_kind(outcome, "distinct")), "shard", "count")
+    return SortedBlocks(blocks, outcome, offsets_of(np.bincount(shard, count)))
 
 
 def _named(records: Table) -> Records:
@@ -214,14 +221,31 @@ def _named(records: Table) -> Records:
 
 
 def _gather_records(parcels: Sequence[Records]) -> Table:
-    return gather(parcels, *filter(str.isdigit, parcels[0])) if parcels else []
+    """Move the records out of their parcels, so that they are not held twice."""
+    names = [name for name in parcels[0] if name.isdigit()] if parcels else []
+    return [_narrow(np.concatenate([parcel.pop(name) for parcel in parcels])) for name in names]
+
+
+def _narrow(column: np.ndarray) -> np.ndarray:
+    return column.astype(np.int32) if column.max(initial=0) < 2**31 else column
+
+
+def _unpacked(block: Records) -> Records:
+    """The block with narrow symbols, and any ranks of its sample at their positions."""
+    block = block | {"symbols": _narrow(block["symbols"])}
+    if "ranks" in block:
+        sampled = _narrow(block["ranks"])
+        ranks = block["ranks"] = np.zeros(len(block["symbols"]), sampled.dtype)
+        ranks[1::3], ranks[2::3] = np.split(sampled, [len(ranks[1::3])])
+    return block
 
 
 def _splitters(blocks: DataFrame, size: int, shards: int, ordering: Ordering) -> Table:
     """Records in ascending order that cut all records into at most ``shards`` even ranges."""
 
     def draw(number: int, block: Records) -> Iterator[Parcel]:
-        positions, random = ordering.positions(block), np.random.default_rng(number)
+        block, random = _unpacked(block), np.random.default_rng(number)
+        positions = np.concatenate(ordering.kinds(block))
         count = random.binomial(len(positions), min(1, _SAMPLES_PER_SHARD * shards / size))
         if count:
             drawn = random.choice(positions, count)
@@ -234,32 +258,33 @@ def _splitters(blocks: DataFrame, size: int, shards: int, ordering: Ordering) ->
     return [column[distinct[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]] for column in sample]
 
 
-def _send(
-    ordering: Ordering, splitters: Table, lowest: int, highest: int, number: int, block: Records
-) -> Iterator[Parcel]:
-    """A block's distinct records for a range of shards, and a ticket to read the answers by."""
-    positions = ordering.positions(block)
-    if splitters:
-        bounds = np.concatenate([[0], splitters[0], [np.iinfo(np.int64).max]])
-        leading = block["symbols"][positions]
-        positions = positions[(leading >= bounds[lowest]) & (leading <= bounds[highest + 1])]
-    records = ordering.records(block, positions)
-    if splitters:
-        records = [np.concatenate(pair) for pair in zip(records, splitters)]
-    ranks, fences = np.split(ordering.rank(records), [len(positions)])
-
-    counts = np.bincount(ranks, minlength=len(records[0]))
-    shards = np.cumsum(np.bincount(fences, minlength=len(counts)))
-    is_sent = (counts > 0) & (shards >= lowest) & (shards <= highest)
-    examples = np.empty(len(counts), np.int64)
-    examples[ranks] = np.arange(len(ranks))
-    examples = examples[is_sent]
-    distinct = _named([column[examples] for column in records]) | {"twice": counts[is_sent] > 1}
-    yield from deal("records", shards[is_sent], sender=number, **distinct)
-    asked = is_sent[ranks]
-    answers = (np.cumsum(is_sent) - 1)[ranks[asked]]
-    ticket = {"positions": positions[asked], "answers": answers, "shards": [lowest, highest]}
-    yield Parcel(number, "ticket", ticket)
+def _send(ordering: Ordering, splitters: Table, number: int, block: Records) -> Iterator[Parcel]:
+    """A block's distinct records for their shards, and a ticket to read the answers by.
+
+    The ticket has the shard of each record, and each position's record from 1, or else 0.
+    """
+    block = _unpacked(block)
+    examples, shards, record_at = [], [], np.zeros(len(block["symbols"]), np.int64)
+    for kind, positions in enumerate(ordering.kinds(block)):
+        first, ranks = group_rows(ordering.keys(block, positions, kind))
+        record_at[positions] = ranks + (1 + sum(map(len, examples)))
+        examples.append(positions[first])
+        cuts = _cuts(ordering, splitters, block, examples[-1])
+        shards.append(owners_of(np.diff(cuts, prepend=0, append=len(first))))
+    records, shards = _named(ordering.records(block, np.hstack(examples))), np.hstack(shards)
+    twice = np.bincount(record_at)[1:] > 1
+    yield from deal("records", shards, sender=number, twice=twice, **records)
+    yield Parcel(number, "ticket", {"shards": shards, "record_at": record_at})
+
+
+def _cuts(ordering: Ordering, splitters: Table, block: Records, ordered: np.ndarray) -> np.ndarray:
+    """How many of the ``ordered`` positions come before each splitter, by binary search."""
+    cuts = np.zeros(len(splitters[0]) if splitters else 0, np.int64)
+    for power in reversed(range(len(ordered).bit_length() if len(cuts) else 0)):
+        tried = np.minimum(cuts + 2**power, len(ordered))
+        both = map(np.concatenate, zip(ordering.records(block, ordered[tried - 1]), splitters))
+        cuts = np.where(np.less(*np.split(ordering.rank(list(both)), 2)), tried, cuts)
+    return cuts
 
 
 def _rank_shard(ordering: Ordering, shard: int, inbox: Inbox) -> Iterator[Parcel]:
@@ -273,14 +298,9 @@ def _rank_shard(ordering: Ordering, shard: int, inbox: Inbox) -> Iterator[Parcel
         yield Parcel(shard, "distinct", {"shard": [shard], "count": [ranks.max() + 1]})
 
 
-def _read_ranks(inbox: Inbox, length: int, first_ranks: np.ndarray) -> Ranks:
-    ranks = Ranks(np.zeros(length, np.int64), np.zeros(length, bool))
-    by_shard = sorted(inbox["ranks"], key=lambda answer: answer["sender"][0])
-    for answer in by_shard:
-        answer["rank"] += first_ranks[answer["sender"]]
-    for ticket in inbox["ticket"]:
-        lowest, highest = ticket["shards"]
-        of_wave = [answer for answer in by_shard if lowest <= answer["sender"][0] <= highest]
-        for by_position, answers in zip(ranks, gather(of_wave, *Ranks._fields)):
-            by_position[ticket["positions"]] = answers[ticket["answers"]]
-    return ranks
+def _read_ranks(inbox: Inbox, first_ranks: np.ndarray) -> Ranks:
+    (ticket,) = inbox["ticket"]
+    answers = replies(inbox["ranks"], ticket["shards"])
+    rank = np.append(0, answers["rank"] + first_ranks[ticket["shards"]])
+    shared = np.append(False, answers["shared"] > 0)
+    return Ranks(rank[ticket["record_at"]], shared[ticket["record_at"]])

@@ -13,32 +13,31 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.llm.arrays import mix, offsets_of, opens_run, owners_of, ranges, sliding_min
+from viewmill.llm.arrays import mix, offsets_of, opens_run, ranges, sliding_min
 from viewmill.llm.chunks import Chunk, Columns, binary_array, map_chunks
 from viewmill.llm.corpus import spread_join, store, texts_of
 from viewmill.llm.count_min import KeyedSpans, possible_repeats
 from viewmill.llm.parcels import (
-    Inbox,
+    SHARD_RECORDS,
     Parcel,
     Records,
-    deal,
-    from_texts,
-    gather,
-    per_shard,
+    from_groups,
     shard_count,
     store_parcels,
 )
 from viewmill.llm.spans import outside_spans, send_spans, spans_by_document, spans_in
-from viewmill.llm.suffix_array import Ranks, SuffixSorter
+from viewmill.llm.suffix_array import Ranks, period, sort_suffixes
+from viewmill.operators.membership import possibly_among, without_keys
 from viewmill.scratch import release
 
 # Anchors are chosen for so many suffixes at a time, which keeps the work in the processor's cache.
 _SLICE_BITS = 16
 _PIECES_PER_BLOCK = 16
+_PIECES = "doc_id long, start int, landmark long, landmark_at int, text binary"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, sorter: SuffixSorter = SuffixSorter()
+    docs: DataFrame, min_bytes: int = 200, shard_records: int = SHARD_RECORDS
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` consecutive bytes that also occur elsewhere.
 
@@ -53,13 +52,12 @@ def remove_repeated_bytes(
         raise ValueError("a repeat needs at least one byte")
     texts = texts_of(docs)
     copies = _equal_documents(texts.where(F.length("text") >= min_bytes))
-    sorted_once = copies.where("is_first")
-    originals = texts.join(sorted_once, "doc_id", "left_semi")
+    originals = without_keys(texts, copies.where(~F.col("is_first")), "doc_id")
 
-    size = sorted_once.agg(F.sum("n_bytes")).first()[0] or 0
-    shards = shard_count(2 * size / (_anchor_choices(min_bytes) + 1), sorter.shard_records)
+    size = copies.where("is_first").agg(F.sum("n_bytes")).first()[0] or 0
+    shards = shard_count(2 * size / (_anchor_choices(min_bytes) + 1), shard_records)
     suspects = store(possible_repeats(originals, partial(_anchors, min_bytes), shards))
-    covered = _covered_by_repeats(texts, suspects, min_bytes, sorter)
+    covered = _covered_by_repeats(texts, suspects, min_bytes, shard_records)
 
     whole = copies.where("has_copy").select(
         "doc_id", F.array(F.lit(0)).alias("starts"), F.array("n_bytes").alias("ends")
@@ -90,6 +88,12 @@ def _equal_documents(texts: DataFrame) -> DataFrame:
     return copies
 
 
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The next eight bytes as one number, for each place and eight more; zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    return np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))
+
+
 def _anchor_choices(min_bytes: int) -> int:
     """The number of places in a prefix where its anchor may start."""
     return min(max(1, min_bytes // 3), 2**_SLICE_BITS // 2)
@@ -104,8 +108,7 @@ def _anchors(min_bytes: int, chunk: Chunk) -> KeyedSpans:
     choices = _anchor_choices(min_bytes)
     length = min_bytes - choices + 1
     step = min(8, length)
-    padded = np.concatenate([chunk.data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(chunk.data), "<u8", padded, strides=(1,))
+    eights = _eight_bytes(chunk.data)
     unused_bits, slice_size = 64 - 8 * step, 2**_SLICE_BITS - choices
 
     found = [np.empty((2, 0), np.int64)]
@@ -132,51 +135,82 @@ def _anchors(min_bytes: int, chunk: Chunk) -> KeyedSpans:
 
 
 def _covered_by_repeats(
-    texts: DataFrame, suspects: DataFrame, min_bytes: int, sorter: SuffixSorter
+    texts: DataFrame, suspects: DataFrame, min_bytes: int, shard_records: int
 ) -> DataFrame:
     """The `SPANS` of the suspected suffixes' prefixes that equal a neighbour's in suffix order."""
-    stretches = suspects.select(F.inline(F.arrays_zip("starts", "ends")))
-    size = stretches.agg(F.sum(F.col("ends") - F.col("starts") + min_bytes - 1)).first()[0] or 0
-    count = shard_count(size, sorter.shard_records)
-    cut = partial(_cut_pieces, min_bytes, count, max(1, sorter.shard_records // _PIECES_PER_BLOCK))
-    pieces = from_texts(texts.join(suspects, "doc_id"), cut)
-    blocks = store_parcels(per_shard([pieces], partial(_join_pieces, min_bytes)))
+    suspected = possibly_among(texts, suspects, ["doc_id"], suspects.count())
+    cut = partial(_cut_pieces, min_bytes, max(1, shard_records // _PIECES_PER_BLOCK))
+    pieces = store(map_chunks(suspected.join(suspects, "doc_id"), cut, _PIECES))
+    size = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
+    count = shard_count(size, shard_records)
+    placed = _assign_blocks(pieces, count, shard_records)
+    blocks = store_parcels(from_groups(placed, "block", partial(_join_pieces, min_bytes)))
+    release(pieces)
 
     def repeated(_: int, block: Records, ranks: Ranks) -> Iterator[Parcel]:
-        places, offsets = np.flatnonzero(ranks.shared), offsets_of(block["length"])
-        pieces = owners_of(block["length"])[places]
-        runs = np.flatnonzero(opens_run(pieces, places - np.arange(len(places))))
-        piece = pieces[runs]
-        start = block["start"][piece] + places[runs] - offsets[piece]
+        places = np.flatnonzero(ranks.shared)
+        piece = np.searchsorted(block["at"], places, "right") - 1
+        runs = np.flatnonzero(opens_run(piece, places - np.arange(len(places))))
+        piece = piece[runs]
+        start = block["start"][piece] + places[runs] - block["at"][piece]
         end = start + np.diff(runs, append=len(places)) + min_bytes - 1
         return send_spans(count, block["doc_id"][piece], start, end)
 
-    suffixes = sorter.sort(blocks, size, min_bytes)
+    suffixes = sort_suffixes(blocks, size, min_bytes, shard_records)
     covered = store(spans_by_document(suffixes.per_block(repeated)))
-    release(suffixes.blocks, *suffixes.outcomes)
+    release(suffixes.blocks, suffixes.outcome)
     return covered
 
 
-def _cut_pieces(min_bytes: int, blocks: int, most_suffixes: int, chunk: Chunk) -> Iterator[Parcel]:
-    """Deal the suspected stretches out to the blocks, long ones in overlapping pieces."""
+def _cut_pieces(min_bytes: int, most_suffixes: int, chunk: Chunk) -> Iterator[Columns]:
+    """The suspected stretches, long ones in overlapping pieces.
+
+    A piece's landmark is the least hash of 16 of its bytes, which similar pieces tend to share.
+    """
     row, start, end = spans_in(chunk)
     pieces = -((start - end) // most_suffixes)
     row, start, end = (np.repeat(column, pieces) for column in (row, start, end))
     start += ranges(0, pieces) * most_suffixes
-    doc_id, length = chunk["doc_id"][row], np.minimum(end - start, most_suffixes) + min_bytes - 1
-    places = {"doc_id": doc_id, "start": start, "length": length, "at": chunk.offsets[row] + start}
-    for parcel in deal("pieces", mix(doc_id, start) % blocks, **places):
-        records = parcel.records
-        records["symbols"] = chunk.data[ranges(records.pop("at"), records["length"])]
-        yield parcel
-
-
-def _join_pieces(min_bytes: int, number: int, inbox: Inbox) -> Iterator[Parcel]:
-    """A block of pieces, with a suffix wherever ``min_bytes`` of the same piece follow."""
-    names = "doc_id", "start", "length", "symbols"
-    block = dict(zip(names, gather(inbox["pieces"], *names)))
-    starts = ranges(offsets_of(block["length"])[:-1], block["length"] - min_bytes + 1)
-    yield Parcel(number, "block", block | {"starts": starts})
+    length = np.minimum(end - start, most_suffixes) + min_bytes - 1
+    data, offsets = chunk.data[ranges(chunk.offsets[row] + start, length)], offsets_of(length)
+    eights = _eight_bytes(data)
+    hashes = mix(eights[:-8], eights[8:]).view(np.int64)
+    landmarks = np.minimum.reduceat(hashes, offsets[:-1])
+    places = np.flatnonzero(hashes == np.repeat(landmarks, length))
+    yield {
+        "doc_id": chunk["doc_id"][row],
+        "start": start,
+        "landmark": landmarks,
+        "landmark_at": places[np.searchsorted(places, offsets[:-1])] - offsets[:-1],
+        "text": binary_array(data, offsets),
+    }
+
+
+def _assign_blocks(pieces: DataFrame, buckets: int, block_bytes: int) -> DataFrame:
+    """Put pieces with the same landmark in the same ``block``, or in several if there are many."""
+    placed = pieces.withColumn("bucket", F.pmod(F.xxhash64("landmark"), F.lit(buckets)))
+    parts = F.greatest(F.round(F.sum(F.length("text")) / block_bytes).cast("long"), F.lit(1))
+    sizes = placed.groupBy("bucket").agg(parts.alias("parts"))
+    block = F.col("bucket") + buckets * F.pmod(F.xxhash64("doc_id", "start"), "parts")
+    return spread_join(placed, sizes, "bucket", "doc_id").withColumn("block", block)
+
+
+def _join_pieces(min_bytes: int, number: int, pieces: Chunk) -> Iterator[Parcel]:
+    """A block of pieces, with a suffix wherever ``min_bytes`` of the same piece follow.
+
+    Gaps put every landmark on a multiple of the sort's period.
+    """
+    length, landmark_at = np.diff(pieces.offsets), pieces["landmark_at"]
+    gaps = -np.diff(pieces.offsets[:-1] + landmark_at, prepend=0) % period(min_bytes)
+    at = pieces.offsets[:-1] + np.cumsum(gaps)
+    block = {
+        "symbols": np.insert(pieces.data, np.repeat(pieces.offsets[:-1], gaps), 0),
+        "starts": ranges(at, length - min_bytes + 1),
+        "doc_id": pieces["doc_id"],
+        "start": pieces["start"],
+        "at": at,
+    }
+    yield Parcel(number, "block", block)
 
 
 def _drop_covered(chunk: Chunk) -> Iterator[Columns]:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from viewmill.llm.arrays import offsets_of, owners_of, ranges
-from viewmill.llm.chunks import Chunk, Columns, binary_array, list_array, map_chunks
-from viewmill.llm.chunks import split_on_space
+from viewmill.llm.chunks import Chunk, Columns, binary_array, list_array, map_chunks, split_on_space
 from viewmill.llm.corpus import texts_of
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -42,6 +41,8 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
 
     def cut(chunk: Chunk) -> Iterator[Columns]:
+        # A task has one core, and the tokenizer's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, offsets = encode_chunk(chunk, *shared.value)
         ids, sizes = np.insert(ids.astype(TOKEN_TYPE), offsets[1:], end_id), np.diff(offsets) + 1
         pieces = -(-sizes // max_tokens)
