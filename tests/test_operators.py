@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
+from viewmill.operators import membership
 from viewmill.operators.columns import SchemaError, rename_columns
 from viewmill.operators.copies import per_distinct_row
 from viewmill.operators.hashing import with_hashes
@@ -197,3 +198,12 @@ def test_running_totals_carry_across_ranges(no_broadcast):
     totals = [total for group in amounts for total in accumulate(amounts[group])]
     expected = [(*row, total) for row, total in zip(rows, totals)]
     assert_same_rows(running_totals(frame, ["g"], ["n"], "amount"), expected)
+
+
+@pytest.mark.parametrize("capacity", [0, membership.FILTER_CAPACITY])
+def test_rows_are_dropped_by_key_whatever_its_type_and_their_names(spark, monkeypatch, capacity):
+    monkeypatch.setattr(membership, "FILTER_CAPACITY", capacity)
+    rows = local_frame(spark, [(n, n) for n in [*range(3000), None]], "id int, _block int")
+    kept = membership.without_keys(rows, spark.range(0, 2**33, 2**20).union(spark.range(900)), "id")
+    assert kept.columns == rows.columns
+    assert_same_rows(kept, [(n, n) for n in [*range(900, 3000), None]])

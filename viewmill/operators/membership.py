@@ -48,14 +48,18 @@ def _filtered(
     A key's hash chooses a block, and one bit in each of the block's words.
     """
     blocks = min(max(1, math.ceil(wanted_count / _KEYS_PER_BLOCK)), _MAX_BLOCKS)
-    block = F.pmod(F.xxhash64(*keys), F.lit(blocks))
-    place = {"_block": block, "_bits": F.xxhash64(F.lit(1), *keys)}
+    # Longer than any column's name, so that the filter's own columns clash with none.
+    own = "_" * (1 + max(map(len, rows.columns)))
+    block, lot = f"{own}block", f"{own}lot"
+    place = {block: F.pmod(F.xxhash64(*keys), F.lit(blocks)), lot: F.xxhash64(F.lit(1), *keys)}
     bits = {
-        f"_word_{word}": F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))")
+        f"{own}{word}": F.expr(f"shiftleft(1L, int(shiftright({lot}, {6 * word}) & 63))")
         for word in range(_WORDS_PER_BLOCK)
     }
     words = [F.bit_or(bit).alias(name) for name, bit in bits.items()]
-    bloom = wanted.withColumns(place).groupBy("_block").agg(*words)
+    # Equal numbers of different types have different hashes.
+    alike = (F.col(k.name).try_cast(k.dataType).alias(k.name) for k in rows.select(*keys).schema)
+    bloom = wanted.select(*alike).withColumns(place).groupBy(block).agg(*words)
     has_all_bits = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
-    tested = rows.withColumns(place).join(F.broadcast(bloom), "_block", "left")
+    tested = rows.withColumns(place).join(F.broadcast(bloom), block, "left")
     return tested.where(F.coalesce(has_all_bits, F.lit(False)) == passing).drop(*place, *bits)
