@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return the rows of ``docs`` that they keep, with all their columns. Every stage leaves out
 rows without a ``doc_id``, keeps one of the rows that share an id, and turns an empty table into an
-empty one.
+empty one. Only the texts of documents that are about to go are shuffled to be dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from viewmill.llm.exact_dedup import exact_duplicates
 from viewmill.llm.language import fit_language_model, identify_languages
 from viewmill.llm.near_dedup import Similarity, near_duplicates
 from viewmill.llm.queries import packing_plan
+from viewmill.operators.membership import without_keys
 from viewmill.scratch import release
 from viewmill.sources.tables import read_raw
 
@@ -28,24 +29,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if not model.languages:
         return one_row_per_id(docs).where(F.col("text").rlike(r"\p{L}"))
-    return _keep(docs, identify_languages(docs, model).where(F.col("score") > 0.5))
+    return _drop(docs, identify_languages(docs, model).where(F.col("score") <= 0.5))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the texts that are equal but for white space; null is the empty text."""
-    return _keep(docs, exact_duplicates(docs).where("kept"))
+    return _drop(docs, exact_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that shares 80% of its five-word shingles, and blank texts."""
     similarity = Similarity(shingle_words=5, threshold=0.8)
-    return _keep(docs, near_duplicates(docs, similarity).where("kept"))
+    return _drop(docs, near_duplicates(docs, similarity).where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that contain no item of the table ``benchmark``, null texts included."""
     found = find_contamination(docs, read_raw(spark, sf_dir, "benchmark"))
-    return _keep(docs, found.where(~F.col("contaminated")))
+    return _drop(docs, found.where("contaminated"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids = chosen.select("doc_id")
-    rows = one_row_per_id(docs)
-    return rows.alias("row").join(ids.alias("id"), F.expr("row.doc_id = id.doc_id"), "left_semi")
+def _drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return without_keys(one_row_per_id(docs), store(rejected.select("doc_id")), "doc_id")
