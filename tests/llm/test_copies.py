@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, odd_texts, prose, read_column
 from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
-from viewmill.llm import exact_dedup, queries
+from viewmill.llm import exact_dedup, near_dedup, queries
 from viewmill.llm.arrays import mix
 from viewmill.llm.corpus import store
 from viewmill.llm.exact_dedup import exact_duplicates
@@ -90,6 +90,22 @@ def test_near_copies_match_brute_force(no_broadcast, width, threshold, block):
     assert_same_rows(result, brute_force.near_copies(texts, width, threshold))
 
 
+def test_masses_of_copies_are_searched_in_few_and_small_tiles(spark, monkeypatch):
+    seats, search = [], near_dedup._search
+
+    def counting(tiles, *others):
+        seats.extend(count for _, count in tiles.groupBy("tile").count().collect())
+        return search(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_search", counting)
+    page = prose(200, seed=1)
+    outsider = edited(page, 9, seed=1)
+    texts = dict(enumerate([*[outsider] * 1500, *(edited(page, 1, n) for n in range(1500))]))
+    result = near_duplicates(documents(spark, texts), Similarity(3, 0.85))
+    assert_same_rows(result.groupBy("component_id").count(), [(0, 1500), (1500, 1500)])
+    assert max(seats) < 150 and sum(seats) < 10 * 1500
+
+
 def test_empty_tables(spark):
     docs = documents(spark, {})
     assert rows_of(exact_duplicates(docs)) == rows_of(near_duplicates(docs)) == []

@@ -1,16 +1,18 @@
 """Groups near-duplicate documents by banded HyperMinHash sketches, confirmed on their full sets.
 
-Documents that share a band form a bucket, whose pairs are never listed. Each member is compared
-with the bucket's first document, which connects nearly everything that belongs together. Only
-buckets that still hold several components are searched in full, in tiles of bounded size. A tile
-estimates the similarity of its open pairs from the sketches, confirms the likely ones on the texts,
-and emits at most one link per member.
+Of equal texts only the first is searched. Documents that share a band form a bucket, and the
+buckets that one document leads form its circle. A circle's pairs are never listed. Each member is
+compared with the leader, which connects nearly everything that belongs together. Only circles that
+still hold several components are searched in full. Both searches work in tiles of bounded size. A
+tile estimates the similarity of its open pairs from the sketches, confirms the likely ones on the
+texts, and emits at most one link per member.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,12 +23,19 @@ from viewmill.llm.chunks import Chunk, Columns, binary_array, list_array, map_ch
 from viewmill.llm.components import connected_components
 from viewmill.llm.corpus import spread_join, store, texts_of
 from viewmill.llm.hyperminhash import BUCKETS, Shingles, band_keys, band_length, estimate_jaccard
+from viewmill.operators.membership import possibly_among
 from viewmill.scratch import release
+from viewmill.session import shuffle_partitions
 
-_SKETCHES = "doc_id long, n_shingles long, n_bytes long, registers binary, bands array<long>"
+_SKETCHES = """
+    doc_id long, n_shingles long, n_bytes long, digest binary, registers binary, bands array<long>
+"""
 _PAIRS_AT_ONCE = 2**15
 # A pair is confirmed unless its estimate lies more standard errors than this below the threshold.
 _STANDARD_ERRORS = 5
+# Against a few documents, many are cut into blocks that are smaller by this factor.
+_FINER_BLOCKS = 16
+_SHARES_PER_PARTITION = 8
 
 # A tile compares its left members with its right ones, or its inner members with each other.
 _LEFT, _INNER, _RIGHT = -1, 0, 1
@@ -67,24 +76,30 @@ def near_duplicates(
     """
     texts = texts_of(docs)
     sketches = store(map_chunks(texts, partial(_sketch, similarity), _SKETCHES))
-    weight = F.greatest("n_bytes", F.lit(-(-block_bytes // block_documents)))
-    members = store(_bucket_members(sketches.withColumn("weight", weight)))
-    involved = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    suspects = store(texts.join(sketches.join(involved, "doc_id"), "doc_id"))
-
-    first_links = _search(_leader_tiles(members), suspects, similarity)
+    worded = sketches.where(F.col("n_shingles") > 0)
+    copies = store(_later_copies(worded))
+    least_weight = F.lit(-(-block_bytes // block_documents))
+    weight = F.least(F.greatest("n_bytes", least_weight), F.lit(block_bytes))
+    circles = _circles(worded.join(copies, "doc_id", "left_anti").withColumn("weight", weight))
+    suspects = _suspects(circles, texts, sketches.drop("n_bytes", "digest"))
+
+    leads, every_band = F.col("doc_id") == F.col("leader"), F.lit(-1).cast("long")
+    alone = {"party": leads, "component": F.col("doc_id"), "led_bands": every_band}
+    first_links = _search(_tiles(circles.withColumns(alone), block_bytes), suspects, similarity)
     so_far = connected_components(first_links)
-    further_links = _search(_open_tiles(members, so_far, block_bytes), suspects, similarity)
-    roots = connected_components(so_far.union(further_links))
 
-    component_id = F.coalesce("root", "doc_id")
-    result = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    members = _with_component(circles.where(~leads), so_far).withColumn("party", F.col("component"))
+    further_links = _search(_tiles(members, block_bytes), suspects, similarity)
+    roots = connected_components(so_far.union(further_links).union(copies))
+
+    result = _with_component(sketches, roots).select(
         "doc_id",
         "n_shingles",
-        component_id.alias("component_id"),
-        (component_id == F.col("doc_id")).alias("kept"),
+        F.col("component").alias("component_id"),
+        (F.col("component") == F.col("doc_id")).alias("kept"),
     )
-    release(members, suspects, first_links, so_far, further_links)
+    result = store(result)
+    release(sketches, copies, circles, suspects, first_links, so_far, further_links, roots)
     return result
 
 
@@ -97,72 +112,101 @@ def _sketch(similarity: Similarity, chunk: Chunk) -> Iterator[Columns]:
         "doc_id": chunk["doc_id"],
         "n_shingles": shingles.sizes,
         "n_bytes": np.diff(chunk.offsets),
+        "digest": [sha256(text).digest() for text in chunk["text"]],
         "registers": binary_array(registers.ravel(), rows * BUCKETS * registers.itemsize),
         "bands": list_array(bands.ravel(), rows * bands.shape[1]),
     }
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The documents of each shared ``bucket`` with their ``band``, but for its ``leader``."""
-    entries = sketches.where(F.col("n_shingles") > 0).select(
-        "doc_id", "weight", F.posexplode("bands").alias("band", "bucket")
-    )
-    leader = F.when(F.count("*") > 1, F.min("doc_id")).alias("leader")
-    shared = entries.groupBy("bucket").agg(leader).where(F.col("leader").isNotNull())
-    members = spread_join(entries, shared, "bucket", "doc_id")
-    return members.where(F.col("doc_id") != F.col("leader"))
+def _later_copies(sketches: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose text is also that of an earlier document, and the ``first`` of them."""
+    texts = sketches.select("doc_id", "digest")
+    groups = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = spread_join(texts, groups.where(F.col("n") > 1), "digest", "doc_id")
+    return copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
 
 
-def _leader_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each document and each of its leaders."""
-    pairs = members.select("leader", F.col("doc_id").alias("member")).distinct()
-    sides = F.stack(F.lit(2), F.lit(_LEFT), "leader", F.lit(_RIGHT), "member")
-    rows = pairs.select(F.xxhash64("leader", "member").alias("tile"), sides.alias("side", "doc_id"))
-    return rows.withColumns({"band": F.lit(0), "component": F.col("doc_id")})
+def _circles(sketches: DataFrame) -> DataFrame:
+    """The stored documents around each ``leader``, itself included, with their ``weight``.
+
+    Leaders are drawn by a hash, so a bucket's is likely to belong to its largest group. The bits
+    of ``led_bands`` are the bands, modulo 64, in which a document has this leader.
+    """
+    entries = sketches.select("doc_id", "weight", F.posexplode("bands").alias("band", "bucket"))
+    leader = F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader")
+    buckets = entries.groupBy("bucket").agg(leader, F.count("*").alias("size"))
+    shared = store(buckets.where(F.col("size") > 1).drop("size"))
+    entries = possibly_among(entries, shared, ["bucket"], shared.count())
+    members = spread_join(entries, shared, "bucket", "doc_id").groupBy("leader", "doc_id", "weight")
+    circles = store(members.agg(F.bit_or(F.expr("shiftleft(1L, band % 64)")).alias("led_bands")))
+    release(shared)
+    return circles
+
 
+def _suspects(circles: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The stored text and sketch of every document of a circle; few others are shuffled."""
+    count = circles.count()
+    texts, sketches = (possibly_among(t, circles, ["doc_id"], count) for t in (texts, sketches))
+    return store(texts.join(sketches, "doc_id").join(circles, "doc_id", "left_semi"))
 
-def _open_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket's members from different components.
 
-    The bucket's heaviest component is cut into blocks, and so is the rest. Only the rest's blocks
-    are set against all others, so a mass of copies costs in proportion to its size.
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rooted.withColumn("component", F.coalesce("root", "doc_id"))
+
+
+def _tiles(circles: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that cover every pair of a circle's documents whose ``party`` differs.
+
+    The circle's heaviest party is cut into blocks, and so is the rest. Only the rest's blocks are
+    set against all others, so a mass of near copies costs in proportion to its size.
     """
-    placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("root", "doc_id"))
+    main_weight, rest_weight = F.max("weight"), F.sum("weight") - F.max("weight")
+    finest, coarsest = F.lit(block_bytes / _FINER_BLOCKS), F.lit(block_bytes)
+    main_blocks = F.round(main_weight / F.least(F.greatest(rest_weight, finest), coarsest))
     plans = (
-        placed.groupBy("bucket", "component")
+        circles.groupBy("leader", "party")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
-            F.max_by("component", F.struct("weight", "component")).alias("main"),
-            F.ceil(F.max("weight") / block_bytes).alias("main_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("rest_blocks"),
+            F.count("*").alias("parties"),
+            F.max_by("party", F.struct("weight", "party")).alias("main"),
+            F.greatest(main_blocks.cast("long"), F.lit(1)).alias("main_blocks"),
+            F.ceil(rest_weight / block_bytes).alias("rest_blocks"),
         )
-        .where(F.col("rest_blocks") > 0)
+        .where(F.col("parties") > 1)
     )
-    is_main, lot = F.col("component") == F.col("main"), F.xxhash64("bucket", "doc_id")
+    is_main, lot = F.col("party") == F.col("main"), F.xxhash64("leader", "doc_id")
     main, rest = F.col("main_blocks"), F.col("rest_blocks")
     block = F.when(is_main, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_main, rest).otherwise(rest + main) - 1)
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    first_partner = F.when(~is_main & (F.col("parties") == 2), rest).otherwise(0)
+    last_partner = F.when(is_main, rest).otherwise(rest + main) - 1
+    tile = F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner"))
     side = F.signum(F.col("block") - F.col("partner")).cast("int")
     return (
-        spread_join(placed, plans, "bucket", "doc_id")
+        spread_join(circles, plans, "leader", "doc_id")
         .withColumn("block", block)
-        .withColumn("partner", F.explode(partners))
-        .select(tile.alias("tile"), side.alias("side"), "doc_id", "band", "component")
+        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
+        .select(tile.alias("tile"), side.alias("side"), "doc_id", "led_bands", "component")
     )
 
 
 def _search(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored links between components that the tiles find."""
-    tiles = store(tiles)
-    filled = spread_join(tiles, suspects, "doc_id", "tile")
-    in_order = filled.repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
+    """The stored links between components that the tiles find.
+
+    The tiles are dealt into shares, and a text travels once to each share that needs it.
+    """
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(tiles.sparkSession)
+    in_order = (
+        tiles.groupBy("doc_id", F.pmod("tile", F.lit(shares)).alias("share"))
+        .agg(F.collect_list(F.struct("tile", "side", "led_bands", "component")).alias("seats"))
+        .join(suspects, "doc_id")
+        .repartition("share")
+        .select(*suspects.columns, F.inline("seats"))
+        .sortWithinPartitions("tile", "side", "doc_id")
+    )
     find = partial(_links_in_tiles, similarity)
-    links = store(map_chunks(in_order, find, "one long, other long", together="tile"))
-    release(tiles)
-    return links
+    return store(map_chunks(in_order, find, "one long, other long", together="tile"))
 
 
 def _links_in_tiles(similarity: Similarity, chunk: Chunk) -> Iterator[Columns]:
@@ -194,9 +238,10 @@ def _links_in_tiles(similarity: Similarity, chunk: Chunk) -> Iterator[Columns]:
 def _likely_pairs(similarity: Similarity, chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of the tiles' pairs that neither their sizes nor their sketches rule out.
 
-    A pair that shares several bands is left to the first of them.
+    A pair that meets in several circles is left to the one that has their first common band.
     """
-    side, band, component, sizes = (chunk[n] for n in ("side", "band", "component", "n_shingles"))
+    side, led_bands = chunk["side"], chunk["led_bands"]
+    component, sizes = chunk["component"], chunk["n_shingles"]
     bands = chunk.rows["bands"].flatten().to_numpy().reshape(len(chunk), -1)
     registers = np.frombuffer(b"".join(chunk["registers"]), np.uint16).reshape(-1, BUCKETS)
     tile, rows = np.cumsum(opens_run(chunk["tile"])), np.arange(len(chunk))
@@ -209,7 +254,9 @@ def _likely_pairs(similarity: Similarity, chunk: Chunk) -> Iterator[tuple[np.nda
         pairs = np.stack([np.repeat(rows[part], counts), ranges(first[part], counts)])
         pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
         pairs = pairs[:, similarity.reached(sizes[pairs].min(axis=0), sizes[pairs].max(axis=0))]
-        pairs = pairs[:, np.equal(*bands[pairs]).argmax(axis=1) >= band[pairs[0]]]
+        common = np.equal(*bands[pairs])
+        is_led = (led_bands[pairs[0]] >> common.argmax(axis=1) % 64) & 1 == 1
+        pairs = pairs[:, common.any(axis=1) & is_led]
         estimate, buckets = estimate_jaccard(*registers[pairs], *sizes[pairs])
         margin = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / buckets) + 1 / buckets
         yield tuple(pairs[:, estimate >= threshold - margin])
