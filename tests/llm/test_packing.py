@@ -45,6 +45,8 @@ def checked_sequences(packed, capacity):
 def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
     tokenizer, memo = Tokenizer.from_file(vocabulary_path(name)), {}
     tricky = "It's ΟΔΟΣ e\u0301 \u0301x a<|endoftext|>b 's\x1c1,23\u00a0\u3000 İ \u2000 ' s\r\n"
+    latin = [chr(point) for point in range(32, 256)]
+    tricky += " ".join(f"{a}{b}{a}{end}" for a in latin for b in "sÉ" for end in ("", ",", "?!"))
     for texts in [tricky, "", prose(50, 1)], [" ", prose(80, 1) + tricky[::-1], tricky]:
         ids, offsets = encode_chunk(chunk_of(texts), tokenizer, memo)
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -1,8 +1,8 @@
 """Turns documents into pieces of token ids."""
 
 import os
+import re
 from collections.abc import Iterator
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,11 @@ from viewmill.llm.corpus import texts_of
 TOKEN_TYPE = np.dtype("<u4")
 
 _MEMO_BYTES = 48 * 2**20
-_STRINGS_AT_ONCE = 2048
+
+# Most words of a Western text consist of these letters, followed by at most one of these marks.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_MARKS}]?")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -96,11 +100,33 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
 
 
 def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
-    decoded = strings.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    ids = [
-        encoding.ids
-        for some in batched(decoded, _STRINGS_AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-    ]
-    flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-    return list_array(flat, offsets_of(list(map(len, ids))))
+    """The ids of each string. Plain words skip the tokenizer's costly preparation of a text."""
+    spelling, merge = _plain_spelling(tokenizer), tokenizer.model.tokenize
+    ids, offsets = [], [0]
+    for string in strings.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+        if spelling and _PLAIN_WORD.fullmatch(string):
+            for part in string.translate(spelling).split(" "):
+                ids += [token.id for token in merge(part)]
+        else:
+            ids += tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+        offsets.append(len(ids))
+    return list_array(np.array(ids, np.uint32), np.array(offsets))
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model gets for each letter and mark, a mark with a space before it.
+
+    None unless the tokenizer prepares a plain word letter by letter and splits off only its mark.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+
+    def prepare(text: str) -> str:
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
+        return " ".join(part for part, _ in parts)
+
+    spelling = {ord(c): " " * (c in _MARKS) + prepare(c) for c in _LETTERS + _MARKS}
+    probes = [letters + mark for letters in (_LETTERS, _LETTERS[::-1]) for mark in _MARKS]
+    added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    is_regular = all(prepare(probe) == probe.translate(spelling) for probe in probes)
+    return spelling if is_regular and not any(a <= set(_LETTERS + _MARKS) for a in added) else None
