@@ -33,7 +33,8 @@ from viewmill.streaming.job import ViewJob
 
 # The share of its memory that the model keeps from one refresh to the next; it halves in a month.
 RETENTION = 0.996
-WEIGHT_TOLERANCE = 1e-6
+# So tight that the scores do not show how the refreshes were cut into batches.
+WEIGHT_TOLERANCE = 1e-10
 
 _TERMS = 1 + len(FEATURES)
 
