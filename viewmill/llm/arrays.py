@@ -1,28 +1,11 @@
 """NumPy routines that tasks apply to their share of the rows."""
 
-import ctypes
-import platform
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
-# The numbers of two options of glibc's allocator.
-_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
-
-
-def reuse_freed_memory() -> None:
-    """Let this process keep up to 256 MB of freed memory for its next arrays.
-
-    By default the allocator returns each array of a few megabytes to the system, and tasks that
-    make thousands of them spend more time on page faults than on their work.
-    """
-    if platform.libc_ver()[0] == "glibc":
-        allocator = ctypes.CDLL(None)
-        allocator.mallopt(_MMAP_THRESHOLD, 32 * 2**20)
-        allocator.mallopt(_TRIM_THRESHOLD, 256 * 2**20)
-
 
 def mix(*columns: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of each row of whole numbers, by the SplitMix64 finalizer."""

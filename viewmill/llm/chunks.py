@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from viewmill.llm.arrays import (
-    offsets_of,
-    opens_run,
-    owners_of,
-    ranges,
-    reuse_freed_memory,
-    slices_of,
-)
+from viewmill.llm.arrays import offsets_of, opens_run, owners_of, ranges, slices_of
+from viewmill.llm.memory import return_freed_memory, reuse_freed_memory
 
 CHUNK_BYTES = 4 * 2**20
 
+# A shorter text counts as this long, which bounds the rows of a chunk.
+_ROW_BYTES = 512
+
 Columns = Mapping[str, Any]
 
 
@@ -156,26 +153,29 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reuse_freed_memory()
-        for batch in _whole_runs(batches, together) if together else batches:
-            cuts = np.arange(batch.num_rows + 1)
-            if together:
-                cuts = cuts[np.append(opens_run(batch[together].to_numpy()), True)]
-            offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-            for part in slices_of(np.diff(offsets[cuts]), chunk_bytes):
-                for columns in function(Chunk.of(batch[cuts[part.start] : cuts[part.stop]])):
-                    yield record_batch(columns, result_schema)
+        for rows in _regrouped(batches, chunk_bytes, together):
+            for columns in function(Chunk.of(rows)):
+                yield record_batch(columns, result_schema)
+        return_freed_memory()
 
     return texts.mapInArrow(run, schema)
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, with the last run of each batch held back in case the next continues it."""
+def _regrouped(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int, together: str | None
+) -> Iterator[pa.RecordBatch]:
+    """The rows of each chunk, however Spark batches them. The last waits for what may follow."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        batch = pa.concat_batches([*held, batch])
-        last_run = np.flatnonzero(opens_run(batch[column].to_numpy()))[-1]
-        yield batch[:last_run]
-        held = [batch[last_run:]]
+        batch = pa.concat_batches([*held, batch]) if held else batch
+        cuts = np.arange(batch.num_rows + 1)
+        if together:
+            cuts = cuts[np.append(opens_run(batch[together].to_numpy()), True)]
+        sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _ROW_BYTES)
+        parts = slices_of(np.diff(offsets_of(sizes)[cuts]), chunk_bytes)
+        *whole, last = (batch[cuts[part.start] : cuts[part.stop]] for part in parts)
+        yield from whole
+        held = [last]
     yield from held
 
 

@@ -10,7 +10,9 @@ from viewmill.operators.columns import named
 from viewmill.scratch import materialize
 from viewmill.session import session_setting, shuffle_partitions
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+# A batch on its way to Python is held several times over, outside the executor's heap.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def store(frame: DataFrame, **options: str) -> DataFrame:
 
     A lost executor then costs at most the current step, and the disk holds one step's shuffles.
     """
-    with session_setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    spark = frame.sparkSession
+    with session_setting(spark, *_FREE_SHUFFLE_FILES), session_setting(spark, *_SMALL_BATCHES):
         return materialize(frame, options=options)
 
 

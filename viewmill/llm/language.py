@@ -100,7 +100,7 @@ def fit_language_model(
     """
     lang = F.make_valid_utf8(F.col("lang").cast("string"))
     labelled = texts_of(docs, repair=True, lang=lang).where(F.col("lang").isNotNull())
-    words = map_chunks(labelled, _count_words, _WORD_COUNTS, 2 * CHUNK_BYTES)
+    words = map_chunks(labelled, _count_words, _WORD_COUNTS, 3 * CHUNK_BYTES // 2)
     words = store(words.groupBy("lang", "text").agg(F.sum("count").alias("count")))
     features = map_chunks(words, partial(_count_features, longest_gram), _FEATURE_COUNTS)
     features = store(features.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")))

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import COMPRESSOBJ_FLUSH_BLOCK, ZstdCompressor, ZstdDecompressor
 
-from viewmill.llm.arrays import offsets_of, opens_run, reuse_freed_memory
+from viewmill.llm.arrays import offsets_of, opens_run
 from viewmill.llm.chunks import Chunk, Columns, arrow_schema, map_chunks, record_batch
 from viewmill.llm.corpus import store
+from viewmill.llm.memory import reuse_freed_memory
 
 SHARD_RECORDS = 2**20
 
