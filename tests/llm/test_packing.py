@@ -43,7 +43,7 @@ def checked_sequences(packed, capacity):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
-    tokenizer, memo = Tokenizer.from_file(vocabulary_path(name)), {}
+    tokenizer, memo = Tokenizer.from_file(vocabulary_path(name)), []
     tricky = "It's ΟΔΟΣ e\u0301 \u0301x a<|endoftext|>b 's\x1c1,23\u00a0\u3000 İ \u2000 ' s\r\n"
     latin = [chr(point) for point in range(32, 256)]
     tricky += " ".join(f"{a}{b}{a}{end}" for a in latin for b in "sÉ" for end in ("", ",", "?!"))
@@ -53,6 +53,18 @@ def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("room", [0, 3000, 2**20])
+def test_the_memo_keeps_to_its_room_and_changes_no_id(spark, vocabulary, monkeypatch, room):
+    monkeypatch.setattr("viewmill.llm.tokens._MEMO_BYTES", room)
+    tokenizer, memo = Tokenizer.from_file(vocabulary), []
+    overlapping = [prose(60, seed, vocabulary=200) for seed in (1, 1, 2, 3, 2)]
+    for text in "", *overlapping, " ", "nothing known", overlapping[0]:
+        ids, _ = encode_chunk(chunk_of([text]), tokenizer, memo)
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(column.nbytes for block in memo for column in block) <= room
+    assert bool(memo) == bool(room)
+
+
 @pytest.mark.parametrize(
     ("capacity", "expected"),
     [

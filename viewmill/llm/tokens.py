@@ -2,6 +2,7 @@
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ from viewmill.llm.corpus import texts_of
 
 TOKEN_TYPE = np.dtype("<u4")
 
+# Blocks of distinct words, each with the ids of its words.
+Memo = list[tuple[pa.Array, pa.Array]]
+
 _MEMO_BYTES = 48 * 2**20
 
 # Most words of a Western text consist of these letters, followed by at most one of these marks.
@@ -42,7 +46,7 @@ def token_pieces(
     The tokenizer's file is read here and broadcast, so executors do not need it.
     """
     # Each Python worker has its own copy of a broadcast, and so keeps its memo from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), []))
 
     def cut(chunk: Chunk) -> Iterator[Columns]:
         # A task has one core, and the tokenizer's own threads would only compete for it.
@@ -64,9 +68,7 @@ def token_pieces(
     return map_chunks(texts_of(docs, repair=True), cut, schema)
 
 
-def encode_chunk(
-    chunk: Chunk, tokenizer: Tokenizer, memo: dict[str, pa.Array]
-) -> tuple[np.ndarray, np.ndarray]:
+def encode_chunk(chunk: Chunk, tokenizer: Tokenizer, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a chunk's texts end to end, and the offsets of the texts in them.
 
     A tokenizer that marks the ends of words and drops white space encodes each word on its own. A
@@ -77,23 +79,30 @@ def encode_chunk(
         return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
 
     words = split_on_space(chunk)
-    known = memo.get("words", words.vocabulary[:0])
-    # The chunk's vocabulary is the smaller side, so it is the one that is put in a hash table.
-    code_of_known = pc.index_in(known, words.vocabulary).fill_null(-1).to_numpy()
-    entries = np.full(len(words.vocabulary), -1)
-    entries[code_of_known[code_of_known >= 0]] = np.flatnonzero(code_of_known >= 0)
-    unknown = np.flatnonzero(entries < 0)
-    entries[unknown] = len(known) + np.arange(len(unknown))
-
-    new_words = words.vocabulary.take(unknown)
-    new_ids = _encode(tokenizer, new_words)
-    all_ids = pa.concat_arrays([memo.get("ids", new_ids[:0]), new_ids])
-    if known.nbytes + new_words.nbytes + all_ids.nbytes <= _MEMO_BYTES:
-        memo.update(words=pa.concat_arrays([known, new_words]), ids=all_ids)
-    encoded = all_ids.take(entries).take(words.codes)
+    encoded = _encode_vocabulary(tokenizer, words.vocabulary, memo).take(words.codes)
     return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets].astype(np.int64)
 
 
+def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array, memo: Memo) -> pa.Array:
+    """The ids of distinct words. The memo is searched block by block, and so is never copied."""
+    codes, ids, is_new = [], [], np.ones(len(vocabulary), bool)
+    if memo:
+        known_words, known_ids = map(pa.chunked_array, zip(*memo))
+        # The vocabulary is the smaller side, so it is the one that is put in a hash table.
+        found = pc.index_in(known_words, vocabulary)
+        codes.append(found.drop_null().to_numpy())
+        ids += known_ids.filter(found.is_valid()).chunks
+        is_new[codes[0]] = False
+
+    new_codes = np.flatnonzero(is_new)
+    room = _MEMO_BYTES - sum(column.nbytes for block in memo for column in block)
+    new_words = vocabulary.take(new_codes)
+    new_ids = _encode(tokenizer, new_words)
+    if len(new_words) and new_words.nbytes + new_ids.nbytes <= room:
+        memo.append((new_words, new_ids))
+    return pa.concat_arrays([*ids, new_ids]).take(np.argsort(np.concatenate([*codes, new_codes])))
+
+
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
     return marks_word_ends and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
@@ -102,13 +111,13 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
 def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
     """The ids of each string. Plain words skip the tokenizer's costly preparation of a text."""
     spelling, merge = _plain_spelling(tokenizer), tokenizer.model.tokenize
-    ids, offsets = [], [0]
+    ids, offsets = array("I"), array("q", [0])
     for string in strings.cast(pa.large_string()).to_numpy(zero_copy_only=False):
         if spelling and _PLAIN_WORD.fullmatch(string):
             for part in string.translate(spelling).split(" "):
-                ids += [token.id for token in merge(part)]
+                ids.fromlist([token.id for token in merge(part)])
         else:
-            ids += tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+            ids.fromlist(tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids)
         offsets.append(len(ids))
     return list_array(np.array(ids, np.uint32), np.array(offsets))
 
