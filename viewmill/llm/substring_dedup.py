@@ -26,7 +26,7 @@ from viewmill.llm.chunks import (
     record_batch,
     split_on_space,
 )
-from viewmill.llm.corpus import Corpus, spread_join, store
+from viewmill.llm.corpus import Corpus, store
 from viewmill.llm.count_min import KeyedSpans, possible_repeats
 from viewmill.llm.parcels import SHARD_RECORDS, shard_count
 from viewmill.llm.spans import SPANS, outside_spans, span_lists, spans_in
@@ -152,11 +152,15 @@ def _merge_equal(excerpts: DataFrame, *implied: str) -> DataFrame:
 
 
 def _places_of_copies(excerpts: DataFrame, distinct: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of the excerpts whose whole text occurs again."""
-    repeated = distinct.where(F.col("copies") > 1).select("text")
+    """``doc_id``, ``start`` and ``end`` of the excerpts whose whole text occurs again.
+
+    They are all but the single ones, whose places are known. So no text is shuffled, and no key
+    occurs twice.
+    """
+    single = distinct.where(F.col("copies") == 1).select("doc_id", "start")
     placed = excerpts.where(F.col("doc_id").isNotNull())
     end = (F.col("start") + F.col("windows") + (window - 1)).alias("end")
-    return spread_join(placed, repeated, "text", "doc_id").select("doc_id", "start", end)
+    return placed.select("doc_id", "start", end).join(single, ["doc_id", "start"], "left_anti")
 
 
 def _single_windows(excerpts: DataFrame, window: int) -> DataFrame:
