@@ -31,7 +31,7 @@ from viewmill.features.sql import USER_FEATURES
 from viewmill.sinks.versioned import VersionedTable
 from viewmill.sources.tables import read_table, stream_table
 from viewmill.sql import VIEWS
-from viewmill.streaming import queries, sql
+from viewmill.streaming import assets, queries, sql
 from viewmill.streaming.aggregates import CategoryWindows, NullMonitor, UserTotals
 from viewmill.streaming.assets import TrailingAssetFeatures, TrendingAssets
 from viewmill.streaming.learning import RETENTION, OnlineRanker
@@ -225,6 +225,22 @@ def test_what_a_batch_shuffles_does_not_grow_with_the_history(no_broadcast, tmp_
         assert ledger.admit(batch, 1).count() == 3000
 
 
+def test_a_backlog_of_trending_counts_is_ranked_in_small_tasks(spark, tmp_path, monkeypatch):
+    def measured(windows, *args):
+        shares.extend(size for _, size in windows.groupBy(F.spark_partition_id()).count().collect())
+        return rank(windows, *args)
+
+    shares, rank = [], assets.top_per_group
+    monkeypatch.setattr(assets, "top_per_group", measured)
+    monkeypatch.setattr(assets, "_COUNTS_PER_TASK", 50, raising=False)
+    events = [event(number, asset_id=f"a{number % 2000}") for number in range(2500)]
+    data_dir = write_tables(tmp_path, watch_events=events)
+    top = queries.stream_trending_assets(spark, data_dir)
+    assert_matches_sql(top, sql.STREAM_TRENDING_ASSETS, data_dir)
+    assert sum(shares) == 6 * 2000
+    assert max(shares) < 2 * 6 * 50
+
+
 def learn_one_by_one(data_dir):
     """The online model by its definition: the mean loss of each refresh, and the last weights."""
     views = run_sql(f"WITH {VIEWS} FROM views", data_dir).to_pandas()

@@ -1,5 +1,6 @@
 """Asset features over a rolling window, and the trending assets of each refresh."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ from viewmill.streaming.job import ViewJob, days_of, near_days
 
 _OWN_FIELDS = RecordLayout("asset", "asset_id", ("asset_id", "asset_vv", "prob_asset_watch"))
 
+# Spread over its windows, summed and sorted, a count takes over a kilobyte of a task's memory.
+_COUNTS_PER_TASK = 100_000
+
 
 class TrailingAssetFeatures(ViewJob):
     """Keeps each asset's features over the rolling window that ends at the latest arrival.
@@ -107,22 +111,27 @@ class TrendingAssets(ViewJob):
         dated = counts.withColumn("view_date", refresh_time(period).cast("date"))
         self._counts.add(dated.sortWithinPartitions("view_date"), batch_id)
 
+        windows = self._window_views(days_of(self._counts.read_step(batch_id), "view_date"))
+        top = top_per_group(windows, ["end"], [F.desc("views"), "asset_id"], self._places)
+        window_end = refresh_time(F.col("end")).alias("window_end")
+        self._top.add(top.select(window_end, "place", "asset_id", "views"), batch_id)
+
+    def _window_views(self, days: set[int]) -> DataFrame:
+        """Each asset's ``views`` in the windows that the days touch, by the ``end`` of those."""
         # A day's views fall in windows that end on it or on the next, which reach back one day.
-        days = days_of(self._counts.read_step(batch_id), "view_date")
-        windows = (
-            self._counts.read()
-            .where(near_days(F.col("view_date"), days, before=1, after=1))
+        counts = self._counts.read().where(near_days(F.col("view_date"), days, before=1, after=1))
+        # Spark would size the tasks by the compressed counts, a hundredth of what they grow to.
+        tasks = math.ceil(counts.count() / _COUNTS_PER_TASK)
+        period = F.col("view_period")
+        return (
             # Shuffled before each count is spread over its six windows. The calendar bounds the
             # rows of the hottest asset.
-            .repartition("asset_id")
+            counts.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), "asset_id")
             .withColumn("end", F.explode(F.sequence(period + 1, period + REFRESHES_PER_DAY)))
             .where(near_days(refresh_date(F.col("end")), days, after=1))
             .groupBy("end", "asset_id")
             .agg(F.sum("count").alias("views"))
         )
-        top = top_per_group(windows, ["end"], [F.desc("views"), "asset_id"], self._places)
-        window_end = refresh_time(F.col("end")).alias("window_end")
-        self._top.add(top.select(window_end, "place", "asset_id", "views"), batch_id)
 
 
 def _holds(as_of: datetime) -> Column:
