@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import event, frame_of, physical_plan
+from viewmill.models.effects import joint_effects
 from viewmill.models.search import SearchSpace, search_models
 
 
@@ -41,3 +42,10 @@ def test_a_trial_neither_moves_the_views_nor_stores_each_smoothing(no_broadcast,
     assert max(len(columns) for columns, _ in writes) < len(smoothings)
     joins = id_joins(writes, "target")
     assert joins and all("_cell" in join for join in joins)
+
+
+def test_no_step_towards_the_effects_broadcasts_a_vector(spark, writes):
+    views = spark.range(60).selectExpr("id % 7 user_id", "id % 2 asset_id", "int(id > 20) target")
+    assert joint_effects(views).count() == 7 + 2
+    joins = id_joins(writes, "image")
+    assert joins and not any("Broadcast" in join for join in joins)

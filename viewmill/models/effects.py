@@ -5,7 +5,8 @@ The equations left for the assets are solved by preconditioned conjugate gradien
 Chronopoulos and Gear (1989) that needs one pass per step. Plain alternation would be simpler, but
 it crawls when a robot and a viral asset account for most of each other's views.
 
-Every vector is a table with one row per asset; only dot products are collected.
+Every vector is a table with one row per asset; only dot products are collected. The watched pairs
+stay on a `PairGrid`, and the vectors of each step go to them from executor to executor.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.operators.grid import PairGrid, pair_grid
 from viewmill.operators.joins import LookupTable, lookup
 from viewmill.operators.totals import group_totals, sums, with_prior
 from viewmill.scratch import materialize, release
@@ -38,19 +40,20 @@ def joint_effects(
     pairs = with_prior(group_totals(views, "user_id", "asset_id"))
     users, assets = _Side(pairs, "user", penalty), _Side(pairs, "asset", penalty)
     links = materialize(
-        users.spread(pairs, users.totals, F.col("weight"))
+        lookup(pairs, users.vector(users.totals, F.col("weight")))
         .withColumn("share", F.col("views") / F.col("value"))
         .select("user_id", "asset_id", "views", "share")
     )
-    for solved, error in islice(_approach_assets(links, users, assets), MAX_STEPS):
-        if error <= tolerance:
-            result = materialize(_report(links, users, assets, solved))
-            (smallest,) = result.agg(F.min(F.abs("adjusted_prob"))).first()
-            tolerance = max(RELATIVE_TOLERANCE * (smallest or 0), _ROUNDING_ERROR)
+    with pair_grid(links, "user_id", "asset_id") as grid:
+        for solved, error in islice(_approach_assets(grid, users, assets), MAX_STEPS):
             if error <= tolerance:
-                release(links, users.totals, assets.totals, solved)
-                return result
-            release(result)
+                result = materialize(_report(grid, users, assets, solved))
+                (smallest,) = result.agg(F.min(F.abs("adjusted_prob"))).first()
+                tolerance = max(RELATIVE_TOLERANCE * (smallest or 0), _ROUNDING_ERROR)
+                if error <= tolerance:
+                    release(links, users.totals, assets.totals, solved)
+                    return result
+                release(result)
     raise ArithmeticError(f"the effects had not converged after {MAX_STEPS} steps")
 
 
@@ -72,9 +75,13 @@ class _Side:
         vector = self.totals.select(self._key, "weight")
         self._shape = LookupTable.measure(vector, self._key, demand=self.totals)
 
-    def spread(self, links: DataFrame, ids: DataFrame, value: Column) -> DataFrame:
+    def vector(self, ids: DataFrame, value: Column) -> LookupTable:
+        """One ``value`` per id."""
+        return replace(self._shape, rows=ids.select(self._key, value.alias("value")))
+
+    def spread(self, links: PairGrid, ids: DataFrame, value: Column) -> DataFrame:
         """The links with their id's ``value``."""
-        return lookup(links, replace(self._shape, rows=ids.select(self._key, value.alias("value"))))
+        return links.lookup(links.rows, self.vector(ids, value))
 
     def gather(self, links: DataFrame, weight: str) -> DataFrame:
         """Per id, the weighted sum of its links' ``value``."""
@@ -91,7 +98,7 @@ class _Side:
 
 
 def _approach_assets(
-    links: DataFrame, users: _Side, assets: _Side
+    links: PairGrid, users: _Side, assets: _Side
 ) -> Iterator[tuple[DataFrame, float]]:
     """Ever better solutions: the assets' totals with their ``effect``, and a bound on its error.
 
@@ -106,7 +113,8 @@ def _approach_assets(
         pull = users.gather(assets.spread(links, state, guess), "share")
         echo = assets.gather(users.spread(links, pull, F.col("value")), "views")
         image = F.col("weight") * guess - F.col("value")
-        state = materialize(state.join(echo, "asset_id").withColumn("image", image).drop("value"))
+        echoed = state.join(echo.hint("merge"), "asset_id")
+        state = materialize(echoed.withColumn("image", image).drop("value"))
         release(stored)
         stored = state
         worst, energy, curvature = state.agg(
@@ -129,7 +137,7 @@ def _approach_assets(
         )
 
 
-def _initial_state(links: DataFrame, users: _Side, assets: _Side) -> DataFrame:
+def _initial_state(links: PairGrid, users: _Side, assets: _Side) -> DataFrame:
     """The assets' equations once the users are eliminated, at effects of zero."""
     absorbed = (
         users.spread(links, users.totals, F.col("surplus"))
@@ -149,7 +157,7 @@ def _initial_state(links: DataFrame, users: _Side, assets: _Side) -> DataFrame:
     )
 
 
-def _report(links: DataFrame, users: _Side, assets: _Side, solved: DataFrame) -> DataFrame:
+def _report(links: PairGrid, users: _Side, assets: _Side, solved: DataFrame) -> DataFrame:
     """The result rows of the solved assets, and of the users whose effects follow from them."""
     explained = users.gather(assets.spread(links, solved, F.col("effect")), "share")
     user_effect = F.col("surplus") / F.col("weight") - F.col("value")
