@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import event, frame_of, physical_plan
 from viewmill.models.effects import joint_effects
+from viewmill.models.factors import FactorSettings, predict_later_views
 from viewmill.models.search import SearchSpace, search_models
 
 
@@ -44,6 +45,18 @@ def test_a_trial_neither_moves_the_views_nor_stores_each_smoothing(no_broadcast,
     assert joins and all("_cell" in join for join in joins)
 
 
+def test_vectors_are_not_broadcast_to_solve_save_or_score(spark, writes, tmp_path):
+    rows = [
+        event(n, user_id=f"u{n % 7}", asset_id=f"a{n % 5}", event_time=datetime(2024, 1 + n % 2, 1))
+        for n in range(70)
+    ]
+    events, settings = frame_of(spark, "watch_events", rows), FactorSettings(rank=1, sweeps=1)
+    assert predict_later_views(events, datetime(2024, 2, 1), str(tmp_path), settings).count() == 35
+    for column in "latent_0", "vector", "score":
+        joins = id_joins(writes, column)
+        assert joins and not any("Broadcast" in join for join in joins)
+
+
 def test_no_step_towards_the_effects_broadcasts_a_vector(spark, writes):
     views = spark.range(60).selectExpr("id % 7 user_id", "id % 2 asset_id", "int(id > 20) target")
     assert joint_effects(views).count() == 7 + 2

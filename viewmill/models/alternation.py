@@ -2,7 +2,8 @@
 
 An id's vector solves normal equations whose entries are sums over its partners. Every task adds up
 its share of those sums, so the vector of an asset with a billion viewers is as exact as any other,
-however the pairs are partitioned.
+however the pairs are partitioned. The pairs stay on a `PairGrid`, and the vectors of each sweep go
+to them from executor to executor.
 """
 
 from dataclasses import replace
@@ -11,7 +12,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.operators.joins import LookupTable, lookup
+from viewmill.operators.grid import PairGrid, pair_grid
+from viewmill.operators.joins import LookupTable
 from viewmill.scratch import release
 
 
@@ -28,27 +30,29 @@ def latent_vectors(
         for axis in range(rank)
     ]
     assets = LookupTable.store(ratings.groupBy("asset_id").count().select("*", *start), "asset_id")
-    users = _solve(ratings, assets, "user_id", rank, penalty)
-    for _ in range(sweeps):
-        release(assets.rows)
-        assets = _solve(ratings, users, "asset_id", rank, penalty)
-        release(users.rows)
-        users = _solve(ratings, assets, "user_id", rank, penalty)
+    with pair_grid(ratings, "user_id", "asset_id") as grid:
+        users = _solve(grid, assets, "user_id", rank, penalty)
+        for _ in range(sweeps):
+            release(assets.rows)
+            assets = _solve(grid, users, "asset_id", rank, penalty)
+            release(users.rows)
+            users = _solve(grid, assets, "user_id", rank, penalty)
     return users.rows, assets.rows
 
 
 def _solve(
-    ratings: DataFrame, partners: LookupTable, key: str, rank: int, penalty: float
+    ratings: PairGrid, partners: LookupTable, key: str, rank: int, penalty: float
 ) -> LookupTable:
     """One side's best vectors, given those of their partners."""
-    vectors = replace(partners, rows=partners.rows.drop("count"), demand=partners.rows)
+    vectors = replace(partners, rows=partners.rows.drop("count"))
     terms = [*(f"latent_{axis}" for axis in range(rank)), "rating"]
     cells = [cell for cell in combinations_with_replacement(range(rank + 1), 2) if cell[0] < rank]
     sums = [
         F.expr(f"sum({terms[i]} * {terms[j]} + {penalty * (i == j)}d) AS m_{i}_{j}")
         for i, j in cells
     ]
-    equations = lookup(ratings, vectors).groupBy(key).agg(F.count("*").alias("count"), *sums)
+    rated = ratings.lookup(ratings.rows, vectors)
+    equations = rated.groupBy(key).agg(F.count("*").alias("count"), *sums)
 
     # Gaussian elimination on the upper triangle. A positive definite matrix needs no row swaps.
     for pivot in range(rank - 1):

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from viewmill.features.entities import most_viewed_categories
 from viewmill.functions.smoothing import mean_label
 from viewmill.models.alternation import latent_vectors
-from viewmill.operators.joins import LookupTable, lookup
+from viewmill.operators.grid import CELL, pair_grid
+from viewmill.operators.joins import Lookup, LookupTable, lookup
 from viewmill.operators.totals import group_totals, sums, with_prior
 from viewmill.operators.views import CATEGORY, views_before, views_from
 from viewmill.scratch import materialize, scratch_scope
@@ -77,7 +78,7 @@ class FactorModel:
         write_table(self.users, folder, "user_vectors")
         write_table(self.assets, folder, "asset_vectors")
 
-    def score(self, pairs: DataFrame) -> DataFrame:
+    def score(self, pairs: DataFrame, join: Lookup = lookup) -> DataFrame:
         """Add ``score`` to rows with a user and an asset; an unseen id contributes nothing."""
         length = len(self.users.first().vector)
 
@@ -89,7 +90,7 @@ class FactorModel:
         dot_product = F.expr(" + ".join(f"user_{axis} * asset_{axis}" for axis in range(length)))
         prior = self.assets.agg(mean_label()).scalar()
         score = sum(map(F.zeroifnull, ["user_offset", "asset_offset", dot_product]), prior)
-        known = lookup(pairs, terms(self.users, "user"), terms(self.assets, "asset"))
+        known = join(pairs, terms(self.users, "user"), terms(self.assets, "asset"))
         return known.select(*pairs.columns, score.alias("score"))
 
 
@@ -107,7 +108,9 @@ def predict_later_views(
         if model is None:
             return later.withColumn("score", F.lit(0.5))
         model.save(model_folder)
-    return FactorModel.load(events.sparkSession, model_folder).score(later)
+    saved = FactorModel.load(events.sparkSession, model_folder)
+    with pair_grid(later, "user_id", "asset_id") as grid:
+        return materialize(saved.score(grid.rows, grid.lookup).drop(CELL))
 
 
 def _explain_by_asset(pairs: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -159,6 +162,6 @@ def _less(pairs: DataFrame, ids: DataFrame, key: str, explained: Column) -> Data
 
 
 def _with_vectors(ids: DataFrame, latent: DataFrame, key: str) -> DataFrame:
-    both = ids.join(latent.drop("count"), key)
+    both = ids.join(latent.drop("count").hint("merge"), key)
     axes = [name for name in both.columns if name.startswith(("axis_", "latent_"))]
     return both.select(key, "views", "positives", "offset", F.array(*axes).alias("vector"))
