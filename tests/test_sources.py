@@ -72,6 +72,29 @@ def test_an_export_without_a_marker_is_refused_or_read_whole(spark, tmp_path, pa
     assert snapshots.newest_snapshot(spark, str(tmp_path), exporter=unmarking).tag == "old"
 
 
+def test_a_finished_snapshot_is_not_taken_for_a_partition(spark, tmp_path):
+    land_snapshot(tmp_path / "raw_ranking_data_old.parquet", [event(9)], hour=0)
+    export = tmp_path / "manual/run=1.parquet"
+    for part in range(2):
+        land_snapshot(export / f"part-{part}.parquet", [event(part)], hour=5)
+    (export / "_SUCCESS").touch()
+    chosen = snapshots.newest_snapshot(spark, str(tmp_path))
+    assert (chosen.tag, snapshots.read_snapshot(spark, chosen).count()) == ("run=1", 2)
+
+
+@pytest.mark.parametrize(
+    ("partition", "marked"), [("shard={}", True), ("source={}.parquet", False)]
+)
+def test_a_partition_is_not_taken_for_a_snapshot(spark, tmp_path, partition, marked):
+    for number in range(2):
+        folder = tmp_path / "new" / partition.format(number)
+        land_snapshot(folder / "data.parquet", [event(number)], hour=5)
+        if marked:
+            (folder / "_SUCCESS").touch()
+    found = snapshots.list_snapshots(spark, str(tmp_path))
+    assert [(snapshot.tag, snapshot.is_finished) for snapshot in found] == [("new", False)]
+
+
 def test_stray_and_half_written_files_are_skipped_and_reported(spark, tmp_path, caplog):
     land_snapshot(tmp_path / "raw_ranking_data_old.parquet", [event(1)], hour=0)
     (tmp_path / "manifest.json").write_text("{}")

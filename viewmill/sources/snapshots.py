@@ -174,12 +174,22 @@ def _is_one_export(spark: SparkSession, folder: files.Entry) -> bool:
     inside = files.children(spark, folder.path)
     if any(SNAPSHOT_PREFIX in entry.name for entry in inside):
         return False
-    subfolders = [entry.name for entry in inside if entry.is_folder]
-    if any(name == _WORK_IN_PROGRESS or "=" in name for name in subfolders):
+    subfolders = [entry for entry in inside if entry.is_folder]
+    if any(entry.name == _WORK_IN_PROGRESS or _is_partition(spark, entry) for entry in subfolders):
         return True
     return any(_starts_as_parquet(spark, e) for e in _visible(inside) if not e.is_folder)
 
 
+def _is_partition(spark: SparkSession, folder: files.Entry) -> bool:
+    """Whether a folder is called ``key=value`` and is not both named and marked as a snapshot.
+
+    Neither sign is enough alone: some writers mark every partition, and a value may be a file name.
+    """
+    if "=" not in folder.name:
+        return False
+    return not (".parquet" in folder.name and files.is_complete(spark, folder.path))
+
+
 def _unmarked_export(spark: SparkSession, folder: files.Entry, exporter: Exporter) -> Snapshot:
     inside = list(_walk(spark, folder.path))
     parts = [entry for entry in _visible(inside) if not entry.is_folder]
