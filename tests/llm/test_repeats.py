@@ -1,14 +1,17 @@
 """Removing repeated bytes by suffix array, and repeated words by count-min prefilter."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
 from tests.llm.support import digest, documents, edited, odd_texts, prose, read_column
 from tests.support import assert_same_rows, rows_of
-from viewmill.llm import queries
+from viewmill.llm import queries, suffix_array
 from viewmill.llm.count_min import estimate_counts
-from viewmill.llm.parcels import Parcel, collect_parcels, from_texts, store_parcels
+from viewmill.llm.parcels import Parcel, collect_parcels, from_texts, per_shard, store_parcels
 from viewmill.llm.substring_dedup import remove_repeated_windows
 from viewmill.llm.suffix_array import sort_suffixes
 from viewmill.llm.suffix_dedup import remove_repeated_bytes
@@ -29,7 +32,8 @@ def described(cleaned):
     return [(n, size, len(starts), kept) for n, size, starts, _, kept in rows_of(cleaned)]
 
 
-def test_suffixes_get_the_ranks_of_their_prefixes(spark):
+@pytest.mark.parametrize("are_bytes", [False, True])
+def test_suffixes_get_the_ranks_of_their_prefixes(spark, are_bytes):
     random, depth = np.random.default_rng(0), 25
     common = "".join(random.choice(list("ab"), 200))
     texts = [common + "".join(random.choice(list("abc"), 100 + n)) + "a" * 60 for n in range(3)]
@@ -44,7 +48,7 @@ def test_suffixes_get_the_ranks_of_their_prefixes(spark):
 
     frame = local_frame(spark, enumerate(map(str.encode, texts)), "doc_id long, text binary")
     blocks = store_parcels(from_texts(frame, as_blocks))
-    found = collect_parcels(sort_suffixes(blocks, 1083, depth, 150).per_block(report))
+    found = collect_parcels(sort_suffixes(blocks, 1083, depth, 150, are_bytes).per_block(report))
 
     prefixes = [text[n : n + depth] for text in texts for n in range(len(text) - depth + 1)]
     _, ranks, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
@@ -63,6 +67,23 @@ def test_repeated_bytes_match_brute_force(no_broadcast, min_bytes, shard_records
     assert_same_rows(described(cleaned), without_repeated_bytes(texts, min_bytes))
 
 
+def test_the_suffix_sort_shuffles_a_column_only_to_the_step_that_reads_it(spark, monkeypatch):
+    shuffled = Counter()
+
+    def record(parcels, function):
+        for frame in parcels:
+            names = frame.select(F.explode(F.map_keys("columns")))
+            shuffled.update({name for (name,) in rows_of(names)})
+        return per_shard(parcels, function)
+
+    monkeypatch.setattr(suffix_array, "per_shard", record)
+    texts = repetitive_texts()
+    cleaned = remove_repeated_bytes(documents(spark, texts), 30)
+    assert_same_rows(described(cleaned), without_repeated_bytes(texts, 30))
+    # Depths of 30, 9 and 2 take a sort of triples, a direct sort and two merges.
+    assert (shuffled["record_at"], shuffled["symbols"], shuffled["ranks"]) == (4, 2, 0)
+
+
 @pytest.mark.parametrize(
     ("window", "counters", "shard_records"), [(35, 8, 10**6), (35, 0.5, 2000), (2, 8, 2000)]
 )

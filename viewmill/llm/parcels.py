repeated_bytes: shuffle less between the steps of the suffix sort

Symptom: repeated_bytes shuffled 10.6 times its input, three quarters of it inside the suffix sort.
Evidence: Every sort sent its position-to-record links through two shuffles, whole blocks went to steps that read few of their columns, and triples of bytes were sorted although their values already order them.
Fix: A block keeps its links and ships them once, unread columns stay behind, byte triples are named by value, and similar pieces lie side by side so that what is still sent compresses better.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1032 -> 795 s, shuffle 5.24 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 10.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8927 -> 8232 s, shuffle 68.05 -> 47.18 GB, spill 0.00 -> 0.00 GB, read 90.49 -> 108.67 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 242 -> 242 MB; with hot keys, at 0.6 GB of input CPU 516 -> 520 s, shuffle 1.67 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -152,6 +152,11 @@ def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
+def without_columns(parcels: DataFrame, *names: str) -> DataFrame:
+    """The parcels without these columns, which a shuffle then need not carry."""
+    return parcels.withColumn("columns", F.map_filter("columns", lambda key, _: ~key.isin(*names)))
+
+
 def store_parcels(parcels: DataFrame) -> DataFrame:
     """`store` for a table of parcels."""
     return store(parcels, **_PARQUET_OPTIONS)

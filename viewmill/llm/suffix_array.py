@@ -12,6 +12,9 @@ The text is a table of blocks: parcels of the kind "block" with ``symbols`` and
 ``starts`` of the suffixes to sort, each at least ``depth`` symbols from the block's end. Every sort
 is a sample sort in which a block sends each distinct record once, so equal suffixes cannot crowd a
 task. Repeats within a block cost least if their distance is a multiple of the `period`.
+
+A block sorts its own records in the step that stores it. What links its positions to those records
+is as large as the block, and is thus shuffled only once, to meet the answers.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewmill.llm.arrays import dense_ranks, group_rows, offsets_of, owners_of, sort_rows
 from viewmill.llm.parcels import (
@@ -38,12 +42,15 @@ from viewmill.llm.parcels import (
     reply,
     shard_count,
     store_parcels,
+    without_columns,
 )
 from viewmill.scratch import release
 
 # The splitters between shards and the sample that they come from are collected, which this bounds
 # at about 100 MB. Beyond it the shards of a sort grow instead of multiplying.
 MAX_SHARDS = 2**16
+# The large columns of a sorted block that it does not need to read its ranks.
+SORT_COLUMNS = ("symbols", "starts", "ranks")
 
 _SAMPLES_PER_SHARD = 24
 # Up to this depth a prefix is no longer than a record of the merge, and is sorted as it is.
@@ -87,15 +94,22 @@ class SortedBlocks:
     outcome: DataFrame
     first_ranks: np.ndarray
 
-    def per_block(self, function: Callable[[int, Records, Ranks], Iterable[Parcel]]) -> DataFrame:
-        """The parcels that ``function`` makes of each block and its ranks."""
+    def per_block(
+        self,
+        function: Callable[[int, Records, Ranks], Iterable[Parcel]],
+        unread: Sequence[str] = (),
+    ) -> DataFrame:
+        """The parcels that ``function`` makes of each block and its ranks.
+
+        The block's ``unread`` columns are left behind before the shuffle.
+        """
         first_ranks = self.first_ranks
 
         def run(number: int, inbox: Inbox) -> Iterable[Parcel]:
             (block,) = inbox["block"]
-            return function(number, block, _read_ranks(inbox, first_ranks))
+            return function(number, block, _read_ranks(block, inbox, first_ranks))
 
-        return per_shard([self.blocks, self.answers()], run)
+        return per_shard([without_columns(self.blocks, *unread), self.answers()], run)
 
     def answers(self) -> DataFrame:
         """The parcels from which a block learns its ranks."""
@@ -108,24 +122,22 @@ def period(depth: int) -> int:
 
 
 def sort_suffixes(
-    blocks: DataFrame, size: int, depth: int, shard_records: int = SHARD_RECORDS
+    blocks: DataFrame,
+    size: int,
+    depth: int,
+    shard_records: int = SHARD_RECORDS,
+    are_bytes: bool = False,
 ) -> SortedBlocks:
-    """Order the suffixes of stored blocks of ``size`` symbols in all, using the blocks up."""
-    if depth <= _DIRECT_DEPTH:
-        return _sort(blocks, size, _by_prefix(depth, lambda block: [block["starts"]]), shard_records)
-
-    triples = _sort(blocks, 2 * size // 3, _by_prefix(3, _sampled_triples), shard_records)
-    names = store_parcels(triples.per_block(_string_of_names))
-    release(triples.outcome)
+    """Order the suffixes of stored blocks of ``size`` symbols in all, using the blocks up.
 
-    sample = sort_suffixes(names, 2 * size // 3, _sample_depth(depth), shard_records)
-    release(sample.blocks)
-    attach = partial(_with_sample_ranks, sample.first_ranks)
-    ranked = store_parcels(per_shard([blocks, sample.answers()], attach))
-    release(blocks, sample.outcome)
-
-    keys, records = partial(_shifted_keys, depth), partial(_merge_records, depth)
-    return _sort(ranked, size, Ordering(_sample_and_rest, keys, records, merge_ranks), shard_records)
+    If the symbols ``are_bytes``, the first triples need no sort: their values are in order already.
+    """
+    if are_bytes and depth > _DIRECT_DEPTH:
+        names = store_parcels(per_parcel(blocks, partial(_name_by_value, depth)))
+        return _sort_by_sample(blocks, names, size, depth, shard_records)
+    presorted = store_parcels(per_parcel(blocks, partial(_presort, _first_ordering(depth))))
+    release(blocks)
+    return _sort_level(presorted, size, depth, shard_records)
 
 
 def merge_ranks(records: Table) -> np.ndarray:
@@ -151,6 +163,33 @@ def merge_ranks(records: Table) -> np.ndarray:
     return np.cumsum(taken)[place] - 1
 
 
+def _sort_level(blocks: DataFrame, size: int, depth: int, shard_records: int) -> SortedBlocks:
+    """`sort_suffixes` for blocks that are presorted by the `_first_ordering` of this depth."""
+    if depth <= _DIRECT_DEPTH:
+        return _sort(blocks, size, _first_ordering(depth), shard_records)
+
+    triples = _sort(blocks, 2 * size // 3, _first_ordering(depth), shard_records)
+    names = store_parcels(triples.per_block(partial(_name_by_rank, depth), unread=["symbols"]))
+    release(triples.outcome)
+    return _sort_by_sample(blocks, names, size, depth, shard_records)
+
+
+def _sort_by_sample(
+    blocks: DataFrame, names: DataFrame, size: int, depth: int, shard_records: int
+) -> SortedBlocks:
+    """Sort the suffixes of the blocks' strings of ``names``, and merge all suffixes by them."""
+    sample = _sort_level(names, 2 * size // 3, _sample_depth(depth), shard_records)
+    keys, records = partial(_shifted_keys, depth), partial(_merge_records, depth)
+    merging = Ordering(_sample_and_rest, keys, records, merge_ranks)
+
+    links = without_columns(sample.blocks, *SORT_COLUMNS).withColumn("kind", F.lit("links"))
+    parcels = [without_columns(blocks, "record_at"), links, sample.answers()]
+    attach = partial(_with_sample_ranks, merging, sample.first_ranks)
+    ranked = store_parcels(per_shard(parcels, attach))
+    release(blocks, sample.blocks, sample.outcome)
+    return _sort(ranked, size, merging, shard_records)
+
+
 def _sample_depth(depth: int) -> int:
     """How many triples fit in a prefix after the longest shift."""
     return (depth - 2) // 3
@@ -165,6 +204,13 @@ def _by_prefix(length: int, kinds: Callable[[Records], list[np.ndarray]]) -> Ord
     return Ordering(kinds, lambda block, at, _: records(block, at), records, dense_ranks)
 
 
+def _first_ordering(depth: int) -> Ordering:
+    """What a level sorts first: its whole prefixes if they are short, or else its triples."""
+    if depth <= _DIRECT_DEPTH:
+        return _by_prefix(depth, lambda block: [block["starts"]])
+    return _by_prefix(3, _sampled_triples)
+
+
 def _sampled_triples(block: Records) -> list[np.ndarray]:
     return [_in_sample_order(np.arange(len(block["symbols"]) - 2))]
 
@@ -193,21 +239,50 @@ def _in_sample_order(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1::3], values[2::3]])
 
 
-def _string_of_names(number: int, block: Records, triples: Ranks) -> Iterator[Parcel]:
+def _name_by_value(depth: int, number: int, block: Records) -> Iterator[Parcel]:
+    padded = np.pad(block["symbols"].astype(np.int32), (0, 2))
+    values = (padded[:-2] * 256 + padded[1:-1]) * 256 + padded[2:]
+    return _string_of_names(depth, number, block, values)
+
+
+def _name_by_rank(depth: int, number: int, block: Records, triples: Ranks) -> Iterator[Parcel]:
+    return _string_of_names(depth, number, block, triples.rank)
+
+
+def _string_of_names(
+    depth: int, number: int, block: Records, names: np.ndarray
+) -> Iterator[Parcel]:
     """The block of the next level, which starts suffixes wherever this level will need a rank."""
-    needed = np.zeros(len(block["symbols"]), bool)
+    needed = np.zeros(len(names), bool)
     for shift in range(3):
         needed[block["starts"] + shift] = True
-    names, starts = _in_sample_order(triples.rank), np.flatnonzero(_in_sample_order(needed))
-    yield Parcel(number, "block", {"symbols": names, "starts": starts})
+    names, starts = _in_sample_order(names), np.flatnonzero(_in_sample_order(needed))
+    ordering = _first_ordering(_sample_depth(depth))
+    return _presort(ordering, number, {"symbols": names, "starts": starts})
 
 
-def _with_sample_ranks(first_ranks: np.ndarray, number: int, inbox: Inbox) -> Iterator[Parcel]:
-    (block,) = inbox["block"]
-    yield Parcel(number, "block", block | {"ranks": _read_ranks(inbox, first_ranks).rank})
+def _with_sample_ranks(
+    merging: Ordering, first_ranks: np.ndarray, number: int, inbox: Inbox
+) -> Iterator[Parcel]:
+    (block,), (links,) = inbox["block"], inbox["links"]
+    return _presort(merging, number, block | {"ranks": _read_ranks(links, inbox, first_ranks).rank})
+
+
+def _presort(ordering: Ordering, number: int, block: Records) -> Iterator[Parcel]:
+    """The block with its distinct records numbered from 1, in order within each kind.
+
+    Adds ``record_at``, each position's record or else 0, and ``kind_sizes``, the records per kind.
+    """
+    unpacked, record_at, sizes = _unpacked(block), np.zeros(len(block["symbols"]), np.int64), []
+    for kind, positions in enumerate(ordering.kinds(block)):
+        first, ranks = group_rows(ordering.keys(unpacked, positions, kind))
+        record_at[positions] = ranks + (1 + sum(sizes))
+        sizes.append(len(first))
+    yield Parcel(number, "block", block | {"record_at": record_at, "kind_sizes": sizes})
 
 
 def _sort(blocks: DataFrame, size: int, ordering: Ordering, shard_records: int) -> SortedBlocks:
+    """Order the records of stored blocks that `_presort` made with the same ordering."""
     shards = min(shard_count(size, shard_records), MAX_SHARDS)
     splitters = _splitters(blocks, size, shards, ordering) if shards > 1 else []
     requests = per_parcel(blocks, partial(_send, ordering, splitters))
@@ -251,7 +326,8 @@ def _splitters(blocks: DataFrame, size: int, shards: int, ordering: Ordering) ->
             drawn = random.choice(positions, count)
             yield Parcel(number, "sample", _named(ordering.records(block, drawn)))
 
-    sample = _gather_records(collect_parcels(per_parcel(blocks, draw)))
+    draws = per_parcel(without_columns(blocks, "record_at"), draw)
+    sample = _gather_records(collect_parcels(draws))
     if not sample:
         return []
     distinct = np.unique(ordering.rank(sample), return_index=True)[1]
@@ -259,22 +335,18 @@ def _splitters(blocks: DataFrame, size: int, shards: int, ordering: Ordering) ->
 
 
 def _send(ordering: Ordering, splitters: Table, number: int, block: Records) -> Iterator[Parcel]:
-    """A block's distinct records for their shards, and a ticket to read the answers by.
-
-    The ticket has the shard of each record, and each position's record from 1, or else 0.
-    """
+    """A block's distinct records for their shards, and a ticket with the shard of each."""
     block = _unpacked(block)
-    examples, shards, record_at = [], [], np.zeros(len(block["symbols"]), np.int64)
-    for kind, positions in enumerate(ordering.kinds(block)):
-        first, ranks = group_rows(ordering.keys(block, positions, kind))
-        record_at[positions] = ranks + (1 + sum(map(len, examples)))
-        examples.append(positions[first])
-        cuts = _cuts(ordering, splitters, block, examples[-1])
-        shards.append(owners_of(np.diff(cuts, prepend=0, append=len(first))))
-    records, shards = _named(ordering.records(block, np.hstack(examples))), np.hstack(shards)
-    twice = np.bincount(record_at)[1:] > 1
+    twice = np.bincount(block["record_at"])[1:] > 1
+    position_of = np.zeros(1 + len(twice), np.int64)
+    position_of[block["record_at"]] = np.arange(len(block["record_at"]))
+    examples, shards = position_of[1:], []
+    for ordered in np.split(examples, np.cumsum(block["kind_sizes"])[:-1]):
+        cuts = _cuts(ordering, splitters, block, ordered)
+        shards.append(owners_of(np.diff(cuts, prepend=0, append=len(ordered))))
+    records, shards = _named(ordering.records(block, examples)), np.hstack(shards)
     yield from deal("records", shards, sender=number, twice=twice, **records)
-    yield Parcel(number, "ticket", {"shards": shards, "record_at": record_at})
+    yield Parcel(number, "ticket", {"shards": shards})
 
 
 def _cuts(ordering: Ordering, splitters: Table, block: Records, ordered: np.ndarray) -> np.ndarray:
@@ -298,9 +370,10 @@ def _rank_shard(ordering: Ordering, shard: int, inbox: Inbox) -> Iterator[Parcel
         yield Parcel(shard, "distinct", {"shard": [shard], "count": [ranks.max() + 1]})
 
 
-def _read_ranks(inbox: Inbox, first_ranks: np.ndarray) -> Ranks:
-    (ticket,) = inbox["ticket"]
-    answers = replies(inbox["ranks"], ticket["shards"])
+def _read_ranks(block: Records, inbox: Inbox, first_ranks: np.ndarray) -> Ranks:
+    """Take the answers out of the inbox and ``record_at`` out of the block, and combine them."""
+    (ticket,), record_at = inbox.pop("ticket"), block.pop("record_at")
+    answers = replies(inbox.pop("ranks"), ticket["shards"])
     rank = np.append(0, answers["rank"] + first_ranks[ticket["shards"]])
     shared = np.append(False, answers["shared"] > 0)
-    return Ranks(rank[ticket["record_at"]], shared[ticket["record_at"]])
+    return Ranks(rank[record_at], shared[record_at])

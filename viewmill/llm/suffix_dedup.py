@@ -26,7 +26,7 @@ from viewmill.llm.parcels import (
     store_parcels,
 )
 from viewmill.llm.spans import outside_spans, send_spans, spans_by_document, spans_in
-from viewmill.llm.suffix_array import Ranks, period, sort_suffixes
+from viewmill.llm.suffix_array import SORT_COLUMNS, Ranks, period, sort_suffixes
 from viewmill.operators.membership import possibly_among, without_keys
 from viewmill.scratch import release
 
@@ -156,8 +156,8 @@ def _covered_by_repeats(
         end = start + np.diff(runs, append=len(places)) + min_bytes - 1
         return send_spans(count, block["doc_id"][piece], start, end)
 
-    suffixes = sort_suffixes(blocks, size, min_bytes, shard_records)
-    covered = store(spans_by_document(suffixes.per_block(repeated)))
+    suffixes = sort_suffixes(blocks, size, min_bytes, shard_records, are_bytes=True)
+    covered = store(spans_by_document(suffixes.per_block(repeated, unread=SORT_COLUMNS)))
     release(suffixes.blocks, suffixes.outcome)
     return covered
 
@@ -198,8 +198,10 @@ def _assign_blocks(pieces: DataFrame, buckets: int, block_bytes: int) -> DataFra
 def _join_pieces(min_bytes: int, number: int, pieces: Chunk) -> Iterator[Parcel]:
     """A block of pieces, with a suffix wherever ``min_bytes`` of the same piece follow.
 
-    Gaps put every landmark on a multiple of the sort's period.
+    Gaps put every landmark on a multiple of the sort's period. Pieces with the same landmark lie
+    side by side, where compression finds their repeats in all that is derived from the block.
     """
+    pieces = Chunk.of(pieces.rows.sort_by("landmark"))
     length, landmark_at = np.diff(pieces.offsets), pieces["landmark_at"]
     gaps = -np.diff(pieces.offsets[:-1] + landmark_at, prepend=0) % period(min_bytes)
     at = pieces.offsets[:-1] + np.cumsum(gaps)
