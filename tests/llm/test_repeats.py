@@ -1,5 +1,6 @@
 """Removing repeated bytes by suffix array, and repeated words by count-min prefilter."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import without_repeated_bytes, without_repeated_words
 from tests.llm.support import digest, documents, edited, odd_texts, prose, read_column
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 from viewmill.llm import queries, suffix_array
 from viewmill.llm.count_min import estimate_counts
 from viewmill.llm.parcels import Parcel, collect_parcels, from_texts, per_shard, store_parcels
@@ -104,6 +105,21 @@ def test_windows_around_a_common_phrase_are_grouped_one_by_one(spark):
     assert_same_rows(cleaned, without_repeated_words(texts, 7))
 
 
+def test_words_are_dropped_without_shuffling_the_texts_again(no_broadcast):
+    texts = repetitive_texts()
+    docs = local_frame(no_broadcast, texts.items(), "doc_id long, text string")
+    cleaned = remove_repeated_windows(docs)
+    # The one shuffle by document is that of the spans.
+    assert len(re.findall(r"Exchange hashpartitioning\(\w*doc_id", physical_plan(cleaned))) == 1
+    assert_same_rows(cleaned, without_repeated_words(texts, 35))
+
+
+def test_a_corpus_without_repeats_keeps_its_words(spark):
+    texts = {1: prose(50, 1), 2: None, 3: "", 4: prose(50, 4)}
+    cleaned = remove_repeated_windows(documents(spark, texts))
+    assert_same_rows(cleaned, without_repeated_words(texts, 35))
+
+
 def test_count_min_never_underestimates():
     keys = np.random.default_rng(0).integers(10**5, size=20_000)
     truth, once = np.bincount(keys)[keys], np.ones_like(keys)

@@ -5,6 +5,8 @@ import random
 import struct
 from dataclasses import replace
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -24,6 +26,7 @@ from viewmill.operators.joins import (
     popular_rows,
 )
 from viewmill.operators.ordering import first_per_key, number_rows, running_totals, top_per_group
+from viewmill.scratch import materialize_partitioned, scratch_scope, shared_folder
 from viewmill.session import DEFAULT_BROADCAST_BYTES, broadcast_limit, local_frame
 
 
@@ -207,3 +210,23 @@ def test_rows_are_dropped_by_key_whatever_its_type_and_their_names(spark, monkey
     kept = membership.without_keys(rows, spark.range(0, 2**33, 2**20).union(spark.range(900)), "id")
     assert kept.columns == rows.columns
     assert_same_rows(kept, [(n, n) for n in [*range(900, 3000), None]])
+
+
+def test_splitting_by_keys_keeps_every_row_even_when_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(membership, "_MAX_BLOCKS", 4)
+    rows = spark.range(4000).selectExpr("nullif(id % 2000, 7) AS id")
+    likely, others = membership.split_by_keys(rows, spark.range(0, 2000, 5), "id")
+    assert_same_rows(likely.union(others), rows)
+    assert others.where("id % 5 = 0").isEmpty() and not others.isEmpty()
+
+
+def test_a_partitioned_table_is_joined_in_place_and_goes_with_its_scope(no_broadcast):
+    ids = no_broadcast.range(50).select(F.col("id").cast("long").alias("id"))
+    folder = Path(urlparse(shared_folder(no_broadcast)).path)
+    before = set(folder.rglob("rdd-*"))
+    with scratch_scope(no_broadcast):
+        stored = materialize_partitioned(ids.join(no_broadcast.range(30), "id"))
+        joined = stored.join(no_broadcast.range(10), "id")
+        assert physical_plan(joined).count("Exchange") == 1
+        assert joined.count() == 10 and set(folder.rglob("rdd-*")) - before
+    assert not set(folder.rglob("rdd-*")) - before

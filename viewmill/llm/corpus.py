@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.columns import named
-from viewmill.scratch import materialize
+from viewmill.scratch import materialize, materialize_partitioned
 from viewmill.session import session_setting, shuffle_partitions
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
@@ -73,6 +73,12 @@ def store(frame: DataFrame, **options: str) -> DataFrame:
         return materialize(frame, options=options)
 
 
+def store_partitioned(frame: DataFrame) -> DataFrame:
+    """`store` for the result of a join that will be joined by the same key again."""
+    with session_setting(frame.sparkSession, *_FREE_SHUFFLE_FILES):
+        return materialize_partitioned(frame)
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill import files
-from viewmill.session import is_single_machine
+from viewmill.session import is_single_machine, session_setting
 
 _scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -63,6 +63,26 @@ def materialize(
     return scan
 
 
+def materialize_partitioned(frame: DataFrame) -> DataFrame:
+    """`materialize` as a checkpoint, which keeps the partitioning and order of ``frame``.
+
+    If a join gave it those, a later join by the same key neither shuffles nor sorts it again.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    # Spark loses the partitioning of an adaptive plan, and of a key aliased to its own name.
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        saved = frame.toDF(*(f"saved_{name}" for name in frame.columns)).checkpoint()
+    path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    system, location = files.locate(spark, path)
+    system.deleteOnExit(location)
+    if (tables := _scope_tables.get()) is not None:
+        tables.append(path)
+    scan = saved.toDF(*frame.columns)
+    _table_paths[scan] = path
+    return scan
+
+
 def materialize_observing(frame: DataFrame, *totals: Column) -> tuple[DataFrame, list[Any]]:
     """`materialize`, and the values of some aggregates, which the write computes on its way.
 
