feature_drift: shuffle only the rows that may be copies

Symptom: feature_drift shuffled 101 MB for 31 MB of snapshot rows.
Evidence: All 1.4 million rows crossed the network with their ids and a fingerprint (73 MB) to drop under 4% of copies. That also scattered each user and asset over all tasks, so the totals took another 27 MB.
Fix: Count the event ids of each snapshot first. Rows whose id repeats are picked out by the Bloom filter that is capped at 40 MB and compared whole as before; all others are summed up where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 271 -> 307 s, shuffle 1.09 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.54 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 951 -> 776 s, shuffle 7.78 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 3.25 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 269 -> 295 s, shuffle 1.06 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.54 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewmill.operators.columns import quoted
+from viewmill.operators.membership import split_by_keys
+from viewmill.scratch import materialize
+from viewmill.session import session_setting
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
+# Bare keys compress so well that merging partitions by their bytes would overfill a task.
+_KEEP_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled", "false"
+
 
 def with_fingerprint(frame: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Add the fingerprint of the whole row, or of some columns. Nulls and NaNs equal themselves."""
@@ -40,6 +46,18 @@ def per_distinct_row(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return drop_copies(with_fingerprint(frame), *columns)
 
 
+def split_by_copies(frame: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a copy, and those whose ``keys`` alone show that they have none.
+
+    Only the keys are shuffled, but ``frame`` is read for them and again for each part. This pays
+    where rows are summed up next, since those without a copy then never move.
+    """
+    repeated = frame.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    with session_setting(frame.sparkSession, *_KEEP_PARTITIONS):
+        repeated = materialize(repeated)
+    return split_by_keys(frame, repeated, *keys)
+
+
 def _hashable(field: T.StructField) -> str:
     value = quoted(field.name)
     if isinstance(field.dataType, T.MapType):

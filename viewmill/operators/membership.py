@@ -24,14 +24,14 @@ def possibly_among(
     return _filtered(rows, wanted, keys, wanted_count, passing=True)
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """The rows that are `possibly_among` the keys of a stored table, and all the others.
 
     Only the first need to be shuffled for a join. The filter has a fixed bound, beyond which it
     merely lets more rows into the first part.
     """
     count = wanted.count()
-    return possibly_among(rows, wanted, [key], count), _filtered(rows, wanted, [key], count, False)
+    return possibly_among(rows, wanted, keys, count), _filtered(rows, wanted, keys, count, False)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmill.features.entities import published_values
 from viewmill.functions.smoothing import PROBABILITY_BINS, probability_bin
-from viewmill.operators.copies import FINGERPRINT, with_fingerprint
+from viewmill.operators.copies import FINGERPRINT, split_by_copies, with_fingerprint
 from viewmill.operators.ordering import first_per_key
 from viewmill.operators.totals import (
     ENTITY_KEY,
@@ -14,7 +14,7 @@ from viewmill.operators.totals import (
     watch_probability,
     with_prior,
 )
-from viewmill.operators.views import ALL_ENTITIES, CATEGORY, select_views
+from viewmill.operators.views import ALL_ENTITIES, CATEGORY, select_views, view_column
 from viewmill.plans.health import HealthLimits
 from viewmill.scratch import materialize
 from viewmill.settings import CHANGE_TOLERANCE
@@ -116,7 +116,10 @@ def probability_drift(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """
     ranked = with_recency(listing)
     columns = ["recency", "user_id", "asset_id", CATEGORY, "target"]
-    views = select_views(rows_of_listed(ranked, rows), *columns)
+    # Snapshots that are read from their own files need not have event ids.
+    identity = ["event_id"] if "event_id" in rows.columns else ["user_id", "event_time"]
+    doubtful, single = split_by_copies(rows_of_listed(ranked, rows), "recency", *identity)
+    views = select_views(doubtful, *columns).unionByName(single.select(*map(view_column, columns)))
     totals = with_prior(entity_totals(views, ALL_ENTITIES, ["recency"]), ["recency"])
     shares = F.array(*map(_bin_share, range(PROBABILITY_BINS)))
     histograms = materialize(
